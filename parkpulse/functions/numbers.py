@@ -1,0 +1,21 @@
+"""Arithmetic that treats missing values and empty divisors the way report readers expect."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+MONEY_TOTAL = "decimal(28,2)"
+
+
+def or_zero(value: Column | str) -> Column:
+    """``value`` with null read as 0."""
+    return F.coalesce(value, F.lit(0))
+
+
+def money(total: Column) -> Column:
+    """A summed amount in the type that all money totals share, null read as 0."""
+    return or_zero(total).cast(MONEY_TOTAL)
+
+
+def rate(part: Column, whole: Column) -> Column:
+    """``part / whole`` as a double; null unless ``whole`` is positive."""
+    return F.when(whole > 0, part.cast("double") / whole.cast("double"))
