@@ -7,3 +7,6 @@ AS_OF = date(2026, 6, 15)
 
 HISTORY_START = date(2023, 1, 1)
 """First day for which the warehouse holds revenue and pass events."""
+
+LOAD_BOUNDARIES = (date(2026, 1, 1), date(2026, 5, 15))
+"""Days on which one load of the membership fact ended and the next began."""

@@ -5,56 +5,66 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-BROADCAST_BYTES = 8 * 1024 * 1024
+BROADCAST_BYTES = 4 * 1024 * 1024
 ROWS_PER_SLICE = 100_000
 MAX_SLICES = 4096
 MAX_HOT_KEYS = 10_000
 
 
+def is_small(lookup: DataFrame) -> bool:
+    """Whether all the files behind ``lookup`` together stay within ``BROADCAST_BYTES``.
+
+    This takes no credit for filters or grouping, so it bounds any frame that only reduces its
+    input. A source of unknown size counts as large.
+    """
+    sources = lookup._jdf.queryExecution().analyzed().collectLeaves()
+    sizes = (sources.apply(index).computeStats().sizeInBytes() for index in range(sources.size()))
+    return sum(int(str(size)) for size in sizes) <= BROADCAST_BYTES
+
+
 def broadcast_if_small(lookup: DataFrame) -> DataFrame:
-    """Mark ``lookup`` for broadcast if its files are small; else leave the join to be shuffled."""
-    size = int(str(lookup._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    return F.broadcast(lookup) if size <= BROADCAST_BYTES else lookup
+    """Mark ``lookup`` for broadcast if it :func:`is_small`; else leave the join to be shuffled."""
+    return F.broadcast(lookup) if is_small(lookup) else lookup
 
 
-def salted_join(
+def balanced_join(
     rows: DataFrame,
     lookup: DataFrame,
     keys: Sequence[str],
     how: str = "inner",
-    rows_per_slice: int = ROWS_PER_SLICE,
+    rows_per_slice: int | None = None,
 ) -> DataFrame:
-    """An equi-join for when a few keys hold much of ``rows`` and ``lookup`` is too big to send out.
+    """An equi-join for when a few keys may hold much of ``rows``: broadcast if small, else salted.
 
     The rows of a hot key, null included, are cut into slices, and its lookup rows are copied to
-    each slice. Other keys join as they are, so the result is that of the plain join. Only the list
-    of hot keys is broadcast, and it has at most ``MAX_HOT_KEYS`` entries.
-
-    A row's slice follows from its values and its input partition. That parts exact copies too,
-    and gives the same slice when a lost task is run again.
+    each slice. Other keys join as they are, so the result is always that of the plain join.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would repeat the unmatched lookup rows of hot keys")
     if any(rows.schema[key].dataType != lookup.schema[key].dataType for key in keys):
         raise ValueError(f"the keys {list(keys)} must have the same types on both sides")
+    if is_small(lookup):
+        return rows.join(F.broadcast(lookup), list(keys), how)
 
-    fingerprint = F.xxhash64(*keys)
+    hot_keys = F.broadcast(_hot_keys(rows, keys, rows_per_slice or ROWS_PER_SLICE))
+    is_hot = F.xxhash64(*keys) == F.col("_hot_key")
+    slices = F.coalesce("_slices", F.lit(1))
+    # The input partition parts exact copies, and unlike a random salt is the same in a retried task.
+    own_slice = F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), slices).alias("_slice")
+    every_slice = F.explode(F.sequence(F.lit(0), slices - 1)).alias("_slice")
+    sliced = rows.join(hot_keys, is_hot, "left").select(*rows.columns, own_slice)
+    copied = lookup.join(hot_keys, is_hot, "left").select(*lookup.columns, every_slice)
+    return sliced.join(copied, [*keys, "_slice"], how).drop("_slice")
+
+
+def _hot_keys(rows: DataFrame, keys: Sequence[str], rows_per_slice: int) -> DataFrame:
+    """Hashes of the hottest keys, at most ``MAX_HOT_KEYS``, with the slices that each needs."""
     slices = F.least(F.ceil(F.col("count") / rows_per_slice), F.lit(MAX_SLICES))
-    hot_keys = (
-        rows.groupBy(fingerprint.alias("_hot_key"))
+    return (
+        rows.groupBy(F.xxhash64(*keys).alias("_hot_key"))
         .count()
         .where(F.col("count") > rows_per_slice)
         .orderBy(F.desc("count"), "_hot_key")
         .limit(MAX_HOT_KEYS)
         .select("_hot_key", slices.alias("_slices"))
     )
-
-    def beside_hot_keys(side: DataFrame) -> DataFrame:
-        return side.join(F.broadcast(hot_keys), fingerprint == F.col("_hot_key"), "left")
-
-    slice_count = F.coalesce("_slices", F.lit(1))
-    own_slice = F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), slice_count)
-    every_slice = F.explode(F.sequence(F.lit(0), slice_count - 1))
-    sliced = beside_hot_keys(rows).select(*rows.columns, own_slice.alias("_slice"))
-    copied = beside_hot_keys(lookup).select(*lookup.columns, every_slice.alias("_slice"))
-    return sliced.join(copied, [*keys, "_slice"], how).drop("_slice")

@@ -1,6 +1,7 @@
 """Working storage in the cluster's shared checkpoint folder, where it outlives any executor."""
 
 import tempfile
+from functools import cache
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,14 +11,17 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
-    context = spark.sparkContext
-    folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    folder = spark.conf.get(CHECKPOINT_SETTING, None)
     if folder:
         return folder
-    if context.master.partition("[")[0] != "local":
+    if spark.sparkContext.master.partition("[")[0] != "local":
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="parkpulse-"))
-    return context.getCheckpointDir()
+    return _local_folder()
+
+
+@cache
+def _local_folder() -> str:
+    return tempfile.mkdtemp(prefix="parkpulse-")
 
 
 def job_folder(spark: SparkSession, output_dir: str | None, name: str) -> str:
@@ -27,8 +31,11 @@ def job_folder(spark: SparkSession, output_dir: str | None, name: str) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into a reliable checkpoint, for reuse and to cut its lineage."""
-    context = rows.sparkSession.sparkContext
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(shared_folder(rows.sparkSession))
-    return rows.checkpoint()
+    """Compute ``rows`` once into a shared scratch table, for reuse and to cut its lineage.
+
+    Unlike a checkpoint, Parquet can be read by column and tells later joins its true size.
+    """
+    spark = rows.sparkSession
+    path = job_folder(spark, None, "rows")
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
