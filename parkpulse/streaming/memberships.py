@@ -1,0 +1,127 @@
+"""Jobs on the membership feed."""
+
+from datetime import date
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from parkpulse.defaults import AS_OF
+from parkpulse.functions.numbers import or_zero
+from parkpulse.functions.rules import SOCKS_GROUP, is_active_on
+from parkpulse.measures.parks import PARK, reported_locations
+from parkpulse.measures.socks import booked_goods, booked_joiners
+from parkpulse.operators.frames import union_all
+from parkpulse.operators.joins import broadcast_if_small
+from parkpulse.operators.merging import add_up, keep_newest
+from parkpulse.sources.scratch import job_folder
+from parkpulse.sources.tables import UpsertTable
+from parkpulse.sources.warehouse import Warehouse
+from parkpulse.streaming.feeds import (
+    CATCH_UP,
+    FEED,
+    Pace,
+    maintain_table,
+    newly_counted,
+    open_feeds,
+    run_feed,
+)
+
+
+def ticket_claims(warehouse: Warehouse, as_of: date) -> DataFrame:
+    """What each row says of its ticket. One outside the reported parks still supersedes others."""
+    return (
+        warehouse["fact_membership"]
+        .where(F.col("sk_ticket").isNotNull())
+        .join(broadcast_if_small(reported_locations(warehouse)), "sk_location", "left")
+        .select(
+            "sk_ticket",
+            F.col("sk_location_active").alias("sk_location"),
+            "loaded_at",
+            is_active_on(as_of).eqNullSafe(True).alias("active"),
+        )
+    )
+
+
+def standing_claims(claims: DataFrame) -> DataFrame:
+    """Each ticket's newest claims, one per park; among equally new ones, active wins."""
+    newest_per_park = (
+        claims.groupBy("sk_ticket", *PARK)
+        .agg(F.max(F.struct("loaded_at", "active")).alias("newest"))
+        .select("sk_ticket", *PARK, "newest.*")
+    )
+    return keep_newest(newest_per_park, ["sk_ticket"], "loaded_at")
+
+
+def _tally(standing: DataFrame, sign: int) -> DataFrame:
+    return standing.dropna(subset=PARK).select(
+        *PARK,
+        F.lit(sign).alias("tickets"),
+        (F.col("active").cast("int") * sign).alias("members_active"),
+    )
+
+
+def _net_counts(tallies: DataFrame) -> DataFrame:
+    return add_up(tallies, PARK).where((F.col("tickets") != 0) | (F.col("members_active") != 0))
+
+
+class LiveMembers:
+    """The counts per park under ``folder``, and the standing claims that they rest on."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.counts = UpsertTable(spark, f"{folder}/counts", _net_counts)
+        self.standing = UpsertTable(spark, f"{folder}/standing", standing_claims)
+
+    def apply_batch(self, claims: DataFrame, batch: int) -> None:
+        """Take back what the batch's tickets counted for, and count what stands for them now.
+
+        The counts go first, so a repeated batch still finds the claims they were derived from.
+        """
+        before = claims.limit(0)
+        if self.standing.exists():
+            before = self.standing.read().join(claims.select("sk_ticket").distinct(), "sk_ticket", "left_semi")
+        after = standing_claims(union_all([claims, before]))
+        self.counts.upsert(union_all([_tally(after, 1), _tally(before, -1)]), FEED, batch)
+        self.standing.upsert(claims, FEED, batch)
+
+
+def stream_active_members(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    as_of: date = AS_OF,
+    pace: Pace = CATCH_UP,
+) -> DataFrame:
+    """Keep each park's tickets and members on ``as_of`` current, as newer rows replace older ones.
+
+    Each ``as_of`` has a table of its own, since the stored counts hold for that day only.
+    """
+    folder = job_folder(spark, output_dir, f"live_members/as_of={as_of}")
+    live = LiveMembers(spark, folder)
+    claims = ticket_claims(open_feeds(spark, data_dir, pace, "fact_membership"), as_of)
+    run_feed(claims, folder, pace, live.apply_batch)
+    return live.counts.read()
+
+
+def stream_sock_attach(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
+) -> DataFrame:
+    """Match memberships and sock sales by booking, whichever arrives first.
+
+    Both feeds add to one stored row per booking, so there is no join that buffers rows. A booking
+    with socks only waits in the table, with null tickets, until a membership arrives.
+    """
+    warehouse = open_feeds(spark, data_dir, pace, "fact_membership", "fact_revenue")
+    booking = ["sk_booking"]
+    tickets = newly_counted(booked_joiners(warehouse), booking, "sk_ticket", {"tickets": F.lit(True)})
+    socks = booked_goods(warehouse, SOCKS_GROUP).select(
+        *booking, F.col("ticketquantity").alias("sock_qty_raw")
+    )
+    folder = job_folder(spark, output_dir, "sock_bookings")
+    updates = union_all([tickets.drop("sk_ticket"), socks])
+    return (
+        maintain_table(updates, folder, pace, partial(add_up, keys=booking))
+        .where(F.col("tickets").isNotNull())
+        .withColumn("sock_qty_raw", or_zero("sock_qty_raw"))
+        .withColumn("sock_qty_capped", F.least("tickets", "sock_qty_raw"))
+    )

@@ -1,0 +1,131 @@
+"""Jobs on the pass event feed.
+
+A late event can change any part of a ticket's history. So the state holds each ticket's set of
+days, which the calendar bounds, and a batch restates the rows of just the tickets that it touches.
+"""
+
+from datetime import date
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from parkpulse.defaults import AS_OF
+from parkpulse.functions.rules import BILLING_CYCLE_DAYS, PassEvent
+from parkpulse.measures.events import ticket_events
+from parkpulse.measures.intake import reactivations
+from parkpulse.measures.parks import PARK_MONTH
+from parkpulse.operators.merging import add_up, keep_newest
+from parkpulse.sources.scratch import job_folder
+from parkpulse.sources.warehouse import Warehouse
+from parkpulse.streaming.feeds import (
+    CATCH_UP,
+    REVISION,
+    Pace,
+    maintain_table,
+    newly_counted,
+    open_feeds,
+)
+
+STREAK_GAP_DAYS = 30
+
+_newest_per_ticket = partial(keep_newest, keys=["sk_ticket"], revision=REVISION)
+
+
+def _event_days(warehouse: Warehouse, **events: str) -> DataFrame:
+    """Per ticket, the ordered distinct days of each event."""
+    days = [
+        F.sort_array(F.collect_set(F.when(F.col("eventtype") == event, F.col("sk_date")))).alias(name)
+        for name, event in events.items()
+    ]
+    return ticket_events(warehouse, *events.values()).groupBy("sk_ticket").agg(*days)
+
+
+def find_visit_streaks(warehouse: Warehouse) -> DataFrame:
+    """Each ticket's runs of check-in days without a long gap. Works on a table or a stream."""
+    days = F.col("days")
+
+    def is_break(position: Column) -> Column:
+        gap = F.datediff(F.get(days, position), F.get(days, position - 1))
+        return gap.isNull() | (gap > STREAK_GAP_DAYS)
+
+    first, beyond = F.col("first"), F.get("breaks", F.col("streak") + 1)
+    return (
+        _event_days(warehouse, days=PassEvent.CHECKED_IN)
+        .withColumn("breaks", F.filter(F.sequence(F.lit(0), F.size(days)), is_break))
+        .select("*", F.posexplode("breaks").alias("streak", "first"))
+        .where(beyond.isNotNull())
+        .select(
+            "sk_ticket",
+            F.get(days, first).alias("first_visit"),
+            F.get(days, beyond - 1).alias("last_visit"),
+            (beyond - first).cast("long").alias("visit_days"),
+        )
+    )
+
+
+def find_unsettled_failures(warehouse: Warehouse) -> DataFrame:
+    """Failures with no payment up to their deadline. Works on a table or a stream.
+
+    A ticket whose failures are all settled gets one row without ``failed_on``. Stored as its newest
+    revision, that row is what withdraws the ticket's last alert.
+    """
+
+    def deadline(failed_on: Column) -> Column:
+        return F.date_add(failed_on, BILLING_CYCLE_DAYS)
+
+    def next_payment(failed_on: Column) -> Column:
+        return F.get(F.filter("payments", lambda paid_on: paid_on >= failed_on), 0)
+
+    def is_unsettled(failed_on: Column) -> Column:
+        return ~F.exists("payments", lambda paid_on: paid_on.between(failed_on, deadline(failed_on)))
+
+    alert = F.col("failed_on")
+    return (
+        _event_days(warehouse, failures=PassEvent.PAYMENT_FAILED, payments=PassEvent.PAID)
+        .where(F.size("failures") > 0)
+        .withColumn("failed_on", F.explode_outer(F.filter("failures", is_unsettled)))
+        .select(
+            "sk_ticket",
+            alert,
+            deadline(alert).alias("deadline"),
+            next_payment(alert).alias("paid_late_on"),
+        )
+    )
+
+
+def stream_reactivated(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
+) -> DataFrame:
+    """Keep exact monthly counts of reactivated members current, despite repeated and late events."""
+    events = reactivations(open_feeds(spark, data_dir, pace, "fact_pass_event"))
+    updates = newly_counted(events, PARK_MONTH, "sk_ticket", {"members_reactivated": F.lit(True)})
+    folder = job_folder(spark, output_dir, "reactivated_by_month")
+    return maintain_table(updates.drop("sk_ticket"), folder, pace, partial(add_up, keys=PARK_MONTH))
+
+
+def stream_visit_streaks(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
+) -> DataFrame:
+    """Keep members' streaks of regular visiting current; a late check-in can unite two."""
+    streaks = find_visit_streaks(open_feeds(spark, data_dir, pace, "fact_pass_event"))
+    folder = job_folder(spark, output_dir, "visit_streaks")
+    return maintain_table(streaks, folder, pace, _newest_per_ticket, stamp_revision=True)
+
+
+def stream_dunning_alerts(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    as_of: date = AS_OF,
+    pace: Pace = CATCH_UP,
+) -> DataFrame:
+    """Alert on failed payments that outlast the dunning window; a timely payment withdraws it.
+
+    An alert is stored from the failure on and takes effect after its deadline, so it needs no
+    further event for its ticket in order to be raised.
+    """
+    alerts = find_unsettled_failures(open_feeds(spark, data_dir, pace, "fact_pass_event"))
+    folder = job_folder(spark, output_dir, "dunning_alerts")
+    stored = maintain_table(alerts, folder, pace, _newest_per_ticket, stamp_revision=True)
+    return stored.where(F.col("deadline") < as_of)

@@ -1,0 +1,68 @@
+"""Jobs on the revenue feed."""
+
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from parkpulse.measures.parks import PARK_MONTH
+from parkpulse.measures.revenue import dues_totals, labelled_lines
+from parkpulse.operators.merging import keep_newest, keep_winner
+from parkpulse.sources.scratch import job_folder
+from parkpulse.sources.tables import UpsertTable, keep_all
+from parkpulse.streaming.feeds import (
+    CATCH_UP,
+    FEED,
+    REVISION,
+    Pace,
+    maintain_table,
+    open_feeds,
+    run_feed,
+)
+
+PRECEDENCE = ["loaded_at", "membership_revenue", "sk_date_record", "sk_location"]
+
+
+class RevenueLanding:
+    """The table of transaction lines under ``folder``, and that of the rows refused from it."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        winner = partial(
+            keep_winner, key="transactionlineid", precedence=PRECEDENCE, tally="deliveries"
+        )
+        self.lines = UpsertTable(spark, f"{folder}/lines", winner)
+        self.quarantine = UpsertTable(spark, f"{folder}/quarantine", keep_all)
+
+    def apply_batch(self, rows: DataFrame, batch: int) -> None:
+        """Upsert whole rows by line; those without a day or a location go to the quarantine."""
+        usable = F.col("sk_date_record").isNotNull() & F.col("sk_location").isNotNull()
+        self.quarantine.upsert(rows.where(~usable), FEED, batch)
+        self.lines.upsert(rows.where(usable).withColumn("deliveries", F.lit(1)), FEED, batch)
+
+
+def stream_revenue_ingest(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
+) -> DataFrame:
+    """Land the revenue feed with each transaction line once, and later corrections applied.
+
+    The table is the only memory that this needs, so the largest fact takes up no stream state.
+    """
+    folder = job_folder(spark, output_dir, "revenue_landing")
+    landing = RevenueLanding(spark, folder)
+    feed = open_feeds(spark, data_dir, pace, "fact_revenue")["fact_revenue"]
+    run_feed(feed, folder, pace, landing.apply_batch)
+    return landing.lines.read().select("transactionlineid", *PRECEDENCE, "deliveries")
+
+
+def stream_dues_by_month(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
+) -> DataFrame:
+    """Keep month-to-date recurring and new dues per park current. State: a row per park-month."""
+    totals = (
+        labelled_lines(open_feeds(spark, data_dir, pace, "fact_revenue"))
+        .groupBy(*PARK_MONTH)
+        .agg(*dues_totals(), F.max("sk_date_record").alias("through_day"))
+    )
+    newest = partial(keep_newest, keys=PARK_MONTH, revision=REVISION)
+    folder = job_folder(spark, output_dir, "dues_by_month")
+    return maintain_table(totals, folder, pace, newest, stamp_revision=True)

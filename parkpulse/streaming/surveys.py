@@ -1,0 +1,36 @@
+"""Jobs on the feed of survey answers."""
+
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from parkpulse.measures.parks import PARK
+from parkpulse.measures.satisfaction import from_members, overall_answers
+from parkpulse.operators.frames import one_row_each
+from parkpulse.operators.merging import add_up
+from parkpulse.sources.scratch import job_folder
+from parkpulse.streaming.feeds import CATCH_UP, Pace, maintain_table, newly_counted, open_feeds
+
+PERIOD_WEEKS = 4
+PARK_PERIOD = ["period_start", *PARK]
+
+
+def stream_osat_rolling(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
+) -> DataFrame:
+    """Follow members' overall satisfaction per park, in four-week periods that start each Monday."""
+    day, score = F.col("sk_date_survey"), F.col("responsenumeric")
+    mondays = [
+        {"period_start": F.date_sub(day, F.weekday(day) + 7 * weeks)} for weeks in range(PERIOD_WEEKS)
+    ]
+    verdicts = {
+        "surveys": F.lit(True),
+        "satisfied": score.isin("4", "5"),
+        "dissatisfied": score.isin("1", "2"),
+    }
+    warehouse = open_feeds(spark, data_dir, pace, "fact_survey_response")
+    answers = overall_answers(warehouse).select("*", one_row_each(mondays))
+    updates = from_members(warehouse, newly_counted(answers, PARK_PERIOD, "sk_survey", verdicts))
+    folder = job_folder(spark, output_dir, "rolling_satisfaction")
+    return maintain_table(updates.drop("sk_survey"), folder, pace, partial(add_up, keys=PARK_PERIOD))
