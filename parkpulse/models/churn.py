@@ -1,0 +1,197 @@
+"""Who will leave, and when. Every model trains on older members and is tested on newer ones."""
+
+import math
+from datetime import date, timedelta
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from parkpulse.analysis.loyalty import observe_lifetimes
+from parkpulse.analysis.visits import member_months
+from parkpulse.defaults import AS_OF
+from parkpulse.functions.dates import end_of_month, last_complete_month, month_number
+from parkpulse.functions.numbers import or_zero
+from parkpulse.functions.rules import (
+    BILLING_CYCLE_DAYS,
+    PassEvent,
+    is_upgraded,
+    left_in_first_cycle,
+)
+from parkpulse.measures.addons import birth_years
+from parkpulse.measures.events import ticket_events
+from parkpulse.models.risk import RiskModel, classify, concordance
+from parkpulse.operators.frames import union_all
+from parkpulse.operators.joins import balanced_join, broadcast_if_small
+from parkpulse.sources.scratch import job_folder, materialize
+from parkpulse.sources.warehouse import Warehouse
+
+SALE_TRAITS = ["park", "sk_product", "conv_type", "price_band"]
+SIGN_UP_TRAITS = [*SALE_TRAITS, "age_band"]
+AGE_BAND_YEARS = 7
+OLDEST_AGE_BAND = 3
+
+# Sign-ups of this many latest calendar months, the running one included, are kept from training.
+RECENT_SIGN_UP_MONTHS = 12
+# Monthly risk is learned on twelve month ends and tested on the next four; the last is scored.
+TRAINING_MONTH_ENDS = 12
+TEST_MONTH_ENDS = 4
+BEHAVIOUR_MONTHS = 3
+
+
+def sales(warehouse: Warehouse) -> DataFrame:
+    """Membership rows of any location with ``SALE_TRAITS``. Price bands double in width."""
+    parks = warehouse["dim_location"].select("sk_location", F.col("sk_location_active").alias("park"))
+    price = F.when(F.col("pay_initial") >= 0, F.col("pay_initial").cast("double"))
+    return (
+        warehouse["fact_membership"]
+        .where(F.col("sk_ticket").isNotNull())
+        .join(broadcast_if_small(parks), "sk_location", "left")
+        .withColumn("price_band", F.floor(F.log2(price + 1)))
+    )
+
+
+def sign_ups(warehouse: Warehouse) -> DataFrame:
+    """The rows of :func:`sales` with ``SIGN_UP_TRAITS``, and the columns that tell the outcome."""
+    outcome = ["sk_date_join", "sk_date_termination", "cancel_reason", "cancel_days"]
+    rows = sales(warehouse).select("sk_ticket", "sk_jumpercustomer", *SALE_TRAITS, *outcome)
+    age = F.year("sk_date_join") - F.array_max("birth_years")
+    band = F.when(age > 0, F.least(F.floor(age / AGE_BAND_YEARS), F.lit(OLDEST_AGE_BAND)))
+    holders = balanced_join(rows, birth_years(warehouse), ["sk_jumpercustomer"], "left")
+    return holders.withColumn("age_band", band)
+
+
+def _one_of_each(traits: list[str]) -> list[Column]:
+    """Where a ticket's rows disagree, the least value; choosing by outcome would leak it."""
+    return [F.min(trait).alias(trait) for trait in traits]
+
+
+def _split(day: Column, trained_to: date, tested_to: date) -> Column:
+    return F.when(day <= trained_to, "train").when(day <= tested_to, "test").otherwise("score")
+
+
+def _label(outcome: str) -> Column:
+    return F.when(F.col("split") != "score", F.col(outcome).eqNullSafe(True).cast("int"))
+
+
+def first_month_cases(warehouse: Warehouse, as_of: date) -> DataFrame:
+    """One case per ticket that was never upgraded, labelled once its whole cohort has matured."""
+    matured_to = last_complete_month(as_of - timedelta(days=BILLING_CYCLE_DAYS - 1))
+    split = _split(F.col("start"), end_of_month(as_of, -RECENT_SIGN_UP_MONTHS), matured_to)
+    return (
+        sign_ups(warehouse)
+        .groupBy("sk_ticket")
+        .agg(
+            F.min("sk_date_join").alias("start"),
+            F.bool_or(is_upgraded()).alias("upgraded"),
+            F.bool_or(left_in_first_cycle()).alias("left_early"),
+            *_one_of_each(SIGN_UP_TRAITS),
+        )
+        .where(F.col("start").isNotNull() & ~F.col("upgraded"))
+        .withColumn("split", split)
+        .select("sk_ticket", "split", _label("left_early").alias("label"), *SIGN_UP_TRAITS)
+    )
+
+
+def _behaviour() -> dict[str, Column]:
+    """Traits from a ticket's events in the month and the few before it."""
+    history = Window.partitionBy("sk_ticket").orderBy(month_number("month_end"))
+    recent = history.rangeBetween(1 - BEHAVIOUR_MONTHS, 0)
+    paid, failed = F.max("paid_on").over(recent), F.max("failed_on").over(recent)
+    earlier_visits = F.sum("visits").over(history.rangeBetween(1 - BEHAVIOUR_MONTHS, -1))
+
+    def weeks_since(day: Column) -> Column:
+        return F.coalesce(F.floor(F.datediff("month_end", day) / 7), F.lit(-1))
+
+    return {
+        "visits_now": F.least("visits", F.lit(4)),
+        "visits_before": F.least(or_zero(earlier_visits), F.lit(4)),
+        "weeks_in_arrears": weeks_since(F.when(paid.isNull() | (failed > paid), failed)),
+        "paused_lately": F.max("paused_on").over(recent).isNotNull(),
+        "tenure_band": F.floor(F.log2(F.datediff("month_end", "start") / BILLING_CYCLE_DAYS + 1)),
+    }
+
+
+def monthly_cases(warehouse: Warehouse, as_of: date) -> DataFrame:
+    """One case per active ticket and month end, described by nothing later than that day."""
+    last = last_complete_month(as_of)
+    trained_to = end_of_month(last, -1 - TEST_MONTH_ENDS)
+    first = end_of_month(trained_to, 1 - TRAINING_MONTH_ENDS)
+    latest = {
+        "paid_on": PassEvent.PAID,
+        "failed_on": PassEvent.PAYMENT_FAILED,
+        "paused_on": PassEvent.PAUSED,
+    }
+    day, event = F.col("sk_date"), F.col("eventtype")
+    events = (
+        ticket_events(warehouse, PassEvent.CHECKED_IN, *latest.values())
+        .where((day > end_of_month(first, -BEHAVIOUR_MONTHS)) & (day <= last))
+        .select("sk_ticket", F.last_day(day).alias("month_end"), day, event)
+    )
+    behaviour = _behaviour()
+    return (
+        union_all([member_months(sales(warehouse), first, last), events])
+        .groupBy("month_end", "sk_ticket")
+        .agg(
+            F.min("sk_date_join").alias("start"),
+            F.bool_or("leaves").alias("leaves"),
+            F.count_if(event == PassEvent.CHECKED_IN).alias("visits"),
+            *(F.max(F.when(event == kind, day)).alias(name) for name, kind in latest.items()),
+            *_one_of_each(SALE_TRAITS),
+        )
+        .withColumns(behaviour)
+        .where(F.col("start").isNotNull())
+        .withColumn("split", _split(F.col("month_end"), trained_to, end_of_month(last, -1)))
+        .withColumn("label", _label("leaves"))
+        .select("month_end", "sk_ticket", "split", "label", *SALE_TRAITS, *behaviour)
+    )
+
+
+def _predict(cases: DataFrame, keys: list[str], folder: str) -> DataFrame:
+    known = [*keys, "split", "label"]
+    return classify(cases, cases.drop(*known).columns, folder).select(*known, "probability")
+
+
+def predict_lifetimes(warehouse: Warehouse, as_of: date, folder: str) -> DataFrame:
+    """Median lifetimes under a daily risk of leaving that is constant for each kind of member.
+
+    Every observed day is a trial, so a running or upgraded membership adds its days and no event.
+    """
+    trained = F.col("start") <= end_of_month(as_of, -RECENT_SIGN_UP_MONTHS)
+    days, churned = F.col("observed_days"), F.col("churned")
+    tickets = observe_lifetimes(sign_ups(warehouse), as_of, *_one_of_each(SIGN_UP_TRAITS))
+    cases = materialize(tickets.where(days > 0))
+    model = RiskModel.fit(cases.where(trained), SIGN_UP_TRAITS, churned.cast("int"), days, folder)
+    held_out = model.score(cases.where(~trained))
+    model.publish({"test_rows": held_out.count(), "concordance": concordance(held_out, days, churned)})
+    return model.score(cases).select(
+        "sk_ticket",
+        F.when(trained, "train").otherwise("test").alias("split"),
+        days,
+        churned,
+        (math.log(0.5) / F.log1p(-F.col("probability"))).alias("median_days"),
+    )
+
+
+def first_month_churn_model(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: date = AS_OF
+) -> DataFrame:
+    """Predict at sign-up which new members will leave within their first billing cycle."""
+    cases = first_month_cases(Warehouse.from_folder(spark, data_dir), as_of)
+    return _predict(cases, ["sk_ticket"], job_folder(spark, output_dir, "first_month_churn"))
+
+
+def active_churn_risk_model(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: date = AS_OF
+) -> DataFrame:
+    """Score each active member monthly for leaving in the next month, from visits and payments."""
+    cases = monthly_cases(Warehouse.from_folder(spark, data_dir), as_of)
+    folder = job_folder(spark, output_dir, "active_churn_risk")
+    return _predict(cases, ["month_end", "sk_ticket"], folder)
+
+
+def member_lifetime_model(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: date = AS_OF
+) -> DataFrame:
+    """Predict each membership's median lifetime from what its sign-up reveals."""
+    folder = job_folder(spark, output_dir, "member_lifetime")
+    return predict_lifetimes(Warehouse.from_folder(spark, data_dir), as_of, folder)

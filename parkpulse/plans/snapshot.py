@@ -26,7 +26,7 @@ from parkpulse.measures.cohorts import (
 from parkpulse.measures.intake import count_reactivated, count_upgrades
 from parkpulse.measures.parks import PARK_MONTH
 from parkpulse.measures.revenue import sum_dues, sum_potentials
-from parkpulse.measures.satisfaction import SCORES, count_satisfaction
+from parkpulse.measures.satisfaction import SCORE_MEASURES, count_satisfaction
 from parkpulse.measures.socks import count_attached_socks
 from parkpulse.sources.scratch import job_folder
 from parkpulse.sources.tables import StoredTable
@@ -52,7 +52,7 @@ MEASURES = [
     "churn_first_month",
     "members_net_change",
     "osat_member_count",
-    *(f"osat_{score}" for score in SCORES),
+    *SCORE_MEASURES,
     "socks_w_mbr_capped",
     "socks_w_mbr_capped_inpark",
     "sock_attach_rate_inpark",

@@ -15,7 +15,7 @@ from parkpulse.measures.active import ANY_TENURE, TENURE_BANDS, with_active_coun
 from parkpulse.measures.churn import summarize_churn
 from parkpulse.measures.cohorts import count_intake_and_retention, withhold_immature
 from parkpulse.measures.revenue import sum_potentials
-from parkpulse.measures.satisfaction import SCORES, count_satisfaction
+from parkpulse.measures.satisfaction import SCORE_MEASURES, count_satisfaction
 from parkpulse.operators.frames import one_row_each
 from parkpulse.plans.snapshot import SNAPSHOT_KEY, on_spine
 from parkpulse.sources.warehouse import Warehouse
@@ -25,7 +25,7 @@ IDENTITIES = {
     "potentials": ("potentials_total", ["potentials_inpark", "potentials_online"]),
     "new_members": ("new_members_total", ["new_members_inpark", "new_members_online"]),
     "churn": ("churn_total", ["churn_voluntary", "churn_involuntary"]),
-    "osat": ("osat_member_count", [f"osat_{score}" for score in SCORES]),
+    "osat": ("osat_member_count", list(SCORE_MEASURES)),
     "tenure": ("members_active", list(TENURE_BANDS)),
     "cohort": ("retention_cohort_size", ["churn_first_month", "retention_retained_m1"]),
 }
