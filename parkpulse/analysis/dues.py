@@ -31,28 +31,40 @@ MIN_BASELINE_DAYS = 14
 ANOMALY_DEVIATIONS = 5
 
 
-def _median(ordered: str) -> Column:
-    """The exact median of a sorted array of decimals."""
-    size = F.size(ordered)
-    middle_two = F.get(ordered, F.shiftright(size - 1, 1)) + F.get(ordered, F.shiftright(size, 1))
-    return middle_two * F.lit(Decimal("0.5"))
+def _median(values: Column) -> Column:
+    """The exact median of an array of decimals.
+
+    It is a generator of one row. A plain expression would be copied into later filters and
+    lambdas, which would then sort the array again for each of its elements.
+    """
+
+    def middle(ordered: Column) -> Column:
+        size = F.size(ordered)
+        lower, upper = (F.get(ordered, F.shiftright(end, 1)) for end in (size - 1, size))
+        return (lower + upper) * F.lit(Decimal("0.5"))
+
+    return F.explode(F.transform(F.array(F.sort_array(values)), middle))
 
 
 def find_dues_anomalies(warehouse: Warehouse) -> DataFrame:
     """Park-days many median absolute deviations away from the median of the weeks before."""
     by_day = Window.partitionBy(*PARK).orderBy(F.unix_date("trading_day"))
-    baseline = F.collect_list("dues").over(by_day.rangeBetween(-BASELINE_DAYS, -1))
     median, deviation = F.col("baseline_median"), F.col("baseline_deviation")
+
+    def distance(dues: Column) -> Column:
+        return F.abs(dues - median)
+
     return (
         revenue_lines(warehouse)
         .groupBy(F.col("sk_date_record").alias("trading_day"), *PARK)
         .agg(money(F.sum("membership_revenue")).alias("dues"))
-        .withColumn("baseline", F.sort_array(baseline))
+        # Few bytes but much sorting: left to itself, Spark would give all parks to one task.
+        .repartition(warehouse.spark.sparkContext.defaultParallelism, *PARK)
+        .withColumn("baseline", F.collect_list("dues").over(by_day.rangeBetween(-BASELINE_DAYS, -1)))
         .where(F.size("baseline") >= MIN_BASELINE_DAYS)
-        .withColumn("baseline_median", _median("baseline"))
-        .withColumn("gaps", F.sort_array(F.transform("baseline", lambda dues: F.abs(dues - median))))
-        .withColumn("baseline_deviation", _median("gaps"))
-        .where((deviation > 0) & (F.abs(F.col("dues") - median) > deviation * ANOMALY_DEVIATIONS))
+        .withColumn("baseline_median", _median(F.col("baseline")))
+        .withColumn("baseline_deviation", _median(F.transform("baseline", distance)))
+        .where((deviation > 0) & (distance(F.col("dues")) > deviation * ANOMALY_DEVIATIONS))
         .select("trading_day", *PARK, "dues", median.cast("double"), deviation.cast("double"))
     )
 

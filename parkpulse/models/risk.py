@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parkpulse.operators.frames import constant_rows, one_row_each, union_all
+from parkpulse.operators.merging import add_up
 from parkpulse.sources.scratch import materialize
 from parkpulse.sources.tables import StoredTable
 
@@ -22,6 +23,8 @@ HASHED_FEATURES = 1 << 15
 # The ridge penalty as a prior: a category is expected to shift the log odds by about a quarter.
 # It steadies small parks and plans, and fades as their data grows.
 PRIOR_PRECISION = 16.0
+# Solving more finely moves predictions by far less than their sampling error.
+SOLVER_TOLERANCE = 1e-4
 # Risks less than about half a percent apart count as tied when rankings are evaluated.
 RISK_STEPS_PER_LOG_UNIT = 200
 
@@ -44,17 +47,19 @@ class RiskModel:
         Rows with equal traits are pooled first, so the solver's passes don't grow with the data.
         """
         spark = rows.sparkSession
-        pooled = rows.groupBy(*traits).agg(
-            F.sum(events).alias("events"), F.sum(trials).alias("trials")
-        )
+        observed = rows.select(*traits, events.alias("events"), trials.alias("trials"))
         # Half an event in one trial keeps the fit defined where only one outcome was ever seen.
         prior = constant_rows(spark, [{"events": 0.5, "trials": 1.0}])
         outcomes = [
             {"outcome": 1.0, "weight": F.col("events")},
             {"outcome": 0.0, "weight": F.col("trials") - F.col("events")},
         ]
-        cases = union_all([pooled, prior]).select(*traits, one_row_each(outcomes))
-        cases = materialize(cases.where(F.col("weight") > 0))
+        cases = materialize(
+            add_up(union_all([observed, prior]), traits)
+            .sortWithinPartitions(*traits)
+            .select(*traits, one_row_each(outcomes))
+            .where(F.col("weight") > 0)
+        )
         hasher = FeatureHasher(
             inputCols=list(traits),
             categoricalCols=list(traits),
@@ -67,6 +72,7 @@ class RiskModel:
             probabilityCol="chances",
             regParam=PRIOR_PRECISION / cases.agg(F.sum("weight")).first()[0],
             standardization=False,
+            tol=SOLVER_TOLERANCE,
         )
         model_path = f"{folder}/model-{uuid4().hex}"
         Pipeline(stages=[hasher, regression]).fit(cases).save(model_path)

@@ -42,14 +42,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """For each ``node`` of undirected ``(a, b)`` edges, a ``label`` that all it is linked to share.
 
     Each pass merges every node into the first of its neighbourhood, and drops the edges that
-    become loops, so finished components leave the work. The order is shuffled anew in each pass,
-    which shrinks any graph by a constant share, long paths included (randomised contraction;
-    Bögeholz, Brand and Todor, 2020). Give a node without neighbours an edge to itself.
+    become loops, so finished components leave the work. Two passes in one order collapse any
+    star. The order is then shuffled anew, which shrinks any graph by a constant share, long paths
+    included (randomised contraction; Bögeholz, Brand and Todor, 2020).
+
+    Give a node without neighbours an edge to itself.
     """
     merges = []
     edges = materialize(edges.select("a", "b").distinct())
-    for seed in count():
-        merges.append(materialize(_first_neighbours(edges, seed)))
+    for step in count():
+        merges.append(materialize(_first_neighbours(edges, seed=step // 2)))
         merged = _relabel(_relabel(edges, "a", merges[-1]), "b", merges[-1])
         edges = materialize(
             merged.where(F.col("a") != F.col("b"))
@@ -61,7 +63,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     labels = merges.pop()
     while merges:
-        labels = materialize(_relabel(merges.pop(), "label", labels))
+        labels = _relabel(merges.pop(), "label", labels)
     return labels
 
 

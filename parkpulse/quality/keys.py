@@ -12,27 +12,22 @@ from parkpulse.sources.scratch import job_folder
 from parkpulse.sources.tables import StoredTable
 from parkpulse.sources.warehouse import Warehouse
 
-# Per fact, its key columns and the dimensions they point to.
-LINKS = {
-    "fact_membership": {
-        "sk_location": "dim_location",
-        "sk_product": "dim_product",
-        "sk_jumpercustomer": "dim_customer",
-        "sk_booking": "dim_booking",
-    },
-    "fact_revenue": {
-        "sk_location": "dim_location",
-        "sk_booking": "dim_booking",
-        "sk_product": "dim_product",
-        "sk_transactionpaymentlabel": "dim_payment_label",
-    },
-    "fact_pass_event": {"sk_location": "dim_location", "sk_eventtype": "dim_pass_event"},
-    "fact_survey_response": {
-        "sk_location": "dim_location",
-        "sk_survey": "dim_survey",
-        "sk_surveyqa": "dim_survey_qa",
-    },
-}
+# Fact, its key column, and the dimension that it points to.
+LINKS = [
+    ("fact_membership", "sk_location", "dim_location"),
+    ("fact_membership", "sk_product", "dim_product"),
+    ("fact_membership", "sk_jumpercustomer", "dim_customer"),
+    ("fact_membership", "sk_booking", "dim_booking"),
+    ("fact_revenue", "sk_location", "dim_location"),
+    ("fact_revenue", "sk_booking", "dim_booking"),
+    ("fact_revenue", "sk_product", "dim_product"),
+    ("fact_revenue", "sk_transactionpaymentlabel", "dim_payment_label"),
+    ("fact_pass_event", "sk_location", "dim_location"),
+    ("fact_pass_event", "sk_eventtype", "dim_pass_event"),
+    ("fact_survey_response", "sk_location", "dim_location"),
+    ("fact_survey_response", "sk_survey", "dim_survey"),
+    ("fact_survey_response", "sk_surveyqa", "dim_survey_qa"),
+]
 
 
 def dimension_entries(warehouse: Warehouse) -> DataFrame:
@@ -80,25 +75,30 @@ def summarize_keys(entries: DataFrame, repeated: DataFrame) -> DataFrame:
 
 
 def count_orphans(warehouse: Warehouse) -> DataFrame:
-    """One line per link. Each fact is scanned once, and only its distinct keys are looked up."""
-    link = ["fact_table", "key_column"]
+    """One line per link. Each fact is scanned once, and only its distinct keys are looked up.
+
+    Links go by their number until the rows are counted, which keeps text out of the large shuffle.
+    """
 
     def keys_used(fact: str) -> DataFrame:
-        columns = [
-            {"fact_table": fact, "key_column": column, "table_name": table, "key": F.col(column)}
-            for column, table in LINKS[fact].items()
-        ]
-        return warehouse[fact].select(one_row_each(columns))
+        own = [{"link": n, "key": F.col(link[1])} for n, link in enumerate(LINKS) if link[0] == fact]
+        return warehouse[fact].select(one_row_each(own))
 
-    used = union_all(keys_used(fact) for fact in LINKS).groupBy(*link, "table_name", "key").count()
+    fact_table, key_column, dimension = (F.get(F.lit(list(names)), "link") for names in zip(*LINKS))
     known = dimension_entries(warehouse).select("table_name", "key", F.lit(True).alias("known"))
-    looked_up = used.join(known.distinct(), ["table_name", "key"], "left")
-    every_link = [dict(zip(link, (fact, column))) for fact in LINKS for column in LINKS[fact]]
+    looked_up = (
+        union_all(keys_used(fact) for fact in FACTS)
+        .groupBy("link", "key")
+        .count()
+        .withColumn("table_name", dimension)
+        .join(known.distinct(), ["table_name", "key"], "left")
+    )
+    every_link = constant_rows(warehouse.spark, [{"link": n} for n in range(len(LINKS))])
     rows, key = F.col("count"), F.col("key")
     orphan = key.isNotNull() & F.col("known").isNull()
     return (
-        union_all([looked_up, constant_rows(warehouse.spark, every_link)])
-        .groupBy(*link)
+        union_all([looked_up, every_link])
+        .groupBy(fact_table.alias("fact_table"), key_column.alias("key_column"))
         .agg(
             or_zero(F.sum(rows)).alias("row_count"),
             or_zero(F.sum(F.when(key.isNull(), rows))).alias("null_rows"),

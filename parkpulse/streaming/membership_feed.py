@@ -79,7 +79,7 @@ class LiveMembers:
         """
         before = claims.limit(0)
         if self.standing.exists():
-            before = self.standing.read().join(claims.select("sk_ticket").distinct(), "sk_ticket", "left_semi")
+            before = self.standing.read_keys(claims.select("sk_ticket"))
         after = standing_claims(union_all([claims, before]))
         self.counts.upsert(union_all([_tally(after, 1), _tally(before, -1)]), FEED, batch)
         self.standing.upsert(claims, FEED, batch)
