@@ -57,8 +57,9 @@ def member_comments(warehouse: Warehouse) -> DataFrame:
     written = warehouse["fact_survey_response"].where(text.rlike(r"\S"))
     comments = (
         by_park_month(warehouse, written, "sk_date_survey")
-        .select(*PARK_MONTH, "sk_survey", tokens.alias("tokens"))
+        .select(*PARK_MONTH, "sk_survey", text)
         .distinct()
+        .select(*PARK_MONTH, "sk_survey", tokens.alias("tokens"))
     )
     scores = overall_answers(warehouse).groupBy("sk_survey").agg(F.avg(score()).alias("score"))
     surveys = member_surveys(warehouse).join(scores, "sk_survey", "left")

@@ -5,6 +5,7 @@ from contextlib import contextmanager
 from datetime import UTC, date, datetime
 from decimal import Decimal
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
@@ -13,6 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from parkpulse.definitions import definition
 from parkpulse.sources.schemas import DAY, INSTANT, MONEY, SCHEMAS
+from parkpulse.sources.tables import StoredTable
 
 day = date.fromisoformat
 
@@ -178,3 +180,23 @@ def settings(spark, values):
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+class Stopped(Exception):
+    """Stands in for a job being killed."""
+
+
+@contextmanager
+def stopping(at="", after_commit=False):
+    """Stop jobs when they have written the data of a table whose path ends in ``at``."""
+    commit = StoredTable._commit
+
+    def interrupted(table, *arguments):
+        stops_here = table.path.endswith(at)
+        if after_commit or not stops_here:
+            commit(table, *arguments)
+        if stops_here:
+            raise Stopped
+
+    with patch.object(StoredTable, "_commit", interrupted):
+        yield
