@@ -49,6 +49,7 @@ def _median(values: Column) -> Column:
 def find_dues_anomalies(warehouse: Warehouse) -> DataFrame:
     """Park-days many median absolute deviations away from the median of the weeks before."""
     by_day = Window.partitionBy(*PARK).orderBy(F.unix_date("trading_day"))
+    weeks_before = by_day.rangeBetween(-BASELINE_DAYS, -1)
     median, deviation = F.col("baseline_median"), F.col("baseline_deviation")
 
     def distance(dues: Column) -> Column:
@@ -60,7 +61,7 @@ def find_dues_anomalies(warehouse: Warehouse) -> DataFrame:
         .agg(money(F.sum("membership_revenue")).alias("dues"))
         # Few bytes but much sorting: left to itself, Spark would give all parks to one task.
         .repartition(warehouse.spark.sparkContext.defaultParallelism, *PARK)
-        .withColumn("baseline", F.collect_list("dues").over(by_day.rangeBetween(-BASELINE_DAYS, -1)))
+        .withColumn("baseline", F.collect_list("dues").over(weeks_before))
         .where(F.size("baseline") >= MIN_BASELINE_DAYS)
         .withColumn("baseline_median", _median(F.col("baseline")))
         .withColumn("baseline_deviation", _median(F.transform("baseline", distance)))
@@ -93,7 +94,8 @@ def restate_refunds(warehouse: Warehouse) -> DataFrame:
         {"month_end": month, "booked": F.col("booked"), "moved_out": moved, "moved_in": None},
         {"month_end": sale_month, "booked": None, "moved_out": None, "moved_in": moved},
     ]
-    booked, moved_out, moved_in = (money(F.sum(name)) for name in ("booked", "moved_out", "moved_in"))
+    booked = money(F.sum("booked"))
+    moved_out, moved_in = money(F.sum("moved_out")), money(F.sum("moved_in"))
     return (
         daily.withColumn("sale_month", F.coalesce(latest_sale, month))
         .select(*PARK, one_row_each(postings))
@@ -129,8 +131,8 @@ def find_unbilled(warehouse: Warehouse, terms: DataFrame, park_months: DataFrame
         F.least(shifted_month("stop", -1), "closed"),
         "month_end",
     ).join(broadcast_if_small(park_months), PARK_MONTH, "left_semi")
-    paid = labelled_lines(warehouse).where(F.col("is_recurring") & (F.col("membership_revenue") > 0))
-    billed = paid.select(*booking_month).distinct()
+    is_payment = F.col("is_recurring") & (F.col("membership_revenue") > 0)
+    billed = labelled_lines(warehouse).where(is_payment).select(*booking_month).distinct()
     return owed.select(*booking_month).join(billed, booking_month, "left_anti")
 
 
@@ -147,7 +149,8 @@ def count_unbilled(terms: DataFrame, unbilled: DataFrame, park_months: DataFrame
 
 def accumulate_cohort_dues(warehouse: Warehouse) -> DataFrame:
     """Dues by join cohort and its age in months. A booking's cohort is that of its first join."""
-    sign_ups = warehouse["fact_membership"].select("sk_booking", "sk_ticket", "sk_date_join").dropna()
+    memberships = warehouse["fact_membership"]
+    sign_ups = memberships.select("sk_booking", "sk_ticket", "sk_date_join").dropna()
     cohorts = sign_ups.groupBy("sk_booking").agg(
         F.last_day(F.min("sk_date_join")).alias("cohort_month")
     )
@@ -164,6 +167,7 @@ def accumulate_cohort_dues(warehouse: Warehouse) -> DataFrame:
     )
     age = F.greatest(F.col("paid_in") - month_number("cohort_month"), F.lit(0))
     so_far = F.sum("dues").over(Window.partitionBy("cohort_month").orderBy("age_months"))
+    per_member = rate(F.col("cumulative_dues"), F.col("cohort_members"))
     return (
         payments.join(cohorts, "sk_booking")
         .groupBy("cohort_month", age.alias("age_months"))
@@ -171,12 +175,12 @@ def accumulate_cohort_dues(warehouse: Warehouse) -> DataFrame:
         .join(sizes, "cohort_month")
         .select("cohort_month", "age_months", "cohort_members", "dues")
         .withColumn("cumulative_dues", money(so_far))
-        .withColumn("cumulative_per_member", rate(F.col("cumulative_dues"), F.col("cohort_members")))
+        .withColumn("cumulative_per_member", per_member)
     )
 
 
 def daily_dues_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Park-days whose dues lie far from the recent norm, a sign of billing faults or double loads."""
+    """Park-days with dues far from the recent norm, a sign of billing faults or double loads."""
     return find_dues_anomalies(Warehouse.from_folder(spark, data_dir))
 
 

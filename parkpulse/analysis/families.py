@@ -35,7 +35,8 @@ def merge_household_spells(warehouse: Warehouse) -> DataFrame:
         .dropna(subset=[*household, "sk_date_join"])
         .where(ended.isNull() | (ended >= joined))
     )
-    join_days = with_spell_start(longest_per_start(memberships, household, joined, ended), household)
+    longest = longest_per_start(memberships, household, joined, ended)
+    join_days = with_spell_start(longest, household)
     tickets = memberships.select(*household, joined.alias("start"), "sk_ticket")
     previous_end = F.lag("spell_end").over(Window.partitionBy(*household).orderBy("spell_start"))
     return (
@@ -118,7 +119,7 @@ def household_spells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def overlapping_memberships(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
-    """Guests with two memberships at once, which inflates active counts and risks double billing."""
+    """Guests with two memberships at once, who count twice and may be billed twice."""
     return find_overlaps(Warehouse.from_folder(spark, data_dir), as_of)
 
 

@@ -101,7 +101,7 @@ def estimate_tenure_quantiles(warehouse: Warehouse) -> DataFrame:
         .groupBy("sk_location", F.year("sk_date_termination").alias("churn_year"))
         .agg(
             F.count("*").alias("row_count"),
-            *(estimates[i].alias(f"days_p{percent}") for i, percent in enumerate(TENURE_PERCENTILES)),
+            *(estimates[i].alias(f"days_p{p}") for i, p in enumerate(TENURE_PERCENTILES)),
         )
     )
 

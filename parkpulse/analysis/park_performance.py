@@ -1,4 +1,4 @@
-"""Comparing parks and periods. Past the monthly measures, everything here is a row per park-month."""
+"""Comparing parks and periods, on measures that are already down to a row per park-month."""
 
 from datetime import date
 
@@ -41,7 +41,9 @@ def rate_conversion(warehouse: Warehouse, as_of: date) -> DataFrame:
     quarter = _last_months(3, "channel")
     rates = {
         "conversion_rate": rate(F.col("joined"), F.col("potentials")),
-        "conversion_rate_3m": rate(F.sum("joined").over(quarter), F.sum("potentials").over(quarter)),
+        "conversion_rate_3m": rate(
+            F.sum("joined").over(quarter), F.sum("potentials").over(quarter)
+        ),
     }
     monthly = on_spine(sum_potentials(warehouse), as_of, [count_new_members(warehouse)])
     return monthly.select(*PARK_MONTH, one_row_each(channels)).withColumns(rates)
@@ -84,7 +86,9 @@ def rank_churn(warehouse: Warehouse, as_of: date) -> DataFrame:
 def compare_with_last_year(warehouse: Warehouse, as_of: date) -> DataFrame:
     """Monthly dues against a year before, over the parks that collected in all thirteen months."""
     by_month = Window.partitionBy(*PARK).orderBy(month_number("month_end"))
-    year_ago = {f"{kind}_prior": F.lag(dues, 12).over(by_month) for kind, dues in DUES_KINDS.items()}
+    year_ago = {
+        f"{kind}_prior": F.lag(dues, 12).over(by_month) for kind, dues in DUES_KINDS.items()
+    }
 
     def growth(kind: str) -> list[Column]:
         now, prior = money(F.sum(DUES_KINDS[kind])), money(F.sum(f"{kind}_prior"))

@@ -16,7 +16,7 @@ from parkpulse.sources.warehouse import Warehouse
 
 
 def ticket_records(warehouse: Warehouse, *details: str) -> DataFrame:
-    """One row per ticket that has a join date, a holder and all ``details``, with ``upgraded_on``."""
+    """One row per ticket with a join date, a holder and all ``details``, plus ``upgraded_on``."""
     required = ["sk_date_join", "sk_jumpercustomer", *details]
     upgraded_on = F.min(F.when(is_upgraded(), F.col("sk_date_upgrade"))).alias("upgraded_on")
     return (
@@ -36,9 +36,10 @@ def with_successor(tickets: DataFrame) -> DataFrame:
     """
     customer_month = ["sk_jumpercustomer", "month_end"]
     by_day = Window.partitionBy(*customer_month).orderBy("day")
+    least_ticket = F.struct(*(F.min_by(name, "sk_ticket").alias(name) for name in tickets.columns))
     candidates = (
         tickets.groupBy("sk_jumpercustomer", F.col("sk_date_join").alias("day"))
-        .agg(F.struct(*(F.min_by(c, "sk_ticket").alias(c) for c in tickets.columns)).alias("successor"))
+        .agg(least_ticket.alias("successor"))
         .withColumn("month_end", F.last_day("day"))
         .withColumn("day_before", F.lag("day").over(by_day))
     )
@@ -96,5 +97,5 @@ def upgrade_paths(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def upgrade_chains(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Memberships followed through all their upgrades, so that a new ticket doesn't reset tenure."""
+    """Memberships followed through all their upgrades, so that tenure runs on across tickets."""
     return follow_upgrades(Warehouse.from_folder(spark, data_dir))

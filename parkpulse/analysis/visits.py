@@ -55,7 +55,7 @@ def find_dormant(warehouse: Warehouse, as_of: date, idle_days: int = DORMANT_DAY
 
 
 def member_months(memberships: DataFrame, first: date, last: date) -> DataFrame:
-    """Each row once per month end in the period at which it is active, and if it ``leaves`` next."""
+    """Each row at every month end that it is active, with whether it ``leaves`` the month after."""
     final_month = shifted_month("sk_date_termination", -1)
     active = each_month(
         memberships.dropna(subset=["sk_ticket", "sk_date_join"]),
@@ -158,6 +158,6 @@ def cross_park_visits(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_visiting_members(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Estimated distinct visitors by area and period, answered from the table ``visitor_sketches``."""
+    """Distinct visitors by area and period, estimated from the table ``visitor_sketches``."""
     table = StoredTable(spark, job_folder(spark, output_dir, "visitor_sketches"))
     return estimate_visitors(table.replace(sketch_visitors(Warehouse.from_folder(spark, data_dir))))

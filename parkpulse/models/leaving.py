@@ -40,7 +40,7 @@ BEHAVIOUR_MONTHS = 3
 
 def sales(warehouse: Warehouse) -> DataFrame:
     """Membership rows of any location with ``SALE_TRAITS``. Price bands double in width."""
-    parks = warehouse["dim_location"].select("sk_location", F.col("sk_location_active").alias("park"))
+    parks = warehouse["dim_location"].selectExpr("sk_location", "sk_location_active AS park")
     price = F.when(F.col("pay_initial") >= 0, F.col("pay_initial").cast("double"))
     return (
         warehouse["fact_membership"]
@@ -162,7 +162,8 @@ def predict_lifetimes(warehouse: Warehouse, as_of: date, folder: str) -> DataFra
     cases = materialize(tickets.where(days > 0))
     model = RiskModel.fit(cases.where(trained), SIGN_UP_TRAITS, churned.cast("int"), days, folder)
     held_out = model.score(cases.where(~trained))
-    model.publish({"test_rows": held_out.count(), "concordance": concordance(held_out, days, churned)})
+    agreement = concordance(held_out, time=days, event=churned)
+    model.publish({"test_rows": held_out.count(), "concordance": agreement})
     return model.score(cases).select(
         "sk_ticket",
         F.when(trained, "train").otherwise("test").alias("split"),

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from parkpulse.defaults import AS_OF
 from parkpulse.functions.dates import end_of_month, last_complete_month, month_number
-from parkpulse.functions.numbers import money, or_zero, rate
+from parkpulse.functions.numbers import money, rate
 from parkpulse.measures.parks import PARK, PARK_MONTH, by_park
 from parkpulse.measures.revenue import sum_dues
 from parkpulse.operators.frames import one_row_each
@@ -129,7 +129,8 @@ def forecast_dues(warehouse: Warehouse, cutoff: date) -> DataFrame:
     recent, member_days = F.col("recent"), F.col("member_days")
     usual = parks.where(member_days > 0).select(rate(F.sum(recent), F.sum(member_days))).scalar()
     per_member_day = (recent + usual * PRIOR_MEMBER_DAYS) / (member_days + PRIOR_MEMBER_DAYS)
-    modelled = F.when(member_days > 0, F.col("projected_active") * F.day("month_end") * per_member_day)
+    days_ahead = F.col("projected_active") * F.day("month_end")
+    modelled = F.when(member_days > 0, days_ahead * per_member_day)
     forecast = F.greatest(F.coalesce(modelled, recent / RUN_RATE_MONTHS), F.lit(0.0))
     actual = F.when(F.col("months_ahead") <= CHECKED_MONTHS, money(F.col("amount")))
     months = [

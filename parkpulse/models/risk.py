@@ -85,7 +85,7 @@ class RiskModel:
         return cls(spark, folder, report["model_path"])
 
     def score(self, rows: DataFrame) -> DataFrame:
-        """``rows`` with the ``probability`` of an event per trial. Unseen categories are neutral."""
+        """``rows`` with the ``probability`` of an event per trial. New categories are neutral."""
         probability = vector_to_array(F.col("chances"))[1].alias("probability")
         return self._pipeline.transform(rows).select(*rows.columns, probability)
 

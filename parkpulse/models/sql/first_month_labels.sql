@@ -2,8 +2,7 @@
 SELECT sk_ticket,
        CASE WHEN min(joined) < DATE '2025-07-01' THEN 'train'
             WHEN min(joined) <= DATE '2026-04-30' THEN 'test' ELSE 'score' END AS split,
-       if(split = 'score', NULL, bool_or((ended IS NOT NULL AND cancel_days <= 33) IS TRUE))::INTEGER
-           AS label
+       if(split = 'score', NULL, (count(ended) FILTER (cancel_days <= 33) > 0)::INTEGER) AS label
 FROM $classified_memberships
 WHERE sk_ticket IS NOT NULL
 GROUP BY sk_ticket

@@ -15,7 +15,7 @@ from parkpulse.sources.scratch import materialize
 
 
 def chain_ends(links: DataFrame) -> DataFrame:
-    """For each ``node`` of ``(node, next)`` links, the ``last`` node it leads to in how many ``steps``.
+    """For each ``node`` of ``(node, next)`` links, the ``last`` node it reaches, and the ``steps``.
 
     A node has one link at most, and the links form no cycle. Each pass replaces a node's target by
     that target's own, which doubles the distance covered.

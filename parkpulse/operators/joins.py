@@ -49,7 +49,7 @@ def balanced_join(
     hot_keys = F.broadcast(_hot_keys(rows, keys, rows_per_slice or ROWS_PER_SLICE))
     is_hot = F.xxhash64(*keys) == F.col("_hot_key")
     slices = F.coalesce("_slices", F.lit(1))
-    # The input partition parts exact copies, and unlike a random salt is the same in a retried task.
+    # The input partition separates exact copies and, unlike a random salt, survives a task retry.
     own_slice = F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), slices).alias("_slice")
     every_slice = F.explode(F.sequence(F.lit(0), slices - 1)).alias("_slice")
     sliced = rows.join(hot_keys, is_hot, "left").select(*rows.columns, own_slice)

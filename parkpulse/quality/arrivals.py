@@ -53,5 +53,5 @@ def profile_arrivals(warehouse: Warehouse) -> DataFrame:
 
 
 def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How late each fact's rows arrive, month by month, to decide when a month is safe to report."""
+    """How late each fact's rows arrive, to decide when a month is safe to report."""
     return profile_arrivals(Warehouse.from_folder(spark, data_dir))

@@ -33,8 +33,8 @@ def reconcile_counters(warehouse: Warehouse) -> DataFrame:
         )
     )
     counters = [
-        {"counter": counter, "stored": F.col(counter).cast("long"), "logged": F.col(f"logged_{counter}")}
-        for counter in COUNTED_EVENTS
+        {"counter": name, "stored": F.col(name).cast("long"), "logged": F.col(f"logged_{name}")}
+        for name in COUNTED_EVENTS
     ]
     compared = per_ticket.select("sk_ticket", one_row_each(counters))
     return compared.where(or_zero("stored") != F.col("logged"))

@@ -45,7 +45,7 @@ def dimension_entries(warehouse: Warehouse) -> DataFrame:
 
 
 def find_repeated_keys(entries: DataFrame) -> DataFrame:
-    """Each key on several rows of its dimension, with its ``row_count`` and distinct ``variants``."""
+    """Each key on several rows of its dimension, with its ``row_count`` and ``variants``."""
     return (
         entries.where(F.col("key").isNotNull())
         .groupBy("table_name", "key")
@@ -81,7 +81,11 @@ def count_orphans(warehouse: Warehouse) -> DataFrame:
     """
 
     def keys_used(fact: str) -> DataFrame:
-        own = [{"link": n, "key": F.col(link[1])} for n, link in enumerate(LINKS) if link[0] == fact]
+        own = [
+            {"link": number, "key": F.col(column)}
+            for number, (table, column, _) in enumerate(LINKS)
+            if table == fact
+        ]
         return warehouse[fact].select(one_row_each(own))
 
     fact_table, key_column, dimension = (F.get(F.lit(list(names)), "link") for names in zip(*LINKS))
@@ -120,7 +124,10 @@ def count_out_of_scope(warehouse: Warehouse) -> DataFrame:
     return (
         rows.join(broadcast_if_small(versions), "sk_location")
         .groupBy("fact_table", F.col("sk_location_active").alias("sk_location"))
-        .agg(F.count_if("kept").alias("kept_rows"), F.count_if(~F.col("kept")).alias("dropped_rows"))
+        .agg(
+            F.count_if("kept").alias("kept_rows"),
+            F.count_if(~F.col("kept")).alias("dropped_rows"),
+        )
         .withColumn("history_cut", F.least("kept_rows", "dropped_rows") > 0)
     )
 

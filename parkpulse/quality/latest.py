@@ -41,7 +41,9 @@ class CurrentMemberships:
         self.current.upsert(rows.where(has_ticket).withColumn("rows_seen", F.lit(1)), name)
 
 
-def split_into_loads(rows: DataFrame, boundaries: Sequence[date]) -> Iterator[tuple[str, DataFrame]]:
+def split_into_loads(
+    rows: DataFrame, boundaries: Sequence[date]
+) -> Iterator[tuple[str, DataFrame]]:
     """Named slices of ``rows`` by ``loaded_at``; a row on a boundary goes to the later one."""
     for first, beyond in pairwise([None, *sorted(set(boundaries)), None]):
         load = rows.where(F.col("loaded_at") >= utc_midnight(first)) if first else rows

@@ -42,7 +42,7 @@ CATCH_UP = Pace()
 
 
 def open_feeds(spark: SparkSession, data_dir: str, pace: Pace, *facts: str) -> Warehouse:
-    """The warehouse with ``facts`` as streams of their arriving files, in their declared schemas."""
+    """The warehouse with ``facts`` as streams of arriving files, in their declared schemas."""
 
     def stream(fact: str) -> DataFrame:
         path = table_path(data_dir, fact)
@@ -69,7 +69,7 @@ def _state_settings(spark: SparkSession) -> Iterator[None]:
 def run_feed(
     updates: DataFrame, folder: str, pace: Pace, apply_batch: Callable[[DataFrame, int], None]
 ) -> None:
-    """Hand each batch of ``updates`` to ``apply_batch``, resuming from the checkpoint in ``folder``.
+    """Hand each batch of ``updates`` to ``apply_batch``, resuming from a checkpoint in ``folder``.
 
     After a stop, Spark repeats the last batch with the same rows and number, which an
     :class:`UpsertTable` recognises.
@@ -102,7 +102,8 @@ def maintain_table(
             # Spark commits the stream's state only for a batch that has been read to its end.
             rows.write.format("noop").mode("append").save()
         else:
-            table.upsert(rows.withColumn(REVISION, F.lit(batch)) if stamp_revision else rows, FEED, batch)
+            stamped = rows.withColumn(REVISION, F.lit(batch)) if stamp_revision else rows
+            table.upsert(stamped, FEED, batch)
 
     run_feed(updates, folder, pace, apply_batch)
     return table.read().drop(REVISION)
@@ -111,7 +112,7 @@ def maintain_table(
 def newly_counted(
     stream: DataFrame, keys: Sequence[str], entity: str, conditions: Mapping[str, Column]
 ) -> DataFrame:
-    """Per key and entity, 1 for each condition that it meets for the first time in this batch, else 0.
+    """Per key and entity, 1 for each condition that it first meets in this batch, else 0.
 
     Added up over all batches, these are the counts of ``count_distinct_where``. It is written as an
     aggregate because, unlike ``dropDuplicates``, that merges copies before the shuffle. The state

@@ -113,7 +113,8 @@ def stream_sock_attach(
     """
     warehouse = open_feeds(spark, data_dir, pace, "fact_membership", "fact_revenue")
     booking = ["sk_booking"]
-    tickets = newly_counted(booked_joiners(warehouse), booking, "sk_ticket", {"tickets": F.lit(True)})
+    joiners = booked_joiners(warehouse)
+    tickets = newly_counted(joiners, booking, "sk_ticket", {"tickets": F.lit(True)})
     socks = booked_goods(warehouse, SOCKS_GROUP).select(
         *booking, F.col("ticketquantity").alias("sock_qty_raw")
     )

@@ -34,8 +34,9 @@ _newest_per_ticket = partial(keep_newest, keys=["sk_ticket"], revision=REVISION)
 
 def _event_days(warehouse: Warehouse, **events: str) -> DataFrame:
     """Per ticket, the ordered distinct days of each event."""
+    kind = F.col("eventtype")
     days = [
-        F.sort_array(F.collect_set(F.when(F.col("eventtype") == event, F.col("sk_date")))).alias(name)
+        F.sort_array(F.collect_set(F.when(kind == event, F.col("sk_date")))).alias(name)
         for name, event in events.items()
     ]
     return ticket_events(warehouse, *events.values()).groupBy("sk_ticket").agg(*days)
@@ -78,7 +79,7 @@ def find_unsettled_failures(warehouse: Warehouse) -> DataFrame:
         return F.get(F.filter("payments", lambda paid_on: paid_on >= failed_on), 0)
 
     def is_unsettled(failed_on: Column) -> Column:
-        return ~F.exists("payments", lambda paid_on: paid_on.between(failed_on, deadline(failed_on)))
+        return ~F.exists("payments", lambda paid: paid.between(failed_on, deadline(failed_on)))
 
     alert = F.col("failed_on")
     return (
@@ -97,7 +98,7 @@ def find_unsettled_failures(warehouse: Warehouse) -> DataFrame:
 def stream_reactivated(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Keep exact monthly counts of reactivated members current, despite repeated and late events."""
+    """Keep monthly counts of reactivated members exact, despite repeated and late events."""
     events = reactivations(open_feeds(spark, data_dir, pace, "fact_pass_event"))
     updates = newly_counted(events, PARK_MONTH, "sk_ticket", {"members_reactivated": F.lit(True)})
     folder = job_folder(spark, output_dir, "reactivated_by_month")

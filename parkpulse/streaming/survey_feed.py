@@ -19,10 +19,11 @@ PARK_PERIOD = ["period_start", *PARK]
 def stream_osat_rolling(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Follow members' overall satisfaction per park, in four-week periods that start each Monday."""
+    """Follow members' overall satisfaction per park, over four weeks from each Monday."""
     day, score = F.col("sk_date_survey"), F.col("responsenumeric")
     mondays = [
-        {"period_start": F.date_sub(day, F.weekday(day) + 7 * weeks)} for weeks in range(PERIOD_WEEKS)
+        {"period_start": F.date_sub(day, F.weekday(day) + 7 * weeks)}
+        for weeks in range(PERIOD_WEEKS)
     ]
     verdicts = {
         "surveys": F.lit(True),
@@ -33,4 +34,5 @@ def stream_osat_rolling(
     answers = overall_answers(warehouse).select("*", one_row_each(mondays))
     updates = from_members(warehouse, newly_counted(answers, PARK_PERIOD, "sk_survey", verdicts))
     folder = job_folder(spark, output_dir, "rolling_satisfaction")
-    return maintain_table(updates.drop("sk_survey"), folder, pace, partial(add_up, keys=PARK_PERIOD))
+    totals = partial(add_up, keys=PARK_PERIOD)
+    return maintain_table(updates.drop("sk_survey"), folder, pace, totals)

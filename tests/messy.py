@@ -79,14 +79,14 @@ def _revenue(dice):
     for _ in range(1500):
         yield {
             "transactionlineid": dice.key(900),
-            "sk_location": dice.choices([1, 2, 3, 4, 5, 6, 7, 8, 9], [30, 20, 40, 2, 2, 3, 1, 2, 1])[0],
+            "sk_location": dice.choices(range(1, 10), [30, 20, 40, 2, 2, 3, 1, 2, 1])[0],
             "sk_date_record": dice.day(),
             "sk_booking": dice.key(70),
             "sk_product": 9 + dice.randint(1, 8),
             "sk_transactionpaymentlabel": dice.key(6),
             "potentials": dice.choice([-1, 0, 0, 2, 5, None]),
             "ticketquantity": dice.choice([-1, 0, 1, 1, 3]),
-            "membership_revenue": Decimal(dice.choice([-1999, 0, 999, 1999, 1999, 2001, 45000])) / 100,
+            "membership_revenue": Decimal(dice.choice(AMOUNTS)),
         }
 
 
@@ -108,7 +108,7 @@ def _answers(dice):
             "sk_location": dice.key(9),
             "sk_date_survey": dice.day(),
             "responsenumeric": dice.choice([*"1234554", "99", "5.0", " 4", "N/A", ""]),
-            "responsetext": dice.choice([None, "", "Long queue!", "long WAIT\n", "très sale", "?!"]),
+            "responsetext": dice.choice(COMMENTS),
         }
 
 
@@ -122,7 +122,11 @@ def messy_tables(seed):
             (7, 7, "US", None, None, "West 1"),
             (8, 7, None, None, "West", "West 1"),
         ],
-        "dim_product": [(14, "Spa", "Rental", "socks"), (15, None, None, None), (16, "", "", "Socks")],
+        "dim_product": [
+            (14, "Spa", "Rental", "socks"),
+            (15, None, None, None),
+            (16, "", "", "Socks"),
+        ],
         "dim_payment_label": [(4, "Non-RECURRING"), (5, "")],
         "dim_survey_qa": [
             (6, "overall  satisfaction", "1"),
@@ -139,7 +143,8 @@ def messy_tables(seed):
         "fact_survey_response": dice.fact(_answers(dice), "sk_date_survey"),
         "dim_booking": [(dice.key(70), dice.choice([*CHANNELS, None])) for _ in range(110)],
         "dim_customer": [
-            (dice.key(120), dice.choice(birthdates), dice.choice([0, 1, 1, None])) for _ in range(250)
+            (dice.key(120), dice.choice(birthdates), dice.choice([0, 1, 1, None]))
+            for _ in range(250)
         ],
-        "dim_survey": [(dice.key(80), dice.choice(["Yes", "Yes", "yes", None])) for _ in range(160)],
+        "dim_survey": [(dice.key(80), dice.choice(MEMBER_FLAGS)) for _ in range(160)],
     }

@@ -89,7 +89,8 @@ def payment(paid_on, amount, label=RECURRING, **columns):
 
 def event(ticket, happened_on, name, **columns):
     """A row of the pass log."""
-    return {"sk_ticket": ticket, "sk_date": happened_on, "sk_eventtype": EVENTS.index(name)} | columns
+    row = {"sk_ticket": ticket, "sk_date": happened_on, "sk_eventtype": EVENTS.index(name)}
+    return row | columns
 
 
 def answer(survey, score, question=OVERALL, **columns):
@@ -112,7 +113,8 @@ def add_file(folder, table, rows):
     path = Path(folder) / f"{table}.parquet"
     path.mkdir(parents=True, exist_ok=True)
     number = len(list(path.iterdir()))
-    pq.write_table(pa.Table.from_pylist(records, to_arrow_schema(schema)), path / f"{number}.parquet")
+    content = pa.Table.from_pylist(records, to_arrow_schema(schema))
+    pq.write_table(content, path / f"{number}.parquet")
 
 
 def write_warehouse(folder, **tables):

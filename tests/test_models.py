@@ -80,7 +80,8 @@ def test_churn_models_rank_and_are_calibrated_on_held_out_rows(
 
 
 def test_shorter_lives_get_lower_predictions_on_held_out_rows(spark, sample_dir, tmp_path):
-    test = member_lifetime_model(spark, sample_dir, str(tmp_path)).where("split = 'test'").toPandas()
+    lifetimes = member_lifetime_model(spark, sample_dir, str(tmp_path))
+    test = lifetimes.where("split = 'test'").toPandas()
     agreement = pairwise_concordance(-test.median_days, test.observed_days, test.churned)
     assert agreement >= 0.54
     report = StoredTable(spark, f"{tmp_path}/member_lifetime/quality").read().first()
@@ -89,7 +90,8 @@ def test_shorter_lives_get_lower_predictions_on_held_out_rows(spark, sample_dir,
 
 def test_concordance_equals_the_count_over_all_pairs(spark):
     dice = random.Random(3)
-    rows = [(dice.choice([0.1, 0.2, 0.5]), dice.randrange(6), dice.random() < 0.5) for _ in range(80)]
+    risks = [0.1, 0.2, 0.5]
+    rows = [(dice.choice(risks), dice.randrange(6), dice.random() < 0.5) for _ in range(80)]
     scored = spark.createDataFrame(rows, "probability double, time int, event boolean")
     expected = pairwise_concordance(*zip(*rows))
     assert concordance(scored, F.col("time"), F.col("event")) == pytest.approx(expected)
@@ -114,9 +116,12 @@ def test_sign_up_traits_ignore_everything_that_happens_later(spark, messy_dir):
         "sk_date_termination": F.lit(AS_OF),
         "sk_date_cancel": F.lit(AS_OF),
         "loaded_at": F.current_timestamp(),
-    } | dict.fromkeys(["cancel_days", "checkin_count", "recurr_avg_dues", "status_active"], F.lit(1))
+    }
+    for column in ("cancel_days", "checkin_count", "recurr_avg_dues", "status_active"):
+        later[column] = F.lit(1)
     altered = warehouse.replacing(fact_membership=warehouse["fact_membership"].withColumns(later))
-    before, after = (first_month_cases(state, AS_OF).drop("label") for state in (warehouse, altered))
+    before = first_month_cases(warehouse, AS_OF).drop("label")
+    after = first_month_cases(altered, AS_OF).drop("label")
     assert rows_of(before) == rows_of(after)
 
 

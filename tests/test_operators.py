@@ -29,7 +29,8 @@ def test_conditional_distinct_counts_equal_sparks_own(spark):
 def test_levels_of_merged_intervals_count_each_covering_entity_once(spark):
     dice = random.Random(1)
     days = [date(2025, 1, 1) + timedelta(n) for n in range(30)]
-    spans = [(0, dice.randrange(25), dice.choice(days), dice.choice([*days, None])) for _ in range(90)]
+    ends = [*days, None]
+    spans = [(0, dice.randrange(25), dice.choice(days), dice.choice(ends)) for _ in range(90)]
     rows = spark.createDataFrame(spans, "k int, entity int, first date, last date")
     merged = merge_intervals(rows, ["k", "entity"], F.col("first"), F.col("last"))
     covered = {"level": Span(F.col("start"), F.col("stop"), F.lit(1))}

@@ -48,13 +48,14 @@ def test_the_plan_reads_only_needed_columns_and_never_multiplies_rows(spark, mes
     build_snapshot(Warehouse.from_folder(spark, messy_dir), day("2026-06-15")).explain("formatted")
     plan = capsys.readouterr().out
     assert "GreaterThan(ticketquantity,0)" in plan
-    for unwanted in ("customer_jumper", "responsetext", "Expand", "NestedLoop", "Cartesian", "Python"):
+    unread_columns = ["customer_jumper", "responsetext"]
+    for unwanted in (*unread_columns, "Expand", "NestedLoop", "Cartesian", "Python"):
         assert unwanted not in plan
 
 
 @pytest.fixture
 def warehouse(spark, warehouse_of):
-    """January gets a late payment, March a matured cohort, and May is new; February is as it was."""
+    """January gets a late payment, March a matured cohort, and May is new; February stays."""
     folder = warehouse_of(
         fact_revenue=[
             payment("2026-01-10", "10.00"),
