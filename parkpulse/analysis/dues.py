@@ -179,6 +179,45 @@ def accumulate_cohort_dues(warehouse: Warehouse) -> DataFrame:
     )
 
 
+def bridge_recurring_dues(warehouse: Warehouse, as_of: date) -> DataFrame:
+    """Last month's recurring dues + started + raised + lowered + stopped = this month's.
+
+    A booking has started if it was not billed at the park the month before, and has stopped if it
+    is not billed now. The lines without a booking count as one booking.
+    """
+    month, dues = F.col("month_end"), F.col("dues")
+    history = Window.partitionBy(*PARK, "sk_booking").orderBy(month)
+
+    def billed_in(months: int) -> Column:
+        is_that_month = F.lead(month, months).over(history) == shifted_month(month, months)
+        return F.when(is_that_month, F.lead(dues, months).over(history))
+
+    change = dues - F.col("before")
+    this_month = {
+        "started": F.when(F.col("before").isNull(), dues),
+        "raised": F.when(change > 0, change),
+        "lowered": F.when(change < 0, change),
+        "closing_dues": dues,
+    }
+    next_month = {"opening_dues": dues, "stopped": F.when(F.col("after").isNull(), -dues)}
+    parts = ["opening_dues", "started", "raised", "lowered", "stopped", "closing_dues"]
+    postings = [
+        {"month_end": posted_in} | {part: amounts.get(part) for part in parts}
+        for posted_in, amounts in ((month, this_month), (shifted_month(month, 1), next_month))
+    ]
+    bridge = (
+        labelled_lines(warehouse)
+        .where("is_recurring")
+        .groupBy(*PARK_MONTH, "sk_booking")
+        .agg(money(F.sum("membership_revenue")).alias("dues"))
+        .withColumns({"before": billed_in(-1), "after": billed_in(1)})
+        .select(*PARK, one_row_each(postings))
+        .groupBy(*PARK_MONTH)
+        .agg(*(money(F.sum(part)).alias(part) for part in parts))
+    )
+    return on_spine(bridge, as_of)
+
+
 def daily_dues_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Park-days with dues far from the recent norm, a sign of billing faults or double loads."""
     return find_dues_anomalies(Warehouse.from_folder(spark, data_dir))
@@ -207,3 +246,8 @@ def unbilled_memberships(
 def cohort_lifetime_dues(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cumulative dues per member as each join cohort ages, the basis of lifetime value."""
     return accumulate_cohort_dues(Warehouse.from_folder(spark, data_dir))
+
+
+def recurring_dues_bridge(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+    """Why a park's recurring dues moved: bookings that started, paid more or less, or stopped."""
+    return bridge_recurring_dues(Warehouse.from_folder(spark, data_dir), as_of)

@@ -7,7 +7,13 @@ from pyspark.sql import functions as F
 
 from parkpulse.defaults import AS_OF, HISTORY_START
 from parkpulse.functions.dates import last_complete_month, shifted_month
-from parkpulse.measures.active import ANY_TENURE, dated_memberships, with_active_counts
+from parkpulse.functions.numbers import rate
+from parkpulse.measures.active import (
+    ANY_TENURE,
+    count_active,
+    dated_memberships,
+    with_active_counts,
+)
 from parkpulse.measures.churn import summarize_churn
 from parkpulse.measures.intake import count_new_members, count_upgrades
 from parkpulse.measures.parks import PARK, PARK_MONTH, reported_locations
@@ -92,6 +98,21 @@ def find_spine_gaps(warehouse: Warehouse, since: date, as_of: date) -> DataFrame
     )
 
 
+def count_under_notice(warehouse: Warehouse, as_of: date) -> DataFrame:
+    """Each reported park-month's active tickets, and those among them that had given notice."""
+    cancelled = dated_memberships(warehouse).dropna(subset=["sk_ticket", "sk_date_cancel"])
+    notices = merge_intervals(
+        cancelled,
+        [*PARK, "sk_ticket"],
+        F.last_day(F.greatest("sk_date_join", "sk_date_cancel")),
+        F.last_day("sk_date_termination"),
+    )
+    serving = {"under_notice": Span(F.col("start"), F.col("stop"), F.lit(1))}
+    changes = level_changes(notices, PARK, "month_end", serving)
+    counts = levels_at(on_spine(count_active(warehouse), as_of), changes, PARK, "month_end")
+    return counts.withColumn("notice_share", rate(F.col("under_notice"), F.col("members_active")))
+
+
 def member_roll_forward(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Each park's bridge from opening to closing members, and what the net change leaves out."""
     return roll_members_forward(Warehouse.from_folder(spark, data_dir), as_of)
@@ -107,3 +128,8 @@ def spine_gaps(
 ) -> DataFrame:
     """The park-months that the report omits for lack of revenue although they have members."""
     return find_spine_gaps(Warehouse.from_folder(spark, data_dir), since, as_of)
+
+
+def members_under_notice(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+    """How many active members have already cancelled: churn that is certain but not yet shown."""
+    return count_under_notice(Warehouse.from_folder(spark, data_dir), as_of)

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from parkpulse.defaults import AS_OF, HISTORY_START
 from parkpulse.functions.dates import end_of_month, shifted_month
 from parkpulse.functions.numbers import or_zero, rate
-from parkpulse.functions.rules import PassEvent, is_active_on, is_churned
+from parkpulse.functions.rules import BILLING_CYCLE_DAYS, PassEvent, is_active_on, is_churned
 from parkpulse.measures.events import ticket_events
+from parkpulse.measures.intake import joiners
 from parkpulse.measures.parks import PARK, PARK_MONTH, by_park, by_park_month
 from parkpulse.operators.frames import one_row_each, union_all
 from parkpulse.operators.intervals import each_month
@@ -18,6 +19,7 @@ from parkpulse.sources.tables import StoredTable
 from parkpulse.sources.warehouse import Warehouse
 
 DORMANT_DAYS = 60
+FIRST_WEEK_DAYS = 7
 FREQUENT_VISIT_DAYS = 4
 # 2 ** 14 registers: at most 16 KiB a sketch, with a standard error of 0.8 percent.
 SKETCH_PRECISION = 14
@@ -114,6 +116,29 @@ def map_visits(warehouse: Warehouse) -> DataFrame:
     )
 
 
+def measure_activation(warehouse: Warehouse, since: date) -> DataFrame:
+    """Per park and join month, the joiners who checked in within a week and a billing cycle.
+
+    ``since`` should not precede the pass log, which knows nothing of earlier first visits.
+    """
+    first_visits = check_ins(warehouse).groupBy("sk_ticket").agg(F.min("sk_date").alias("visited"))
+    waited = F.datediff("visited", "joined")
+    return (
+        joiners(warehouse)
+        .where(F.col("sk_ticket").isNotNull() & (F.col("month_end") >= since))
+        .groupBy(*PARK_MONTH, "sk_ticket")
+        .agg(F.min("sk_date_join").alias("joined"))
+        .join(first_visits, "sk_ticket", "left")
+        .groupBy(*PARK_MONTH)
+        .agg(
+            F.count("*").alias("joiners"),
+            F.count_if(waited <= FIRST_WEEK_DAYS).alias("visited_in_first_week"),
+            F.count_if(waited <= BILLING_CYCLE_DAYS).alias("visited_in_first_cycle"),
+            F.count_if(waited.isNull()).alias("never_visited"),
+        )
+    )
+
+
 def sketch_visitors(warehouse: Warehouse) -> DataFrame:
     """One HyperLogLog sketch of the visiting tickets per park-month."""
     return (
@@ -155,6 +180,13 @@ def cross_park_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     return map_visits(Warehouse.from_folder(spark, data_dir))
 
 
+def new_member_activation(
+    spark: SparkSession, data_dir: str, since: date = HISTORY_START
+) -> DataFrame:
+    """How soon each park gets its new members through the door for a first visit."""
+    return measure_activation(Warehouse.from_folder(spark, data_dir), since)
+
+
 def approx_visiting_members(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -24,7 +24,7 @@ from parkpulse.measures import (
 )
 from parkpulse.models import aspects, leaving, projection, segments, themes
 from parkpulse.plans import history, rollups, snapshot
-from parkpulse.quality import arrivals, counters, identities, keys, latest, quarantine
+from parkpulse.quality import arrivals, counters, identities, keys, latest, quarantine, resent
 from parkpulse.streaming import membership_feed, pass_feed, revenue_feed, survey_feed
 
 # These return the rows of a table that they keep under their output folder.
@@ -73,9 +73,12 @@ REPORT_JOBS = (
     keys.location_scope_audit,
     arrivals.late_arrival_profile,
     counters.event_log_reconciliation,
+    counters.active_flag_audit,
+    resent.resent_revenue_impact,
     member_base.member_roll_forward,
     member_base.daily_active_members,
     member_base.spine_gaps,
+    member_base.members_under_notice,
     park_performance.conversion_rates,
     park_performance.churn_rate_rankings,
     park_performance.comparable_park_growth,
@@ -84,6 +87,7 @@ REPORT_JOBS = (
     dues.refunds_by_sale_month,
     dues.unbilled_memberships,
     dues.cohort_lifetime_dues,
+    dues.recurring_dues_bridge,
     loyalty.survival_curve,
     loyalty.retention_by_plan_and_channel,
     loyalty.approx_tenure_quantiles,
@@ -102,6 +106,7 @@ REPORT_JOBS = (
     visits.dormant_members,
     visits.churn_by_visit_frequency,
     visits.cross_park_visits,
+    visits.new_member_activation,
     visits.approx_visiting_members,
     leaving.first_month_churn_model,
     leaving.active_churn_risk_model,

@@ -12,7 +12,7 @@ from parkpulse.functions.rules import DAYS_PER_MONTH, is_churned, is_involuntary
 from parkpulse.measures.parks import PARK, PARK_MONTH, by_park_month
 from parkpulse.measures.revenue import trading_months
 from parkpulse.operators.counting import count_distinct_where
-from parkpulse.operators.intervals import Span, counted_once, level_changes, levels_at
+from parkpulse.operators.intervals import Span, level_changes, levels_at
 from parkpulse.sources.warehouse import Warehouse
 
 POOLED_MONTHS = 12
@@ -67,23 +67,25 @@ def summarize_churn(warehouse: Warehouse) -> DataFrame:
 def with_pooled_duration(warehouse: Warehouse, park_months: DataFrame) -> DataFrame:
     """Add the tenure of the last twelve months' leavers; null where there were none.
 
-    A leaver enters the pool in their month and drops out of it a year later. A ticket that left in
-    several months is counted once for as long as any of them is in the pool.
+    A leaver enters the pool in their month and drops out of it a year later. A ticket that leaves
+    again within that year hands its place in the count over to the later month.
     """
-    per_ticket = (
+    month, expiry = F.col("month_end"), shifted_month("month_end", POOLED_MONTHS)
+    leaves_again = F.lead(month).over(Window.partitionBy(*PARK, "sk_ticket").orderBy(month))
+    sums = ["days", "rows_with_days"]
+    entries = (
         leavers(warehouse)
         .groupBy(*PARK_MONTH, "sk_ticket")
         .agg(F.sum("cancel_days").alias("days"), F.count("cancel_days").alias("rows_with_days"))
+        .withColumn("leaves_again", leaves_again)
+        .groupBy(*PARK_MONTH, "leaves_again")
+        .agg(F.count("sk_ticket").alias("tickets"), *(F.sum(name).alias(name) for name in sums))
     )
-    pooled = (F.col("month_end"), shifted_month("month_end", POOLED_MONTHS))
-    ticket_history = Window.partitionBy(*PARK, "sk_ticket").orderBy("month_end")
-    spans = {
-        "entries": Span(*pooled, F.lit(1)),
-        "days": Span(*pooled, F.col("days")),
-        "rows_with_days": Span(*pooled, F.col("rows_with_days")),
-        "tickets": counted_once(Span(*pooled, F.col("sk_ticket").isNotNull()), ticket_history),
+    spans = {name: Span(month, expiry, F.col(name)) for name in sums} | {
+        "tickets": Span(month, F.least(expiry, "leaves_again"), F.col("tickets")),
+        "entries": Span(month, expiry, F.lit(1)),
     }
-    changes = level_changes(per_ticket, PARK, "month_end", spans)
+    changes = level_changes(entries, PARK, "month_end", spans)
     measures = {
         name: F.when(F.col("entries") > 0, value)
         for name, value in _duration(POOLED_DURATION_MEASURES, "tickets").items()

@@ -88,6 +88,8 @@ def build_snapshot(warehouse: Warehouse, as_of: date) -> DataFrame:
     """The snapshot as a run on ``as_of`` states it, in no particular order.
 
     Every family is reduced to park-months before it meets another, so the wide joins are small.
+    Families scan the facts separately rather than share a cache: each reads its own few columns,
+    with its own filters pushed down.
     """
     flows = on_spine(
         sum_potentials(warehouse),
@@ -112,10 +114,10 @@ def build_snapshot(warehouse: Warehouse, as_of: date) -> DataFrame:
             F.col("socks_w_mbr_capped_inpark"), F.col("new_members_inpark")
         ),
     }
-    return withhold_immature(figures.withColumns(derived), as_of).select(
-        F.col("month_end").alias("sk_date_record"),
+    return withhold_immature(figures.withColumns(derived), as_of).selectExpr(
+        "month_end AS sk_date_record",
         "sk_location",
-        *(F.col(name).cast("double") for name in MEASURES),
+        *(f"CAST({name} AS DOUBLE) AS {name}" for name in MEASURES),
     )
 
 

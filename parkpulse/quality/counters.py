@@ -1,11 +1,15 @@
-"""The counters stored on a membership, against the pass event log."""
+"""The counters and status stored on a membership, against its events and dates."""
+
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from parkpulse.defaults import AS_OF
 from parkpulse.functions.numbers import or_zero
-from parkpulse.functions.rules import PassEvent
+from parkpulse.functions.rules import PassEvent, is_active_on
 from parkpulse.measures.events import pass_events
+from parkpulse.measures.parks import PARK, by_park
 from parkpulse.operators.frames import one_row_each, union_all
 from parkpulse.sources.warehouse import Warehouse
 
@@ -40,6 +44,31 @@ def reconcile_counters(warehouse: Warehouse) -> DataFrame:
     return compared.where(or_zero("stored") != F.col("logged"))
 
 
+def reconcile_status(warehouse: Warehouse, as_of: date) -> DataFrame:
+    """Per park, the tickets that are active by their dates, by their flag, or by one only."""
+    by_dates, by_flag = F.col("by_dates"), F.col("by_flag")
+    return (
+        by_park(warehouse, warehouse["fact_membership"].where(F.col("sk_ticket").isNotNull()))
+        .groupBy(*PARK, "sk_ticket")
+        .agg(
+            F.bool_or(is_active_on(as_of).eqNullSafe(True)).alias("by_dates"),
+            F.bool_or(F.col("status_active").eqNullSafe(1)).alias("by_flag"),
+        )
+        .groupBy(*PARK)
+        .agg(
+            F.count_if(by_dates).alias("active_by_dates"),
+            F.count_if(by_flag).alias("active_by_flag"),
+            F.count_if(by_dates & ~by_flag).alias("dates_only"),
+            F.count_if(by_flag & ~by_dates).alias("flag_only"),
+        )
+    )
+
+
 def event_log_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Memberships whose check-in, payment or refund counter disagrees with the event log."""
     return reconcile_counters(Warehouse.from_folder(spark, data_dir))
+
+
+def active_flag_audit(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+    """Why a count of the stored active flag differs from the report's, which goes by dates."""
+    return reconcile_status(Warehouse.from_folder(spark, data_dir), as_of)

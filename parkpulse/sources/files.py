@@ -30,6 +30,10 @@ class Folder:
         names = (status.getPath().getName() for status in self._fs.listStatus(self._path))
         return sorted(name for name in names if not name.startswith((".", "_")))
 
+    def has(self, name: str) -> bool:
+        """Whether an entry of this name exists."""
+        return self._fs.exists(self._path.suffix(f"/{name}"))
+
     def read_text(self, name: str) -> str:
         """The content of a small file."""
         stream = self._fs.open(self._path.suffix(f"/{name}"))
@@ -46,5 +50,5 @@ class Folder:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self._fs.exists(target) or not self._fs.rename(draft, target):
+        if self.has(name) or not self._fs.rename(draft, target):
             raise FileExistsError(target.toString())

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parkpulse.sources.files import is_file
-from parkpulse.sources.schemas import SCHEMAS
+from parkpulse.sources.schemas import conform
 from parkpulse.sources.tables import UpsertTable
 from parkpulse.sources.warehouse import Warehouse, table_path
 
@@ -42,16 +42,21 @@ CATCH_UP = Pace()
 
 
 def open_feeds(spark: SparkSession, data_dir: str, pace: Pace, *facts: str) -> Warehouse:
-    """The warehouse with ``facts`` as streams of arriving files, in their declared schemas."""
+    """The warehouse with ``facts`` as streams of arriving files, in their declared schemas.
+
+    A feed needs a first file, if only an empty one, which is checked against the schema.
+    """
+    warehouse = Warehouse.from_folder(spark, data_dir)
 
     def stream(fact: str) -> DataFrame:
         path = table_path(data_dir, fact)
-        reader = spark.readStream.schema(SCHEMAS[fact])
-        reader = reader.option("maxFilesPerTrigger", pace.files_per_batch)
-        # A file stream takes a folder or a pattern, so a single file is named as a pattern.
-        return reader.parquet(table_path(data_dir, f"{{{fact}}}") if is_file(spark, path) else path)
+        if is_file(spark, path):
+            # A file stream takes a folder or a pattern, so a single file is named as a pattern.
+            path = table_path(data_dir, f"{{{fact}}}")
+        reader = spark.readStream.option("maxFilesPerTrigger", pace.files_per_batch)
+        return conform(fact, reader.schema(warehouse[fact].schema).parquet(path))
 
-    return Warehouse.from_folder(spark, data_dir).replacing(**{f: stream(f) for f in facts})
+    return warehouse.replacing(**{fact: stream(fact) for fact in facts})
 
 
 @contextmanager

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from parkpulse.measures.parks import PARK_MONTH
 from parkpulse.measures.revenue import dues_totals, labelled_lines
-from parkpulse.operators.merging import keep_newest, keep_winner
+from parkpulse.operators.merging import keep_newest
+from parkpulse.quality.resent import LINE_PRECEDENCE, is_usable_line, settle_lines
 from parkpulse.sources.scratch import job_folder
 from parkpulse.sources.tables import UpsertTable, keep_all
 from parkpulse.streaming.feeds import (
@@ -20,22 +21,17 @@ from parkpulse.streaming.feeds import (
     run_feed,
 )
 
-PRECEDENCE = ["loaded_at", "membership_revenue", "sk_date_record", "sk_location"]
-
 
 class RevenueLanding:
     """The table of transaction lines under ``folder``, and that of the rows refused from it."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        winner = partial(
-            keep_winner, key="transactionlineid", precedence=PRECEDENCE, tally="deliveries"
-        )
-        self.lines = UpsertTable(spark, f"{folder}/lines", winner)
+        self.lines = UpsertTable(spark, f"{folder}/lines", settle_lines)
         self.quarantine = UpsertTable(spark, f"{folder}/quarantine", keep_all)
 
     def apply_batch(self, rows: DataFrame, batch: int) -> None:
         """Upsert whole rows by line; those without a day or a location go to the quarantine."""
-        usable = F.col("sk_date_record").isNotNull() & F.col("sk_location").isNotNull()
+        usable = is_usable_line()
         self.quarantine.upsert(rows.where(~usable), FEED, batch)
         self.lines.upsert(rows.where(usable).withColumn("deliveries", F.lit(1)), FEED, batch)
 
@@ -51,7 +47,7 @@ def stream_revenue_ingest(
     landing = RevenueLanding(spark, folder)
     feed = open_feeds(spark, data_dir, pace, "fact_revenue")["fact_revenue"]
     run_feed(feed, folder, pace, landing.apply_batch)
-    return landing.lines.read().select("transactionlineid", *PRECEDENCE, "deliveries")
+    return landing.lines.read().select("transactionlineid", *LINE_PRECEDENCE, "deliveries")
 
 
 def stream_dues_by_month(

@@ -15,6 +15,9 @@ from tests.support import EVENTS, LOOKUPS
 CHANNELS = ["In Store", "Online Sales", "Venue Manager", "Data Import", "online sales", ""]
 REASONS = ["Upgraded", "Cancel Requested", "Payment Issue", "Lapsed", "Lapsed ", "upgraded"]
 TERMS = [-40, 0, 1, 10, 29, 30, 33, 34, 66, 67, 90, 91, 183, 274, 365, 396, 397]
+AMOUNTS = ["-19.99", "0.00", "9.99", "19.99", "19.99", "20.01", "450.00"]
+COMMENTS = [None, "", "Long queue!", "long WAIT\n", "très sale", "?!"]
+MEMBER_FLAGS = ["Yes", "Yes", "yes", None]
 FIRST_DAY = date(2025, 1, 1)
 
 

@@ -26,7 +26,7 @@ def test_every_missing_or_mistyped_column_is_named(spark):
 
 def test_a_catalog_with_other_table_names_and_upper_case_columns_is_read(spark, messy_dir):
     files = Warehouse.from_folder(spark, messy_dir)
-    names = {"fact_membership": "gold_memberships", "dim_location": "gold_locations"}
+    names = {"fact_membership": "member_rows", "dim_location": "park_versions"}
     for table, view in names.items():
         rows = files[table].drop("loaded_at", "region")
         rows.toDF(*map(str.upper, rows.columns)).createOrReplaceTempView(view)
