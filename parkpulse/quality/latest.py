@@ -66,4 +66,5 @@ def membership_latest_upsert(
     tables = CurrentMemberships(spark, job_folder(spark, output_dir, "latest_memberships"))
     for name, load in split_into_loads(memberships, boundaries):
         tables.apply_load(name, load)
+    tables.current.compact()
     return tables.current.read().select("sk_ticket", *PRECEDENCE, "rows_seen")

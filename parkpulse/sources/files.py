@@ -34,6 +34,10 @@ class Folder:
         """Whether an entry of this name exists."""
         return self._fs.exists(self._path.suffix(f"/{name}"))
 
+    def size_of(self, name: str) -> int:
+        """The bytes in an entry and in all that lies beneath it."""
+        return self._fs.getContentSummary(self._path.suffix(f"/{name}")).getLength()
+
     def read_text(self, name: str) -> str:
         """The content of a small file."""
         stream = self._fs.open(self._path.suffix(f"/{name}"))

@@ -13,7 +13,7 @@ from parkpulse.operators.merging import add_up
 from parkpulse.sources.files import Folder
 from parkpulse.sources.schemas import SchemaError, conform
 from parkpulse.sources.scratch import CHECKPOINT_SETTING, materialize, shared_folder
-from parkpulse.sources.tables import StoredTable, UpsertTable
+from parkpulse.sources.tables import PARTS_PER_MERGE, StoredTable, UpsertTable
 from parkpulse.sources.warehouse import Warehouse
 from tests.support import assert_matches_definition, day, member, rows_of, settings
 
@@ -73,18 +73,21 @@ def test_a_version_cannot_be_committed_twice(spark, tmp_path):
     assert folder.read_text("1.json") == "first"
 
 
-def test_upserts_apply_once_and_keep_the_number_of_parts_logarithmic(spark, tmp_path):
+def test_upserts_apply_once_and_small_batches_leave_a_large_part_alone(spark, tmp_path):
     table = UpsertTable(spark, str(tmp_path), partial(add_up, keys=["id"]))
-    for batch in range(7):
+    table.upsert(spark.range(50_000).withColumn("n", F.lit(0)), "backlog")
+    (backlog,) = table.data_folders()
+    for batch in range(9):
         for _ in range(2):
             table.upsert(spark.range(batch % 2 + 1).withColumn("n", F.lit(1)), "feed", batch)
-    assert rows_of(table.read()) == [(0, 7), (1, 3)]
-    assert rows_of(table.read_keys(spark.range(1, 5))) == [(1, 3)]
-    assert len(table.data_folders()) == 3
+    assert rows_of(table.read().where("n > 0")) == [(0, 9), (1, 4)]
+    assert rows_of(table.read_keys(spark.range(1, 3))) == [(1, 4), (2, 0)]
+    assert backlog in table.data_folders()
+    assert len(table.data_folders()) <= PARTS_PER_MERGE + 1
 
     table.compact()
-    assert rows_of(spark.read.parquet(*table.data_folders())) == [(0, 7), (1, 3)]
-    assert table.has_applied("feed", 6)
+    assert spark.read.parquet(*table.data_folders()).count() == 50_000
+    assert table.has_applied("backlog") and table.has_applied("feed", 8)
     with pytest.raises(ValueError, match="past batch 0"):
         table.has_applied("feed", 0)
 

@@ -28,7 +28,10 @@ from tests.support import (
 
 
 @pytest.mark.parametrize("name", [name for name in JOBS if name.startswith("stream_")])
-def test_batches_and_stops_do_not_change_the_result(spark, warehouse_of, tmp_path, name):
+def test_batches_merges_and_stops_do_not_change_the_result(
+    spark, warehouse_of, tmp_path, monkeypatch, name
+):
+    monkeypatch.setattr("parkpulse.sources.tables.PARTS_PER_MERGE", 2)
     tables = messy_tables(seed=11)
     folder = warehouse_of(**tables | {fact: tables[fact][::3] for fact in FACTS})
 
