@@ -12,7 +12,7 @@ from parkpulse.functions.numbers import money, rate
 from parkpulse.measures.active import dated_memberships
 from parkpulse.measures.parks import PARK, PARK_MONTH
 from parkpulse.measures.revenue import labelled_lines, revenue_lines, trading_months
-from parkpulse.operators.frames import one_row_each
+from parkpulse.operators.frames import one_row_each, spread
 from parkpulse.operators.intervals import (
     Span,
     each_month,
@@ -59,8 +59,7 @@ def find_dues_anomalies(warehouse: Warehouse) -> DataFrame:
         revenue_lines(warehouse)
         .groupBy(F.col("sk_date_record").alias("trading_day"), *PARK)
         .agg(money(F.sum("membership_revenue")).alias("dues"))
-        # Few bytes but much sorting: left to itself, Spark would give all parks to one task.
-        .repartition(warehouse.spark.sparkContext.defaultParallelism, *PARK)
+        .transform(spread, *PARK)
         .withColumn("baseline", F.collect_list("dues").over(weeks_before))
         .where(F.size("baseline") >= MIN_BASELINE_DAYS)
         .withColumn("baseline_median", _median(F.col("baseline")))

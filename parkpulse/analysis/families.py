@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from parkpulse.defaults import AS_OF
-from parkpulse.operators.frames import union_all
+from parkpulse.operators.frames import spread, union_all
 from parkpulse.operators.graphs import connected_components
 from parkpulse.operators.intervals import (
     longest_per_start,
@@ -73,7 +73,11 @@ def find_overlaps(warehouse: Warehouse, as_of: date) -> DataFrame:
     )
     start, stop, ticket, day = F.col("start"), F.col("stop"), F.col("sk_ticket"), F.col("day")
     held_on = F.explode(F.filter("days", lambda other: (start <= other) & (other < stop)))
-    held = balanced_join(terms, start_days, [customer]).select(*terms.columns, held_on.alias("day"))
+    held = (
+        balanced_join(terms, start_days, [customer])
+        .select(*terms.columns, held_on.alias("day"))
+        .transform(spread, "sk_ticket")
+    )
     starting = terms.select(customer, start.alias("day"), ticket.alias("new"), stop.alias("until"))
     return (
         balanced_join(held, starting, [customer, "day"], rows_per_slice=HELD_TICKETS_PER_SLICE)

@@ -1,4 +1,4 @@
-"""Putting frames on top of each other, and fanning a row out into a fixed number of rows."""
+"""Reshaping frames: stacking them, fanning rows out, and spreading them over tasks."""
 
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
@@ -22,3 +22,11 @@ def one_row_each(variants: Sequence[Mapping[str, object]]) -> Column:
 def constant_rows(spark: SparkSession, rows: Sequence[Mapping[str, object]]) -> DataFrame:
     """A few fixed rows, to keep a report line in place when there is no data behind it."""
     return spark.range(1, numPartitions=1).select(one_row_each(rows))
+
+
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Partition by ``keys`` over all cores, ahead of a step that does much work on few bytes.
+
+    Left to itself, Spark sizes tasks by bytes and would give such a step to a single one.
+    """
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)

@@ -5,7 +5,7 @@ from datetime import date
 import pytest
 
 from parkpulse.functions.dates import last_complete_month
-from parkpulse.plans.history import backfill_archive, compare_runs, read_archive, refresh_snapshot
+from parkpulse.plans.history import backfill_archive, compare_runs, read_archive, refresh_table
 from parkpulse.plans.snapshot import MEASURES, SNAPSHOT_KEY, build_snapshot, publish_snapshot
 from parkpulse.sources.schemas import SchemaError
 from parkpulse.sources.tables import StoredTable
@@ -69,15 +69,19 @@ def warehouse(spark, warehouse_of):
     return Warehouse.from_folder(spark, folder)
 
 
+def refresh(warehouse, table, as_of):
+    return refresh_table(table, build_snapshot(warehouse, as_of), as_of)
+
+
 def test_a_refresh_stamps_what_changed_and_survives_a_stop(spark, warehouse, tmp_path):
     may, june = day("2026-05-15"), day("2026-06-15")
     table = StoredTable(spark, str(tmp_path))
-    first = refresh_snapshot(warehouse.loaded_before(may), table, may)
+    first = refresh(warehouse.loaded_before(may), table, may)
     with stopping(), pytest.raises(Stopped):
-        refresh_snapshot(warehouse, table, june)
+        refresh(warehouse, table, june)
     assert rows_of(table.read()) == rows_of(first)
 
-    second = refresh_snapshot(warehouse, table, june)
+    second = refresh(warehouse, table, june)
     assert rows_of(second, "sk_date_record", "first_published", "last_changed") == [
         ("2026-01-31", str(may), str(june)),
         ("2026-02-28", str(may), str(may)),
@@ -88,14 +92,14 @@ def test_a_refresh_stamps_what_changed_and_survives_a_stop(spark, warehouse, tmp
         ("2026-01-31", PARK, "recurring_dues_collected", 10, 15, "late_rows"),
         ("2026-03-31", PARK, "retention_retained_m2", None, 1, "matured"),
     ]
-    assert rows_of(refresh_snapshot(warehouse, table, june)) == rows_of(second)
+    assert rows_of(refresh(warehouse, table, june)) == rows_of(second)
 
 
 def test_a_refresh_removes_the_rows_under_a_parks_former_key(spark, warehouse, tmp_path):
     table = StoredTable(spark, str(tmp_path))
-    refresh_snapshot(warehouse, table, day("2026-02-15"))
+    refresh(warehouse, table, day("2026-02-15"))
     rekeyed = warehouse["dim_location"].replace(PARK, 50, "sk_location_active")
-    rows = refresh_snapshot(warehouse.replacing(dim_location=rekeyed), table, day("2026-02-16"))
+    rows = refresh(warehouse.replacing(dim_location=rekeyed), table, day("2026-02-16"))
     assert rows_of(rows, *SNAPSHOT_KEY, "first_published") == [("2026-01-31", 50, "2026-02-16")]
 
 
