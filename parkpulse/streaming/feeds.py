@@ -7,6 +7,7 @@ kept in RocksDB rather than on the heap, and holds reduced facts rather than row
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from threading import Lock
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +28,7 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_SETTINGS_LOCK = Lock()
 
 
 @dataclass(frozen=True)
@@ -61,14 +63,16 @@ def open_feeds(spark: SparkSession, data_dir: str, pace: Pace, *facts: str) -> W
 
 @contextmanager
 def _state_settings(spark: SparkSession) -> Iterator[None]:
-    unset = {key: value for key, value in STATE_SETTINGS.items() if not spark.conf.get(key, None)}
-    for key, value in unset.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
+    """A stream copies the session's settings as it starts, so they are changed only that long."""
+    with _SETTINGS_LOCK:
+        unset = [key for key in STATE_SETTINGS if not spark.conf.get(key, None)]
         for key in unset:
-            spark.conf.unset(key)
+            spark.conf.set(key, STATE_SETTINGS[key])
+        try:
+            yield
+        finally:
+            for key in unset:
+                spark.conf.unset(key)
 
 
 def run_feed(

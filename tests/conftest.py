@@ -3,10 +3,9 @@ from pathlib import Path
 
 import pytest
 
-from parkpulse.operators import joins
 from parkpulse.session import build_session
 from tests.messy import messy_tables
-from tests.support import settings, write_warehouse
+from tests.support import planning_for_large_data, write_warehouse
 
 
 @pytest.fixture(scope="session")
@@ -48,9 +47,6 @@ def warehouse_of(tmp_path_factory):
 
 
 @pytest.fixture
-def large_data_plans(spark, monkeypatch):
-    """Plan as if nothing were small enough to broadcast, and a handful of rows made a key hot."""
-    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
-    monkeypatch.setattr(joins, "ROWS_PER_SLICE", 5)
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+def large_data_plans(spark):
+    with planning_for_large_data(spark):
         yield

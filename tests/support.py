@@ -13,6 +13,7 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from parkpulse.definitions import definition
+from parkpulse.operators import joins
 from parkpulse.sources.schemas import DAY, INSTANT, MONEY, SCHEMAS
 from parkpulse.sources.tables import StoredTable
 
@@ -184,6 +185,14 @@ def settings(spark, values):
                 spark.conf.set(key, value)
 
 
+@contextmanager
+def planning_for_large_data(spark):
+    """Plan as if nothing were small enough to broadcast, and a handful of rows made a key hot."""
+    no_broadcasts = settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    with no_broadcasts, patch.multiple(joins, BROADCAST_BYTES=0, ROWS_PER_SLICE=5):
+        yield
+
+
 class Stopped(Exception):
     """Stands in for a job being killed."""
 

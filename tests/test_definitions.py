@@ -1,31 +1,65 @@
 """Every job whose result SQL can state, against that statement as DuckDB evaluates it."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from parkpulse.definitions import has_definition
 from parkpulse.jobs import JOBS
-from tests.support import assert_matches_definition, settings
+from tests.support import assert_matches_definition, planning_for_large_data, settings
 
 each_exact_job = pytest.mark.parametrize("name", [name for name in JOBS if has_definition(name)])
 
 ALL_PAIRS_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin")
+CONCURRENT_JOBS = 4
+
+
+def compare_jobs(request, spark, data_dir):
+    """Per job of the selected tests, a finished future of its row count or of its failure.
+
+    Small jobs mostly wait for the planner, so several are run at a time.
+    """
+
+    def compare(name):
+        result = JOBS[name](spark, data_dir)
+        rows = assert_matches_definition(result, name, data_dir)
+        plan = result._jdf.queryExecution().executedPlan().toString()
+        assert not any(operator in plan for operator in ALL_PAIRS_OPERATORS)
+        return rows
+
+    tests = [test for test in request.session.items if request.fixturename in test.fixturenames]
+    names = [test.callspec.params["name"] for test in tests]
+    with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
+        return {name: pool.submit(compare, name) for name in names}
+
+
+@pytest.fixture(scope="module")
+def on_sample(request, spark, sample_dir):
+    return compare_jobs(request, spark, sample_dir)
+
+
+@pytest.fixture(scope="module")
+def on_messy(request, spark, messy_dir):
+    far_from_utc = {"spark.sql.session.timeZone": "Pacific/Auckland"}
+    with planning_for_large_data(spark), settings(spark, far_from_utc):
+        return compare_jobs(request, spark, messy_dir)
+
+
+@pytest.fixture(scope="module")
+def on_empty(request, spark, empty_dir):
+    return compare_jobs(request, spark, empty_dir)
 
 
 @each_exact_job
-def test_sample_warehouse(spark, sample_dir, name):
-    assert assert_matches_definition(JOBS[name](spark, sample_dir), name, sample_dir) > 0
+def test_sample_warehouse(on_sample, name):
+    assert on_sample[name].result() > 0
 
 
 @each_exact_job
-@pytest.mark.usefixtures("large_data_plans")
-def test_messy_warehouse_with_large_data_plans_in_another_time_zone(spark, messy_dir, name):
-    with settings(spark, {"spark.sql.session.timeZone": "Pacific/Auckland"}):
-        result = JOBS[name](spark, messy_dir)
-        assert assert_matches_definition(result, name, messy_dir) > 0
-    plan = result._jdf.queryExecution().executedPlan().toString()
-    assert not any(operator in plan for operator in ALL_PAIRS_OPERATORS)
+def test_messy_warehouse_with_large_data_plans_in_another_time_zone(on_messy, name):
+    assert on_messy[name].result() > 0
 
 
 @each_exact_job
-def test_empty_facts(spark, empty_dir, name):
-    assert_matches_definition(JOBS[name](spark, empty_dir), name, empty_dir)
+def test_empty_facts(on_empty, name):
+    on_empty[name].result()
