@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from parkpulse.defaults import AS_OF
 from parkpulse.functions.dates import month_number, shifted_month
-from parkpulse.functions.numbers import money, rate
+from parkpulse.functions.values import money, present, rate
 from parkpulse.measures.active import dated_memberships
 from parkpulse.measures.parks import PARK, PARK_MONTH
 from parkpulse.measures.revenue import labelled_lines, revenue_lines, trading_months
@@ -76,7 +76,7 @@ def restate_refunds(warehouse: Warehouse) -> DataFrame:
     """
     item = [*PARK, "sk_booking", "sk_product"]
     amount, month, sale_month = F.col("membership_revenue"), F.col("month_end"), F.col("sale_month")
-    is_sale = (amount > 0) & F.col("sk_booking").isNotNull() & F.col("sk_product").isNotNull()
+    is_sale = (amount > 0) & present("sk_booking", "sk_product")
     daily = (
         labelled_lines(warehouse)
         .where(~F.col("is_recurring") & (amount != 0))
@@ -111,7 +111,7 @@ def restate_refunds(warehouse: Warehouse) -> DataFrame:
 def billing_terms(warehouse: Warehouse) -> DataFrame:
     """Per park and booking, the runs of month ends that close a whole month of membership."""
     return merge_intervals(
-        dated_memberships(warehouse).where(F.col("sk_booking").isNotNull()),
+        dated_memberships(warehouse).where(present("sk_booking")),
         [*PARK, "sk_booking"],
         shifted_month("sk_date_join", 1),
         F.last_day("sk_date_termination"),
@@ -148,8 +148,8 @@ def count_unbilled(terms: DataFrame, unbilled: DataFrame, park_months: DataFrame
 
 def accumulate_cohort_dues(warehouse: Warehouse) -> DataFrame:
     """Dues by join cohort and its age in months. A booking's cohort is that of its first join."""
-    memberships = warehouse["fact_membership"]
-    sign_ups = memberships.select("sk_booking", "sk_ticket", "sk_date_join").dropna()
+    sign_up = ["sk_booking", "sk_ticket", "sk_date_join"]
+    sign_ups = warehouse["fact_membership"].where(present(*sign_up)).select(*sign_up)
     cohorts = sign_ups.groupBy("sk_booking").agg(
         F.last_day(F.min("sk_date_join")).alias("cohort_month")
     )
@@ -160,7 +160,7 @@ def accumulate_cohort_dues(warehouse: Warehouse) -> DataFrame:
     )
     payments = (
         warehouse["fact_revenue"]
-        .dropna(subset=["sk_booking", "sk_date_record", "membership_revenue"])
+        .where(present("sk_booking", "sk_date_record", "membership_revenue"))
         .groupBy("sk_booking", month_number("sk_date_record").alias("paid_in"))
         .agg(F.sum("membership_revenue").alias("dues"))
     )
@@ -218,12 +218,20 @@ def bridge_recurring_dues(warehouse: Warehouse, as_of: date) -> DataFrame:
 
 
 def daily_dues_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Park-days with dues far from the recent norm, a sign of billing faults or double loads."""
+    """Park-days with dues far from the recent norm, a sign of billing faults or double loads.
+
+    The norm is the median of the park's trading days in the eight weeks before. A day is listed if
+    it lies more than five median absolute deviations from it.
+    """
     return find_dues_anomalies(Warehouse.from_folder(spark, data_dir))
 
 
 def refunds_by_sale_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    """New-member dues as booked, and restated with refunds in the month of the original sale."""
+    """New-member dues as booked, and restated with refunds in the month of the original sale.
+
+    A refund belongs to the latest sale up to its day with the same park, booking and product, and
+    stays put if there is none. A park's total is unchanged.
+    """
     return restate_refunds(Warehouse.from_folder(spark, data_dir))
 
 
@@ -243,10 +251,17 @@ def unbilled_memberships(
 
 
 def cohort_lifetime_dues(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cumulative dues per member as each join cohort ages, the basis of lifetime value."""
+    """Cumulative dues per member as each join cohort ages, the basis of lifetime value.
+
+    One row per cohort and age in months, over all locations. Dues are traced to members by booking,
+    and refunds count against them.
+    """
     return accumulate_cohort_dues(Warehouse.from_folder(spark, data_dir))
 
 
 def recurring_dues_bridge(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
-    """Why a park's recurring dues moved: bookings that started, paid more or less, or stopped."""
+    """Why a park's recurring dues moved: bookings that started, paid more or less, or stopped.
+
+    One row per park and complete month, from the month before's dues to its own.
+    """
     return bridge_recurring_dues(Warehouse.from_folder(spark, data_dir), as_of)

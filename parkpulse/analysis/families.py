@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from parkpulse.defaults import AS_OF
+from parkpulse.functions.values import present
 from parkpulse.operators.frames import spread, union_all
 from parkpulse.operators.graphs import connected_components
 from parkpulse.operators.intervals import (
@@ -32,7 +33,7 @@ def merge_household_spells(warehouse: Warehouse) -> DataFrame:
     joined, ended = F.col("sk_date_join"), F.col("sk_date_termination")
     memberships = (
         warehouse["fact_membership"]
-        .dropna(subset=[*household, "sk_date_join"])
+        .where(present(*household, "sk_date_join"))
         .where(ended.isNull() | (ended >= joined))
     )
     longest = longest_per_start(memberships, household, joined, ended)
@@ -60,7 +61,7 @@ def find_overlaps(warehouse: Warehouse, as_of: date) -> DataFrame:
     customer = "sk_jumpercustomer"
     terms = materialize(
         merge_intervals(
-            warehouse["fact_membership"].dropna(subset=[customer, "sk_ticket", "sk_date_join"]),
+            warehouse["fact_membership"].where(present(customer, "sk_ticket", "sk_date_join")),
             [customer, "sk_ticket"],
             F.col("sk_date_join"),
             F.least("sk_date_termination", F.lit(as_of)),
@@ -100,9 +101,9 @@ def family_links(warehouse: Warehouse) -> DataFrame:
     pairs = (
         warehouse["fact_membership"]
         .select("sk_household", F.least(*people).alias("a"), F.greatest(*people).alias("b"))
-        .where(F.col("a").isNotNull())
+        .where(present("a"))
     )
-    housed = pairs.where(F.col("sk_household").isNotNull()).drop("b")
+    housed = pairs.where(present("sk_household")).drop("b")
     anchors = housed.groupBy("sk_household").agg(F.min("a").alias("b"))
     return union_all([pairs, balanced_join(housed, anchors, ["sk_household"])]).select("a", "b")
 
@@ -118,15 +119,26 @@ def group_families(warehouse: Warehouse) -> DataFrame:
 
 
 def household_spells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """When each household really arrives and leaves, across its overlapping memberships."""
+    """When each household really arrives and leaves, across its overlapping memberships.
+
+    One row per spell, with its tickets and the gap before it. Joining on the day that another
+    membership ends continues a spell; ``spell_end`` is null while it runs.
+    """
     return merge_household_spells(Warehouse.from_folder(spark, data_dir))
 
 
 def overlapping_memberships(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
-    """Guests with two memberships at once, who count twice and may be billed twice."""
+    """Guests with two memberships at once, who count twice and may be billed twice.
+
+    One row per customer and pair of tickets, with the first day and the number of days in common.
+    """
     return find_overlaps(Warehouse.from_folder(spark, data_dir), as_of)
 
 
 def family_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Customers grouped into families, through any chain of purchases and shared households."""
+    """Customers grouped into families, through any chain of purchases and shared households.
+
+    The family is the unit that really joins and leaves. Its ``family_id`` is its least customer
+    key.
+    """
     return group_families(Warehouse.from_folder(spark, data_dir))

@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from parkpulse.defaults import AS_OF
-from parkpulse.functions.numbers import rate
 from parkpulse.functions.rules import (
     RETENTION_MILESTONES,
     channel_name,
@@ -17,6 +16,7 @@ from parkpulse.functions.rules import (
     matures_on,
     outlasted,
 )
+from parkpulse.functions.values import present, rate
 from parkpulse.measures.churn import leavers
 from parkpulse.measures.intake import joiners
 from parkpulse.operators.counting import count_distinct_where
@@ -36,7 +36,7 @@ def observe_lifetimes(memberships: DataFrame, as_of: date, *traits: Column) -> D
     be longer than what was observed.
     """
     tickets = (
-        memberships.where(F.col("sk_ticket").isNotNull())
+        memberships.where(present("sk_ticket"))
         .groupBy("sk_ticket")
         .agg(
             F.min("sk_date_join").alias("start"),
@@ -80,7 +80,7 @@ def compare_plan_retention(warehouse: Warehouse, as_of: date) -> DataFrame:
         )
     cohorts = (
         joiners(warehouse)
-        .where(~is_upgraded() & F.col("sk_product").isNotNull())
+        .where(~is_upgraded() & present("sk_product"))
         .withColumn("channel", channel_name(is_online()))
     )
     return (
@@ -97,7 +97,7 @@ def estimate_tenure_quantiles(warehouse: Warehouse) -> DataFrame:
     estimates = F.percentile_approx("cancel_days", shares, QUANTILE_ACCURACY)
     return (
         leavers(warehouse)
-        .where(F.col("cancel_days").isNotNull())
+        .where(present("cancel_days"))
         .groupBy("sk_location", F.year("sk_date_termination").alias("churn_year"))
         .agg(
             F.count("*").alias("row_count"),
@@ -120,7 +120,7 @@ def count_winbacks(warehouse: Warehouse) -> DataFrame:
     timeline = (
         warehouse["fact_membership"]
         .select("sk_jumpercustomer", "sk_ticket", one_row_each(moments))
-        .dropna(subset=["sk_jumpercustomer", "sk_ticket", "day"])
+        .where(present("sk_jumpercustomer", "sk_ticket", "day"))
         .groupBy("sk_jumpercustomer", "day", "churn_kind")
         .agg(F.min("sk_ticket").alias("least"), F.max("sk_ticket").alias("greatest"))
         .withColumns({"month_end": F.last_day("day"), "day": F.unix_date("day")})
@@ -143,22 +143,37 @@ def count_winbacks(warehouse: Warehouse) -> DataFrame:
 
 
 def survival_curve(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
-    """By sales channel, the share of memberships that last beyond each day of tenure."""
+    """By sales channel, the share of memberships that last beyond each day of tenure.
+
+    One row per day of tenure on which someone left, over all locations. Running and upgraded
+    memberships count as ``at_risk`` for as long as they were observed.
+    """
     return estimate_survival(Warehouse.from_folder(spark, data_dir), as_of)
 
 
 def retention_by_plan_and_channel(
     spark: SparkSession, data_dir: str, as_of: date = AS_OF
 ) -> DataFrame:
-    """Retention compared between plans and sales channels, at each milestone."""
+    """Retention compared between plans and sales channels, at each milestone.
+
+    ``eligible`` are the tickets whose cohort is old enough for the milestone, so that a plan
+    launched recently does not look loyal merely for being young.
+    """
     return compare_plan_retention(Warehouse.from_folder(spark, data_dir), as_of)
 
 
 def approx_tenure_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The spread of leavers' completed tenure per park and year, which the average hides."""
+    """The spread of leavers' completed tenure per park and year, which the average hides.
+
+    Quartiles and 90th percentile in days. Each is a real value, within 0.1 percent of its rank.
+    """
     return estimate_tenure_quantiles(Warehouse.from_folder(spark, data_dir))
 
 
 def member_winback(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many of each month's leavers return on a new membership within 90 and 365 days."""
+    """How many of each month's leavers return on a new membership within 90 and 365 days.
+
+    Customers are counted, not tickets, separately for voluntary and involuntary churn. Recent
+    months have not yet had their full time.
+    """
     return count_winbacks(Warehouse.from_folder(spark, data_dir))

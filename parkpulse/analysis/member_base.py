@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from parkpulse.defaults import AS_OF, HISTORY_START
 from parkpulse.functions.dates import last_complete_month, shifted_month
-from parkpulse.functions.numbers import rate
+from parkpulse.functions.values import present, rate
 from parkpulse.measures.active import (
     ANY_TENURE,
     count_active,
@@ -33,7 +33,7 @@ WEEK_DAYS = 7
 
 
 def _ticket_spells(warehouse: Warehouse, start: Column, stop: Column) -> DataFrame:
-    tickets = dated_memberships(warehouse).where(F.col("sk_ticket").isNotNull())
+    tickets = dated_memberships(warehouse).where(present("sk_ticket"))
     return merge_intervals(tickets, [*PARK, "sk_ticket"], start, stop)
 
 
@@ -100,7 +100,7 @@ def find_spine_gaps(warehouse: Warehouse, since: date, as_of: date) -> DataFrame
 
 def count_under_notice(warehouse: Warehouse, as_of: date) -> DataFrame:
     """Each reported park-month's active tickets, and those among them that had given notice."""
-    cancelled = dated_memberships(warehouse).dropna(subset=["sk_ticket", "sk_date_cancel"])
+    cancelled = dated_memberships(warehouse).where(present("sk_ticket", "sk_date_cancel"))
     notices = merge_intervals(
         cancelled,
         [*PARK, "sk_ticket"],
@@ -114,22 +114,36 @@ def count_under_notice(warehouse: Warehouse, as_of: date) -> DataFrame:
 
 
 def member_roll_forward(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
-    """Each park's bridge from opening to closing members, and what the net change leaves out."""
+    """Each park's bridge from opening to closing members, and what the net change leaves out.
+
+    ``entered`` and ``exited`` compare the tickets active at two month ends. ``unexplained`` is the
+    part of that movement which the snapshot's joins, upgrades and churn do not account for.
+    """
     return roll_members_forward(Warehouse.from_folder(spark, data_dir), as_of)
 
 
 def daily_active_members(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Active memberships per park on every trading day."""
+    """Active memberships per park on every trading day.
+
+    ``change_7d`` compares with the same weekday a week before, whether or not the park traded then.
+    """
     return count_daily_active(Warehouse.from_folder(spark, data_dir))
 
 
 def spine_gaps(
     spark: SparkSession, data_dir: str, as_of: date = AS_OF, since: date = HISTORY_START
 ) -> DataFrame:
-    """The park-months that the report omits for lack of revenue although they have members."""
+    """The park-months that the report omits for lack of revenue although they have members.
+
+    Typically a refit or a closure. Each comes with its members and the park's last month with
+    revenue.
+    """
     return find_spine_gaps(Warehouse.from_folder(spark, data_dir), since, as_of)
 
 
 def members_under_notice(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
-    """How many active members have already cancelled: churn that is certain but not yet shown."""
+    """How many active members have already cancelled: churn that is certain but not yet shown.
+
+    One row per park and complete month, with their number and share at the month's end.
+    """
     return count_under_notice(Warehouse.from_folder(spark, data_dir), as_of)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from parkpulse.defaults import AS_OF
 from parkpulse.functions.dates import month_number, shifted_month
-from parkpulse.functions.numbers import money, or_zero, rate
+from parkpulse.functions.values import money, or_zero, rate
 from parkpulse.measures.active import count_active
 from parkpulse.measures.churn import summarize_churn
 from parkpulse.measures.intake import count_new_members
@@ -127,20 +127,35 @@ def correlate_satisfaction(warehouse: Warehouse, as_of: date) -> DataFrame:
 
 
 def conversion_rates(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
-    """How well each park turns day guests into members, by channel, over one and three months."""
+    """How well each park turns day guests into members, by channel, over one and three months.
+
+    One row per park, complete month and channel. A rate is null without potentials, and can exceed
+    1.
+    """
     return rate_conversion(Warehouse.from_folder(spark, data_dir), as_of)
 
 
 def churn_rate_rankings(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
-    """Parks ranked each month by twelve-month churn rate, in the company and in their region."""
+    """Parks ranked each month by twelve-month churn rate, in the company and in their region.
+
+    The rate is leavers over ``member_months``, the sum of the months' opening members. Rank 1 is
+    the lowest rate, and ties share a rank.
+    """
     return rank_churn(Warehouse.from_folder(spark, data_dir), as_of)
 
 
 def comparable_park_growth(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
-    """Year-on-year growth of dues, undistorted by parks that opened, closed or were refitted."""
+    """Year-on-year growth of dues, undistorted by parks that opened, closed or were refitted.
+
+    One row per complete month, for recurring and for new dues, over the same parks in both years.
+    """
     return compare_with_last_year(Warehouse.from_folder(spark, data_dir), as_of)
 
 
 def osat_churn_correlation(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
-    """Whether member satisfaction goes with churn in the same and the next six months."""
+    """Whether member satisfaction goes with churn in the same and the next six months.
+
+    One row per lag. Satisfaction is the share of scores 4 and 5; the correlation is null if either
+    side never varies.
+    """
     return correlate_satisfaction(Warehouse.from_folder(spark, data_dir), as_of)

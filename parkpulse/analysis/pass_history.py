@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from parkpulse.functions.rules import BILLING_CYCLE_DAYS, PassEvent
+from parkpulse.functions.values import present
 from parkpulse.measures.events import ticket_events
 from parkpulse.sources.warehouse import Warehouse
 
@@ -49,7 +50,7 @@ def build_status_spells(warehouse: Warehouse) -> DataFrame:
 def trace_reactivations(warehouse: Warehouse) -> DataFrame:
     """Each reactivation with the latest stop on or before its day, if the log has one."""
     stop_event = F.coalesce(*(F.when(_happened(event), event) for event in STOP_EVENTS))
-    stopped_on = F.when(F.col("stop_event").isNotNull(), F.col("sk_date"))
+    stopped_on = F.when(present("stop_event"), F.col("sk_date"))
     latest_stop = {
         "stopped_on": F.max(stopped_on).over(_history()),
         "stop_event": F.last("stop_event", ignorenulls=True).over(_history()),
@@ -92,15 +93,25 @@ def measure_dunning(warehouse: Warehouse) -> DataFrame:
 
 
 def pass_status_spells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The dated status history of every membership: active, paused or ended."""
+    """The dated status history of every membership: active, paused or ended.
+
+    One row per spell, from ``valid_from`` until ``valid_to``, which is null for the current one.
+    """
     return build_status_spells(Warehouse.from_folder(spark, data_dir))
 
 
 def reactivation_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every reactivation, what had stopped the membership and for how long."""
+    """For every reactivation, what had stopped the membership and for how long.
+
+    The stop is a cancellation, a lapse or a pause; its columns are null if the log holds none.
+    """
     return trace_reactivations(Warehouse.from_folder(spark, data_dir))
 
 
 def dunning_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many failed dues payments are recovered within the dunning window, and how fast."""
+    """How many failed dues payments are recovered within the dunning window, and how fast.
+
+    A case runs from a first failure to the next payment. Per month, the cases opened are recovered
+    in time, recovered late or still unpaid.
+    """
     return measure_dunning(Warehouse.from_folder(spark, data_dir))

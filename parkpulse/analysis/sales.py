@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parkpulse.functions.numbers import or_zero, rate
 from parkpulse.functions.rules import ADMISSION_GROUP, SOCKS_GROUP
+from parkpulse.functions.values import or_zero, present, rate
 from parkpulse.measures.addons import addon_sales
 from parkpulse.measures.parks import PARK, PARK_MONTH
 from parkpulse.measures.socks import booked_goods, booked_joiners
@@ -19,7 +19,7 @@ MIN_BASKETS = 5
 def compare_sellers(warehouse: Warehouse) -> DataFrame:
     """Per park and employee, the share of add-ons sold to minors, beside the colleagues' share."""
     seller = [*PARK, "sk_bookingcreatedbyemployee"]
-    sales = addon_sales(warehouse, seller).dropna(subset=[*seller, "sk_ticket"])
+    sales = addon_sales(warehouse, seller).where(present(*seller, "sk_ticket"))
     conditions = {"addons": F.lit(True), "under18": F.col("held_by_minor")}
     sellers = materialize(count_distinct_where(sales, seller, "sk_ticket", conditions))
     parks = sellers.groupBy(*PARK).agg(*(F.sum(name).alias(f"park_{name}") for name in conditions))
@@ -62,7 +62,7 @@ def basket_items(warehouse: Warehouse) -> DataFrame:
     """The distinct products sold on each membership booking."""
     return (
         warehouse["fact_revenue"]
-        .where((F.col("ticketquantity") > 0) & F.col("sk_product").isNotNull())
+        .where((F.col("ticketquantity") > 0) & present("sk_product"))
         .select("sk_booking", "sk_product")
         .distinct()
         .join(warehouse["fact_membership"].select("sk_booking").distinct(), "sk_booking")
@@ -110,15 +110,25 @@ def measure_affinity(warehouse: Warehouse, min_baskets: int = MIN_BASKETS) -> Da
 
 
 def seller_addon_abuse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each employee's share of parent add-ons sold to minors, against colleagues at the park."""
+    """Each employee's share of parent add-ons sold to minors, against colleagues at the park.
+
+    A share far above the colleagues' suggests that the cheap adult plan is being sold for children.
+    """
     return compare_sellers(Warehouse.from_folder(spark, data_dir))
 
 
 def sock_attach_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bounds on sock attachment, since a booking does not say whom its socks were for."""
+    """Bounds on sock attachment, since a booking does not say whom its socks were for.
+
+    Per park and join month, ``socks_at_least`` gives each day admission a pair first, while
+    ``socks_at_most`` is the snapshot's figure.
+    """
     return bracket_socks(Warehouse.from_folder(spark, data_dir))
 
 
 def signup_product_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which products are bought together on membership bookings more often than by chance."""
+    """Which products are bought together on membership bookings more often than by chance.
+
+    One row per pair found on at least five bookings. A ``lift`` of 1 is what chance would give.
+    """
     return measure_affinity(Warehouse.from_folder(spark, data_dir))

@@ -7,8 +7,8 @@ after the old one did, on or after the upgrade date, and in that date's month.
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from parkpulse.functions.numbers import or_zero
 from parkpulse.functions.rules import is_upgraded
+from parkpulse.functions.values import or_zero, present
 from parkpulse.operators.graphs import chain_ends
 from parkpulse.operators.joins import balanced_join
 from parkpulse.sources.scratch import materialize
@@ -21,7 +21,7 @@ def ticket_records(warehouse: Warehouse, *details: str) -> DataFrame:
     upgraded_on = F.min(F.when(is_upgraded(), F.col("sk_date_upgrade"))).alias("upgraded_on")
     return (
         warehouse["fact_membership"]
-        .where(F.col("sk_ticket").isNotNull())
+        .where(present("sk_ticket"))
         .groupBy("sk_ticket")
         .agg(*(F.min(name).alias(name) for name in required), upgraded_on)
         .dropna(subset=required)
@@ -43,13 +43,11 @@ def with_successor(tickets: DataFrame) -> DataFrame:
         .withColumn("month_end", F.last_day("day"))
         .withColumn("day_before", F.lag("day").over(by_day))
     )
-    upgraded = tickets.where(F.col("upgraded_on").isNotNull()).withColumn(
-        "month_end", F.last_day("upgraded_on")
-    )
+    upgraded = tickets.withColumn("month_end", F.last_day("upgraded_on"))
     earliest = F.greatest("upgraded_on", F.date_add("sk_date_join", 1))
     is_first = F.col("day_before").isNull() | (F.col("day_before") < earliest)
     return (
-        balanced_join(upgraded, candidates, customer_month)
+        balanced_join(upgraded.where(present("upgraded_on")), candidates, customer_month)
         .where((F.col("day") >= earliest) & is_first)
         .select(*tickets.columns, "successor")
     )
@@ -92,10 +90,17 @@ def follow_upgrades(warehouse: Warehouse) -> DataFrame:
 
 
 def upgrade_paths(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which plans members upgrade from and to, and how long they wait."""
+    """Which plans members upgrade from and to, and how long they wait.
+
+    One row per pair of plans, over all locations. Upgrades without a successor are left out.
+    """
     return count_upgrade_paths(Warehouse.from_folder(spark, data_dir))
 
 
 def upgrade_chains(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Memberships followed through all their upgrades, so that tenure runs on across tickets."""
+    """Memberships followed through all their upgrades, so that tenure runs on across tickets.
+
+    One row per ticket: the ``final_ticket`` it leads to, in how many upgrades, and the earliest
+    join of all tickets that lead there.
+    """
     return follow_upgrades(Warehouse.from_folder(spark, data_dir))

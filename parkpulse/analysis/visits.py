@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from parkpulse.defaults import AS_OF, HISTORY_START
 from parkpulse.functions.dates import end_of_month, shifted_month
-from parkpulse.functions.numbers import or_zero, rate
 from parkpulse.functions.rules import BILLING_CYCLE_DAYS, PassEvent, is_active_on, is_churned
+from parkpulse.functions.values import or_zero, present, rate
 from parkpulse.measures.events import ticket_events
 from parkpulse.measures.intake import joiners
 from parkpulse.measures.parks import PARK, PARK_MONTH, by_park, by_park_month
@@ -31,7 +31,7 @@ def check_ins(warehouse: Warehouse) -> DataFrame:
 
 
 def _tickets(warehouse: Warehouse) -> DataFrame:
-    return warehouse["fact_membership"].where(F.col("sk_ticket").isNotNull())
+    return warehouse["fact_membership"].where(present("sk_ticket"))
 
 
 def find_dormant(warehouse: Warehouse, as_of: date, idle_days: int = DORMANT_DAYS) -> DataFrame:
@@ -60,7 +60,7 @@ def member_months(memberships: DataFrame, first: date, last: date) -> DataFrame:
     """Each row at every month end that it is active, with whether it ``leaves`` the month after."""
     final_month = shifted_month("sk_date_termination", -1)
     active = each_month(
-        memberships.dropna(subset=["sk_ticket", "sk_date_join"]),
+        memberships.where(present("sk_ticket", "sk_date_join")),
         F.greatest("sk_date_join", F.lit(first)),
         F.least(final_month, F.lit(last)),
         "month_end",
@@ -89,7 +89,7 @@ def relate_visits_to_churn(warehouse: Warehouse, since: date, as_of: date) -> Da
         union_all([members.select(*ticket_month, "leaves"), visits])
         .groupBy(*ticket_month)
         .agg(F.bool_or("leaves").alias("leaves"), days.alias("visit_days"))
-        .where(F.col("leaves").isNotNull())
+        .where(present("leaves"))
         .groupBy("month_end", "visit_days")
         .agg(F.count("*").alias("members"), F.count_if("leaves").alias("left_next_month"))
         .withColumn("churn_rate", rate(F.col("left_next_month"), F.col("members")))
@@ -125,7 +125,7 @@ def measure_activation(warehouse: Warehouse, since: date) -> DataFrame:
     waited = F.datediff("visited", "joined")
     return (
         joiners(warehouse)
-        .where(F.col("sk_ticket").isNotNull() & (F.col("month_end") >= since))
+        .where(present("sk_ticket") & (F.col("month_end") >= since))
         .groupBy(*PARK_MONTH, "sk_ticket")
         .agg(F.min("sk_date_join").alias("joined"))
         .join(first_visits, "sk_ticket", "left")
@@ -164,32 +164,48 @@ def estimate_visitors(sketches: DataFrame) -> DataFrame:
 
 
 def dormant_members(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
-    """Active members who have stopped visiting, so that parks can reach them before they cancel."""
+    """Active members who have stopped visiting, so that parks can reach them before they cancel.
+
+    One row per park and ticket that has not checked in anywhere for sixty days or more.
+    """
     return find_dormant(Warehouse.from_folder(spark, data_dir), as_of)
 
 
 def churn_by_visit_frequency(
     spark: SparkSession, data_dir: str, as_of: date = AS_OF, since: date = HISTORY_START
 ) -> DataFrame:
-    """How often members visit in a month, against how many of them leave in the next."""
+    """How often members visit in a month, against how many of them leave in the next.
+
+    One row per month and number of days with a check-in, where 4 stands for four or more.
+    """
     return relate_visits_to_churn(Warehouse.from_folder(spark, data_dir), since, as_of)
 
 
 def cross_park_visits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each park's members check in, to show how much they use other parks."""
+    """Where each park's members check in, to show how much they use other parks.
+
+    A ticket's home is the park on its newest row, and a visit is a day with a check-in at a park.
+    """
     return map_visits(Warehouse.from_folder(spark, data_dir))
 
 
 def new_member_activation(
     spark: SparkSession, data_dir: str, since: date = HISTORY_START
 ) -> DataFrame:
-    """How soon each park gets its new members through the door for a first visit."""
+    """How soon each park gets its new members through the door for a first visit.
+
+    One row per park and join month. A check-in at any park counts.
+    """
     return measure_activation(Warehouse.from_folder(spark, data_dir), since)
 
 
 def approx_visiting_members(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Distinct visitors by area and period, estimated from the table ``visitor_sketches``."""
+    """Distinct visitors by area and period, estimated from the table ``visitor_sketches``.
+
+    ``area`` is a park's key or 'all', and ``period`` a month, a year or 'all'. Counts of visitors
+    cannot be added up, but their sketches can.
+    """
     table = StoredTable(spark, job_folder(spark, output_dir, "visitor_sketches"))
     return estimate_visitors(table.replace(sketch_visitors(Warehouse.from_folder(spark, data_dir))))

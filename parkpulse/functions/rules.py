@@ -10,6 +10,8 @@ from decimal import Decimal
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from parkpulse.functions.values import present
+
 # Values of the warehouse's country, channel, cancel reason and product group columns.
 REPORTED_COUNTRIES = ("US", "CA", "Hong Kong")
 ONLINE_CHANNELS = ("Online Sales", "Venue Manager")
@@ -63,7 +65,7 @@ def is_upgraded() -> Column:
 
 def is_churned() -> Column:
     """The membership has an end date and a stated reason other than an upgrade."""
-    return F.col("sk_date_termination").isNotNull() & (F.col("cancel_reason") != UPGRADE_REASON)
+    return present("sk_date_termination") & (F.col("cancel_reason") != UPGRADE_REASON)
 
 
 def is_involuntary() -> Column:
@@ -79,7 +81,7 @@ def is_active_on(day: date) -> Column:
 
 def left_in_first_cycle() -> Column:
     """The membership ended within its first billing cycle."""
-    return F.col("sk_date_termination").isNotNull() & (F.col("cancel_days") <= BILLING_CYCLE_DAYS)
+    return present("sk_date_termination") & (F.col("cancel_days") <= BILLING_CYCLE_DAYS)
 
 
 def outlasted(cycles: int) -> Column:

@@ -1,4 +1,7 @@
-"""Arithmetic that treats missing values and empty divisors the way report readers expect."""
+"""Missing values and empty divisors, treated the way report readers expect."""
+
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -6,6 +9,11 @@ from pyspark.sql import functions as F
 MONEY_TOTAL = "decimal(28,2)"
 
 
+def present(*columns: str) -> Column:
+    """None of ``columns`` is null. Unlike ``dropna``, this filter reaches the Parquet reader."""
+    return reduce(and_, (F.isnotnull(column) for column in columns))
+
+
 def or_zero(value: Column | str) -> Column:
     """``value`` with null read as 0."""
     return F.coalesce(value, F.lit(0))

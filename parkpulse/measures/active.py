@@ -5,6 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from parkpulse.functions.values import present
 from parkpulse.measures.parks import PARK, by_park
 from parkpulse.measures.revenue import trading_months
 from parkpulse.operators.intervals import (
@@ -32,14 +33,14 @@ TENURE_BANDS: Bands = {
 
 def dated_memberships(warehouse: Warehouse) -> DataFrame:
     """The membership rows of reported parks that have a join date; no other is ever active."""
-    return by_park(warehouse, warehouse["fact_membership"].where(F.col("sk_date_join").isNotNull()))
+    return by_park(warehouse, warehouse["fact_membership"].where(present("sk_date_join")))
 
 
 def _month_ends_in_band(first_day: int, last_day: int | None) -> Span:
     """The month ends on which a membership is in a band, counting only if it has a ticket."""
     enters = F.date_add("start", first_day - 1)
     leaves = F.col("stop") if last_day is None else F.least("stop", F.date_add("start", last_day))
-    return Span(F.last_day(enters), F.last_day(leaves), F.col("sk_ticket").isNotNull())
+    return Span(F.last_day(enters), F.last_day(leaves), present("sk_ticket"))
 
 
 def with_active_counts(warehouse: Warehouse, park_months: DataFrame, bands: Bands) -> DataFrame:
@@ -68,14 +69,20 @@ def with_active_counts(warehouse: Warehouse, park_months: DataFrame, bands: Band
 def count_active(warehouse: Warehouse, bands: Bands = ANY_TENURE) -> DataFrame:
     """Active tickets per band, for the trading park-months that have an active row."""
     counts = with_active_counts(warehouse, trading_months(warehouse), bands)
-    return counts.dropna(subset=list(bands))
+    return counts.where(present(*bands))
 
 
 def active_members(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Memberships active at each month's end, per park."""
+    """Memberships active at each month's end, per park.
+
+    Tickets are counted once, by their dates alone. A park-month without revenue has no row.
+    """
     return count_active(Warehouse.from_folder(spark, data_dir))
 
 
 def tenure_bands(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each park's active memberships at month end, in six bands of tenure."""
+    """Each park's active memberships at month end, in six bands of tenure.
+
+    The bands are those of ``TENURE_BANDS``. A ticket with several join dates can be in several.
+    """
     return count_active(Warehouse.from_folder(spark, data_dir), TENURE_BANDS)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from parkpulse.functions.dates import shifted_month
 from parkpulse.functions.rules import DAYS_PER_MONTH, is_churned, is_involuntary
+from parkpulse.functions.values import present
 from parkpulse.measures.parks import PARK, PARK_MONTH, by_park_month
 from parkpulse.measures.revenue import trading_months
 from parkpulse.operators.counting import count_distinct_where
@@ -55,7 +56,7 @@ def summarize_churn(warehouse: Warehouse) -> DataFrame:
         "churn_voluntary": (~is_involuntary()).cast("int"),
         "churn_involuntary": is_involuntary().cast("int"),
         "days": F.col("cancel_days"),
-        "rows_with_days": F.col("cancel_days").isNotNull().cast("int"),
+        "rows_with_days": present("cancel_days").cast("int"),
     }
     monthly = count_distinct_where(
         leavers(warehouse), PARK_MONTH, "sk_ticket", {"churn_total": F.lit(True)}, per_row
@@ -94,13 +95,19 @@ def with_pooled_duration(warehouse: Warehouse, park_months: DataFrame) -> DataFr
 
 
 def churn_by_reason(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ended memberships per park and month, by choice or over payment; upgrades are not churn."""
+    """Ended memberships per park and month, by choice or over payment; upgrades are not churn.
+
+    A membership without a stated reason is left out. Months in the future are included.
+    """
     churn = summarize_churn(Warehouse.from_folder(spark, data_dir))
     return churn.select(*PARK_MONTH, *REASON_MEASURES)
 
 
 def churn_duration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mean tenure of each month's leavers per park, with the sums needed to roll it up."""
+    """Mean tenure of each month's leavers per park, with the sums needed to roll it up.
+
+    The day sum and member count are only for dividing one by the other over several parks.
+    """
     churn = summarize_churn(Warehouse.from_folder(spark, data_dir))
     return churn.select(*PARK_MONTH, *DURATION_MEASURES)
 
@@ -109,4 +116,4 @@ def churn_duration_l12m(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean tenure of the last twelve months' leavers, which evens out small and seasonal months."""
     warehouse = Warehouse.from_folder(spark, data_dir)
     pooled = with_pooled_duration(warehouse, trading_months(warehouse))
-    return pooled.where(F.col("dur_churn_l12m_wtavg_member_count").isNotNull())
+    return pooled.where(present("dur_churn_l12m_wtavg_member_count"))

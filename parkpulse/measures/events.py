@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from parkpulse.functions.values import present
 from parkpulse.operators.joins import broadcast_if_small
 from parkpulse.sources.warehouse import Warehouse
 
@@ -15,5 +16,4 @@ def pass_events(warehouse: Warehouse, *names: str) -> DataFrame:
 
 def ticket_events(warehouse: Warehouse, *names: str) -> DataFrame:
     """The :func:`pass_events` that can be placed in a ticket's history: with ticket and date."""
-    placed = F.col("sk_ticket").isNotNull() & F.col("sk_date").isNotNull()
-    return pass_events(warehouse, *names).where(placed)
+    return pass_events(warehouse, *names).where(present("sk_ticket", "sk_date"))

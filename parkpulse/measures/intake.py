@@ -52,15 +52,24 @@ def count_reactivated(warehouse: Warehouse) -> DataFrame:
 
 
 def new_members(spark: SparkSession, data_dir: str) -> DataFrame:
-    """New memberships per park and join month, in total and by sales channel."""
+    """New memberships per park and join month, in total and by sales channel.
+
+    A ticket without a channel counts in the total only, so the channels need not add up to it.
+    """
     return count_new_members(Warehouse.from_folder(spark, data_dir))
 
 
 def upgrades(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Upgraded memberships per park and month."""
+    """Upgraded memberships per park and month.
+
+    This counts the old tickets; those without an upgrade date are in no month.
+    """
     return count_upgrades(Warehouse.from_folder(spark, data_dir))
 
 
 def reactivated(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reactivated memberships per park and month."""
+    """Reactivated memberships per park and month.
+
+    A ticket counts once a month, at the park where the event took place.
+    """
     return count_reactivated(Warehouse.from_folder(spark, data_dir))

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parkpulse.functions.rules import REPORTED_COUNTRIES
+from parkpulse.functions.values import present
 from parkpulse.operators.joins import broadcast_if_small
 from parkpulse.sources.warehouse import Warehouse
 
@@ -39,7 +40,7 @@ def by_park(warehouse: Warehouse, rows: DataFrame) -> DataFrame:
 
 def by_park_month(warehouse: Warehouse, rows: DataFrame, day: str) -> DataFrame:
     """:func:`by_park` for the rows that have a ``day``, with its month as ``month_end``."""
-    dated = rows.where(F.col(day).isNotNull())
+    dated = rows.where(present(day))
     return by_park(warehouse, dated.withColumn("month_end", F.last_day(day)))
 
 
@@ -53,7 +54,10 @@ def with_areas(warehouse: Warehouse, park_rows: DataFrame) -> DataFrame:
 def location_map(
     spark: SparkSession, data_dir: str, countries: Sequence[str] = REPORTED_COUNTRIES
 ) -> DataFrame:
-    """Every location key in the reported countries, with its park's current key."""
+    """Every location key in the reported countries, with its park's current key.
+
+    A version is judged by its own country, so a park can have versions on both sides of the filter.
+    """
     return reported_locations(Warehouse.from_folder(spark, data_dir), countries)
 
 

@@ -80,10 +80,17 @@ def sum_potentials(warehouse: Warehouse) -> DataFrame:
 
 
 def spine_potentials(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The park-months with revenue, and the day guests in them who could become members."""
+    """The park-months with revenue, and the day guests in them who could become members.
+
+    Lines whose booking has no channel count in the total only. The running month is included.
+    """
     return sum_potentials(Warehouse.from_folder(spark, data_dir))
 
 
 def recurring_and_new_dues(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Dues per park and month: recurring billing, and new sales net of refunds."""
+    """Dues per park and month: recurring billing, and new sales net of refunds.
+
+    Dues are recurring if the name of their place of payment contains that word. Lines without a
+    named place are in neither sum.
+    """
     return sum_dues(Warehouse.from_folder(spark, data_dir))

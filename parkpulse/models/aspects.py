@@ -81,5 +81,9 @@ def weigh_aspects(warehouse: Warehouse) -> DataFrame:
 
 
 def osat_driver_weights(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What one more point on each aspect of a visit adds to members' overall satisfaction."""
+    """What one more point on each aspect of a visit adds to members' overall satisfaction.
+
+    One row per aspect and one for the constant, with the number of surveys behind the fit. The
+    weights are null if the answers do not determine them.
+    """
     return weigh_aspects(Warehouse.from_folder(spark, data_dir))

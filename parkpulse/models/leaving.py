@@ -10,13 +10,13 @@ from parkpulse.analysis.loyalty import observe_lifetimes
 from parkpulse.analysis.visits import member_months
 from parkpulse.defaults import AS_OF
 from parkpulse.functions.dates import end_of_month, last_complete_month, month_number
-from parkpulse.functions.numbers import or_zero
 from parkpulse.functions.rules import (
     BILLING_CYCLE_DAYS,
     PassEvent,
     is_upgraded,
     left_in_first_cycle,
 )
+from parkpulse.functions.values import or_zero, present
 from parkpulse.measures.addons import birth_years
 from parkpulse.measures.events import ticket_events
 from parkpulse.models.risk import RiskModel, classify, concordance
@@ -44,7 +44,7 @@ def sales(warehouse: Warehouse) -> DataFrame:
     price = F.when(F.col("pay_initial") >= 0, F.col("pay_initial").cast("double"))
     return (
         warehouse["fact_membership"]
-        .where(F.col("sk_ticket").isNotNull())
+        .where(present("sk_ticket"))
         .join(broadcast_if_small(parks), "sk_location", "left")
         .withColumn("price_band", F.floor(F.log2(price + 1)))
     )
@@ -86,7 +86,7 @@ def first_month_cases(warehouse: Warehouse, as_of: date) -> DataFrame:
             F.bool_or(left_in_first_cycle()).alias("left_early"),
             *_one_of_each(SIGN_UP_TRAITS),
         )
-        .where(F.col("start").isNotNull() & ~F.col("upgraded"))
+        .where(present("start") & ~F.col("upgraded"))
         .withColumn("split", split)
         .select("sk_ticket", "split", _label("left_early").alias("label"), *SIGN_UP_TRAITS)
     )
@@ -139,7 +139,7 @@ def monthly_cases(warehouse: Warehouse, as_of: date) -> DataFrame:
             *_one_of_each(SALE_TRAITS),
         )
         .withColumns(behaviour)
-        .where(F.col("start").isNotNull())
+        .where(present("start"))
         .withColumn("split", _split(F.col("month_end"), trained_to, end_of_month(last, -1)))
         .withColumn("label", _label("leaves"))
         .select("month_end", "sk_ticket", "split", "label", *SALE_TRAITS, *behaviour)
@@ -176,7 +176,12 @@ def predict_lifetimes(warehouse: Warehouse, as_of: date, folder: str) -> DataFra
 def first_month_churn_model(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: date = AS_OF
 ) -> DataFrame:
-    """Predict at sign-up which new members will leave within their first billing cycle."""
+    """Predict at sign-up which new members will leave within their first billing cycle.
+
+    One row per ticket with its ``probability``. The ``split`` says whether it was learned from,
+    tested on, or is too young for a ``label``. The model and its quality go to
+    ``first_month_churn``.
+    """
     cases = first_month_cases(Warehouse.from_folder(spark, data_dir), as_of)
     return _predict(cases, ["sk_ticket"], job_folder(spark, output_dir, "first_month_churn"))
 
@@ -184,7 +189,11 @@ def first_month_churn_model(
 def active_churn_risk_model(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: date = AS_OF
 ) -> DataFrame:
-    """Score each active member monthly for leaving in the next month, from visits and payments."""
+    """Score each active member monthly for leaving in the next month, from visits and payments.
+
+    One row per month end and ticket; the newest month is the 'score' split, without a ``label``.
+    The model and its quality go to ``active_churn_risk``.
+    """
     cases = monthly_cases(Warehouse.from_folder(spark, data_dir), as_of)
     folder = job_folder(spark, output_dir, "active_churn_risk")
     return _predict(cases, ["month_end", "sk_ticket"], folder)
@@ -193,6 +202,10 @@ def active_churn_risk_model(
 def member_lifetime_model(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: date = AS_OF
 ) -> DataFrame:
-    """Predict each membership's median lifetime from what its sign-up reveals."""
+    """Predict each membership's median lifetime from what its sign-up reveals.
+
+    One row per ticket, with the days observed so far beside the predicted ``median_days``. The
+    model and its quality go to ``member_lifetime``.
+    """
     folder = job_folder(spark, output_dir, "member_lifetime")
     return predict_lifetimes(Warehouse.from_folder(spark, data_dir), as_of, folder)

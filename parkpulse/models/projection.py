@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from parkpulse.defaults import AS_OF
 from parkpulse.functions.dates import end_of_month, last_complete_month, month_number
-from parkpulse.functions.numbers import money, rate
+from parkpulse.functions.values import money, present, rate
 from parkpulse.measures.parks import PARK, PARK_MONTH, by_park
 from parkpulse.measures.revenue import sum_dues
 from parkpulse.operators.frames import one_row_each
@@ -38,7 +38,7 @@ def age_profile(memberships: DataFrame, base_month: date) -> DataFrame:
     """
     base = month_number(F.lit(base_month))
     cohorts = (
-        memberships.where(F.col("sk_ticket").isNotNull())
+        memberships.where(present("sk_ticket"))
         .groupBy(*PARK, "sk_ticket")
         .agg(
             month_number(F.min("sk_date_join")).alias("joined"),
@@ -160,7 +160,10 @@ def forecast_errors(forecasts: DataFrame) -> DataFrame:
 
 
 def member_base_projection(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
-    """Each park's active members for the next twelve months, from survival by tenure and intake."""
+    """Each park's active members for the next twelve months, from survival by tenure and intake.
+
+    Survival is the company's over the last year, and intake the park's own monthly mean.
+    """
     warehouse = Warehouse.from_folder(spark, data_dir)
     memberships = by_park(warehouse, warehouse["fact_membership"])
     profile = materialize(age_profile(memberships, last_complete_month(as_of)))

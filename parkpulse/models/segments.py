@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parkpulse.defaults import AS_OF
-from parkpulse.functions.numbers import or_zero
 from parkpulse.functions.rules import DAYS_PER_MONTH, is_active_on
+from parkpulse.functions.values import or_zero, present
 from parkpulse.sources.scratch import job_folder, materialize
 from parkpulse.sources.tables import StoredTable
 from parkpulse.sources.warehouse import Warehouse
@@ -30,7 +30,7 @@ def describe_members(warehouse: Warehouse, as_of: date) -> DataFrame:
     months = F.greatest(tenure, F.lit(SHORTEST_RATE_DAYS)) / float(DAYS_PER_MONTH)
     return (
         warehouse["fact_membership"]
-        .where(F.col("sk_ticket").isNotNull() & is_active_on(as_of))
+        .where(present("sk_ticket") & is_active_on(as_of))
         .groupBy("sk_ticket")
         .agg(
             tenure.alias("tenure_days"),
@@ -72,7 +72,10 @@ def assign_segments(members: DataFrame) -> DataFrame:
 def member_segments(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: date = AS_OF
 ) -> DataFrame:
-    """Divide the active members into five segments, described in the table ``segment_profiles``."""
+    """Divide the active members into five segments, described in the table ``segment_profiles``.
+
+    One row per ticket, with the three features that it is grouped by. Segment numbers mean nothing.
+    """
     segmented = assign_segments(describe_members(Warehouse.from_folder(spark, data_dir), as_of))
     profiles = segmented.groupBy("segment").agg(
         F.count("*").alias("members"), *(F.avg(name).alias(f"mean_{name}") for name in FEATURES)

@@ -156,5 +156,9 @@ def track_themes(warehouse: Warehouse, theme_count: int = THEMES) -> DataFrame:
 
 
 def survey_comment_themes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What members write about, by park and month, beside how satisfied they say they are."""
+    """What members write about, by park and month, beside how satisfied they say they are.
+
+    One row per park, month and theme, named by its ``keywords``. ``theme_satisfaction`` is the mean
+    overall score of those who wrote on it, ``park_satisfaction`` that of all members who answered.
+    """
     return track_themes(Warehouse.from_folder(spark, data_dir))

@@ -9,7 +9,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from parkpulse.functions.numbers import or_zero
+from parkpulse.functions.values import or_zero
 from parkpulse.operators.joins import balanced_join
 from parkpulse.sources.scratch import materialize
 

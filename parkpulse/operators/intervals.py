@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from parkpulse.functions.dates import month_number, shifted_month
-from parkpulse.functions.numbers import or_zero
+from parkpulse.functions.values import or_zero
 from parkpulse.operators.frames import one_row_each, union_all
 
 _OPEN_END_DAY = 10_000_000

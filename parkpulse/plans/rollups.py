@@ -9,8 +9,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from parkpulse.defaults import AS_OF
-from parkpulse.functions.numbers import money, or_zero, rate
 from parkpulse.functions.rules import DAYS_PER_MONTH
+from parkpulse.functions.values import money, or_zero, rate
 from parkpulse.measures.active import ANY_TENURE, with_active_counts
 from parkpulse.measures.churn import summarize_churn, with_pooled_duration
 from parkpulse.measures.intake import count_new_members
@@ -76,10 +76,18 @@ def roll_up_periods(warehouse: Warehouse, as_of: date) -> DataFrame:
 
 
 def tenure_rollup(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
-    """Leavers' tenure by district, region and company, weighted by leavers rather than parks."""
+    """Leavers' tenure by district, region and company, weighted by leavers rather than parks.
+
+    One row per area and complete month, with summed days, leavers and their ratio in months, for
+    the month and for the last twelve. An average of park averages would overrate small parks.
+    """
     return roll_up_tenure(Warehouse.from_folder(spark, data_dir), as_of)
 
 
 def kpi_period_rollup(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
-    """Quarters and years by region and company: flows added up, members taken at the end."""
+    """Quarters and years by region and company: flows added up, members taken at the end.
+
+    ``closing_active`` is that of the period's last reported month, and the sock attach rate is
+    recomputed from its summed parts.
+    """
     return roll_up_periods(Warehouse.from_folder(spark, data_dir), as_of)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from parkpulse.defaults import AS_OF
 from parkpulse.functions.dates import last_complete_month
-from parkpulse.functions.numbers import or_zero, rate
+from parkpulse.functions.values import or_zero, rate
 from parkpulse.measures.active import ANY_TENURE, TENURE_BANDS, with_active_counts
 from parkpulse.measures.addons import count_parent_addons
 from parkpulse.measures.churn import (
@@ -137,5 +137,9 @@ def publish_snapshot(
 def month_end_snapshot(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: date = AS_OF
 ) -> DataFrame:
-    """Publish the whole report: 49 membership figures per park and complete month."""
+    """Publish the whole report: 49 membership figures per park and complete month.
+
+    This is :func:`publish_snapshot` with a pinned date. The columns are explained in
+    ``docs/snapshot_columns.md``.
+    """
     return publish_snapshot(spark, data_dir, output_dir, as_of)

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from parkpulse.functions.dates import utc_day
+from parkpulse.functions.values import present
 from parkpulse.operators.frames import union_all
 from parkpulse.sources.warehouse import Warehouse
 
@@ -31,7 +32,7 @@ def profile_arrivals(warehouse: Warehouse) -> DataFrame:
     after_close = F.datediff(loaded_on, "month_end") > CLOSING_DAYS
     whole_month = Window.partitionBy(*month)
     histogram = (
-        arrivals.where(F.col("day").isNotNull())
+        arrivals.where(present("day"))
         .withColumns({"month_end": F.last_day("day"), "lag": F.datediff(loaded_on, "day")})
         .groupBy(*month, "lag")
         .agg(F.count("*").alias("arrived"), F.count_if(after_close).alias("after_close"))
@@ -53,5 +54,9 @@ def profile_arrivals(warehouse: Warehouse) -> DataFrame:
 
 
 def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How late each fact's rows arrive, to decide when a month is safe to report."""
+    """How late each fact's rows arrive, to decide when a month is safe to report.
+
+    One row per fact table and month: the rows that came after its close, and the median, 99th
+    percentile and greatest number of days from a row's date to its load.
+    """
     return profile_arrivals(Warehouse.from_folder(spark, data_dir))

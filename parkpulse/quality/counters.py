@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parkpulse.defaults import AS_OF
-from parkpulse.functions.numbers import or_zero
 from parkpulse.functions.rules import PassEvent, is_active_on
+from parkpulse.functions.values import or_zero, present
 from parkpulse.measures.events import pass_events
 from parkpulse.measures.parks import PARK, by_park
 from parkpulse.operators.frames import one_row_each, union_all
@@ -26,7 +26,7 @@ def reconcile_counters(warehouse: Warehouse) -> DataFrame:
     logged = pass_events(warehouse, *COUNTED_EVENTS.values()).select("sk_ticket", "eventtype")
     per_ticket = (
         union_all([stored, logged])
-        .where(F.col("sk_ticket").isNotNull())
+        .where(present("sk_ticket"))
         .groupBy("sk_ticket")
         .agg(
             *(F.max(counter).alias(counter) for counter in COUNTED_EVENTS),
@@ -48,7 +48,7 @@ def reconcile_status(warehouse: Warehouse, as_of: date) -> DataFrame:
     """Per park, the tickets that are active by their dates, by their flag, or by one only."""
     by_dates, by_flag = F.col("by_dates"), F.col("by_flag")
     return (
-        by_park(warehouse, warehouse["fact_membership"].where(F.col("sk_ticket").isNotNull()))
+        by_park(warehouse, warehouse["fact_membership"].where(present("sk_ticket")))
         .groupBy(*PARK, "sk_ticket")
         .agg(
             F.bool_or(is_active_on(as_of).eqNullSafe(True)).alias("by_dates"),
@@ -65,10 +65,17 @@ def reconcile_status(warehouse: Warehouse, as_of: date) -> DataFrame:
 
 
 def event_log_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Memberships whose check-in, payment or refund counter disagrees with the event log."""
+    """Memberships whose check-in, payment or refund counter disagrees with the event log.
+
+    One row per ticket and ``counter``. ``stored`` is the greatest value on the ticket's rows, null
+    if it has none; ``logged`` counts its events, repeats included.
+    """
     return reconcile_counters(Warehouse.from_folder(spark, data_dir))
 
 
 def active_flag_audit(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
-    """Why a count of the stored active flag differs from the report's, which goes by dates."""
+    """Why a count of the stored active flag differs from the report's, which goes by dates.
+
+    One row per park, with both counts of tickets and those that only one of the two takes.
+    """
     return reconcile_status(Warehouse.from_folder(spark, data_dir), as_of)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parkpulse.defaults import AS_OF
-from parkpulse.functions.numbers import or_zero
+from parkpulse.functions.values import or_zero
 from parkpulse.measures.active import ANY_TENURE, TENURE_BANDS, with_active_counts
 from parkpulse.measures.churn import summarize_churn
 from parkpulse.measures.cohorts import count_intake_and_retention, withhold_immature
@@ -51,7 +51,10 @@ def broken_identities(snapshot: DataFrame) -> DataFrame:
 
 
 def snapshot_identity_checks(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
-    """The park-months in which a total of the snapshot and its breakdown disagree."""
+    """The park-months in which a total of the snapshot and its breakdown disagree.
+
+    One row per broken rule of ``IDENTITIES``, with both sides and their difference.
+    """
     warehouse = Warehouse.from_folder(spark, data_dir)
     families = [count_intake_and_retention, summarize_churn, count_satisfaction]
     flows = on_spine(sum_potentials(warehouse), as_of, (family(warehouse) for family in families))

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parkpulse.functions.numbers import or_zero
 from parkpulse.functions.rules import REPORTED_COUNTRIES
+from parkpulse.functions.values import or_zero, present
 from parkpulse.operators.frames import constant_rows, one_row_each, union_all
 from parkpulse.operators.joins import broadcast_if_small
 from parkpulse.sources.schemas import DIMENSIONS, FACTS
@@ -47,7 +47,7 @@ def dimension_entries(warehouse: Warehouse) -> DataFrame:
 def find_repeated_keys(entries: DataFrame) -> DataFrame:
     """Each key on several rows of its dimension, with its ``row_count`` and ``variants``."""
     return (
-        entries.where(F.col("key").isNotNull())
+        entries.where(present("key"))
         .groupBy("table_name", "key")
         .agg(F.count("*").alias("row_count"), F.count_distinct("content").alias("variants"))
         .where(F.col("row_count") > 1)
@@ -137,6 +137,9 @@ def dimension_key_check(
 ) -> DataFrame:
     """Check that dimension keys are unique, since a repeated key multiplies summed measures.
 
+    One row per dimension, which has ``passed`` without null or repeated keys. A repeated key is
+    conflicting if its rows differ. Customers are checked on their current rows.
+
     The offending keys go to the table ``repeated_dimension_keys``.
     """
     entries = dimension_entries(Warehouse.from_folder(spark, data_dir))
@@ -145,10 +148,16 @@ def dimension_key_check(
 
 
 def orphan_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many fact rows are lost or left unclassified because a key is null or unknown."""
+    """How many fact rows are lost or left unclassified because a key is null or unknown.
+
+    One row per entry of ``LINKS``. An orphan has a key that its dimension lacks.
+    """
     return count_orphans(Warehouse.from_folder(spark, data_dir))
 
 
 def location_scope_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What the country filter drops per park; one mistyped version cuts a park's history."""
+    """What the country filter drops per park; one mistyped version cuts a park's history.
+
+    One row per fact table and park. ``history_cut`` marks those with both kept and dropped rows.
+    """
     return count_out_of_scope(Warehouse.from_folder(spark, data_dir))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from parkpulse.defaults import LOAD_BOUNDARIES
 from parkpulse.functions.dates import utc_midnight
+from parkpulse.functions.values import present
 from parkpulse.operators.merging import keep_winner
 from parkpulse.sources.scratch import job_folder
 from parkpulse.sources.tables import UpsertTable, keep_all
@@ -36,7 +37,7 @@ class CurrentMemberships:
 
     def apply_load(self, name: str, rows: DataFrame) -> None:
         """Merge a load in any order. Each table remembers ``name``, and takes it only once."""
-        has_ticket = F.col("sk_ticket").isNotNull()
+        has_ticket = present("sk_ticket")
         self.rejected.upsert(rows.where(~has_ticket), name)
         self.current.upsert(rows.where(has_ticket).withColumn("rows_seen", F.lit(1)), name)
 
@@ -59,6 +60,8 @@ def membership_latest_upsert(
 ) -> DataFrame:
     """Merge an extract, load by load, into a table with one current row per ticket.
 
+    The row that is greatest by ``PRECEDENCE`` wins whole, and ``rows_seen`` counts all of them.
+
     After a stop, the same call goes on with the unfinished load. Loads that arrive after the
     extract go through :meth:`CurrentMemberships.apply_load` under names of their own.
     """

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parkpulse.functions.rules import is_upgraded
+from parkpulse.functions.values import present
 from parkpulse.operators.joins import balanced_join, broadcast_if_small
 from parkpulse.sources.schemas import SCHEMAS
 from parkpulse.sources.scratch import job_folder
@@ -23,7 +24,7 @@ def _faults() -> dict[str, Column]:
         "missing_join": joined.isNull(),
         "missing_reason": ended.isNotNull() & F.col("cancel_reason").isNull(),
         "missing_ticket": F.col("sk_ticket").isNull(),
-        "repeated_ticket": F.col("ticket_rows").isNotNull(),
+        "repeated_ticket": present("ticket_rows"),
         "undated_upgrade": is_upgraded() & F.col("sk_date_upgrade").isNull(),
         "unknown_location": F.col("known_location").isNull(),
     }

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parkpulse.functions.numbers import money
+from parkpulse.functions.values import money, present
 from parkpulse.measures.parks import PARK_MONTH
 from parkpulse.measures.revenue import labelled_lines
 from parkpulse.operators.frames import union_all
@@ -15,7 +15,7 @@ LINE_PRECEDENCE = ["loaded_at", "membership_revenue", "sk_date_record", "sk_loca
 
 def is_usable_line() -> Column:
     """The line has a day and a location, without which it can be in no report."""
-    return F.col("sk_date_record").isNotNull() & F.col("sk_location").isNotNull()
+    return present("sk_date_record", "sk_location")
 
 
 def settle_lines(rows: DataFrame) -> DataFrame:
@@ -31,7 +31,7 @@ def measure_overstatement(warehouse: Warehouse) -> DataFrame:
         .select("transactionlineid", *LINE_PRECEDENCE, "sk_transactionpaymentlabel")
     )
     settled = settle_lines(delivered.withColumn("deliveries", F.lit(1)))
-    is_settled, amount = F.col("deliveries").isNotNull(), F.col("membership_revenue")
+    is_settled, amount = present("deliveries"), F.col("membership_revenue")
     return (
         labelled_lines(warehouse.replacing(fact_revenue=union_all([delivered, settled])))
         .groupBy(*PARK_MONTH)
@@ -45,5 +45,9 @@ def measure_overstatement(warehouse: Warehouse) -> DataFrame:
 
 
 def resent_revenue_impact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """By how much the reported dues are overstated because lines were sent again."""
+    """By how much the reported dues are overstated because lines were sent again.
+
+    One row per park and month, comparing the dues of all deliveries with those of each transaction
+    line as it was last sent.
+    """
     return measure_overstatement(Warehouse.from_folder(spark, data_dir))

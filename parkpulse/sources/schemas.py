@@ -109,17 +109,35 @@ class SchemaError(ValueError):
     """A warehouse table lacks a declared column or holds it in another type."""
 
 
+def _as_declared(field: T.StructField, kind: T.DataType) -> str | None:
+    """SQL that reads a column of type ``kind`` as ``field``; None if a value could change."""
+    if kind == field.dataType:
+        return field.name
+    if (kind, field.dataType) == (COUNT, KEY):
+        return f"CAST({field.name} AS BIGINT) AS {field.name}"
+    if (kind, field.dataType) == (T.TimestampNTZType(), INSTANT):
+        micros = f"timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01', {field.name})"
+        return f"timestamp_micros({micros}) AS {field.name}"
+    return None
+
+
 def conform(table: str, rows: DataFrame) -> DataFrame:
-    """The declared columns of ``rows``; raises :class:`SchemaError` naming every mismatch."""
+    """The declared columns of ``rows``; raises :class:`SchemaError` naming every mismatch.
+
+    Exports may differ in two harmless ways: keys of 32 bits, and UTC instants without a zone.
+    """
     found = {field.name.lower(): field.dataType for field in rows.schema}
-    problems = []
+    columns, problems = [], []
     for field in SCHEMAS[table]:
         kind = found.get(field.name)
-        if kind is None and field.name not in OPTIONAL_COLUMNS:
-            problems.append(f"{field.name} is missing")
-        elif kind is not None and kind != field.dataType:
+        if kind is None:
+            if field.name not in OPTIONAL_COLUMNS:
+                problems.append(f"{field.name} is missing")
+        elif column := _as_declared(field, kind):
+            columns.append(column)
+        else:
             expected = field.dataType.simpleString()
             problems.append(f"{field.name} is {kind.simpleString()}, not {expected}")
     if problems:
         raise SchemaError(f"{table}: {'; '.join(problems)}")
-    return rows.selectExpr(*(name for name in SCHEMAS[table].names if name in found))
+    return rows.selectExpr(*columns)

@@ -12,6 +12,7 @@ from threading import Lock
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from parkpulse.functions.values import present
 from parkpulse.sources.files import is_file
 from parkpulse.sources.schemas import conform
 from parkpulse.sources.tables import UpsertTable
@@ -19,6 +20,8 @@ from parkpulse.sources.warehouse import Warehouse, table_path
 
 FEED = "feed"
 REVISION = "revision"
+# By default Spark ignores a file that is a week older than the newest it has seen.
+OLDEST_FILE = "36500d"
 
 # Applied to a stream unless the session has made its own choice.
 STATE_SETTINGS = {
@@ -55,7 +58,9 @@ def open_feeds(spark: SparkSession, data_dir: str, pace: Pace, *facts: str) -> W
         if is_file(spark, path):
             # A file stream takes a folder or a pattern, so a single file is named as a pattern.
             path = table_path(data_dir, f"{{{fact}}}")
-        reader = spark.readStream.option("maxFilesPerTrigger", pace.files_per_batch)
+        reader = spark.readStream.options(
+            maxFilesPerTrigger=pace.files_per_batch, maxFileAge=OLDEST_FILE
+        )
         return conform(fact, reader.schema(warehouse[fact].schema).parquet(path))
 
     return warehouse.replacing(**{fact: stream(fact) for fact in facts})
@@ -130,7 +135,7 @@ def newly_counted(
     batch = F.col("_batch")
 
     def first_met_now(condition: Column) -> Column:
-        met_in = F.when(condition & F.col(entity).isNotNull(), batch)
+        met_in = F.when(condition & present(entity), batch)
         now = F.current_timestamp()
         return (F.min(met_in).eqNullSafe(now) & F.max(met_in).eqNullSafe(now)).cast("long")
 

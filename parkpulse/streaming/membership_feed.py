@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parkpulse.defaults import AS_OF
-from parkpulse.functions.numbers import or_zero
 from parkpulse.functions.rules import SOCKS_GROUP, is_active_on
+from parkpulse.functions.values import or_zero, present
 from parkpulse.measures.parks import PARK, reported_locations
 from parkpulse.measures.socks import booked_goods, booked_joiners
 from parkpulse.operators.frames import union_all
@@ -32,7 +32,7 @@ def ticket_claims(warehouse: Warehouse, as_of: date) -> DataFrame:
     """What each row says of its ticket. One outside the reported parks still supersedes others."""
     return (
         warehouse["fact_membership"]
-        .where(F.col("sk_ticket").isNotNull())
+        .where(present("sk_ticket"))
         .join(broadcast_if_small(reported_locations(warehouse)), "sk_location", "left")
         .select(
             "sk_ticket",
@@ -54,7 +54,7 @@ def standing_claims(claims: DataFrame) -> DataFrame:
 
 
 def _tally(standing: DataFrame, sign: int) -> DataFrame:
-    return standing.dropna(subset=PARK).select(
+    return standing.where(present(*PARK)).select(
         *PARK,
         F.lit(sign).alias("tickets"),
         (F.col("active").cast("int") * sign).alias("members_active"),
@@ -122,7 +122,7 @@ def stream_sock_attach(
     updates = union_all([tickets.drop("sk_ticket"), socks])
     return (
         maintain_table(updates, folder, pace, partial(add_up, keys=booking))
-        .where(F.col("tickets").isNotNull())
+        .where(present("tickets"))
         .withColumn("sock_qty_raw", or_zero("sock_qty_raw"))
         .withColumn("sock_qty_capped", F.least("tickets", "sock_qty_raw"))
     )

@@ -98,7 +98,10 @@ def find_unsettled_failures(warehouse: Warehouse) -> DataFrame:
 def stream_reactivated(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Keep monthly counts of reactivated members exact, despite repeated and late events."""
+    """Keep monthly counts of reactivated members exact, despite repeated and late events.
+
+    The stream remembers the tickets counted in each park-month, and a batch adds only the new ones.
+    """
     events = reactivations(open_feeds(spark, data_dir, pace, "fact_pass_event"))
     updates = newly_counted(events, PARK_MONTH, "sk_ticket", {"members_reactivated": F.lit(True)})
     folder = job_folder(spark, output_dir, "reactivated_by_month")
@@ -108,7 +111,10 @@ def stream_reactivated(
 def stream_visit_streaks(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Keep members' streaks of regular visiting current; a late check-in can unite two."""
+    """Keep members' streaks of regular visiting current; a late check-in can unite two.
+
+    One row per streak, with its first and last visit. More than thirty days without one end it.
+    """
     streaks = find_visit_streaks(open_feeds(spark, data_dir, pace, "fact_pass_event"))
     folder = job_folder(spark, output_dir, "visit_streaks")
     return maintain_table(streaks, folder, pace, _newest_per_ticket, stamp_revision=True)

@@ -53,7 +53,10 @@ def stream_revenue_ingest(
 def stream_dues_by_month(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Keep month-to-date recurring and new dues per park current. State: a row per park-month."""
+    """Keep month-to-date recurring and new dues per park current.
+
+    ``through_day`` is the latest day for which a line has arrived.
+    """
     totals = (
         labelled_lines(open_feeds(spark, data_dir, pace, "fact_revenue"))
         .groupBy(*PARK_MONTH)

@@ -19,7 +19,11 @@ PARK_PERIOD = ["period_start", *PARK]
 def stream_osat_rolling(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Follow members' overall satisfaction per park, over four weeks from each Monday."""
+    """Follow members' overall satisfaction per park, over four weeks from each Monday.
+
+    A survey is satisfied with a score of 4 or 5, and dissatisfied with 1 or 2. It counts once in a
+    period, and only if the survey dimension knows it as a member's when its answer arrives.
+    """
     day, score = F.col("sk_date_survey"), F.col("responsenumeric")
     mondays = [
         {"period_start": F.date_sub(day, F.weekday(day) + 7 * weeks)}

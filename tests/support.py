@@ -113,9 +113,10 @@ def add_file(folder, table, rows):
     records = [{name: typed(name, v) for name, v in (defaults | row).items()} for row in named]
     path = Path(folder) / f"{table}.parquet"
     path.mkdir(parents=True, exist_ok=True)
-    number = len(list(path.iterdir()))
+    file = path / f"{len(list(path.iterdir()))}.parquet"
     content = pa.Table.from_pylist(records, to_arrow_schema(schema))
-    pq.write_table(content, path / f"{number}.parquet")
+    pq.write_table(content, file)
+    return file
 
 
 def write_warehouse(folder, **tables):

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from parkpulse.measures.intake import count_new_members
 from parkpulse.operators.merging import add_up
 from parkpulse.sources.files import Folder
-from parkpulse.sources.schemas import SchemaError, conform
+from parkpulse.sources.schemas import SCHEMAS, SchemaError, conform
 from parkpulse.sources.scratch import CHECKPOINT_SETTING, materialize, shared_folder
 from parkpulse.sources.tables import PARTS_PER_MERGE, StoredTable, UpsertTable
 from parkpulse.sources.warehouse import Warehouse
@@ -24,6 +24,17 @@ def test_every_missing_or_mistyped_column_is_named(spark):
         conform("dim_customer", rows)
 
 
+def test_narrow_keys_and_instants_without_a_zone_are_read_as_declared(spark):
+    export = spark.sql(
+        "SELECT 7 AS sk_ticket, 1 AS sk_location, current_date() AS sk_date, 1 AS sk_eventtype,"
+        " TIMESTAMP_NTZ '1970-01-02 00:00:00' AS loaded_at"
+    )
+    with settings(spark, {"spark.sql.session.timeZone": "America/Denver"}):
+        rows = conform("fact_pass_event", export)
+        assert rows.schema.simpleString() == SCHEMAS["fact_pass_event"].simpleString()
+        assert rows_of(rows, "sk_ticket", F.unix_seconds("loaded_at")) == [(7, 86_400)]
+
+
 def test_a_catalog_with_other_table_names_and_upper_case_columns_is_read(spark, messy_dir):
     files = Warehouse.from_folder(spark, messy_dir)
     names = {"fact_membership": "member_rows", "dim_location": "park_versions"}

@@ -1,5 +1,7 @@
 """Feed jobs over several batches, with stops in between."""
 
+import os
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -47,6 +49,13 @@ def test_batches_merges_and_stops_do_not_change_the_result(
     assert all(spark.conf.get(key, None) is None for key in STATE_SETTINGS)
 
 
+def test_a_file_counts_however_long_ago_it_was_written(spark, warehouse_of, tmp_path):
+    folder = warehouse_of()
+    stream_revenue_ingest(spark, folder, str(tmp_path))
+    os.utime(add_file(folder, "fact_revenue", [line("2023-01-01")]), (1e9, 1e9))
+    assert stream_revenue_ingest(spark, folder, str(tmp_path)).count() == 1
+
+
 @pytest.fixture
 def deliver(spark, warehouse_of, tmp_path):
     """Adds rows to a feed, lets a job catch up, and returns the job's rows."""
