@@ -56,7 +56,7 @@ def location_map(
 ) -> DataFrame:
     """Every location key in the reported countries, with its park's current key.
 
-    A version is judged by its own country, so a park can have versions on both sides of the filter.
+    A version goes by its own country, so a park can have versions on both sides of the filter.
     """
     return reported_locations(Warehouse.from_folder(spark, data_dir), countries)
 

@@ -25,7 +25,7 @@ from parkpulse.operators.joins import balanced_join, broadcast_if_small
 from parkpulse.sources.scratch import job_folder, materialize
 from parkpulse.sources.warehouse import Warehouse
 
-SALE_TRAITS = ["park", "sk_product", "conv_type", "price_band"]
+SALE_TRAITS = ["park", "sk_product", "channel_code", "price_band"]
 SIGN_UP_TRAITS = [*SALE_TRAITS, "age_band"]
 AGE_BAND_YEARS = 7
 OLDEST_AGE_BAND = 3
@@ -39,13 +39,17 @@ BEHAVIOUR_MONTHS = 3
 
 
 def sales(warehouse: Warehouse) -> DataFrame:
-    """Membership rows of any location with ``SALE_TRAITS``. Price bands double in width."""
+    """Membership rows of any location with ``SALE_TRAITS``. Price bands double in width.
+
+    All traits are numbers, because Spark has to sort the rows to aggregate a text column.
+    """
     parks = warehouse["dim_location"].selectExpr("sk_location", "sk_location_active AS park")
     price = F.when(F.col("pay_initial") >= 0, F.col("pay_initial").cast("double"))
     return (
         warehouse["fact_membership"]
         .where(present("sk_ticket"))
         .join(broadcast_if_small(parks), "sk_location", "left")
+        .withColumn("channel_code", F.xxhash64("conv_type"))
         .withColumn("price_band", F.floor(F.log2(price + 1)))
     )
 
@@ -147,8 +151,7 @@ def monthly_cases(warehouse: Warehouse, as_of: date) -> DataFrame:
 
 
 def _predict(cases: DataFrame, keys: list[str], folder: str) -> DataFrame:
-    known = [*keys, "split", "label"]
-    return classify(cases, cases.drop(*known).columns, folder).select(*known, "probability")
+    return classify(cases, cases.drop(*keys, "split", "label").columns, folder)
 
 
 def predict_lifetimes(warehouse: Warehouse, as_of: date, folder: str) -> DataFrame:

@@ -118,11 +118,15 @@ def concordance(scored: DataFrame, time: Column, event: Column) -> float | None:
 
 
 def classify(cases: DataFrame, traits: Sequence[str], folder: str) -> DataFrame:
-    """Fit ``label`` on the 'train' split, publish its quality on 'test', and score every case."""
+    """Fit ``label`` on the 'train' split, publish its quality on 'test', and score every case.
+
+    The cases come back with a ``probability`` in place of their traits.
+    """
     cases = materialize(cases)
     label, split = F.col("label"), F.col("split")
     model = RiskModel.fit(cases.where(split == "train"), traits, label, F.lit(1), folder)
-    held_out = model.score(cases.where(split == "test"))
+    scored = materialize(model.score(cases).drop(*traits))
+    held_out = scored.where(split == "test")
     means = held_out.agg(
         F.count("*").alias("test_rows"),
         F.avg(label).alias("mean_label"),
@@ -130,4 +134,4 @@ def classify(cases: DataFrame, traits: Sequence[str], folder: str) -> DataFrame:
     )
     area_under_roc = concordance(held_out, time=1 - label, event=label == 1)
     model.publish(means.first().asDict() | {"area_under_roc": area_under_roc})
-    return model.score(cases)
+    return scored

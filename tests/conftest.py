@@ -28,6 +28,12 @@ def sample_dir():
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large_sample_dir():
+    """The same with ten times the rows, from which a model should learn more."""
+    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def messy_dir(tmp_path_factory):
     """A small warehouse in which nulls, repeats, hot keys and boundary dates are the rule."""

@@ -1,6 +1,7 @@
 """Hand-worked cases of the analyses, and the error bounds of the two estimates."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from parkpulse.analysis.dues import refunds_by_sale_month, unbilled_memberships
 from parkpulse.analysis.families import family_groups, household_spells, overlapping_memberships
@@ -12,9 +13,10 @@ from parkpulse.analysis.loyalty import (
 )
 from parkpulse.analysis.pass_history import dunning_recovery
 from parkpulse.analysis.upgrades import upgrade_chains
-from parkpulse.analysis.visits import approx_visiting_members, estimate_visitors
+from parkpulse.analysis.visits import approx_visiting_members, estimate_visitors, sketch_visitors
 from parkpulse.definitions import definition
 from parkpulse.sources.tables import StoredTable
+from parkpulse.sources.warehouse import Warehouse
 from tests.support import (
     FRONT_DESK,
     PARK,
@@ -143,6 +145,19 @@ def test_visitor_estimates_are_close_and_need_only_the_sketches(spark, request,
     assert rows_of(estimate_visitors(sketches)) == estimates
 
 
+def test_sketches_stay_small_and_close_for_many_visitors(spark, warehouse_of):
+    visits = [event(0, on, "Checked In") for on in ("2025-01-10", "2025-02-10")]
+    warehouse = Warehouse.from_folder(spark, warehouse_of(fact_pass_event=visits))
+    first_ticket = F.month("sk_date") * 100_000
+    crowd = F.explode(F.sequence(first_ticket, first_ticket + 199_999))
+    busy = warehouse["fact_pass_event"].withColumn("sk_ticket", crowd)
+    sketches = sketch_visitors(warehouse.replacing(fact_pass_event=busy))
+    assert max(rows_of(sketches, F.length("sketch"))) < (17_000,)
+    estimates = rows_of(estimate_visitors(sketches).where("area = 'all'").drop("area"))
+    exact = {"2025-01": 200_000, "2025-02": 200_000, "2025": 300_000, "all": 300_000}
+    assert dict(estimates) == pytest.approx(exact, rel=0.05)
+
+
 @on_both_warehouses
 def test_tenure_quantiles_are_values_of_nearly_the_right_rank(spark, request, data):
     folder = request.getfixturevalue(data)

@@ -47,8 +47,8 @@ FITTED_JOBS = [
 
 def pairwise_concordance(risk, time, event):
     risk, time, event = (np.asarray(values) for values in (risk, time, event))
-    comparable = (time[:, None] < time) & (event[:, None] == 1)
-    return ((risk[:, None] > risk) + (risk[:, None] == risk) / 2)[comparable].mean()
+    signs = [np.sign(risk[i] - risk[time > time[i]]).astype("int8") for i in np.flatnonzero(event)]
+    return (np.concatenate(signs).mean() + 1) / 2
 
 
 @pytest.mark.parametrize("data", ["messy_dir", "empty_dir"])
@@ -61,16 +61,18 @@ def test_every_case_gets_a_usable_prediction(spark, request, data, job, cases, f
 
 
 @pytest.mark.parametrize(
-    ("job", "folder", "least_area", "most_bias"),
+    ("job", "folder", "data", "least_area", "most_bias"),
     [
-        (first_month_churn_model, "first_month_churn", 0.57, 0.05),
-        (active_churn_risk_model, "active_churn_risk", 0.62, 0.03),
+        (first_month_churn_model, "first_month_churn", "sample_dir", 0.57, 0.05),
+        (first_month_churn_model, "first_month_churn", "large_sample_dir", 0.64, 0.05),
+        (active_churn_risk_model, "active_churn_risk", "sample_dir", 0.62, 0.03),
     ],
 )
 def test_churn_models_rank_and_are_calibrated_on_held_out_rows(
-    spark, sample_dir, tmp_path, job, folder, least_area, most_bias
+    spark, request, tmp_path, job, folder, data, least_area, most_bias
 ):
-    test = job(spark, sample_dir, str(tmp_path)).where("split = 'test'").toPandas()
+    scored = job(spark, request.getfixturevalue(data), str(tmp_path))
+    test = scored.where("split = 'test'").toPandas()
     area = pairwise_concordance(test.probability, 1 - test.label, test.label)
     assert area >= least_area
     assert test.probability.mean() == pytest.approx(test.label.mean(), abs=most_bias)
@@ -79,11 +81,12 @@ def test_churn_models_rank_and_are_calibrated_on_held_out_rows(
     assert report["area_under_roc"] == pytest.approx(area, abs=0.002)
 
 
-def test_shorter_lives_get_lower_predictions_on_held_out_rows(spark, sample_dir, tmp_path):
-    lifetimes = member_lifetime_model(spark, sample_dir, str(tmp_path))
+@pytest.mark.parametrize(("data", "least"), [("sample_dir", 0.54), ("large_sample_dir", 0.59)])
+def test_shorter_held_out_lives_get_lower_predictions(spark, request, tmp_path, data, least):
+    lifetimes = member_lifetime_model(spark, request.getfixturevalue(data), str(tmp_path))
     test = lifetimes.where("split = 'test'").toPandas()
     agreement = pairwise_concordance(-test.median_days, test.observed_days, test.churned)
-    assert agreement >= 0.54
+    assert agreement >= least
     report = StoredTable(spark, f"{tmp_path}/member_lifetime/quality").read().first()
     assert report["concordance"] == pytest.approx(agreement, abs=0.002)
 
@@ -101,9 +104,10 @@ def test_only_training_labels_are_learned_and_the_stored_model_scores_alike(spar
     cases = spark.range(3000).selectExpr(
         "if(id < 1000, 'train', 'test') AS split",
         "id % 2 AS plan",
+        "id % 2 AS plan_key",
         "int(if(id < 1000, id % 2, 1 - id % 2)) AS label",
     )
-    scored = classify(cases, ["plan"], str(tmp_path)).select("plan", "probability").distinct()
+    scored = classify(cases, ["plan"], str(tmp_path)).select("plan_key", "probability").distinct()
     (_, low), (_, high) = rows_of(scored)
     assert low < 0.2 and high > 0.8
     reloaded = RiskModel.load(spark, str(tmp_path)).score(spark.range(2).toDF("plan"))

@@ -1,13 +1,18 @@
 """Publishing, refreshing and archiving the snapshot."""
 
 from datetime import date
+from itertools import pairwise
 
 import pytest
 
 from parkpulse.functions.dates import last_complete_month
+from parkpulse.measures.cohorts import RETAINED_MEASURES
 from parkpulse.plans.history import backfill_archive, compare_runs, read_archive, refresh_table
 from parkpulse.plans.snapshot import MEASURES, SNAPSHOT_KEY, build_snapshot, publish_snapshot
+from parkpulse.quality.identities import broken_identities
+from parkpulse.quality.quarantine import accepted_rows, screen_memberships
 from parkpulse.sources.schemas import SchemaError
+from parkpulse.sources.scratch import materialize
 from parkpulse.sources.tables import StoredTable
 from parkpulse.sources.warehouse import Warehouse, table_path
 from tests.support import PARK, Stopped, day, line, member, payment, rows_of, stopping
@@ -43,6 +48,19 @@ def test_nothing_is_written_if_an_input_lacks_a_column(spark, warehouse_of, tmp_
     assert not list(tmp_path.iterdir())
 
 
+def test_without_quarantined_rows_the_membership_figures_reconcile(spark, sample_dir):
+    warehouse = Warehouse.from_folder(spark, sample_dir)
+    cleaned = warehouse.replacing(
+        fact_membership=materialize(accepted_rows(screen_memberships(warehouse)))
+    )
+    snapshot = materialize(build_snapshot(cleaned, day("2026-06-15")))
+    broken = {rule for (rule,) in rows_of(broken_identities(snapshot), "rule_name")}
+    assert broken.isdisjoint({"churn", "tenure", "cohort"})
+    assert snapshot.count() == snapshot.select(SNAPSHOT_KEY).distinct().count() > 0
+    rising = " OR ".join(f"{earlier} < {later}" for earlier, later in pairwise(RETAINED_MEASURES))
+    assert snapshot.where(rising).isEmpty()
+
+
 @pytest.mark.usefixtures("large_data_plans")
 def test_the_plan_reads_only_needed_columns_and_never_multiplies_rows(spark, messy_dir, capsys):
     build_snapshot(Warehouse.from_folder(spark, messy_dir), day("2026-06-15")).explain("formatted")
