@@ -3,15 +3,16 @@
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from parkpulse.defaults import AS_OF
-from parkpulse.functions.rules import SOCKS_GROUP, is_active_on
+from parkpulse.functions.rules import SOCKS_GROUP
 from parkpulse.functions.values import or_zero, present
 from parkpulse.measures.parks import PARK, reported_locations
 from parkpulse.measures.socks import booked_goods, booked_joiners
 from parkpulse.operators.frames import union_all
+from parkpulse.operators.intervals import Span, counted_once, level_changes, open_end
 from parkpulse.operators.joins import broadcast_if_small
 from parkpulse.operators.merging import add_up, keep_newest
 from parkpulse.sources.scratch import job_folder
@@ -27,9 +28,13 @@ from parkpulse.streaming.feeds import (
     run_feed,
 )
 
+PARK_DAY = [*PARK, "day"]
+# A ticket belongs to its park whatever its dates, so it is counted from before any reporting day.
+ALWAYS = date(1900, 1, 1)
 
-def ticket_claims(warehouse: Warehouse, as_of: date) -> DataFrame:
-    """What each row says of its ticket. One outside the reported parks still supersedes others."""
+
+def ticket_claims(warehouse: Warehouse) -> DataFrame:
+    """Where and when each row has its ticket active. A park that is not reported is null."""
     return (
         warehouse["fact_membership"]
         .where(present("sk_ticket"))
@@ -37,39 +42,38 @@ def ticket_claims(warehouse: Warehouse, as_of: date) -> DataFrame:
         .select(
             "sk_ticket",
             F.col("sk_location_active").alias("sk_location"),
+            F.coalesce("sk_date_join", open_end()).alias("start"),
+            F.coalesce("sk_date_termination", open_end()).alias("stop"),
             "loaded_at",
-            is_active_on(as_of).eqNullSafe(True).alias("active"),
         )
     )
 
 
 def standing_claims(claims: DataFrame) -> DataFrame:
-    """Each ticket's newest claims, one per park; among equally new ones, active wins."""
-    newest_per_park = (
-        claims.groupBy("sk_ticket", *PARK)
-        .agg(F.max(F.struct("loaded_at", "active")).alias("newest"))
-        .select("sk_ticket", *PARK, "newest.*")
-    )
-    return keep_newest(newest_per_park, ["sk_ticket"], "loaded_at")
-
-
-def _tally(standing: DataFrame, sign: int) -> DataFrame:
-    return standing.where(present(*PARK)).select(
-        *PARK,
-        F.lit(sign).alias("tickets"),
-        (F.col("active").cast("int") * sign).alias("members_active"),
-    )
+    """Each ticket's newest claims; of those with the same park and start, the longest."""
+    term = ["sk_ticket", *PARK, "start"]
+    per_term = claims.groupBy(*term).agg(F.max(F.struct("loaded_at", "stop")).alias("newest"))
+    return keep_newest(per_term.select(*term, "newest.*"), ["sk_ticket"], "loaded_at")
 
 
-def _net_counts(tallies: DataFrame) -> DataFrame:
-    return add_up(tallies, PARK).where((F.col("tickets") != 0) | (F.col("members_active") != 0))
+def _count_changes(standing: DataFrame, sign: int) -> DataFrame:
+    """What ``standing`` adds to each park's counts from each day on, or with -1 takes back."""
+    by_start = Window.partitionBy("sk_ticket", *PARK).orderBy("start")
+    spans = {
+        "tickets": counted_once(Span(F.lit(ALWAYS), open_end(), F.lit(sign)), by_start),
+        "members_active": counted_once(Span(F.col("start"), F.col("stop"), F.lit(sign)), by_start),
+    }
+    return level_changes(standing.where(present(*PARK)), PARK, "day", spans)
 
 
 class LiveMembers:
-    """The counts per park under ``folder``, and the standing claims that they rest on."""
+    """The counts per park under ``folder``, and the standing claims that they rest on.
+
+    Counts are stored as changes by day, so they stay right as days pass without a new row.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.counts = UpsertTable(spark, f"{folder}/counts", _net_counts)
+        self.counts = UpsertTable(spark, f"{folder}/counts", partial(add_up, keys=PARK_DAY))
         self.standing = UpsertTable(spark, f"{folder}/standing", standing_claims)
 
     def apply_batch(self, claims: DataFrame, batch: int) -> None:
@@ -77,13 +81,20 @@ class LiveMembers:
 
         The counts go first, so a repeated batch still finds the claims they were derived from.
         """
-        before = claims.limit(0)
         if self.standing.exists():
             before = self.standing.read_keys(claims.select("sk_ticket"))
-        after = standing_claims(union_all([claims, before]))
-        self.counts.upsert(union_all([_tally(after, 1), _tally(before, -1)]), FEED, batch)
+            after = standing_claims(union_all([claims, before]))
+            changes = union_all([_count_changes(before, -1), _count_changes(after, 1)])
+        else:
+            changes = _count_changes(standing_claims(claims), 1)
+        self.counts.upsert(changes, FEED, batch)
         self.standing.upsert(claims, FEED, batch)
 
+    def counts_on(self, day: date) -> DataFrame:
+        """Each park's ``tickets``, and its ``members_active`` on ``day``."""
+        so_far = self.counts.read().where(F.col("day") <= day).drop("day")
+        return add_up(so_far.fillna(0), PARK).where(F.col("tickets") > 0)
+
 
 def stream_active_members(
     spark: SparkSession,
@@ -94,13 +105,13 @@ def stream_active_members(
 ) -> DataFrame:
     """Keep each park's tickets and members on ``as_of`` current, as newer rows replace older ones.
 
-    Each ``as_of`` has a table of its own, since the stored counts hold for that day only.
+    A ticket goes by its rows with the greatest ``loaded_at``, which can end, move or revive it.
     """
-    folder = job_folder(spark, output_dir, f"live_members/as_of={as_of}")
+    folder = job_folder(spark, output_dir, "live_members")
     live = LiveMembers(spark, folder)
-    claims = ticket_claims(open_feeds(spark, data_dir, pace, "fact_membership"), as_of)
+    claims = ticket_claims(open_feeds(spark, data_dir, pace, "fact_membership"))
     run_feed(claims, folder, pace, live.apply_batch)
-    return live.counts.read()
+    return live.counts_on(as_of)
 
 
 def stream_sock_attach(

@@ -91,6 +91,15 @@ def test_a_newer_row_moves_ends_or_removes_a_ticket_and_an_older_one_does_nothin
     assert arrives("2025-05-01", ABROAD) == []
 
 
+def test_live_counts_follow_the_calendar_without_new_rows(deliver):
+    def counts(as_of, *rows):
+        return deliver(stream_active_members, "fact_membership", *rows, as_of=day(as_of))
+
+    assert counts("2025-01-31", member(1, "2025-02-01", "2025-03-01")) == [(PARK, 1, 0)]
+    assert counts("2025-02-01") == [(PARK, 1, 1)]
+    assert counts("2025-03-01") == [(PARK, 1, 0)]
+
+
 def test_socks_wait_for_their_membership(deliver):
     socks = line("2023-01-01", sk_booking=7, sk_product=SOCKS, ticketquantity=3)
     assert deliver(stream_sock_attach, "fact_revenue", socks) == []
