@@ -7,19 +7,20 @@ kept in RocksDB rather than on the heap, and holds reduced facts rather than row
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import partial
 from threading import Lock
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parkpulse.functions.values import present
+from parkpulse.operators.merging import add_up, keep_newest
 from parkpulse.sources.files import is_file
 from parkpulse.sources.schemas import conform
-from parkpulse.sources.tables import UpsertTable
+from parkpulse.sources.tables import UpsertTable, keep_all
 from parkpulse.sources.warehouse import Warehouse, table_path
 
 FEED = "feed"
-REVISION = "revision"
 # By default Spark ignores a file that is a week older than the newest it has seen.
 OLDEST_FILE = "36500d"
 
@@ -98,29 +99,43 @@ def run_feed(
         query.stop()
 
 
-def maintain_table(
+def _upsert_batches(
     updates: DataFrame,
-    folder: str,
+    table: UpsertTable,
     pace: Pace,
-    combine: Callable[[DataFrame], DataFrame],
-    stamp_revision: bool = False,
+    prepare: Callable[[DataFrame, int], DataFrame],
 ) -> DataFrame:
-    """Upsert ``updates`` into the table at ``folder``, and return the table's rows afterwards.
-
-    With ``stamp_revision``, rows carry their batch number, for ``combine`` to keep the newest.
-    """
-    table = UpsertTable(updates.sparkSession, folder, combine)
-
     def apply_batch(rows: DataFrame, batch: int) -> None:
+        # Spark commits the stream's state only for a batch that has been read to its end.
         if table.has_applied(FEED, batch):
-            # Spark commits the stream's state only for a batch that has been read to its end.
             rows.write.format("noop").mode("append").save()
         else:
-            stamped = rows.withColumn(REVISION, F.lit(batch)) if stamp_revision else rows
-            table.upsert(stamped, FEED, batch)
+            table.upsert(prepare(rows, batch), FEED, batch)
+
+    run_feed(updates, table.path, pace, apply_batch)
+    return table.read()
+
 
-    run_feed(updates, folder, pace, apply_batch)
-    return table.read().drop(REVISION)
+def maintain_totals(
+    increments: DataFrame,
+    keys: Sequence[str],
+    folder: str,
+    pace: Pace,
+    refine: Callable[[DataFrame], DataFrame] = keep_all,
+) -> DataFrame:
+    """Add each batch, after ``refine``, to the totals by key at ``folder``; return the table."""
+    table = UpsertTable(increments.sparkSession, folder, partial(add_up, keys=keys))
+    return _upsert_batches(increments, table, pace, lambda rows, _: refine(rows))
+
+
+def maintain_latest(restated: DataFrame, keys: Sequence[str], folder: str, pace: Pace) -> DataFrame:
+    """Let each batch's rows replace all stored rows of their keys; return the table."""
+    newest = partial(keep_newest, keys=keys, revision="revision")
+    table = UpsertTable(restated.sparkSession, folder, newest)
+    stored = _upsert_batches(
+        restated, table, pace, lambda rows, batch: rows.withColumn("revision", F.lit(batch))
+    )
+    return stored.drop("revision")
 
 
 def newly_counted(

@@ -22,7 +22,7 @@ from parkpulse.streaming.feeds import (
     CATCH_UP,
     FEED,
     Pace,
-    maintain_table,
+    maintain_totals,
     newly_counted,
     open_feeds,
     run_feed,
@@ -132,7 +132,7 @@ def stream_sock_attach(
     folder = job_folder(spark, output_dir, "sock_bookings")
     updates = union_all([tickets.drop("sk_ticket"), socks])
     return (
-        maintain_table(updates, folder, pace, partial(add_up, keys=booking))
+        maintain_totals(updates, booking, folder, pace)
         .where(present("tickets"))
         .withColumn("sock_qty_raw", or_zero("sock_qty_raw"))
         .withColumn("sock_qty_capped", F.least("tickets", "sock_qty_raw"))

@@ -5,7 +5,6 @@ days, which the calendar bounds, and a batch restates the rows of just the ticke
 """
 
 from datetime import date
-from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,22 +14,19 @@ from parkpulse.functions.rules import BILLING_CYCLE_DAYS, PassEvent
 from parkpulse.measures.events import ticket_events
 from parkpulse.measures.intake import reactivations
 from parkpulse.measures.parks import PARK_MONTH
-from parkpulse.operators.merging import add_up, keep_newest
 from parkpulse.sources.scratch import job_folder
 from parkpulse.sources.warehouse import Warehouse
 from parkpulse.streaming.feeds import (
     CATCH_UP,
-    REVISION,
     Pace,
-    maintain_table,
+    maintain_latest,
+    maintain_totals,
     newly_counted,
     open_feeds,
 )
 
 STREAK_GAP_DAYS = 30
 
-_newest_per_ticket = partial(keep_newest, keys=["sk_ticket"], revision=REVISION)
-
 
 def _event_days(warehouse: Warehouse, **events: str) -> DataFrame:
     """Per ticket, the ordered distinct days of each event."""
@@ -105,7 +101,7 @@ def stream_reactivated(
     events = reactivations(open_feeds(spark, data_dir, pace, "fact_pass_event"))
     updates = newly_counted(events, PARK_MONTH, "sk_ticket", {"members_reactivated": F.lit(True)})
     folder = job_folder(spark, output_dir, "reactivated_by_month")
-    return maintain_table(updates.drop("sk_ticket"), folder, pace, partial(add_up, keys=PARK_MONTH))
+    return maintain_totals(updates.drop("sk_ticket"), PARK_MONTH, folder, pace)
 
 
 def stream_visit_streaks(
@@ -117,7 +113,7 @@ def stream_visit_streaks(
     """
     streaks = find_visit_streaks(open_feeds(spark, data_dir, pace, "fact_pass_event"))
     folder = job_folder(spark, output_dir, "visit_streaks")
-    return maintain_table(streaks, folder, pace, _newest_per_ticket, stamp_revision=True)
+    return maintain_latest(streaks, ["sk_ticket"], folder, pace)
 
 
 def stream_dunning_alerts(
@@ -134,5 +130,4 @@ def stream_dunning_alerts(
     """
     alerts = find_unsettled_failures(open_feeds(spark, data_dir, pace, "fact_pass_event"))
     folder = job_folder(spark, output_dir, "dunning_alerts")
-    stored = maintain_table(alerts, folder, pace, _newest_per_ticket, stamp_revision=True)
-    return stored.where(F.col("deadline") < as_of)
+    return maintain_latest(alerts, ["sk_ticket"], folder, pace).where(F.col("deadline") < as_of)

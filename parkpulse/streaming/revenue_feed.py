@@ -1,25 +1,14 @@
 """Jobs on the revenue feed."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parkpulse.measures.parks import PARK_MONTH
 from parkpulse.measures.revenue import dues_totals, labelled_lines
-from parkpulse.operators.merging import keep_newest
 from parkpulse.quality.resent import LINE_PRECEDENCE, is_usable_line, settle_lines
 from parkpulse.sources.scratch import job_folder
 from parkpulse.sources.tables import UpsertTable, keep_all
-from parkpulse.streaming.feeds import (
-    CATCH_UP,
-    FEED,
-    REVISION,
-    Pace,
-    maintain_table,
-    open_feeds,
-    run_feed,
-)
+from parkpulse.streaming.feeds import CATCH_UP, FEED, Pace, maintain_latest, open_feeds, run_feed
 
 
 class RevenueLanding:
@@ -62,6 +51,4 @@ def stream_dues_by_month(
         .groupBy(*PARK_MONTH)
         .agg(*dues_totals(), F.max("sk_date_record").alias("through_day"))
     )
-    newest = partial(keep_newest, keys=PARK_MONTH, revision=REVISION)
-    folder = job_folder(spark, output_dir, "dues_by_month")
-    return maintain_table(totals, folder, pace, newest, stamp_revision=True)
+    return maintain_latest(totals, PARK_MONTH, job_folder(spark, output_dir, "dues_by_month"), pace)

@@ -8,14 +8,28 @@ from pyspark.sql import functions as F
 from parkpulse.measures.parks import PARK
 from parkpulse.measures.satisfaction import from_members, overall_answers
 from parkpulse.operators.frames import one_row_each
-from parkpulse.operators.merging import add_up
-from parkpulse.sources.scratch import job_folder
-from parkpulse.streaming.feeds import CATCH_UP, Pace, maintain_table, newly_counted, open_feeds
+from parkpulse.operators.joins import balanced_join
+from parkpulse.sources.scratch import job_folder, materialize
+from parkpulse.sources.warehouse import Warehouse
+from parkpulse.streaming.feeds import CATCH_UP, Pace, maintain_totals, newly_counted, open_feeds
 
 PERIOD_WEEKS = 4
 PARK_PERIOD = ["period_start", *PARK]
 
 
+def _members_only(batch: DataFrame, data_dir: str) -> DataFrame:
+    """The batch's counts for member surveys.
+
+    The survey dimension grows with the feed, so it is opened anew for each batch, and cut down to
+    the batch's surveys before it is shuffled.
+    """
+    per_survey = materialize(batch)
+    warehouse = Warehouse.from_folder(batch.sparkSession, data_dir)
+    arrived = per_survey.select("sk_survey").distinct()
+    surveys = balanced_join(warehouse["dim_survey"], arrived, ["sk_survey"], "left_semi")
+    return from_members(warehouse.replacing(dim_survey=surveys), per_survey).drop("sk_survey")
+
+
 def stream_osat_rolling(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
@@ -34,9 +48,12 @@ def stream_osat_rolling(
         "satisfied": score.isin("4", "5"),
         "dissatisfied": score.isin("1", "2"),
     }
-    warehouse = open_feeds(spark, data_dir, pace, "fact_survey_response")
-    answers = overall_answers(warehouse).select("*", one_row_each(mondays))
-    updates = from_members(warehouse, newly_counted(answers, PARK_PERIOD, "sk_survey", verdicts))
-    folder = job_folder(spark, output_dir, "rolling_satisfaction")
-    totals = partial(add_up, keys=PARK_PERIOD)
-    return maintain_table(updates.drop("sk_survey"), folder, pace, totals)
+    feed = overall_answers(open_feeds(spark, data_dir, pace, "fact_survey_response"))
+    answers = feed.select("*", one_row_each(mondays))
+    return maintain_totals(
+        newly_counted(answers, PARK_PERIOD, "sk_survey", verdicts),
+        PARK_PERIOD,
+        job_folder(spark, output_dir, "rolling_satisfaction"),
+        pace,
+        refine=partial(_members_only, data_dir=data_dir),
+    )

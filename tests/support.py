@@ -115,8 +115,9 @@ def add_file(folder, table, rows):
     path.mkdir(parents=True, exist_ok=True)
     file = path / f"{len(list(path.iterdir()))}.parquet"
     content = pa.Table.from_pylist(records, to_arrow_schema(schema))
-    pq.write_table(content, file)
-    return file
+    # A running feed must never see half a file.
+    pq.write_table(content, path / "_arriving")
+    return (path / "_arriving").rename(file)
 
 
 def write_warehouse(folder, **tables):

@@ -1,6 +1,8 @@
 """Feed jobs over several batches, with stops in between."""
 
 import os
+import time
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -11,6 +13,7 @@ from parkpulse.streaming.feeds import STATE_SETTINGS, Pace
 from parkpulse.streaming.membership_feed import stream_active_members, stream_sock_attach
 from parkpulse.streaming.pass_feed import stream_dunning_alerts, stream_visit_streaks
 from parkpulse.streaming.revenue_feed import RevenueLanding, stream_revenue_ingest
+from parkpulse.streaming.survey_feed import stream_osat_rolling
 from tests.messy import messy_tables
 from tests.support import (
     ABROAD,
@@ -18,6 +21,7 @@ from tests.support import (
     PARK,
     SOCKS,
     add_file,
+    answer,
     assert_matches_definition,
     day,
     event,
@@ -126,3 +130,21 @@ def test_an_alert_is_raised_by_time_alone_and_withdrawn_by_a_timely_payment(deli
     assert alerts("2025-02-03", event(1, "2025-01-01", "Payment Failed")) == []
     assert alerts("2025-02-04") == [(1, "2025-01-01", "2025-02-03", None)]
     assert alerts("2025-06-01", event(1, "2025-02-03", "Paid")) == []
+
+
+def test_a_running_job_learns_of_surveys_that_are_added_later(spark, warehouse_of, tmp_path):
+    folder = warehouse_of(fact_survey_response=[answer(1, "1")])
+    with ThreadPoolExecutor(1) as pool:
+        job = pool.submit(stream_osat_rolling, spark, folder, str(tmp_path), Pace(1, "1 second"))
+        while not (job.done() or spark.streams.active):
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            query.processAllAvailable()
+            add_file(folder, "dim_survey", [(2, "Yes")])
+            add_file(folder, "fact_survey_response", [answer(2, "5")])
+            query.processAllAvailable()
+        finally:
+            query.stop()
+    mondays = ["2025-02-17", "2025-02-24", "2025-03-03", "2025-03-10"]
+    assert rows_of(job.result()) == [(monday, PARK, 1, 1, 0) for monday in mondays]
