@@ -55,8 +55,8 @@ def find_overlaps(warehouse: Warehouse, as_of: date) -> DataFrame:
     """The pairs of tickets that one customer held together before ``as_of``.
 
     An overlap begins when one ticket starts while another is held. So tickets are matched only on
-    their customer's start days, and every match is a real overlap: tickets that merely share a
-    customer are never compared.
+    their customer's start days, a set that the calendar bounds, and every match is a real overlap:
+    tickets that merely share a customer are never compared.
     """
     customer = "sk_jumpercustomer"
     terms = materialize(

@@ -20,7 +20,10 @@ LEAST_VARIANCE = 1e-11
 
 
 def survey_scores(warehouse: Warehouse) -> DataFrame:
-    """Per member survey, a map of ``scores`` from each question it rates to its mean answer."""
+    """Per member survey, a map of ``scores`` from each question it rates to its mean answer.
+
+    The questionnaire bounds the map, however many answers a survey has.
+    """
     question = F.when(is_overall_question(), OVERALL).otherwise(F.col("questionprompt"))
     options = rating_options(warehouse).select("sk_surveyqa", question.alias("question")).dropna()
     per_survey = (

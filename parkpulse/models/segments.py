@@ -46,7 +46,7 @@ def _cluster(points: DataFrame) -> KMeansModel:
     k_means = KMeans(
         k=SEGMENTS,
         weightCol="count",
-        predictionCol="segment",
+        predictionCol="cluster",
         maxIter=MAX_ITERATIONS,
         tol=SETTLED_SHIFT,
     )
@@ -65,8 +65,12 @@ def assign_segments(members: DataFrame) -> DataFrame:
     vectors = VectorAssembler(inputCols=FEATURES, outputCol="unscaled").transform(members)
     scaler = StandardScaler(inputCol="unscaled", outputCol="features", withMean=True)
     scaled = scaler.fit(vectors).transform(vectors)
-    model = _cluster(materialize(scaled.groupBy("features").count()))
-    return model.transform(scaled).select(*members.columns, "segment")
+    points = scaled.groupBy(*FEATURES, "features").count().sortWithinPartitions(*FEATURES)
+    model = _cluster(materialize(points))
+    centres = [tuple(centre) for centre in model.clusterCenters()]
+    by_tenure = F.lit([sorted(centres).index(centre) for centre in centres])
+    segment = F.get(by_tenure, "cluster").alias("segment")
+    return model.transform(scaled).select(*members.columns, segment)
 
 
 def member_segments(
@@ -74,7 +78,8 @@ def member_segments(
 ) -> DataFrame:
     """Divide the active members into five segments, described in the table ``segment_profiles``.
 
-    One row per ticket, with the three features that it is grouped by. Segment numbers mean nothing.
+    One row per ticket, with the three features that it is grouped by. Segments are numbered from
+    the shortest mean tenure to the longest.
     """
     segmented = assign_segments(describe_members(Warehouse.from_folder(spark, data_dir), as_of))
     profiles = segmented.groupBy("segment").agg(

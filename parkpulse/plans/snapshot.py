@@ -129,7 +129,8 @@ def publish_snapshot(
     The table ``month_end_snapshot`` under ``output_dir`` is replaced in one step. All twelve inputs
     are checked against their schemas before anything is written. The newest month comes first.
     """
-    snapshot = build_snapshot(Warehouse.from_folder(spark, data_dir), as_of or date.today())
+    warehouse = Warehouse.from_folder(spark, data_dir).checked()
+    snapshot = build_snapshot(warehouse, as_of or date.today())
     table = StoredTable(spark, job_folder(spark, output_dir, "month_end_snapshot"))
     return table.replace(snapshot).orderBy(F.desc("sk_date_record"), "sk_location")
 

@@ -9,8 +9,9 @@ from functools import cache
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from parkpulse.concurrency import side_by_side
 from parkpulse.functions.dates import utc_midnight
-from parkpulse.sources.schemas import FACTS, conform
+from parkpulse.sources.schemas import FACTS, SCHEMAS, conform
 
 
 def table_path(data_dir: str, table: str) -> str:
@@ -48,6 +49,11 @@ class Warehouse:
         """Catalog tables or views; ``names`` gives the full name of those that go by another."""
         return cls(spark, lambda table: conform(table, spark.table(names.get(table, table))))
 
+    def checked(self) -> Warehouse:
+        """Open all twelve tables now, which checks their schemas and fixes their lists of files."""
+        side_by_side(self.spark, self._open_table, SCHEMAS)
+        return self
+
     def replacing(self, **tables: DataFrame) -> Warehouse:
         """This warehouse with some tables swapped, for example for a stream or cleaned rows."""
         return Warehouse(self.spark, lambda name: tables[name] if name in tables else self[name])

@@ -163,6 +163,7 @@ def test_segments_are_compact_and_profiled(spark, sample_dir, tmp_path):
     centres = points.groupby(members.segment).mean().to_numpy()
     distances = ((points.to_numpy()[:, None] - centres) ** 2).sum(axis=2)
     assert len(centres) == SEGMENTS
+    assert members.groupby("segment").tenure_days.mean().is_monotonic_increasing
     assert (distances.argmin(axis=1) == members.segment).mean() >= 0.95
     assert distances[members.index, members.segment].sum() <= points.size / 2
     profiles = StoredTable(spark, f"{tmp_path}/segment_profiles").read()
