@@ -75,27 +75,22 @@ def level_changes(
     rows: DataFrame, keys: Sequence[str], at: str, spans: Mapping[str, Span]
 ) -> DataFrame:
     """Per key and date (named ``at``), by how much the level of each named span changes."""
-    start, stop, weight = (F.col(name) for name in Span._fields)
-    # Spans may hold window expressions, which have to be evaluated before rows fan out.
-    evaluated = rows.select(
-        *keys,
-        *(
-            value.alias(f"{field}{series}")
-            for series, span in enumerate(spans.values())
-            for field, value in span._replace(weight=span.weight.cast("long"))._asdict().items()
-        ),
-    )
-    each_span = [
-        {"series": series} | {field: F.col(f"{field}{series}") for field in Span._fields}
-        for series in range(len(spans))
-    ]
+    # Spans may hold window expressions, which have to become columns before rows fan out.
+    span_columns, each_span = {}, []
+    for series, span in enumerate(spans.values()):
+        fields = {"start": span.start, "stop": span.stop, "weight": span.weight.cast("long")}
+        span_columns |= {f"{name}_{series}": value for name, value in fields.items()}
+        each_span.append({"series": series} | {name: F.col(f"{name}_{series}") for name in fields})
+
+    start, stop, weight = F.col("start"), F.col("stop"), F.col("weight")
     both_ends = [{at: start, "change": weight}, {at: stop, "change": -weight}]
     totals = [
         F.sum(F.when(F.col("series") == series, F.col("change"))).alias(name)
         for series, name in enumerate(spans)
     ]
     return (
-        evaluated.select(*keys, one_row_each(each_span))
+        rows.withColumns(span_columns)
+        .select(*keys, one_row_each(each_span))
         .where(start < stop)
         .select(*keys, "series", one_row_each(both_ends))
         .groupBy(*keys, at)

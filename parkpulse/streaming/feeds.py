@@ -42,9 +42,12 @@ class Pace:
     files_per_batch: int = 10_000
     interval: str | None = None
     """For example '5 minutes' to keep running; by default the job ends once it has caught up."""
+    consume: bool = True
+    """If false, the job only returns its table, which another process may be keeping current."""
 
 
 CATCH_UP = Pace()
+AS_STORED = Pace(consume=False)
 
 
 def open_feeds(spark: SparkSession, data_dir: str, pace: Pace, *facts: str) -> Warehouse:
@@ -89,6 +92,8 @@ def run_feed(
     After a stop, Spark repeats the last batch with the same rows and number, which an
     :class:`UpsertTable` recognises.
     """
+    if not pace.consume:
+        return
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     writer = updates.writeStream.outputMode("update").foreachBatch(apply_batch).trigger(**trigger)
     with _state_settings(updates.sparkSession):

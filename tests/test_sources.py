@@ -95,6 +95,8 @@ def test_upserts_apply_once_and_small_batches_leave_a_large_part_alone(spark, tm
     assert rows_of(table.read_keys(spark.range(1, 3))) == [(1, 4), (2, 0)]
     assert backlog in table.data_folders()
     assert len(table.data_folders()) <= PARTS_PER_MERGE + 1
+    with pytest.raises(ValueError, match="unsettled"):
+        StoredTable(spark, str(tmp_path)).read()
 
     table.compact()
     assert spark.read.parquet(*table.data_folders()).count() == 50_000

@@ -9,7 +9,7 @@ from pyspark.errors import StreamingQueryException
 
 from parkpulse.jobs import JOBS
 from parkpulse.sources.schemas import FACTS, SCHEMAS
-from parkpulse.streaming.feeds import STATE_SETTINGS, Pace
+from parkpulse.streaming.feeds import AS_STORED, STATE_SETTINGS, Pace
 from parkpulse.streaming.membership_feed import stream_active_members, stream_sock_attach
 from parkpulse.streaming.pass_feed import stream_dunning_alerts, stream_visit_streaks
 from parkpulse.streaming.revenue_feed import RevenueLanding, stream_revenue_ingest
@@ -111,6 +111,16 @@ def test_socks_wait_for_their_membership(deliver):
     assert deliver(stream_sock_attach, "fact_membership", joiner) == [(7, 1, 3, 1)]
 
 
+def test_a_table_can_be_read_without_consuming_its_feed(deliver):
+    def arrives(ticket, **options):
+        joiner = member(ticket, "2026-01-01", sk_booking=7)
+        return deliver(stream_sock_attach, "fact_membership", joiner, **options)
+
+    assert arrives(1) == [(7, 1, 0, 0)]
+    assert arrives(2, pace=AS_STORED) == [(7, 1, 0, 0)]
+    assert arrives(3) == [(7, 3, 0, 0)]
+
+
 def test_a_late_check_in_unites_two_streaks(deliver):
     def check_in(*days):
         visits = [event(1, on, "Checked In") for on in days]
