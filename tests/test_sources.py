@@ -8,14 +8,15 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
-from parkpulse.measures.intake import count_new_members
+from parkpulse.measures.intake import count_new_members, reactivated
 from parkpulse.operators.merging import add_up
 from parkpulse.sources.files import Folder
 from parkpulse.sources.schemas import SCHEMAS, SchemaError, conform
 from parkpulse.sources.scratch import CHECKPOINT_SETTING, materialize, shared_folder
 from parkpulse.sources.tables import PARTS_PER_MERGE, StoredTable, UpsertTable
-from parkpulse.sources.warehouse import Warehouse
-from tests.support import assert_matches_definition, day, member, rows_of, settings
+from parkpulse.sources.warehouse import Warehouse, table_path
+from parkpulse.streaming.pass_feed import stream_reactivated
+from tests.support import PARK, assert_matches_definition, day, event, member, rows_of, settings
 
 
 def test_every_missing_or_mistyped_column_is_named(spark):
@@ -45,13 +46,25 @@ def test_a_catalog_with_other_table_names_and_upper_case_columns_is_read(spark,
     assert_matches_definition(counts, "new_members", messy_dir)
 
 
-def test_a_past_state_ends_at_midnight_utc(spark, warehouse_of):
+@pytest.mark.parametrize("job", [reactivated, stream_reactivated])
+def test_a_fact_may_be_partitioned_by_its_own_or_other_columns(spark, warehouse_of, job):
+    folder = warehouse_of(fact_pass_event=[event(1, "2025-03-10", "Reactivated")])
+    events = materialize(Warehouse.from_folder(spark, folder)["fact_pass_event"])
+    events.withColumn("delivery", F.lit("nightly")).write.parquet(
+        table_path(folder, "fact_pass_event"), "overwrite", ["delivery", "sk_date", "sk_location"]
+    )
+    assert rows_of(job(spark, folder)) == [("2025-03-31", PARK, 1)]
+
+
+def test_a_past_state_ends_at_midnight_utc_and_is_cut_in_the_scan(spark, warehouse_of, capsys):
     arrivals = ["2026-05-14 23:59:59.999999", "2026-05-15 00:00"]
     rows = [member(n, None, loaded_at=instant) for n, instant in enumerate(arrivals)]
     warehouse = Warehouse.from_folder(spark, warehouse_of(fact_membership=rows))
     with settings(spark, {"spark.sql.session.timeZone": "America/Denver"}):
         past = warehouse.loaded_before(day("2026-05-15"))
         assert rows_of(past["fact_membership"], "sk_ticket") == [(0,)]
+    past["fact_membership"].explain("formatted")
+    assert "LessThan(loaded_at" in capsys.readouterr().out
 
 
 def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
