@@ -1,11 +1,12 @@
 """One current row per membership ticket, maintained load by load."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from datetime import date
 from functools import partial
 from itertools import pairwise
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parkpulse.defaults import LOAD_BOUNDARIES
@@ -27,6 +28,40 @@ PRECEDENCE = [
 ]
 
 
+class Load(NamedTuple):
+    """A stretch of arrival time in microseconds since 1970, from ``first`` to before ``beyond``."""
+
+    first: int
+    beyond: int
+
+    def holds_row(self) -> Column:
+        """Whether a row arrived with this load."""
+        first, beyond = (F.timestamp_micros(F.lit(end)) for end in self)
+        return (F.col("loaded_at") >= first) & (F.col("loaded_at") < beyond)
+
+
+def find_loads(rows: DataFrame, boundaries: Sequence[date]) -> list[Load]:
+    """Loads that cover all of ``rows``. Each boundary day begins a new one, at midnight UTC."""
+    arrival = F.unix_micros("loaded_at")
+    oldest, newest, *midnights = rows.agg(
+        F.min(arrival), F.max(arrival), *(F.unix_micros(utc_midnight(day)) for day in boundaries)
+    ).first()
+    if oldest is None:
+        return [Load(0, 0)]
+    cuts = sorted({midnight for midnight in midnights if oldest < midnight <= newest})
+    return [Load(*ends) for ends in pairwise([oldest, *cuts, newest + 1])]
+
+
+def _take_once(table: UpsertTable, rows: DataFrame, load: Load) -> None:
+    """Upsert the load's rows that no earlier load held. The table keeps each start and length."""
+    taken = [Load(int(first), int(first) + length) for first, length in table.applied().items()]
+    if any(earlier.first <= load.first and load.beyond <= earlier.beyond for earlier in taken):
+        return
+    for earlier in taken:
+        rows = rows.where(~earlier.holds_row())
+    table.upsert(rows.where(load.holds_row()), str(load.first), load.beyond - load.first)
+
+
 class CurrentMemberships:
     """The table of winning rows under ``folder``, and that of the rows without a ticket."""
 
@@ -35,21 +70,11 @@ class CurrentMemberships:
         self.current = UpsertTable(spark, f"{folder}/current", winner)
         self.rejected = UpsertTable(spark, f"{folder}/rejected", keep_all)
 
-    def apply_load(self, name: str, rows: DataFrame) -> None:
-        """Merge a load in any order. Each table remembers ``name``, and takes it only once."""
+    def apply_load(self, rows: DataFrame, load: Load) -> None:
+        """Merge one load of ``rows``. Loads may come in any order, twice, or overlapping."""
         has_ticket = present("sk_ticket")
-        self.rejected.upsert(rows.where(~has_ticket), name)
-        self.current.upsert(rows.where(has_ticket).withColumn("rows_seen", F.lit(1)), name)
-
-
-def split_into_loads(
-    rows: DataFrame, boundaries: Sequence[date]
-) -> Iterator[tuple[str, DataFrame]]:
-    """Named slices of ``rows`` by ``loaded_at``; a row on a boundary goes to the later one."""
-    for first, beyond in pairwise([None, *sorted(set(boundaries)), None]):
-        load = rows.where(F.col("loaded_at") >= utc_midnight(first)) if first else rows
-        load = load.where(F.col("loaded_at") < utc_midnight(beyond)) if beyond else load
-        yield f"{first or 'start'} to {beyond or 'end'}", load
+        _take_once(self.rejected, rows.where(~has_ticket), load)
+        _take_once(self.current, rows.where(has_ticket).withColumn("rows_seen", F.lit(1)), load)
 
 
 def membership_latest_upsert(
@@ -58,16 +83,15 @@ def membership_latest_upsert(
     output_dir: str | None = None,
     boundaries: Sequence[date] = LOAD_BOUNDARIES,
 ) -> DataFrame:
-    """Merge an extract, load by load, into a table with one current row per ticket.
+    """Merge the membership fact, load by load, into a table with one current row per ticket.
 
     The row that is greatest by ``PRECEDENCE`` wins whole, and ``rows_seen`` counts all of them.
 
-    After a stop, the same call goes on with the unfinished load. Loads that arrive after the
-    extract go through :meth:`CurrentMemberships.apply_load` under names of their own.
+    Calling it again goes on with an unfinished load, and with the rows that have arrived since.
     """
     memberships = Warehouse.from_folder(spark, data_dir)["fact_membership"]
     tables = CurrentMemberships(spark, job_folder(spark, output_dir, "latest_memberships"))
-    for name, load in split_into_loads(memberships, boundaries):
-        tables.apply_load(name, load)
+    for load in find_loads(memberships, boundaries):
+        tables.apply_load(memberships, load)
     tables.current.compact()
     return tables.current.read().select("sk_ticket", *PRECEDENCE, "rows_seen")

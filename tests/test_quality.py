@@ -6,11 +6,19 @@ import pytest
 
 from parkpulse.defaults import LOAD_BOUNDARIES
 from parkpulse.quality.keys import dimension_key_check
-from parkpulse.quality.latest import CurrentMemberships, membership_latest_upsert, split_into_loads
+from parkpulse.quality.latest import CurrentMemberships, find_loads, membership_latest_upsert
 from parkpulse.quality.quarantine import accepted_rows, membership_quarantine, quarantined_rows
 from parkpulse.sources.tables import StoredTable
 from parkpulse.sources.warehouse import Warehouse
-from tests.support import Stopped, assert_matches_definition, rows_of, stopping
+from tests.support import (
+    Stopped,
+    add_file,
+    assert_matches_definition,
+    day,
+    member,
+    rows_of,
+    stopping,
+)
 
 
 def test_accepted_and_quarantined_rows_are_the_input_also_after_a_rerun(spark, messy_dir, tmp_path):
@@ -26,8 +34,8 @@ def test_accepted_and_quarantined_rows_are_the_input_also_after_a_rerun(spark, m
 def test_loads_may_come_in_any_order_twice_and_after_a_stop(spark, messy_dir, tmp_path):
     memberships = Warehouse.from_folder(spark, messy_dir)["fact_membership"]
     tables = CurrentMemberships(spark, f"{tmp_path}/latest_memberships")
-    *_, last_load = split_into_loads(memberships, LOAD_BOUNDARIES)
-    tables.apply_load(*last_load)
+    _, _, last_load = find_loads(memberships, LOAD_BOUNDARIES)
+    tables.apply_load(memberships, last_load)
     with stopping(at="current"), pytest.raises(Stopped):
         membership_latest_upsert(spark, messy_dir, str(tmp_path))
 
@@ -37,6 +45,17 @@ def test_loads_may_come_in_any_order_twice_and_after_a_stop(spark, messy_dir, tm
     assert set(rows_of(tables.current.read(), *memberships.columns)) <= set(rows_of(memberships))
 
 
+def test_a_later_run_takes_only_new_rows_even_with_other_boundaries(spark, warehouse_of, tmp_path):
+    def delivery(loaded_at, ended=None):
+        return member(1, "2026-01-01", ended, loaded_at=loaded_at)
+
+    folder = warehouse_of(fact_membership=[delivery("2026-01-02"), delivery("2026-06-01")])
+    membership_latest_upsert(spark, folder, str(tmp_path))
+    add_file(folder, "fact_membership", [delivery("2026-07-01", ended="2026-06-30")])
+    current = membership_latest_upsert(spark, folder, str(tmp_path), [day("2026-03-01")])
+    assert rows_of(current, "sk_date_termination", "rows_seen") == [("2026-06-30", 3)]
+
+
 def test_repeated_dimension_keys_are_reported(spark, warehouse_of, tmp_path):
     folder = warehouse_of(
         dim_booking=[(1, "In Store"), (1, None), (1, None), (2, None), (None, None), (None, None)],
