@@ -73,7 +73,7 @@ def _count_together(items: DataFrame) -> DataFrame:
     """Baskets per pair of products, counted over distinct basket tails instead of over bookings.
 
     A basket is no larger than the product range. Equal baskets are counted once, and so are equal
-    tails; grouping by tail also spreads one large basket over many tasks.
+    tails, so the pairs made grow with the variety of baskets rather than with their number.
     """
     tail = F.slice("basket", F.col("position") + 2, F.size("basket"))
     return (
@@ -86,25 +86,36 @@ def _count_together(items: DataFrame) -> DataFrame:
         .agg(F.sum("count").alias("count"))
         .select("product_a", F.explode("tail").alias("product_b"), "count")
         .groupBy("product_a", "product_b")
-        .agg(F.sum("count").alias("bookings_both"))
+        .agg(F.sum("count").alias("together"))
     )
 
 
 def measure_affinity(warehouse: Warehouse, min_baskets: int = MIN_BASKETS) -> DataFrame:
     """Lift of the product pairs in at least ``min_baskets`` baskets.
 
-    A product in fewer baskets can be in no such pair, so it is set aside before pairs are counted.
+    Such a pair has two frequent products, and is in some basket other than the few largest. So
+    rare products and those baskets, where a catch-all booking would be, yield no pairs of their
+    own. The largest baskets are only looked up for the pairs that the others yield.
     """
     items = materialize(basket_items(warehouse))
-    frequent = items.groupBy("sk_product").count().where(F.col("count") >= min_baskets)
-    pairs = _count_together(balanced_join(items, frequent, ["sk_product"], "left_semi"))
+    by_size = items.groupBy("sk_booking").count().orderBy(F.desc("count"), "sk_booking")
+    largest = [basket["sk_booking"] for basket in by_size.take(min_baskets - 1)]
+    in_largest = F.col("sk_booking").isin(largest)
+    frequent = (
+        items.groupBy("sk_product")
+        .agg(F.count("*").alias("bookings"), F.collect_set(F.when(in_largest, F.col("sk_booking"))))
+        .where(F.col("bookings") >= min_baskets)
+    )
+    pairable = balanced_join(items.where(~in_largest), frequent, ["sk_product"], "left_semi")
+    both = F.col("together") + F.size(F.array_intersect("largest_a", "largest_b"))
     baskets = items.select(F.count_distinct("sk_booking")).scalar()
     expected = F.col("bookings_a").cast("double") * F.col("bookings_b") / baskets
     return (
-        pairs.where(F.col("bookings_both") >= min_baskets)
-        .join(frequent.toDF("product_a", "bookings_a"), "product_a")
-        .join(frequent.toDF("product_b", "bookings_b"), "product_b")
-        .select("product_a", "product_b", "bookings_both", "bookings_a", "bookings_b")
+        _count_together(pairable)
+        .join(frequent.toDF("product_a", "bookings_a", "largest_a"), "product_a")
+        .join(frequent.toDF("product_b", "bookings_b", "largest_b"), "product_b")
+        .select("product_a", "product_b", both.alias("bookings_both"), "bookings_a", "bookings_b")
+        .where(F.col("bookings_both") >= min_baskets)
         .withColumn("lift", F.col("bookings_both") / expected)
     )
 

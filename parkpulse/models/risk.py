@@ -32,11 +32,11 @@ RISK_STEPS_PER_LOG_UNIT = 200
 class RiskModel:
     """A fitted model under ``folder``, and the table ``quality`` that names and rates it."""
 
-    def __init__(self, spark: SparkSession, folder: str, model_path: str):
+    def __init__(self, spark: SparkSession, folder: str, name: str):
         self._spark = spark
         self._folder = folder
-        self._model_path = model_path
-        self._pipeline = PipelineModel.load(model_path)
+        self._name = name
+        self._pipeline = PipelineModel.load(f"{folder}/{name}")
 
     @classmethod
     def fit(
@@ -74,15 +74,15 @@ class RiskModel:
             standardization=False,
             tol=SOLVER_TOLERANCE,
         )
-        model_path = f"{folder}/model-{uuid4().hex}"
-        Pipeline(stages=[hasher, regression]).fit(cases).save(model_path)
-        return cls(spark, folder, model_path)
+        name = f"model-{uuid4().hex}"
+        Pipeline(stages=[hasher, regression]).fit(cases).save(f"{folder}/{name}")
+        return cls(spark, folder, name)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "RiskModel":
         """The model that was last published under ``folder``."""
         report = StoredTable(spark, f"{folder}/quality").read().first()
-        return cls(spark, folder, report["model_path"])
+        return cls(spark, folder, report["model"])
 
     def score(self, rows: DataFrame) -> DataFrame:
         """``rows`` with the ``probability`` of an event per trial. New categories are neutral."""
@@ -91,9 +91,9 @@ class RiskModel:
 
     def publish(self, quality: Mapping[str, float | None]) -> None:
         """Make this the folder's current model, recording how it did on held-out rows."""
-        log.info("%s: %s", self._model_path, dict(quality))
+        log.info("%s/%s: %s", self._folder, self._name, dict(quality))
         figures = {name: F.lit(value).cast("double") for name, value in quality.items()}
-        report = constant_rows(self._spark, [{"model_path": self._model_path} | figures])
+        report = constant_rows(self._spark, [{"model": self._name} | figures])
         StoredTable(self._spark, f"{self._folder}/quality").replace(report)
 
 
@@ -111,6 +111,7 @@ def concordance(scored: DataFrame, time: Column, event: Column) -> float | None:
     cell = tuple(np.unique(axis, return_inverse=True)[1] for axis in (times, steps))
     grid = np.zeros([axis.max() + 1 for axis in cell])
     grid[cell] = rows
+    # Per cell: the rows with a later time at its risk step, and at lower steps plus half the tied.
     later = grid[::-1].cumsum(axis=0)[::-1] - grid
     outranked = later.cumsum(axis=1) - later / 2
     pairs = events @ later.sum(axis=1)[cell[0]]

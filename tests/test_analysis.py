@@ -12,6 +12,7 @@ from parkpulse.analysis.loyalty import (
     survival_curve,
 )
 from parkpulse.analysis.pass_history import dunning_recovery
+from parkpulse.analysis.sales import signup_product_affinity
 from parkpulse.analysis.upgrades import upgrade_chains
 from parkpulse.analysis.visits import approx_visiting_members, estimate_visitors, sketch_visitors
 from parkpulse.definitions import definition
@@ -23,6 +24,7 @@ from tests.support import (
     PLAN,
     assert_matches_definition,
     event,
+    line,
     member,
     payment,
     rows_of,
@@ -121,6 +123,21 @@ def test_a_successor_joins_in_the_upgrades_month_and_ties_go_to_the_least(spark,
     ]
 
 
+def test_a_catch_all_basket_counts_without_yielding_all_its_pairs(spark, warehouse_of):
+    everything = range(30_000)
+    baskets = [*[everything] * 4, [1, 2], *([product] for product in everything)]
+    folder = warehouse_of(
+        fact_membership=[{"sk_booking": booking} for booking in range(len(baskets))],
+        fact_revenue=[
+            line(None, sk_booking=booking, sk_product=product, ticketquantity=1)
+            for booking, basket in enumerate(baskets)
+            for product in basket
+        ],
+    )
+    pairs = rows_of(signup_product_affinity(spark, folder))
+    assert pairs == [(1, 2, 5, 6, 6, pytest.approx(5 * len(baskets) / 36))]
+
+
 def test_failed_retries_belong_to_one_dunning_case(spark, warehouse_of):
     failures = ["2025-01-01", "2025-01-05", "2025-02-03", "2025-02-04"]
     log = [event(1, "2025-02-03", "Paid"), *(event(1, on, "Payment Failed") for on in failures)]

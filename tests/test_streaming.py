@@ -153,6 +153,8 @@ def test_a_running_job_learns_of_surveys_that_are_added_later(spark, warehouse_o
             query.processAllAvailable()
             add_file(folder, "dim_survey", [(2, "Yes")])
             add_file(folder, "fact_survey_response", [answer(2, "5")])
+            # The first wait can be ended by a trigger that began before the files were there.
+            query.processAllAvailable()
             query.processAllAvailable()
         finally:
             query.stop()
