@@ -1,5 +1,6 @@
 """Missing values and empty divisors, treated the way report readers expect."""
 
+from collections.abc import Mapping
 from functools import reduce
 from operator import and_
 
@@ -19,6 +20,11 @@ def or_zero(value: Column | str) -> Column:
     return F.coalesce(value, F.lit(0))
 
 
+def only_where(condition: Column, figures: Mapping[str, Column]) -> dict[str, Column]:
+    """``figures``, each null unless ``condition`` holds: one without source rows is not 0."""
+    return {name: F.when(condition, figure) for name, figure in figures.items()}
+
+
 def money(total: Column) -> Column:
     """A summed amount in the type that all money totals share, null read as 0."""
     return or_zero(total).cast(MONEY_TOTAL)

@@ -5,15 +5,16 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from parkpulse.functions.values import present
+from parkpulse.functions.values import only_where, present
 from parkpulse.measures.parks import PARK, by_park
 from parkpulse.measures.revenue import trading_months
 from parkpulse.operators.intervals import (
+    Gauge,
     Span,
     counted_once,
     level_changes,
-    levels_at,
     longest_per_start,
+    read_gauges,
 )
 from parkpulse.sources.warehouse import Warehouse
 
@@ -43,8 +44,8 @@ def _month_ends_in_band(first_day: int, last_day: int | None) -> Span:
     return Span(F.last_day(enters), F.last_day(leaves), present("sk_ticket"))
 
 
-def with_active_counts(warehouse: Warehouse, park_months: DataFrame, bands: Bands) -> DataFrame:
-    """Add the distinct tickets active in each band at the month's end; null if no row is active.
+def active_gauge(warehouse: Warehouse, bands: Bands) -> Gauge:
+    """The distinct tickets active in each band at the month's end; null if no row is active.
 
     A membership passes through each band once, so a band is one more interval to count. That keeps
     the work independent of how many months a membership runs.
@@ -58,12 +59,13 @@ def with_active_counts(warehouse: Warehouse, park_months: DataFrame, bands: Band
         name: counted_once(_month_ends_in_band(*days), by_start) for name, days in bands.items()
     }
     spans["active_rows"] = Span(F.last_day("start"), F.last_day("stop"), F.lit(1))
-    changes = level_changes(terms, PARK, "month_end", spans)
-    return (
-        levels_at(park_months, changes, PARK, "month_end")
-        .withColumns({name: F.when(F.col("active_rows") > 0, F.col(name)) for name in bands})
-        .drop("active_rows")
-    )
+    counts = only_where(F.col("active_rows") > 0, {name: F.col(name) for name in bands})
+    return Gauge(level_changes(terms, PARK, "month_end", spans), counts)
+
+
+def with_active_counts(warehouse: Warehouse, park_months: DataFrame, bands: Bands) -> DataFrame:
+    """``park_months`` with the counts of :func:`active_gauge`."""
+    return read_gauges(park_months, [active_gauge(warehouse, bands)], PARK, "month_end")
 
 
 def count_active(warehouse: Warehouse, bands: Bands = ANY_TENURE) -> DataFrame:

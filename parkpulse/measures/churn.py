@@ -9,11 +9,10 @@ from pyspark.sql import functions as F
 
 from parkpulse.functions.dates import shifted_month
 from parkpulse.functions.rules import DAYS_PER_MONTH, is_churned, is_involuntary
-from parkpulse.functions.values import present
+from parkpulse.functions.values import only_where, present
 from parkpulse.measures.parks import PARK, PARK_MONTH, by_park_month
 from parkpulse.measures.revenue import trading_months
-from parkpulse.operators.counting import count_distinct_where
-from parkpulse.operators.intervals import Span, level_changes, levels_at
+from parkpulse.operators.intervals import Gauge, Span, level_changes, read_gauges
 from parkpulse.sources.warehouse import Warehouse
 
 POOLED_MONTHS = 12
@@ -37,61 +36,66 @@ def leavers(warehouse: Warehouse) -> DataFrame:
     return by_park_month(warehouse, churned, "sk_date_termination")
 
 
-def _duration(names: list[str], tickets: str) -> dict[str, Column]:
-    """Mean months, summed days and tickets, from the columns ``days`` and ``rows_with_days``."""
-    days = F.when(F.col("rows_with_days") > 0, F.col("days"))
+def _per_row_totals() -> dict[str, Column]:
+    """What counts each leaver row, rather than each ticket; they differ where a ticket repeats."""
+    return {
+        "churn_voluntary": F.count_if(~is_involuntary()),
+        "churn_involuntary": F.count_if(is_involuntary()),
+        "days": F.sum("cancel_days"),
+        "rows_with_days": F.count("cancel_days"),
+    }
+
+
+def _ticket_exits(warehouse: Warehouse) -> DataFrame:
+    totals = (total.alias(name) for name, total in _per_row_totals().items())
+    return leavers(warehouse).groupBy(*PARK_MONTH, "sk_ticket").agg(*totals)
+
+
+def _add_up_exits(exits: DataFrame, keys: list[str]) -> DataFrame:
+    totals = (F.sum(name).alias(name) for name in exits.columns if name not in (*keys, "sk_ticket"))
+    return exits.groupBy(*keys).agg(F.count("sk_ticket").alias("churn_total"), *totals)
+
+
+def _duration(names: list[str], prefix: str = "") -> dict[str, Column]:
+    """Mean months, summed days and tickets, from the totals whose names begin with ``prefix``."""
+    rows = F.col(f"{prefix}rows_with_days")
+    days = F.when(rows > 0, F.col(f"{prefix}days"))
     # In decimals, so that a mean exactly halfway between two hundredths is seen as such.
-    divisor = F.col("rows_with_days").cast("decimal(14,0)") * F.lit(DAYS_PER_MONTH)
+    divisor = rows.cast("decimal(14,0)") * F.lit(DAYS_PER_MONTH)
     mean_months = F.round(F.try_divide(days.cast("decimal(19,0)"), divisor), 2).cast("double")
-    return dict(zip(names, (mean_months, days, F.col(tickets))))
+    return dict(zip(names, (mean_months, days, F.col(f"{prefix}churn_total"))))
 
 
 def summarize_churn(warehouse: Warehouse) -> DataFrame:
-    """Reasons and completed tenure per park-month, in one pass.
-
-    The two reasons and the mean count rows, while the totals count tickets; they disagree where a
-    ticket has several rows.
-    """
-    per_row = {
-        "churn_voluntary": (~is_involuntary()).cast("int"),
-        "churn_involuntary": is_involuntary().cast("int"),
-        "days": F.col("cancel_days"),
-        "rows_with_days": present("cancel_days").cast("int"),
-    }
-    monthly = count_distinct_where(
-        leavers(warehouse), PARK_MONTH, "sk_ticket", {"churn_total": F.lit(True)}, per_row
-    )
-    with_duration = monthly.withColumns(_duration(DURATION_MEASURES, "churn_total"))
-    return with_duration.drop("days", "rows_with_days")
+    """Reasons and completed tenure for every park-month that has a leaver."""
+    monthly = _add_up_exits(_ticket_exits(warehouse), PARK_MONTH)
+    return monthly.withColumns(_duration(DURATION_MEASURES)).drop("days", "rows_with_days")
 
 
-def with_pooled_duration(warehouse: Warehouse, park_months: DataFrame) -> DataFrame:
-    """Add the tenure of the last twelve months' leavers; null where there were none.
+def churn_gauge(warehouse: Warehouse) -> Gauge:
+    """The month's figures and the last twelve months' tenure in one pass; null without leavers.
 
     A leaver enters the pool in their month and drops out of it a year later. A ticket that leaves
     again within that year hands its place in the count over to the later month.
     """
-    month, expiry = F.col("month_end"), shifted_month("month_end", POOLED_MONTHS)
-    leaves_again = F.lead(month).over(Window.partitionBy(*PARK, "sk_ticket").orderBy(month))
-    sums = ["days", "rows_with_days"]
-    entries = (
-        leavers(warehouse)
-        .groupBy(*PARK_MONTH, "sk_ticket")
-        .agg(F.sum("cancel_days").alias("days"), F.count("cancel_days").alias("rows_with_days"))
-        .withColumn("leaves_again", leaves_again)
-        .groupBy(*PARK_MONTH, "leaves_again")
-        .agg(F.count("sk_ticket").alias("tickets"), *(F.sum(name).alias(name) for name in sums))
-    )
-    spans = {name: Span(month, expiry, F.col(name)) for name in sums} | {
-        "tickets": Span(month, F.least(expiry, "leaves_again"), F.col("tickets")),
-        "entries": Span(month, expiry, F.lit(1)),
-    }
-    changes = level_changes(entries, PARK, "month_end", spans)
-    measures = {
-        name: F.when(F.col("entries") > 0, value)
-        for name, value in _duration(POOLED_DURATION_MEASURES, "tickets").items()
+    month = F.col("month_end")
+    next_month, expiry = shifted_month(month, 1), shifted_month(month, POOLED_MONTHS)
+    next_exit = F.lead(month).over(Window.partitionBy(*PARK, "sk_ticket").orderBy(month))
+    exits = _ticket_exits(warehouse).withColumn("next_exit", next_exit)
+    monthly = [*REASON_MEASURES, "days", "rows_with_days"]
+    spans = {name: Span(month, next_month, F.col(name)) for name in monthly} | {
+        "pooled_days": Span(month, expiry, F.col("days")),
+        "pooled_rows_with_days": Span(month, expiry, F.col("rows_with_days")),
+        "pooled_churn_total": Span(month, F.least(expiry, "next_exit"), F.col("churn_total")),
+        "pooled_entries": Span(month, expiry, F.lit(1)),
     }
-    return levels_at(park_months, changes, PARK, "month_end").withColumns(measures).drop(*spans)
+    entries = _add_up_exits(exits, [*PARK_MONTH, "next_exit"])
+    of_month = only_where(
+        F.col("churn_voluntary") + F.col("churn_involuntary") > 0,
+        {name: F.col(name) for name in REASON_MEASURES} | _duration(DURATION_MEASURES),
+    )
+    pooled = only_where(F.col("pooled_entries") > 0, _duration(POOLED_DURATION_MEASURES, "pooled_"))
+    return Gauge(level_changes(entries, PARK, "month_end", spans), of_month | pooled)
 
 
 def churn_by_reason(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,5 +119,6 @@ def churn_duration(spark: SparkSession, data_dir: str) -> DataFrame:
 def churn_duration_l12m(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean tenure of the last twelve months' leavers, which evens out small and seasonal months."""
     warehouse = Warehouse.from_folder(spark, data_dir)
-    pooled = with_pooled_duration(warehouse, trading_months(warehouse))
+    churn = read_gauges(trading_months(warehouse), [churn_gauge(warehouse)], PARK, "month_end")
+    pooled = churn.select(*PARK_MONTH, *POOLED_DURATION_MEASURES)
     return pooled.where(present("dur_churn_l12m_wtavg_member_count"))

@@ -58,10 +58,11 @@ def sign_ups(warehouse: Warehouse) -> DataFrame:
     """The rows of :func:`sales` with ``SIGN_UP_TRAITS``, and the columns that tell the outcome."""
     outcome = ["sk_date_join", "sk_date_termination", "cancel_reason", "cancel_days"]
     rows = sales(warehouse).select("sk_ticket", "sk_jumpercustomer", *SALE_TRAITS, *outcome)
-    age = F.year("sk_date_join") - F.array_max("birth_years")
+    age = F.year("sk_date_join") - F.col("birth_year")
     band = F.when(age > 0, F.least(F.floor(age / AGE_BAND_YEARS), F.lit(OLDEST_AGE_BAND)))
-    holders = balanced_join(rows, birth_years(warehouse), ["sk_jumpercustomer"], "left")
-    return holders.withColumn("age_band", band)
+    holder = ["sk_jumpercustomer"]
+    born = birth_years(warehouse).groupBy(*holder).agg(F.max("birth_year").alias("birth_year"))
+    return balanced_join(rows, born, holder, "left").withColumn("age_band", band)
 
 
 def _one_of_each(traits: list[str]) -> list[Column]:

@@ -4,12 +4,11 @@ import logging
 from collections.abc import Mapping, Sequence
 from uuid import uuid4
 
-import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from parkpulse.operators.frames import constant_rows, one_row_each, union_all
@@ -27,6 +26,8 @@ PRIOR_PRECISION = 16.0
 SOLVER_TOLERANCE = 1e-4
 # Risks less than about half a percent apart count as tied when rankings are evaluated.
 RISK_STEPS_PER_LOG_UNIT = 200
+# Enough bits for the step of the least positive double.
+RISK_STEP_BITS = 18
 
 
 class RiskModel:
@@ -100,22 +101,36 @@ class RiskModel:
 def concordance(scored: DataFrame, time: Column, event: Column) -> float | None:
     """How often, of two rows, the one whose event came first has the higher ``probability``.
 
-    Ties count half. The pairs are counted on a grid of risk steps by whole-numbered times, so what
-    is collected is bounded by the calendar and not by the rows.
+    Ties count half. No pairs are formed: two different risk steps fall into opposite halves of
+    exactly one binary range, so running totals over each range's whole-numbered times count them.
     """
-    step = F.round(F.log("probability") * RISK_STEPS_PER_LOG_UNIT)
-    cells = scored.groupBy(time, step).agg(F.count("*"), F.count_if(event)).collect()
-    if not cells:
-        return None
-    times, steps, rows, events = np.array(cells, dtype=float).T
-    cell = tuple(np.unique(axis, return_inverse=True)[1] for axis in (times, steps))
-    grid = np.zeros([axis.max() + 1 for axis in cell])
-    grid[cell] = rows
-    # Per cell: the rows with a later time at its risk step, and at lower steps plus half the tied.
-    later = grid[::-1].cumsum(axis=0)[::-1] - grid
-    outranked = later.cumsum(axis=1) - later / 2
-    pairs = events @ later.sum(axis=1)[cell[0]]
-    return float(events @ outranked[cell] / pairs) if pairs else None
+    step = F.round(-F.log("probability") * RISK_STEPS_PER_LOG_UNIT).cast("int")
+    in_safer_half = F.getbit("step", "bit") == 1
+    halves = {"safer": in_safer_half, "riskier": ~in_safer_half}
+    counts = [
+        F.sum(F.when(in_half, F.col(kind)).otherwise(0)).cast("double").alias(f"{half}_{kind}")
+        for half, in_half in halves.items()
+        for kind in ("rows", "events")
+    ]
+    latest_first = Window.partitionBy("bit", "range").orderBy(F.desc("time"))
+    later = latest_first.rowsBetween(Window.unboundedPreceding, -1)
+    # The widest range has all rows in its riskier half.
+    all_events = F.when(F.col("bit") == RISK_STEP_BITS, F.col("riskier_events"))
+    right, wrong, pairs = (
+        scored.groupBy(time.alias("time"), step.alias("step"))
+        .agg(F.count("*").alias("rows"), F.count_if(event).alias("events"))
+        .withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(RISK_STEP_BITS))))
+        .groupBy("bit", F.expr("shiftright(step, bit + 1)").alias("range"), "time")
+        .agg(*counts)
+        .withColumns({f"{half}_later": F.sum(f"{half}_rows").over(later) for half in halves})
+        .agg(
+            F.sum(F.col("riskier_events") * F.col("safer_later")),
+            F.sum(F.col("safer_events") * F.col("riskier_later")),
+            F.sum(all_events * F.col("riskier_later")),
+        )
+        .first()
+    )
+    return (1 + (right - wrong) / pairs) / 2 if pairs else None
 
 
 def classify(cases: DataFrame, traits: Sequence[str], folder: str) -> DataFrame:

@@ -25,8 +25,9 @@ def constant_rows(spark: SparkSession, rows: Sequence[Mapping[str, object]]) ->
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Partition by ``keys`` over all cores, ahead of a step that does much work on few bytes.
+    """Use every shuffle partition, by ``keys``, ahead of a step that does much work on few bytes.
 
-    Left to itself, Spark sizes tasks by bytes and would give such a step to a single one.
+    Left to itself, Spark sizes tasks by bytes and would give such a step to a single one. The
+    number of cores is no guide, since a cluster that grows on demand has few when a job is planned.
     """
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)

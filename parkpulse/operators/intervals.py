@@ -29,6 +29,13 @@ class Span(NamedTuple):
     weight: Column
 
 
+class Gauge(NamedTuple):
+    """The :func:`level_changes` of some spans, and the figures that follow from their levels."""
+
+    changes: DataFrame
+    figures: Mapping[str, Column]
+
+
 def open_end() -> Column:
     """The stop of an interval that never ends. It lies beyond the year 9999."""
     return F.date_from_unix_date(F.lit(_OPEN_END_DAY))
@@ -110,6 +117,15 @@ def levels_at(points: DataFrame, changes: DataFrame, keys: Sequence[str], at: st
     )
 
 
+def read_gauges(
+    points: DataFrame, gauges: Sequence[Gauge], keys: Sequence[str], at: str
+) -> DataFrame:
+    """``points`` with the figures of all gauges, which share one shuffle and one sort."""
+    levels = levels_at(points, union_all(gauge.changes for gauge in gauges), keys, at)
+    figures = (figure.alias(name) for gauge in gauges for name, figure in gauge.figures.items())
+    return levels.select(*points.columns, *figures)
+
+
 def each_month(rows: DataFrame, first: Column, last: Column, name: str) -> DataFrame:
     """Repeat each row for the months from that of ``first`` to that of ``last``, if any.
 

@@ -12,12 +12,13 @@ from parkpulse.defaults import AS_OF
 from parkpulse.functions.rules import DAYS_PER_MONTH
 from parkpulse.functions.values import money, or_zero, rate
 from parkpulse.measures.active import ANY_TENURE, with_active_counts
-from parkpulse.measures.churn import summarize_churn, with_pooled_duration
+from parkpulse.measures.churn import churn_gauge, summarize_churn
 from parkpulse.measures.intake import count_new_members
-from parkpulse.measures.parks import with_areas
+from parkpulse.measures.parks import PARK, with_areas
 from parkpulse.measures.revenue import sum_dues, trading_months
 from parkpulse.measures.socks import count_attached_socks
 from parkpulse.operators.frames import one_row_each
+from parkpulse.operators.intervals import read_gauges
 from parkpulse.plans.snapshot import on_spine
 from parkpulse.sources.warehouse import Warehouse
 
@@ -40,9 +41,10 @@ def _weighted_tenure(source: str, prefix: str) -> list[Column]:
 
 def roll_up_tenure(warehouse: Warehouse, as_of: date) -> DataFrame:
     """Leavers' tenure per area and month, monthly and pooled over twelve months."""
-    monthly = on_spine(trading_months(warehouse), as_of, [summarize_churn(warehouse)])
+    reported = on_spine(trading_months(warehouse), as_of)
+    churn = read_gauges(reported, [churn_gauge(warehouse)], PARK, "month_end")
     return (
-        _in_each_area(warehouse, with_pooled_duration(warehouse, monthly), "district", "region")
+        _in_each_area(warehouse, churn, "district", "region")
         .groupBy("area_level", "area", "month_end")
         .agg(*_weighted_tenure("dur_churn", ""), *_weighted_tenure("dur_churn_l12m", "l12m_"))
     )

@@ -9,14 +9,13 @@ from pyspark.sql import functions as F
 from parkpulse.defaults import AS_OF
 from parkpulse.functions.dates import last_complete_month
 from parkpulse.functions.values import or_zero, rate
-from parkpulse.measures.active import ANY_TENURE, TENURE_BANDS, with_active_counts
+from parkpulse.measures.active import ANY_TENURE, TENURE_BANDS, active_gauge
 from parkpulse.measures.addons import count_parent_addons
 from parkpulse.measures.churn import (
     DURATION_MEASURES,
     POOLED_DURATION_MEASURES,
     REASON_MEASURES,
-    summarize_churn,
-    with_pooled_duration,
+    churn_gauge,
 )
 from parkpulse.measures.cohorts import (
     RETAINED_MEASURES,
@@ -24,10 +23,11 @@ from parkpulse.measures.cohorts import (
     withhold_immature,
 )
 from parkpulse.measures.intake import count_reactivated, count_upgrades
-from parkpulse.measures.parks import PARK_MONTH
+from parkpulse.measures.parks import PARK, PARK_MONTH
 from parkpulse.measures.revenue import sum_dues, sum_potentials
 from parkpulse.measures.satisfaction import SCORE_MEASURES, count_satisfaction
 from parkpulse.measures.socks import count_attached_socks
+from parkpulse.operators.intervals import read_gauges
 from parkpulse.sources.scratch import job_folder
 from parkpulse.sources.tables import StoredTable
 from parkpulse.sources.warehouse import Warehouse
@@ -99,14 +99,13 @@ def build_snapshot(warehouse: Warehouse, as_of: date) -> DataFrame:
             count_upgrades(warehouse),
             count_parent_addons(warehouse),
             count_reactivated(warehouse),
-            summarize_churn(warehouse),
             count_satisfaction(warehouse),
             count_attached_socks(warehouse),
             sum_dues(warehouse),
         ],
     )
-    pooled = with_pooled_duration(warehouse, flows)
-    figures = with_active_counts(warehouse, pooled, {**ANY_TENURE, **TENURE_BANDS})
+    gauges = [churn_gauge(warehouse), active_gauge(warehouse, {**ANY_TENURE, **TENURE_BANDS})]
+    figures = read_gauges(flows, gauges, PARK, "month_end")
     derived = {
         "new_members_excl_upgrades": genuinely_new(),
         "members_net_change": net_change(),
