@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from parkpulse.analysis.pass_history import build_status_spells
 from parkpulse.defaults import AS_OF, HISTORY_START
 from parkpulse.functions.dates import last_complete_month, shifted_month
 from parkpulse.functions.values import present, rate
@@ -37,11 +38,13 @@ def _ticket_spells(warehouse: Warehouse, start: Column, stop: Column) -> DataFra
     return merge_intervals(tickets, [*PARK, "sk_ticket"], start, stop)
 
 
+def _month_end_spells(warehouse: Warehouse) -> DataFrame:
+    return _ticket_spells(warehouse, F.last_day("sk_date_join"), F.last_day("sk_date_termination"))
+
+
 def roll_members_forward(warehouse: Warehouse, as_of: date) -> DataFrame:
     """Opening + entered - exited = closing for each reported park-month, by month-end presence."""
-    spells = _ticket_spells(
-        warehouse, F.last_day("sk_date_join"), F.last_day("sk_date_termination")
-    )
+    spells = _month_end_spells(warehouse)
     start, stop, one = F.col("start"), F.col("stop"), F.lit(1)
     spans = {
         "entered": Span(start, shifted_month(start, 1), one),
@@ -113,6 +116,22 @@ def count_under_notice(warehouse: Warehouse, as_of: date) -> DataFrame:
     return counts.withColumn("notice_share", rate(F.col("under_notice"), F.col("members_active")))
 
 
+def count_paused(warehouse: Warehouse, as_of: date) -> DataFrame:
+    """Each reported park-month's active tickets, and those among them that were paused.
+
+    Memberships and pauses both meet as runs of month ends, of which a ticket can have only few.
+    """
+    paused, resumed = F.last_day("valid_from"), F.last_day("valid_to")
+    pauses = build_status_spells(warehouse).where(
+        (F.col("status") == "paused") & ~paused.eqNullSafe(resumed)
+    )
+    both = _month_end_spells(warehouse).join(pauses, "sk_ticket")
+    on_hold = Span(F.greatest("start", paused), F.least("stop", resumed), F.lit(1))
+    changes = level_changes(both, PARK, "month_end", {"members_paused": on_hold})
+    counts = levels_at(on_spine(count_active(warehouse), as_of), changes, PARK, "month_end")
+    return counts.withColumn("paused_share", rate(F.col("members_paused"), F.col("members_active")))
+
+
 def member_roll_forward(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Each park's bridge from opening to closing members, and what the net change leaves out.
 
@@ -147,3 +166,12 @@ def members_under_notice(spark: SparkSession, data_dir: str, as_of: date = AS_OF
     One row per park and complete month, with their number and share at the month's end.
     """
     return count_under_notice(Warehouse.from_folder(spark, data_dir), as_of)
+
+
+def paused_members(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+    """How many members count as active although their membership is paused.
+
+    One row per park and complete month. A ticket is paused if that is its status at the month's
+    end by the pass log, wherever the pause was recorded.
+    """
+    return count_paused(Warehouse.from_folder(spark, data_dir), as_of)

@@ -6,19 +6,23 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from parkpulse.defaults import AS_OF
-from parkpulse.functions.dates import month_number, shifted_month
-from parkpulse.functions.values import money, or_zero, rate
-from parkpulse.measures.active import count_active
-from parkpulse.measures.churn import summarize_churn
+from parkpulse.functions.dates import last_complete_month, month_number, shifted_month
+from parkpulse.functions.rules import is_churned
+from parkpulse.functions.values import money, or_zero, present, rate
+from parkpulse.measures.active import count_active, dated_memberships
+from parkpulse.measures.churn import POOLED_MONTHS, summarize_churn
 from parkpulse.measures.intake import count_new_members
 from parkpulse.measures.parks import PARK, PARK_MONTH, with_areas
 from parkpulse.measures.revenue import sum_dues, sum_potentials
 from parkpulse.measures.satisfaction import count_satisfaction
 from parkpulse.operators.frames import constant_rows, one_row_each, union_all
+from parkpulse.operators.intervals import each_month, open_end
 from parkpulse.plans.snapshot import on_spine
 from parkpulse.sources.warehouse import Warehouse
 
 MAX_LAG_MONTHS = 6
+# From this age on, members are taken to leave at one rate.
+SETTLED_AGE_MONTHS = 12
 DUES_KINDS = {"recurring": "recurring_dues_collected", "new": "new_dues_collected_with_refunds"}
 
 
@@ -83,6 +87,55 @@ def rank_churn(warehouse: Warehouse, as_of: date) -> DataFrame:
     )
 
 
+def exposure_by_age(warehouse: Warehouse, as_of: date) -> DataFrame:
+    """The last twelve months' ``member_months`` and ``leavers``, per park and age in months.
+
+    Tickets are pooled by join and end month before they fan out over the year.
+    """
+    cohorts = (
+        dated_memberships(warehouse)
+        .where(present("sk_ticket"))
+        .groupBy(*PARK, "sk_ticket")
+        .agg(
+            F.last_day(F.min("sk_date_join")).alias("joined"),
+            shifted_month(F.max(F.coalesce("sk_date_termination", open_end())), -1).alias("final"),
+            F.bool_or(is_churned()).alias("churned"),
+        )
+        .groupBy(*PARK, "joined", "final", "churned")
+        .count()
+    )
+    latest = F.lit(last_complete_month(as_of))
+    first, last = shifted_month(latest, -POOLED_MONTHS), shifted_month(latest, -1)
+    age = F.least(month_number("opening") - month_number("joined"), F.lit(SETTLED_AGE_MONTHS))
+    leaving = F.when(F.col("churned") & (F.col("opening") == F.col("final")), F.col("count"))
+    return (
+        each_month(cohorts, F.greatest("joined", first), F.least("final", last), "opening")
+        .groupBy(*PARK, age.alias("age"))
+        .agg(F.sum("count").alias("member_months"), or_zero(F.sum(leaving)).alias("leavers"))
+    )
+
+
+def standardize_churn(warehouse: Warehouse, as_of: date) -> DataFrame:
+    """Each park's leavers against those it would have had at the company's rate for every age."""
+    all_parks = Window.partitionBy("age")
+    usual = F.sum("leavers").over(all_parks) / F.sum("member_months").over(all_parks)
+    at_usual_rate = F.col("member_months") * F.col("usual_rate")
+    leavers, expected = F.sum("leavers"), F.sum(at_usual_rate)
+    deviation = F.sqrt(F.sum(at_usual_rate * (1 - F.col("usual_rate"))))
+    return (
+        exposure_by_age(warehouse, as_of)
+        .withColumn("usual_rate", usual)
+        .groupBy(*PARK)
+        .agg(
+            F.sum("member_months").alias("member_months"),
+            leavers.alias("leavers"),
+            expected.alias("expected_leavers"),
+            rate(leavers, expected).alias("churn_ratio"),
+            rate(leavers - expected, deviation).alias("z_score"),
+        )
+    )
+
+
 def compare_with_last_year(warehouse: Warehouse, as_of: date) -> DataFrame:
     """Monthly dues against a year before, over the parks that collected in all thirteen months."""
     by_month = Window.partitionBy(*PARK).orderBy(month_number("month_end"))
@@ -144,6 +197,16 @@ def churn_rate_rankings(spark: SparkSession, data_dir: str, as_of: date = AS_OF)
     return rank_churn(Warehouse.from_folder(spark, data_dir), as_of)
 
 
+def tenure_adjusted_churn(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+    """Whether a park loses more members than the age of its member base explains.
+
+    New members leave most, so a growing park ranks badly by its plain churn rate. One row per park
+    over the last twelve complete months; a ticket runs from its first join to its last end there.
+    A ``churn_ratio`` of 1 is the company's norm, and a ``z_score`` within 2 may well be chance.
+    """
+    return standardize_churn(Warehouse.from_folder(spark, data_dir), as_of)
+
+
 def comparable_park_growth(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Year-on-year growth of dues, undistorted by parks that opened, closed or were refitted.
 

@@ -6,7 +6,7 @@ import logging
 from collections.abc import Callable, Sequence
 from datetime import date
 
-from parkpulse.jobs import JOBS, REPORT_JOBS
+from parkpulse.jobs import JOBS, REPORT_JOBS, RESULT_TABLES
 from parkpulse.session import build_session
 from parkpulse.sources.tables import StoredTable
 from parkpulse.streaming.feeds import Pace
@@ -30,6 +30,8 @@ OPTIONS = {
 def _add_options(command: argparse.ArgumentParser, job: Callable) -> None:
     command.add_argument("data_dir", help="folder of the warehouse tables")
     command.add_argument("output_dir", help="folder for the tables that the job writes")
+    if job in RESULT_TABLES:
+        command.add_argument("--view", help="catalog view to point at the result, for SQL tools")
     for parameter in inspect.signature(job).parameters:
         if parameter in OPTIONS:
             flag, settings = OPTIONS[parameter]
@@ -60,4 +62,6 @@ def main(argv: Sequence[str] | None = None) -> None:
     result = job(spark, **{key: value for key, value in settings.items() if key in accepted})
     if job in REPORT_JOBS:
         StoredTable(spark, f"{output_dir}/{name}").replace(result)
+    if view := settings.get("view"):
+        StoredTable(spark, f"{output_dir}/{RESULT_TABLES[job]}").expose_as(view)
     log.info("%s is done; its tables are under %s", name, output_dir)

@@ -2,6 +2,7 @@
 
 from parkpulse.analysis import (
     dues,
+    earnings,
     families,
     loyalty,
     member_base,
@@ -24,7 +25,16 @@ from parkpulse.measures import (
 )
 from parkpulse.models import aspects, leaving, projection, segments, themes
 from parkpulse.plans import history, rollups, snapshot
-from parkpulse.quality import arrivals, counters, identities, keys, latest, quarantine, resent
+from parkpulse.quality import (
+    arrivals,
+    counters,
+    coverage,
+    identities,
+    keys,
+    latest,
+    quarantine,
+    resent,
+)
 from parkpulse.streaming import membership_feed, pass_feed, revenue_feed, survey_feed
 
 # These return the rows of a table that they keep under their output folder.
@@ -75,12 +85,16 @@ REPORT_JOBS = (
     counters.event_log_reconciliation,
     counters.active_flag_audit,
     resent.resent_revenue_impact,
+    coverage.activity_outside_membership,
+    coverage.revenue_outages,
     member_base.member_roll_forward,
     member_base.daily_active_members,
     member_base.spine_gaps,
     member_base.members_under_notice,
+    member_base.paused_members,
     park_performance.conversion_rates,
     park_performance.churn_rate_rankings,
+    park_performance.tenure_adjusted_churn,
     park_performance.comparable_park_growth,
     park_performance.osat_churn_correlation,
     dues.daily_dues_anomalies,
@@ -88,6 +102,8 @@ REPORT_JOBS = (
     dues.unbilled_memberships,
     dues.cohort_lifetime_dues,
     dues.recurring_dues_bridge,
+    earnings.deferred_dues,
+    earnings.promotion_payback,
     loyalty.survival_curve,
     loyalty.retention_by_plan_and_channel,
     loyalty.approx_tenure_quantiles,
@@ -119,3 +135,9 @@ REPORT_JOBS = (
 )
 
 JOBS = {job.__name__: job for job in (*TABLE_JOBS, *REPORT_JOBS)}
+
+# The jobs whose whole result ends up in one stored table, with that table's name.
+RESULT_TABLES = {job: job.__name__ for job in REPORT_JOBS} | {
+    snapshot.month_end_snapshot: snapshot.SNAPSHOT_TABLE,
+    history.snapshot_refresh_merge: history.PUBLISHED_TABLE,
+}

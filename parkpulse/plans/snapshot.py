@@ -32,6 +32,7 @@ from parkpulse.sources.scratch import job_folder
 from parkpulse.sources.tables import StoredTable
 from parkpulse.sources.warehouse import Warehouse
 
+SNAPSHOT_TABLE = "month_end_snapshot"
 SNAPSHOT_KEY = ["sk_date_record", "sk_location"]
 
 # The published measures, in the order that the reporting model expects.
@@ -130,7 +131,7 @@ def publish_snapshot(
     """
     warehouse = Warehouse.from_folder(spark, data_dir).checked()
     snapshot = build_snapshot(warehouse, as_of or date.today())
-    table = StoredTable(spark, job_folder(spark, output_dir, "month_end_snapshot"))
+    table = StoredTable(spark, job_folder(spark, output_dir, SNAPSHOT_TABLE))
     return table.replace(snapshot).orderBy(F.desc("sk_date_record"), "sk_location")
 
 

@@ -23,6 +23,10 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str):
         self._fs, self._path = _locate(spark, path)
 
+    def uri(self) -> str:
+        """The folder's full address, which means the same in every session."""
+        return self._fs.makeQualified(self._path).toString()
+
     def names(self) -> list[str]:
         """Names of the visible entries in order; none if the folder does not exist."""
         if not self._fs.exists(self._path):

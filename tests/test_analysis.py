@@ -1,9 +1,12 @@
 """Hand-worked cases of the analyses, and the error bounds of the two estimates."""
 
+from decimal import Decimal
+
 import pytest
 from pyspark.sql import functions as F
 
 from parkpulse.analysis.dues import refunds_by_sale_month, unbilled_memberships
+from parkpulse.analysis.earnings import deferred_dues, promotion_payback
 from parkpulse.analysis.families import family_groups, household_spells, overlapping_memberships
 from parkpulse.analysis.loyalty import (
     TENURE_PERCENTILES,
@@ -11,6 +14,8 @@ from parkpulse.analysis.loyalty import (
     member_winback,
     survival_curve,
 )
+from parkpulse.analysis.member_base import paused_members
+from parkpulse.analysis.park_performance import tenure_adjusted_churn
 from parkpulse.analysis.pass_history import dunning_recovery
 from parkpulse.analysis.sales import signup_product_affinity
 from parkpulse.analysis.upgrades import upgrade_chains
@@ -20,9 +25,11 @@ from parkpulse.sources.tables import StoredTable
 from parkpulse.sources.warehouse import Warehouse
 from tests.support import (
     FRONT_DESK,
+    OTHER_PARK,
     PARK,
     PLAN,
     assert_matches_definition,
+    day,
     event,
     line,
     member,
@@ -45,6 +52,59 @@ def test_a_refund_moves_to_the_latest_sale_before_it(spark, warehouse_of):
     ]
 
 
+def test_prepaid_dues_are_earned_next_month_and_half_a_cent_is_rounded_up(spark, warehouse_of):
+    lines = [payment("2025-04-01", "7"), payment("2025-04-11", "30"), payment("2025-04-16", "0.01")]
+    assert rows_of(deferred_dues(spark, warehouse_of(fact_revenue=lines))) == [
+        ("2025-04-30", PARK, 0, Decimal("37.01"), Decimal("10.01"), 27),
+        ("2025-05-31", PARK, Decimal("10.01"), 0, 0, Decimal("10.01")),
+    ]
+
+
+def test_a_promotion_costs_less_than_half_the_plans_dues(spark, warehouse_of):
+    billed = {"recurr_avg_dues": "20.00", "recurr_pay_count": 3}
+    members = [
+        member(1, "2025-01-05", pay_initial="10.00", **billed),
+        member(2, "2025-01-06", pay_initial="9.00", **billed),
+        member(3, "2025-01-07", "2025-01-20", "Refund", pay_initial="1.00", cancel_days=13),
+        member(4, "2025-01-08"),
+    ]
+    assert rows_of(promotion_payback(spark, warehouse_of(fact_membership=members * 2))) == [
+        ("2025-01-31", "full_price", 1, 0, 10, 60, 70),
+        ("2025-01-31", "promotion", 2, 1, 10, 60, 35),
+        ("2025-01-31", "unknown", 1, 0, 0, 0, 0),
+    ]
+
+
+def test_a_pause_counts_only_at_month_ends_of_a_running_membership(spark, warehouse_of):
+    folder = warehouse_of(
+        fact_revenue=[line("2025-01-10"), line("2025-02-10"), line("2025-03-10")],
+        fact_membership=[member(1, "2025-01-01"), member(2, "2025-01-01", "2025-03-31")],
+        fact_pass_event=[
+            event(1, "2025-01-31", "Paused", sk_location=OTHER_PARK),
+            event(1, "2025-02-28", "Reactivated"),
+            event(2, "2025-02-01", "Paused"),
+        ],
+    )
+    assert rows_of(paused_members(spark, folder)) == [
+        ("2025-01-31", PARK, 2, 1, 0.5),
+        ("2025-02-28", PARK, 2, 1, 0.5),
+        ("2025-03-31", PARK, 1, 0, 0),
+    ]
+
+
+def test_a_park_is_not_blamed_for_having_new_members(spark, warehouse_of):
+    def cohort(park, joined, size):
+        leaver = member(100 * park, joined, "2026-05-20", "Lapsed", sk_location=park)
+        return [leaver, *(member(100 * park + n, joined, sk_location=park) for n in range(1, size))]
+
+    members = cohort(PARK, "2026-04-10", 2) + cohort(OTHER_PARK, "2023-01-10", 5)
+    parks = tenure_adjusted_churn(spark, warehouse_of(fact_membership=members), day("2026-06-15"))
+    assert rows_of(parks) == [
+        pytest.approx((PARK, 2, 1, 1, 1, 0)),
+        pytest.approx((OTHER_PARK, 60, 1, 1, 1, 0)),
+    ]
+
+
 def test_the_follow_up_table_lists_every_unbilled_booking(spark, messy_dir, tmp_path):
     unbilled_memberships(spark, messy_dir, str(tmp_path))
     follow_up = StoredTable(spark, f"{tmp_path}/unbilled_bookings").read()

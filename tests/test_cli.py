@@ -8,7 +8,7 @@ from parkpulse.cli import build_parser, main
 from parkpulse.jobs import JOBS
 from parkpulse.sources.tables import StoredTable
 from parkpulse.streaming.feeds import Pace
-from tests.support import PARK, member, rows_of
+from tests.support import PARK, line, member, rows_of
 
 
 def test_the_help_lists_every_job():
@@ -29,3 +29,12 @@ def test_a_report_is_stored_under_its_jobs_name(spark, warehouse_of, tmp_path):
     main(["dormant_members", folder, str(tmp_path), "--as-of", "2025-03-02"])
     report = StoredTable(spark, f"{tmp_path}/dormant_members").read()
     assert rows_of(report) == [(PARK, 1, "2025-01-01", None, 60)]
+
+
+@pytest.mark.parametrize("job", ["month_end_snapshot", "member_roll_forward"])
+def test_a_view_shows_the_newest_run(spark, warehouse_of, tmp_path, job):
+    folder = warehouse_of(fact_revenue=[line("2025-01-10"), line("2025-02-10")])
+    output_dir, view = str(tmp_path / "month`s reports"), f"default.{job}"
+    for as_of, months in (("2025-02-01", 1), ("2025-03-01", 2)):
+        main([job, folder, output_dir, "--as-of", as_of, "--view", view])
+        assert spark.table(view).count() == months

@@ -147,6 +147,17 @@ def test_a_minor_is_one_to_seventeen_calendar_years_old_on_a_current_row(spark,
     assert rows_of(parent_addons(spark, folder)) == [("2026-01-31", PARK, 5, 1)]
 
 
+def test_one_minors_birth_year_is_found_between_any_others_of_the_holder(spark, warehouse_of):
+    years = range(2005, 2030)
+    folder = warehouse_of(
+        fact_membership=[
+            member(year, "2026-01-10", sk_product=ADDON, sk_jumpercustomer=year) for year in years
+        ],
+        dim_customer=[(year, f"{born}-06-01", 1) for year in years for born in (2008, year, 2026)],
+    )
+    assert rows_of(parent_addons(spark, folder)) == [("2026-01-31", PARK, len(years), 17)]
+
+
 def test_a_survey_counts_once_in_total_and_under_each_exact_score(spark, warehouse_of):
     folder = warehouse_of(
         dim_survey=[(1, "Yes"), (1, "Yes"), (2, "Yes"), (3, "Yes"), (4, "No")],

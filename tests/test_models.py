@@ -91,9 +91,9 @@ def test_shorter_held_out_lives_get_lower_predictions(spark, request, tmp_path,
     assert report["concordance"] == pytest.approx(agreement, abs=0.002)
 
 
-def test_concordance_equals_the_count_over_all_pairs(spark):
+@pytest.mark.parametrize("risks", [[0.1, 0.2, 0.5], [1e-300, *(0.9**n for n in range(40))]])
+def test_concordance_equals_the_count_over_all_pairs(spark, risks):
     dice = random.Random(3)
-    risks = [0.1, 0.2, 0.5]
     rows = [(dice.choice(risks), dice.randrange(6), dice.random() < 0.5) for _ in range(80)]
     scored = spark.createDataFrame(rows, "probability double, time int, event boolean")
     expected = pairwise_concordance(*zip(*rows))

@@ -1,20 +1,26 @@
-"""The tables that the quality jobs write."""
+"""Hand-worked cases of the quality jobs, and the tables that they write."""
 
 from pathlib import Path
 
 import pytest
 
 from parkpulse.defaults import LOAD_BOUNDARIES
+from parkpulse.quality.coverage import activity_outside_membership, revenue_outages
 from parkpulse.quality.keys import dimension_key_check
 from parkpulse.quality.latest import CurrentMemberships, find_loads, membership_latest_upsert
 from parkpulse.quality.quarantine import accepted_rows, membership_quarantine, quarantined_rows
 from parkpulse.sources.tables import StoredTable
 from parkpulse.sources.warehouse import Warehouse
 from tests.support import (
+    ABROAD,
+    FORMER_KEY,
+    PARK,
     Stopped,
     add_file,
     assert_matches_definition,
     day,
+    event,
+    line,
     member,
     rows_of,
     stopping,
@@ -65,3 +71,28 @@ def test_repeated_dimension_keys_are_reported(spark, warehouse_of, tmp_path):
     assert rows_of(summary.where("NOT passed")) == [("dim_booking", 6, 2, 2, 1, 1, False)]
     report = StoredTable(spark, f"{tmp_path}/repeated_dimension_keys")
     assert rows_of(report.read()) == [("dim_booking", 1, 3, 2)]
+
+
+def test_a_visit_is_covered_from_the_join_day_to_the_day_before_the_end(spark, warehouse_of):
+    visits = [event(1, f"2025-03-{on:02}", "Checked In") for on in (4, 5, 9, 10, 19, 20)]
+    folder = warehouse_of(
+        fact_membership=[
+            member(1, "2025-03-05", "2025-03-10"),
+            member(1, "2025-03-20", sk_location=ABROAD),
+        ],
+        fact_pass_event=[*visits, *visits, event(2, "2025-03-01", "Paid")],
+    )
+    assert rows_of(activity_outside_membership(spark, folder)) == [
+        ("2025-03-31", PARK, "Checked In", 6, 2, 1),
+        ("2025-03-31", PARK, "Paid", 1, 0, 1),
+    ]
+
+
+def test_an_outage_lasts_until_the_parks_next_revenue_under_any_key(spark, warehouse_of):
+    visits = [event(1, f"2025-03-0{on}", "Checked In") for on in (1, 2, 3, 3, 5, 6)]
+    sales = [line("2025-03-02"), line("2025-03-06", sk_location=FORMER_KEY)]
+    folder = warehouse_of(fact_pass_event=visits, fact_revenue=sales)
+    assert rows_of(revenue_outages(spark, folder)) == [
+        (PARK, None, "2025-03-01", "2025-03-01", 1, 1),
+        (PARK, "2025-03-02", "2025-03-03", "2025-03-05", 2, 3),
+    ]
