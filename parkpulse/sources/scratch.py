@@ -1,6 +1,8 @@
 """Working storage in the cluster's shared checkpoint folder, where it outlives any executor."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import cache
 from uuid import uuid4
 
@@ -39,3 +41,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     path = job_folder(spark, None, "rows")
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """``rows``, computed once for the length of a block, so that joins also know their true size.
+
+    This leaves no table behind, which suits a job that never ends. Lost blocks are recomputed.
+    """
+    rows.persist()
+    try:
+        rows.count()
+        yield rows
+    finally:
+        rows.unpersist()

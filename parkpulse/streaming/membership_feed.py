@@ -15,7 +15,7 @@ from parkpulse.operators.frames import union_all
 from parkpulse.operators.intervals import Span, counted_once, level_changes, open_end
 from parkpulse.operators.joins import broadcast_if_small
 from parkpulse.operators.merging import add_up, keep_newest
-from parkpulse.sources.scratch import job_folder
+from parkpulse.sources.scratch import cached, job_folder
 from parkpulse.sources.tables import UpsertTable
 from parkpulse.sources.warehouse import Warehouse
 from parkpulse.streaming.feeds import (
@@ -79,14 +79,22 @@ class LiveMembers:
     def apply_batch(self, claims: DataFrame, batch: int) -> None:
         """Take back what the batch's tickets counted for, and count what stands for them now.
 
-        The counts go first, so a repeated batch still finds the claims they were derived from.
+        Both sides are cached: the table of claims is then scanned once, and the tickets of a batch
+        that measures small are broadcast to it, rather than the table being shuffled.
         """
-        if self.standing.exists():
-            before = self.standing.read_keys(claims.select("sk_ticket"))
-            after = standing_claims(union_all([claims, before]))
+        if not self.standing.exists():
+            self._store(_count_changes(standing_claims(claims), 1), claims, batch)
+            return
+        with (
+            cached(claims) as arrived,
+            cached(self.standing.read_keys(arrived.select("sk_ticket"))) as before,
+        ):
+            after = standing_claims(union_all([arrived, before]))
             changes = union_all([_count_changes(before, -1), _count_changes(after, 1)])
-        else:
-            changes = _count_changes(standing_claims(claims), 1)
+            self._store(changes, arrived, batch)
+
+    def _store(self, changes: DataFrame, claims: DataFrame, batch: int) -> None:
+        """The counts go first, so a repeated batch still finds the claims that they came from."""
         self.counts.upsert(changes, FEED, batch)
         self.standing.upsert(claims, FEED, batch)
 

@@ -1,6 +1,7 @@
 """Feed jobs over several batches, with stops in between."""
 
 import os
+import shutil
 import time
 from concurrent.futures import ThreadPoolExecutor
 
@@ -9,6 +10,8 @@ from pyspark.errors import StreamingQueryException
 
 from parkpulse.jobs import JOBS
 from parkpulse.sources.schemas import FACTS, SCHEMAS
+from parkpulse.sources.tables import UpsertTable
+from parkpulse.sources.warehouse import table_path
 from parkpulse.streaming.feeds import AS_STORED, STATE_SETTINGS, Pace
 from parkpulse.streaming.membership_feed import stream_active_members, stream_sock_attach
 from parkpulse.streaming.pass_feed import stream_dunning_alerts, stream_visit_streaks
@@ -95,6 +98,27 @@ def test_a_newer_row_moves_ends_or_removes_a_ticket_and_an_older_one_does_nothin
     assert arrives("2025-05-01", ABROAD) == []
 
 
+def test_a_small_batch_is_broadcast_to_the_standing_tickets(
+    spark, warehouse_of, large_sample_dir, tmp_path, monkeypatch, capsys
+):
+    read_keys = UpsertTable.read_keys
+
+    def explained(table, keys):
+        rows = read_keys(table, keys)
+        rows.explain()
+        return rows
+
+    monkeypatch.setattr(UpsertTable, "read_keys", explained)
+    folder = warehouse_of()
+    sample, feed = (table_path(root, "fact_membership") for root in (large_sample_dir, folder))
+    for delivery in ("first", "second"):
+        shutil.copyfile(sample, f"{feed}/{delivery}.parquet")
+        counts = stream_active_members(spark, folder, str(tmp_path))
+    assert_matches_definition(counts, "stream_active_members", folder)
+    plan = capsys.readouterr().out
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_live_counts_follow_the_calendar_without_new_rows(deliver):
     def counts(as_of, *rows):
         return deliver(stream_active_members, "fact_membership", *rows, as_of=day(as_of))
