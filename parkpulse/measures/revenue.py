@@ -1,5 +1,7 @@
 """What the revenue lines say: which parks traded in a month, their potential members, and dues."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,12 +41,12 @@ def dues_totals() -> list[Column]:
     ]
 
 
-def sum_dues(warehouse: Warehouse) -> DataFrame:
+def sum_dues(warehouse: Warehouse, keys: Sequence[str] = PARK_MONTH) -> DataFrame:
     """Dues per park-month. A refund nets against the month in which it was paid out."""
-    return labelled_lines(warehouse).groupBy(*PARK_MONTH).agg(*dues_totals())
+    return labelled_lines(warehouse).groupBy(*keys).agg(*dues_totals())
 
 
-def sum_potentials(warehouse: Warehouse) -> DataFrame:
+def sum_potentials(warehouse: Warehouse, keys: Sequence[str] = PARK_MONTH) -> DataFrame:
     """Potential members for every trading park-month, in total and by booking channel.
 
     A line counts once for each row that its booking has in the dimension, or once without a
@@ -56,7 +58,7 @@ def sum_potentials(warehouse: Warehouse) -> DataFrame:
     booking = F.when(~potentials.eqNullSafe(0), F.col("sk_booking"))
     per_booking = (
         revenue_lines(warehouse)
-        .groupBy(*PARK_MONTH, booking.alias("sk_booking"))
+        .groupBy(*keys, booking.alias("sk_booking"))
         .agg(F.sum(potentials).alias("potentials"))
     )
     entries = warehouse["dim_booking"].groupBy("sk_booking").agg(
@@ -74,11 +76,16 @@ def sum_potentials(warehouse: Warehouse) -> DataFrame:
     total = F.sum(potentials * F.coalesce("entries", F.lit(1))).alias("potentials_total")
     return (
         per_booking.join(entries, "sk_booking", "left")
-        .groupBy(*PARK_MONTH)
+        .groupBy(*keys)
         .agg(total, in_channel("inpark"), in_channel("online"))
     )
 
 
+def sum_revenue(warehouse: Warehouse, keys: Sequence[str] = PARK_MONTH) -> DataFrame:
+    """Potentials and dues for every trading park-month, or for finer ``keys`` that add up to it."""
+    return sum_potentials(warehouse, keys).join(sum_dues(warehouse, keys), list(keys), "left")
+
+
 def spine_potentials(spark: SparkSession, data_dir: str) -> DataFrame:
     """The park-months with revenue, and the day guests in them who could become members.
 

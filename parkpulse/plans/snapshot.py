@@ -24,7 +24,7 @@ from parkpulse.measures.cohorts import (
 )
 from parkpulse.measures.intake import count_reactivated, count_upgrades
 from parkpulse.measures.parks import PARK, PARK_MONTH
-from parkpulse.measures.revenue import sum_dues, sum_potentials
+from parkpulse.measures.revenue import sum_revenue
 from parkpulse.measures.satisfaction import SCORE_MEASURES, count_satisfaction
 from parkpulse.measures.socks import count_attached_socks
 from parkpulse.operators.intervals import read_gauges
@@ -86,14 +86,19 @@ def net_change() -> Column:
 
 
 def build_snapshot(warehouse: Warehouse, as_of: date) -> DataFrame:
-    """The snapshot as a run on ``as_of`` states it, in no particular order.
+    """The snapshot as a run on ``as_of`` states it, in no particular order."""
+    return complete_snapshot(sum_revenue(warehouse), warehouse, as_of)
+
+
+def complete_snapshot(revenue_totals: DataFrame, warehouse: Warehouse, as_of: date) -> DataFrame:
+    """The snapshot around given potentials and dues, with all other figures from ``warehouse``.
 
     Every family is reduced to park-months before it meets another, so the wide joins are small.
     Families scan the facts separately rather than share a cache: each reads its own few columns,
     with its own filters pushed down.
     """
     flows = on_spine(
-        sum_potentials(warehouse),
+        revenue_totals,
         as_of,
         [
             count_intake_and_retention(warehouse),
@@ -102,7 +107,6 @@ def build_snapshot(warehouse: Warehouse, as_of: date) -> DataFrame:
             count_reactivated(warehouse),
             count_satisfaction(warehouse),
             count_attached_socks(warehouse),
-            sum_dues(warehouse),
         ],
     )
     gauges = [churn_gauge(warehouse), active_gauge(warehouse, {**ANY_TENURE, **TENURE_BANDS})]

@@ -8,6 +8,7 @@ import pytest
 from parkpulse.functions.dates import last_complete_month
 from parkpulse.measures.cohorts import RETAINED_MEASURES
 from parkpulse.plans.history import backfill_archive, compare_runs, read_archive, refresh_table
+from parkpulse.plans.replay import Replay
 from parkpulse.plans.snapshot import MEASURES, SNAPSHOT_KEY, build_snapshot, publish_snapshot
 from parkpulse.quality.identities import broken_identities
 from parkpulse.quality.quarantine import accepted_rows, screen_memberships
@@ -136,3 +137,14 @@ def test_a_restarted_backfill_keeps_finished_runs_and_redoes_the_others(spark, w
         ("2026-03-15", "2026-01-31", 10),
         ("2026-03-15", "2026-02-28", None),
     ]
+
+
+def test_a_replayed_run_equals_a_plain_one_without_reading_the_large_facts_again(spark, messy_dir):
+    warehouse, run_date = Warehouse.from_folder(spark, messy_dir), day("2025-11-01")
+    replay = Replay(warehouse, [day("2026-02-01"), run_date, day("2025-10-31")])
+    replayed = replay.past_run(run_date)
+    assert rows_of(replayed) == rows_of(build_snapshot(warehouse.loaded_before(run_date), run_date))
+    for table in ("fact_revenue", "fact_pass_event", "fact_survey_response", "dim_booking"):
+        assert set(warehouse[table].inputFiles()).isdisjoint(replayed.inputFiles())
+    with pytest.raises(ValueError, match="not among the run dates"):
+        replay.past_run(day("2025-12-01"))
