@@ -76,6 +76,7 @@ def revenue_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days on which a park was visited but has no revenue line, a sign of a lost delivery.
 
     The snapshot understates such a month without showing a gap. One row per stretch without
-    revenue; ``last_revenue_day`` precedes it, and is null if the park had none yet.
+    revenue; ``last_revenue_day`` precedes it, and is null if the park had none yet. A quiet park
+    has such days by chance, so look at those with many ``check_ins`` first.
     """
     return find_revenue_outages(Warehouse.from_folder(spark, data_dir))
