@@ -1,5 +1,7 @@
 """Small-file access through Hadoop's file system, so paths mean what they mean to Spark."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
@@ -60,3 +62,13 @@ class Folder:
             stream.close()
         if self.has(name) or not self._fs.rename(draft, target):
             raise FileExistsError(target.toString())
+
+    @contextmanager
+    def temporary_subfolder(self) -> Iterator[str]:
+        """Make a folder of a new name in this one, and remove it at the end of the block."""
+        own = self._path.suffix(f"/parkpulse-work-{uuid4().hex}")
+        self._fs.mkdirs(own)
+        try:
+            yield own.toString()
+        finally:
+            self._fs.delete(own, True)

@@ -2,18 +2,23 @@
 
 import tempfile
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from functools import cache
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from parkpulse.sources.files import Folder
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
-    folder = spark.conf.get(CHECKPOINT_SETTING, None)
+    """The folder named by ``spark.checkpoint.dir``, or else by ``setCheckpointDir``.
+
+    Only a local session may name none.
+    """
+    folder = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder
     if spark.sparkContext.master.partition("[")[0] != "local":
@@ -32,6 +37,11 @@ def job_folder(spark: SparkSession, output_dir: str | None, name: str) -> str:
     return f"{root}/{name}"
 
 
+def temporary_folder(spark: SparkSession) -> AbstractContextManager[str]:
+    """A new shared scratch folder that is removed at the end of a ``with`` block."""
+    return Folder(spark, shared_folder(spark)).temporary_subfolder()
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a shared scratch table, for reuse and to cut its lineage.
 
