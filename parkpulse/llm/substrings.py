@@ -178,10 +178,9 @@ def _anchors(batch: pa.RecordBatch, min_words: int) -> pa.RecordBatch:
     owners, starts = np.repeat(np.arange(len(batch)), window_counts), places_within(window_counts)
     places = (np.cumsum(lengths) - lengths)[owners] + starts
     anchors = least[places]
-    changes = np.flatnonzero((starts == 0) | (anchors != np.roll(anchors, 1)))
-    # Text that repeats with a short period keeps one anchor for ever, so runs are cut to length.
-    run_lengths = np.diff(changes, append=len(anchors))
-    firsts = np.flatnonzero(places_within(run_lengths) % grams_per_window == 0)
+    # Each occurrence of an anchor begins a passage, so two equal windows never lie in the same one.
+    occurs_again = grams[places + grams_per_window - 1] == anchors
+    firsts = np.flatnonzero((starts == 0) | (anchors != np.roll(anchors, 1)) | occurs_again)
     windows = np.diff(firsts, append=len(anchors))
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(grams)])
     variants = sums[places[firsts] + windows + grams_per_window - 1] - sums[places[firsts]]
