@@ -92,15 +92,21 @@ def as_text(fingerprints: Column) -> Column:
 
 
 def _window_minima(grams: Column, window: int) -> Column:
-    def rightmost_least(start: Column) -> Column:
-        return bind(
-            F.reverse(F.slice(grams, start + 1, window)),
-            lambda back: start + F.size(back) - F.array_position(back, F.array_min(back)),
-        ).cast("int")
+    """Each pass doubles the stretch for which every start knows its least gram."""
 
-    starts = F.sequence(F.lit(0), F.greatest(F.size(grams) - window, F.lit(0)))
+    def lesser(left: Column, right: Column) -> Column:
+        return F.when(grams[right] <= grams[left], right).otherwise(left)
+
+    def widened(least: Column, by: int) -> Column:
+        return bind(least, lambda held: F.zip_with(held, F.slice(held, by + 1, size), lesser))
+
+    size, covered = F.size(grams), 1
+    least = F.sequence(F.lit(0), size - 1)
+    while covered < window:
+        step = min(covered, window - covered)
+        least, covered = widened(least, step), covered + step
     return F.transform(
-        F.array_distinct(F.transform(starts, rightmost_least)),
+        F.array_distinct(F.slice(least, 1, F.greatest(size - window + 1, F.lit(1)))),
         lambda position: F.struct(position.alias("position"), grams[position].alias("hash")),
     )
 
