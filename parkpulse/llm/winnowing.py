@@ -14,7 +14,7 @@ GRAM = 5
 WINDOW = 8
 
 # Thai, kana and Han are written without spaces, so each of their characters is a token.
-UNSPACED = r"฀-๿぀-鿿"
+UNSPACED = r"\x{0E00}-\x{0E7F}\x{3040}-\x{9FFF}"
 TOKEN = rf"[^\x20\x09-\x0D{UNSPACED}]+|[{UNSPACED}]"
 
 # A fold copies its array at each step, so the hash starts afresh this often to stay linear.
