@@ -1,4 +1,4 @@
-"""Run a job on a folder of warehouse tables, and store its result."""
+"""Run a job on the warehouse tables, and store its result."""
 
 import argparse
 import inspect
@@ -7,7 +7,9 @@ from collections.abc import Callable, Sequence
 from datetime import date
 
 from parkpulse.jobs import JOBS, REPORT_JOBS, RESULT_TABLES
+from parkpulse.plans.history import snapshot_refresh_merge
 from parkpulse.session import build_session
+from parkpulse.sources.published import expose_as_view, publish
 from parkpulse.sources.tables import StoredTable
 from parkpulse.streaming.feeds import Pace
 
@@ -28,7 +30,7 @@ OPTIONS = {
 
 
 def _add_options(command: argparse.ArgumentParser, job: Callable) -> None:
-    command.add_argument("data_dir", help="folder of the warehouse tables")
+    command.add_argument("data_dir", help="folder of the warehouse tables, or catalog:DATABASE")
     command.add_argument("output_dir", help="folder for the tables that the job writes")
     if job in RESULT_TABLES:
         command.add_argument("--view", help="catalog view to point at the result, for SQL tools")
@@ -50,7 +52,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """Run the job that ``argv`` names. A report is stored as a table under the job's name."""
+    """Run the job that ``argv`` names. A report is published as Parquet under the job's name."""
     settings = vars(build_parser().parse_args(argv))
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("parkpulse").setLevel(logging.INFO)
@@ -61,7 +63,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     spark = build_session()
     result = job(spark, **{key: value for key, value in settings.items() if key in accepted})
     if job in REPORT_JOBS:
-        StoredTable(spark, f"{output_dir}/{name}").replace(result)
+        publish(result, f"{output_dir}/{name}")
     if view := settings.get("view"):
-        StoredTable(spark, f"{output_dir}/{RESULT_TABLES[job]}").expose_as(view)
+        address = f"{output_dir}/{RESULT_TABLES[job]}"
+        if job is snapshot_refresh_merge:
+            (address,) = StoredTable(spark, address).data_folders()
+        expose_as_view(spark, address, view)
     log.info("%s is done; its tables are under %s", name, output_dir)

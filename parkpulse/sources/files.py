@@ -54,13 +54,19 @@ class Folder:
 
     def create_text(self, name: str, text: str) -> None:
         """Create a file that appears whole or not at all; raises if the name is taken."""
-        draft, target = self._path.suffix(f"/.{uuid4().hex}"), self._path.suffix(f"/{name}")
-        stream = self._fs.create(draft, False)
+        draft = f".{uuid4().hex}"
+        stream = self._fs.create(self._path.suffix(f"/{draft}"), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self.has(name) or not self._fs.rename(draft, target):
+        self.rename(draft, name)
+
+    def rename(self, name: str, new_name: str) -> None:
+        """Give an entry another name, which may lie in a subfolder; raises if that is taken."""
+        source, target = self._path.suffix(f"/{name}"), self._path.suffix(f"/{new_name}")
+        self._fs.mkdirs(target.getParent())
+        if self.has(new_name) or not self._fs.rename(source, target):
             raise FileExistsError(target.toString())
 
     @contextmanager

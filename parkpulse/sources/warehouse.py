@@ -13,6 +13,8 @@ from parkpulse.concurrency import side_by_side
 from parkpulse.functions.dates import utc_midnight
 from parkpulse.sources.schemas import FACTS, SCHEMAS, conform
 
+CATALOG_PREFIX = "catalog:"
+
 
 def table_path(data_dir: str, table: str) -> str:
     """Where a table lies in a warehouse folder, as one Parquet file or a folder of them."""
@@ -33,6 +35,14 @@ class Warehouse:
     def __getitem__(self, table: str) -> DataFrame:
         return self._open_table(table)
 
+    @classmethod
+    def at(cls, spark: SparkSession, address: str) -> Warehouse:
+        """The tables in a folder, or for ``catalog:<database>`` those of a catalog database."""
+        if not address.startswith(CATALOG_PREFIX):
+            return cls.from_folder(spark, address)
+        database = address.removeprefix(CATALOG_PREFIX)
+        return cls.from_catalog(spark, {table: f"{database}.{table}" for table in SCHEMAS})
+
     @classmethod
     def from_folder(cls, spark: SparkSession, data_dir: str) -> Warehouse:
         """Parquet tables named ``<table>.parquet``, held to their declared schemas.
@@ -58,6 +68,15 @@ class Warehouse:
         """This warehouse with some tables swapped, for example for a stream or cleaned rows."""
         return Warehouse(self.spark, lambda name: tables[name] if name in tables else self[name])
 
+    def through(self, last_day: date, **date_columns: str) -> Warehouse:
+        """This warehouse with some facts cut after ``last_day``, each by a date column."""
+
+        def open_table(table: str) -> DataFrame:
+            rows, day = self[table], date_columns.get(table)
+            return rows.where(F.col(day) <= last_day) if day else rows
+
+        return Warehouse(self.spark, open_table)
+
     def loaded_before(self, day: date) -> Warehouse:
         """The fact rows that had arrived when ``day`` began (UTC), beside whole dimensions."""
 

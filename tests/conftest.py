@@ -23,16 +23,22 @@ def spark(tmp_path_factory):
     return session
 
 
+def sample(name):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder with sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / name)
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
     """A warehouse of realistic shape, with some thousands of memberships."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return sample("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_sample_dir():
     """The same with ten times the rows, from which a model should learn more."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+    return sample("sf0.1")
 
 
 @pytest.fixture(scope="session")

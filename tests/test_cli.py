@@ -6,7 +6,6 @@ import pytest
 
 from parkpulse.cli import build_parser, main
 from parkpulse.jobs import JOBS
-from parkpulse.sources.tables import StoredTable
 from parkpulse.streaming.feeds import Pace
 from tests.support import PARK, line, member, rows_of
 
@@ -27,11 +26,13 @@ def test_a_run_is_as_of_today_and_takes_only_its_jobs_options():
 def test_a_report_is_stored_under_its_jobs_name(spark, warehouse_of, tmp_path):
     folder = warehouse_of(fact_membership=[member(1, "2025-01-01"), member(2, "2025-01-02")])
     main(["dormant_members", folder, str(tmp_path), "--as-of", "2025-03-02"])
-    report = StoredTable(spark, f"{tmp_path}/dormant_members").read()
+    report = spark.read.parquet(f"{tmp_path}/dormant_members")
     assert rows_of(report) == [(PARK, 1, "2025-01-01", None, 60)]
 
 
-@pytest.mark.parametrize("job", ["month_end_snapshot", "member_roll_forward"])
+@pytest.mark.parametrize(
+    "job", ["month_end_snapshot", "snapshot_refresh_merge", "member_roll_forward"]
+)
 def test_a_view_shows_the_newest_run(spark, warehouse_of, tmp_path, job):
     folder = warehouse_of(fact_revenue=[line("2025-01-10"), line("2025-02-10")])
     output_dir, view = str(tmp_path / "month`s reports"), f"default.{job}"

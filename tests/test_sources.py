@@ -4,6 +4,7 @@ from functools import partial
 from pathlib import Path
 from types import SimpleNamespace
 
+import duckdb
 import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from parkpulse.measures.intake import count_new_members, reactivated
 from parkpulse.operators.merging import add_up
 from parkpulse.sources.files import Folder
+from parkpulse.sources.published import publish
 from parkpulse.sources.schemas import SCHEMAS, SchemaError, conform
 from parkpulse.sources.scratch import CHECKPOINT_SETTING, materialize, shared_folder
 from parkpulse.sources.tables import PARTS_PER_MERGE, StoredTable, UpsertTable
@@ -88,6 +90,34 @@ def test_replacing_a_table_deletes_nothing_and_lists_what_can_go(spark, tmp_path
     assert (tmp_path / "notes.txt").exists()
 
 
+def test_a_published_folder_holds_only_the_last_complete_result(spark, tmp_path):
+    address = f"{tmp_path}/report"
+    publish(spark.range(2), address)
+    publish(spark.range(5, 6), address)
+    with pytest.raises(SparkRuntimeException):
+        publish(spark.range(9).where(F.assert_true(F.col("id") < 8).isNull()), address)
+    assert duckdb.sql(f"FROM '{address}/**/*.parquet'").fetchall() == [(5,)]
+    replaced = duckdb.sql(f"FROM '{tmp_path}/_replaced/*/*.parquet' ORDER BY 1")
+    assert replaced.fetchall() == [(0,), (1,)]
+
+
+def test_only_the_key_ranges_of_a_batch_are_looked_up_and_settled(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("parkpulse.sources.tables.KEY_BITS_PER_RANGE", 10)
+    settled_files = []
+
+    def combine(rows):
+        settled_files.append({Path(name).parent.name for name in rows.inputFiles()})
+        return add_up(rows, ["id"])
+
+    table = UpsertTable(spark, str(tmp_path), combine, range_key="id")
+    table.upsert(spark.range(20_000).withColumn("n", F.lit(1)), "feed", 0)
+    table.upsert(spark.range(19_999, 20_001).withColumn("n", F.lit(5)), "feed", 1)
+    assert rows_of(table.read_keys(spark.range(3_000, 3_001))) == [(3_000, 1)]
+    assert rows_of(table.read().groupBy("n").count()) == [(1, 19_999), (5, 1), (6, 1)]
+    assert settled_files[2:] == [{"key_range=2"}, {"key_range=19"}]
+    assert rows_of(table.read_keys(spark.range(50_000, 50_001))) == []
+
+
 def test_a_version_cannot_be_committed_twice(spark, tmp_path):
     folder = Folder(spark, str(tmp_path))
     folder.create_text("1.json", "first")
@@ -126,9 +156,11 @@ def test_lineage_is_cut_in_the_folder_that_the_session_names(spark, tmp_path):
 
 
 def test_only_a_local_session_may_fall_back_on_a_local_folder():
-    def session(master):
-        return SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master))
+    def session(master, folder=None):
+        context = SimpleNamespace(master=master, getCheckpointDir=lambda: folder)
+        return SimpleNamespace(conf={}, sparkContext=context)
 
+    assert shared_folder(session("yarn", "hdfs:///set/in/code")) == "hdfs:///set/in/code"
     assert Path(shared_folder(session("local[8]"))).is_dir()
     for master in ("yarn", "local-cluster[2,1,1024]"):
         with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
