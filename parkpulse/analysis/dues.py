@@ -22,8 +22,8 @@ from parkpulse.operators.intervals import (
 )
 from parkpulse.operators.joins import balanced_join, broadcast_if_small
 from parkpulse.plans.snapshot import on_spine
+from parkpulse.sources.published import publish
 from parkpulse.sources.scratch import job_folder, materialize
-from parkpulse.sources.tables import StoredTable
 from parkpulse.sources.warehouse import Warehouse
 
 BASELINE_DAYS = 56
@@ -151,10 +151,10 @@ def accumulate_cohort_dues(warehouse: Warehouse) -> DataFrame:
     sign_up = ["sk_booking", "sk_ticket", "sk_date_join"]
     sign_ups = warehouse["fact_membership"].where(present(*sign_up)).select(*sign_up)
     cohorts = sign_ups.groupBy("sk_booking").agg(
-        F.last_day(F.min("sk_date_join")).alias("cohort_month")
+        F.last_day(F.min("sk_date_join")).alias("cohort_month"), F.count("*").alias("sign_ups")
     )
     sizes = (
-        balanced_join(sign_ups.drop("sk_date_join"), cohorts, ["sk_booking"])
+        balanced_join(sign_ups.drop("sk_date_join"), cohorts, ["sk_booking"], counted_in="sign_ups")
         .groupBy("cohort_month")
         .agg(F.count_distinct("sk_ticket").alias("cohort_members"))
     )
@@ -223,7 +223,7 @@ def daily_dues_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     The norm is the median of the park's trading days in the eight weeks before. A day is listed if
     it lies more than five median absolute deviations from it.
     """
-    return find_dues_anomalies(Warehouse.from_folder(spark, data_dir))
+    return find_dues_anomalies(Warehouse.at(spark, data_dir))
 
 
 def refunds_by_sale_month(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -232,7 +232,7 @@ def refunds_by_sale_month(spark: SparkSession, data_dir: str) -> DataFrame:
     A refund belongs to the latest sale up to its day with the same park, booking and product, and
     stays put if there is none. A park's total is unchanged.
     """
-    return restate_refunds(Warehouse.from_folder(spark, data_dir))
+    return restate_refunds(Warehouse.at(spark, data_dir))
 
 
 def unbilled_memberships(
@@ -242,11 +242,11 @@ def unbilled_memberships(
 
     The bookings themselves go to the follow-up table ``unbilled_bookings``.
     """
-    warehouse = Warehouse.from_folder(spark, data_dir)
+    warehouse = Warehouse.at(spark, data_dir)
     park_months = materialize(on_spine(trading_months(warehouse), as_of))
     terms = billing_terms(warehouse)
-    follow_up = StoredTable(spark, job_folder(spark, output_dir, "unbilled_bookings"))
-    unbilled = follow_up.replace(find_unbilled(warehouse, terms, park_months))
+    follow_up = job_folder(spark, output_dir, "unbilled_bookings")
+    unbilled = publish(find_unbilled(warehouse, terms, park_months), follow_up)
     return count_unbilled(terms, unbilled, park_months)
 
 
@@ -256,7 +256,7 @@ def cohort_lifetime_dues(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per cohort and age in months, over all locations. Dues are traced to members by booking,
     and refunds count against them.
     """
-    return accumulate_cohort_dues(Warehouse.from_folder(spark, data_dir))
+    return accumulate_cohort_dues(Warehouse.at(spark, data_dir))
 
 
 def recurring_dues_bridge(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
@@ -264,4 +264,4 @@ def recurring_dues_bridge(spark: SparkSession, data_dir: str, as_of: date = AS_O
 
     One row per park and complete month, from the month before's dues to its own.
     """
-    return bridge_recurring_dues(Warehouse.from_folder(spark, data_dir), as_of)
+    return bridge_recurring_dues(Warehouse.at(spark, data_dir), as_of)

@@ -36,12 +36,12 @@ def merge_household_spells(warehouse: Warehouse) -> DataFrame:
         .where(present(*household, "sk_date_join"))
         .where(ended.isNull() | (ended >= joined))
     )
-    longest = longest_per_start(memberships, household, joined, ended)
+    longest = longest_per_start(memberships, household, joined, ended, F.count("*").alias("rows"))
     join_days = with_spell_start(longest, household)
     tickets = memberships.select(*household, joined.alias("start"), "sk_ticket")
     previous_end = F.lag("spell_end").over(Window.partitionBy(*household).orderBy("spell_start"))
     return (
-        balanced_join(tickets, join_days, [*household, "start"])
+        balanced_join(tickets, join_days, [*household, "start"], counted_in="rows")
         .groupBy(*household, "spell_start")
         .agg(
             F.nullif(F.max("stop"), open_end()).alias("spell_end"),
@@ -104,8 +104,9 @@ def family_links(warehouse: Warehouse) -> DataFrame:
         .where(present("a"))
     )
     housed = pairs.where(present("sk_household")).drop("b")
-    anchors = housed.groupBy("sk_household").agg(F.min("a").alias("b"))
-    return union_all([pairs, balanced_join(housed, anchors, ["sk_household"])]).select("a", "b")
+    anchors = housed.groupBy("sk_household").agg(F.min("a").alias("b"), F.count("*").alias("rows"))
+    anchored = balanced_join(housed, anchors, ["sk_household"], counted_in="rows")
+    return union_all([pairs, anchored]).select("a", "b")
 
 
 def group_families(warehouse: Warehouse) -> DataFrame:
@@ -114,7 +115,7 @@ def group_families(warehouse: Warehouse) -> DataFrame:
     families = members.groupBy("label").agg(
         F.min("node").alias("family_id"), F.count("*").alias("family_size")
     )
-    named = balanced_join(members, families, ["label"])
+    named = balanced_join(members, families, ["label"], counted_in="family_size")
     return named.select(F.col("node").alias("sk_customer"), "family_id", "family_size")
 
 
@@ -124,7 +125,7 @@ def household_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per spell, with its tickets and the gap before it. Joining on the day that another
     membership ends continues a spell; ``spell_end`` is null while it runs.
     """
-    return merge_household_spells(Warehouse.from_folder(spark, data_dir))
+    return merge_household_spells(Warehouse.at(spark, data_dir))
 
 
 def overlapping_memberships(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
@@ -132,7 +133,7 @@ def overlapping_memberships(spark: SparkSession, data_dir: str, as_of: date = AS
 
     One row per customer and pair of tickets, with the first day and the number of days in common.
     """
-    return find_overlaps(Warehouse.from_folder(spark, data_dir), as_of)
+    return find_overlaps(Warehouse.at(spark, data_dir), as_of)
 
 
 def family_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -141,4 +142,4 @@ def family_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     The family is the unit that really joins and leaves. Its ``family_id`` is its least customer
     key.
     """
-    return group_families(Warehouse.from_folder(spark, data_dir))
+    return group_families(Warehouse.at(spark, data_dir))

@@ -79,7 +79,7 @@ def active_members(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Tickets are counted once, by their dates alone. A park-month without revenue has no row.
     """
-    return count_active(Warehouse.from_folder(spark, data_dir))
+    return count_active(Warehouse.at(spark, data_dir))
 
 
 def tenure_bands(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,4 +87,4 @@ def tenure_bands(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The bands are those of ``TENURE_BANDS``. A ticket with several join dates can be in several.
     """
-    return count_active(Warehouse.from_folder(spark, data_dir), TENURE_BANDS)
+    return count_active(Warehouse.at(spark, data_dir), TENURE_BANDS)

@@ -103,7 +103,7 @@ def churn_by_reason(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A membership without a stated reason is left out. Months in the future are included.
     """
-    churn = summarize_churn(Warehouse.from_folder(spark, data_dir))
+    churn = summarize_churn(Warehouse.at(spark, data_dir))
     return churn.select(*PARK_MONTH, *REASON_MEASURES)
 
 
@@ -112,13 +112,13 @@ def churn_duration(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The day sum and member count are only for dividing one by the other over several parks.
     """
-    churn = summarize_churn(Warehouse.from_folder(spark, data_dir))
+    churn = summarize_churn(Warehouse.at(spark, data_dir))
     return churn.select(*PARK_MONTH, *DURATION_MEASURES)
 
 
 def churn_duration_l12m(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean tenure of the last twelve months' leavers, which evens out small and seasonal months."""
-    warehouse = Warehouse.from_folder(spark, data_dir)
+    warehouse = Warehouse.at(spark, data_dir)
     churn = read_gauges(trading_months(warehouse), [churn_gauge(warehouse)], PARK, "month_end")
     pooled = churn.select(*PARK_MONTH, *POOLED_DURATION_MEASURES)
     return pooled.where(present("dur_churn_l12m_wtavg_member_count"))

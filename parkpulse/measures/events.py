@@ -4,14 +4,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parkpulse.functions.values import present
-from parkpulse.operators.joins import broadcast_if_small
+from parkpulse.operators.joins import selective_join
 from parkpulse.sources.warehouse import Warehouse
 
 
 def pass_events(warehouse: Warehouse, *names: str) -> DataFrame:
     """The log rows of these events, with their ``eventtype``. Several keys can bear one name."""
     kinds = warehouse["dim_pass_event"].where(F.col("eventtype").isin(*names))
-    return warehouse["fact_pass_event"].join(broadcast_if_small(kinds), "sk_eventtype")
+    return selective_join(warehouse["fact_pass_event"], kinds, "sk_eventtype")
 
 
 def ticket_events(warehouse: Warehouse, *names: str) -> DataFrame:

@@ -56,7 +56,7 @@ def new_members(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A ticket without a channel counts in the total only, so the channels need not add up to it.
     """
-    return count_new_members(Warehouse.from_folder(spark, data_dir))
+    return count_new_members(Warehouse.at(spark, data_dir))
 
 
 def upgrades(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,7 +64,7 @@ def upgrades(spark: SparkSession, data_dir: str) -> DataFrame:
 
     This counts the old tickets; those without an upgrade date are in no month.
     """
-    return count_upgrades(Warehouse.from_folder(spark, data_dir))
+    return count_upgrades(Warehouse.at(spark, data_dir))
 
 
 def reactivated(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,4 +72,4 @@ def reactivated(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A ticket counts once a month, at the park where the event took place.
     """
-    return count_reactivated(Warehouse.from_folder(spark, data_dir))
+    return count_reactivated(Warehouse.at(spark, data_dir))

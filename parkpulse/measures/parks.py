@@ -58,12 +58,12 @@ def location_map(
 
     A version goes by its own country, so a park can have versions on both sides of the filter.
     """
-    return reported_locations(Warehouse.from_folder(spark, data_dir), countries)
+    return reported_locations(Warehouse.at(spark, data_dir), countries)
 
 
 def membership_base(spark: SparkSession, data_dir: str) -> DataFrame:
     """The membership rows that the report covers, unchanged, beside their park's current key."""
-    warehouse = Warehouse.from_folder(spark, data_dir)
+    warehouse = Warehouse.at(spark, data_dir)
     located = with_park_key(warehouse, warehouse["fact_membership"].drop("loaded_at"))
     keys = ["sk_location", "sk_location_active", "sk_product", "sk_booking"]
     return located.select(*keys, *(name for name in located.columns if name not in keys))

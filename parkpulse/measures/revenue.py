@@ -91,7 +91,7 @@ def spine_potentials(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Lines whose booking has no channel count in the total only. The running month is included.
     """
-    return sum_potentials(Warehouse.from_folder(spark, data_dir))
+    return sum_potentials(Warehouse.at(spark, data_dir))
 
 
 def recurring_and_new_dues(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,4 +100,4 @@ def recurring_and_new_dues(spark: SparkSession, data_dir: str) -> DataFrame:
     Dues are recurring if the name of their place of payment contains that word. Lines without a
     named place are in neither sum.
     """
-    return sum_dues(Warehouse.from_folder(spark, data_dir))
+    return sum_dues(Warehouse.at(spark, data_dir))

@@ -42,11 +42,14 @@ def open_end() -> Column:
 
 
 def longest_per_start(
-    rows: DataFrame, keys: Sequence[str], start: Column, stop: Column
+    rows: DataFrame, keys: Sequence[str], start: Column, stop: Column, *further: Column
 ) -> DataFrame:
-    """The longest interval of each key and start day, as ``start`` and ``stop``; null is open."""
+    """The longest interval of each key and start day, as ``start`` and ``stop``; null is open.
+
+    ``further`` are aggregates to take over the same rows.
+    """
     longest = F.max(F.coalesce(stop, open_end()))
-    return rows.groupBy(*keys, start.alias("start")).agg(longest.alias("stop"))
+    return rows.groupBy(*keys, start.alias("start")).agg(longest.alias("stop"), *further)
 
 
 def covered_until(stop: Column, by_start: WindowSpec) -> Column:

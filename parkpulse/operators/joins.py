@@ -5,10 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from parkpulse.sources.scratch import materialize
+
 BROADCAST_BYTES = 4 * 1024 * 1024
 ROWS_PER_SLICE = 100_000
 MAX_SLICES = 4096
 MAX_HOT_KEYS = 10_000
+MAX_PUSHED_KEYS = 100
 
 
 def is_small(lookup: DataFrame) -> bool:
@@ -27,17 +30,31 @@ def broadcast_if_small(lookup: DataFrame) -> DataFrame:
     return F.broadcast(lookup) if is_small(lookup) else lookup
 
 
+def selective_join(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
+    """An inner join whose keys, if ``lookup`` has only a few, also reach the scan of ``rows``."""
+    if not is_small(lookup):
+        return rows.join(lookup, key)
+    keys = [value for (value,) in lookup.select(key).take(MAX_PUSHED_KEYS + 1)]
+    if len(keys) <= MAX_PUSHED_KEYS and keys:
+        rows = rows.where(F.col(key).isin(keys))
+    return rows.join(F.broadcast(lookup), key)
+
+
 def balanced_join(
     rows: DataFrame,
     lookup: DataFrame,
     keys: Sequence[str],
     how: str = "inner",
     rows_per_slice: int | None = None,
+    counted_in: str | None = None,
 ) -> DataFrame:
     """An equi-join for when a few keys may hold much of ``rows``: broadcast if small, else salted.
 
     The rows of a hot key, null included, are cut into slices, and its lookup rows are copied to
     each slice. Other keys join as they are, so the result is always that of the plain join.
+
+    Finding the hot keys takes a pass over ``rows``, unless they are ``counted_in`` a column of a
+    ``lookup`` with one row per key. The lookup is then stored, and nothing is computed twice.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would repeat the unmatched lookup rows of hot keys")
@@ -46,7 +63,13 @@ def balanced_join(
     if is_small(lookup):
         return rows.join(F.broadcast(lookup), list(keys), how)
 
-    hot_keys = F.broadcast(_hot_keys(rows, keys, rows_per_slice or ROWS_PER_SLICE))
+    key = F.xxhash64(*keys).alias("_hot_key")
+    if counted_in:
+        lookup = materialize(lookup)
+        sizes = lookup.select(key, F.col(counted_in).alias("count"))
+    else:
+        sizes = rows.groupBy(key).count()
+    hot_keys = F.broadcast(_hot_keys(sizes, rows_per_slice or ROWS_PER_SLICE))
     is_hot = F.xxhash64(*keys) == F.col("_hot_key")
     slices = F.coalesce("_slices", F.lit(1))
     # The input partition separates exact copies and, unlike a random salt, survives a task retry.
@@ -57,13 +80,11 @@ def balanced_join(
     return sliced.join(copied, [*keys, "_slice"], how).drop("_slice")
 
 
-def _hot_keys(rows: DataFrame, keys: Sequence[str], rows_per_slice: int) -> DataFrame:
+def _hot_keys(sizes: DataFrame, rows_per_slice: int) -> DataFrame:
     """Hashes of the hottest keys, at most ``MAX_HOT_KEYS``, with the slices that each needs."""
     slices = F.least(F.ceil(F.col("count") / rows_per_slice), F.lit(MAX_SLICES))
     return (
-        rows.groupBy(F.xxhash64(*keys).alias("_hot_key"))
-        .count()
-        .where(F.col("count") > rows_per_slice)
+        sizes.where(F.col("count") > rows_per_slice)
         .orderBy(F.desc("count"), "_hot_key")
         .limit(MAX_HOT_KEYS)
         .select("_hot_key", slices.alias("_slices"))

@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from parkpulse.functions.rules import is_upgraded
 from parkpulse.functions.values import present
 from parkpulse.operators.joins import balanced_join, broadcast_if_small
+from parkpulse.sources.published import publish
 from parkpulse.sources.schemas import SCHEMAS
 from parkpulse.sources.scratch import job_folder
-from parkpulse.sources.tables import StoredTable
 from parkpulse.sources.warehouse import Warehouse
 
 ACCEPTED = "accepted"
@@ -41,7 +41,7 @@ def screen_memberships(warehouse: Warehouse) -> DataFrame:
     locations = warehouse["dim_location"].select("sk_location", F.lit(True).alias("known_location"))
     broken = F.concat_ws(",", *(F.when(fault, name) for name, fault in _faults().items()))
     return (
-        balanced_join(memberships, repeated, ["sk_ticket"], "left")
+        balanced_join(memberships, repeated, ["sk_ticket"], "left", counted_in="ticket_rows")
         .join(broadcast_if_small(locations), "sk_location", "left")
         .select(*SCHEMAS["fact_membership"].names, F.nullif(broken, F.lit("")).alias("reasons"))
         .withColumn("verdict", F.when(F.col("reasons").isNull(), ACCEPTED).otherwise(QUARANTINED))
@@ -63,11 +63,11 @@ def membership_quarantine(
 ) -> DataFrame:
     """Split the membership fact into accepted and quarantined rows, and list the latter.
 
-    One pass writes both, to the folders ``verdict=accepted`` and ``verdict=quarantined`` of the
-    table ``screened_memberships``. A rerun replaces the two together.
+    One pass writes both, to the folders ``verdict=accepted`` and ``verdict=quarantined`` in
+    ``screened_memberships``. A rerun replaces the two together.
     """
-    screened = screen_memberships(Warehouse.from_folder(spark, data_dir))
-    table = StoredTable(spark, job_folder(spark, output_dir, "screened_memberships"))
-    return quarantined_rows(table.replace(screened, partition_by=["verdict"])).select(
+    screened = screen_memberships(Warehouse.at(spark, data_dir))
+    folder = job_folder(spark, output_dir, "screened_memberships")
+    return quarantined_rows(publish(screened, folder, partition_by=["verdict"])).select(
         "sk_ticket", "sk_location", "sk_date_join", "sk_date_termination", "loaded_at", "reasons"
     )
