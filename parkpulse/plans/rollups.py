@@ -83,7 +83,7 @@ def tenure_rollup(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> Da
     One row per area and complete month, with summed days, leavers and their ratio in months, for
     the month and for the last twelve. An average of park averages would overrate small parks.
     """
-    return roll_up_tenure(Warehouse.from_folder(spark, data_dir), as_of)
+    return roll_up_tenure(Warehouse.at(spark, data_dir), as_of)
 
 
 def kpi_period_rollup(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
@@ -92,4 +92,4 @@ def kpi_period_rollup(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -
     ``closing_active`` is that of the period's last reported month, and the sock attach rate is
     recomputed from its summed parts.
     """
-    return roll_up_periods(Warehouse.from_folder(spark, data_dir), as_of)
+    return roll_up_periods(Warehouse.at(spark, data_dir), as_of)

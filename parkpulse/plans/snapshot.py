@@ -28,8 +28,8 @@ from parkpulse.measures.revenue import sum_revenue
 from parkpulse.measures.satisfaction import SCORE_MEASURES, count_satisfaction
 from parkpulse.measures.socks import count_attached_socks
 from parkpulse.operators.intervals import read_gauges
+from parkpulse.sources.published import publish
 from parkpulse.sources.scratch import job_folder
-from parkpulse.sources.tables import StoredTable
 from parkpulse.sources.warehouse import Warehouse
 
 SNAPSHOT_TABLE = "month_end_snapshot"
@@ -85,9 +85,23 @@ def net_change() -> Column:
     return genuinely_new() - or_zero("churn_total")
 
 
+def complete_months(warehouse: Warehouse, as_of: date) -> Warehouse:
+    """The facts without the rows whose own date lies after the last month that a run reports.
+
+    The bound is on the stored dates, so it reaches the scans. Memberships go by their join.
+    """
+    return warehouse.through(
+        last_complete_month(as_of),
+        fact_membership="sk_date_join",
+        fact_revenue="sk_date_record",
+        fact_pass_event="sk_date",
+        fact_survey_response="sk_date_survey",
+    )
+
+
 def build_snapshot(warehouse: Warehouse, as_of: date) -> DataFrame:
     """The snapshot as a run on ``as_of`` states it, in no particular order."""
-    return complete_snapshot(sum_revenue(warehouse), warehouse, as_of)
+    return complete_snapshot(sum_revenue(complete_months(warehouse, as_of)), warehouse, as_of)
 
 
 def complete_snapshot(revenue_totals: DataFrame, warehouse: Warehouse, as_of: date) -> DataFrame:
@@ -95,21 +109,27 @@ def complete_snapshot(revenue_totals: DataFrame, warehouse: Warehouse, as_of: da
 
     Every family is reduced to park-months before it meets another, so the wide joins are small.
     Families scan the facts separately rather than share a cache: each reads its own few columns,
-    with its own filters pushed down.
+    with its own filters pushed down. Only socks need rows of any date, since a later sale or joiner
+    changes what an earlier booking counts for.
     """
+    past = complete_months(warehouse, as_of)
+    upgraded, ended = (
+        warehouse.through(last_complete_month(as_of), fact_membership=day)
+        for day in ("sk_date_upgrade", "sk_date_termination")
+    )
     flows = on_spine(
         revenue_totals,
         as_of,
         [
-            count_intake_and_retention(warehouse),
-            count_upgrades(warehouse),
-            count_parent_addons(warehouse),
-            count_reactivated(warehouse),
-            count_satisfaction(warehouse),
+            count_intake_and_retention(past),
+            count_upgrades(upgraded),
+            count_parent_addons(past),
+            count_reactivated(past),
+            count_satisfaction(past),
             count_attached_socks(warehouse),
         ],
     )
-    gauges = [churn_gauge(warehouse), active_gauge(warehouse, {**ANY_TENURE, **TENURE_BANDS})]
+    gauges = [churn_gauge(ended), active_gauge(past, {**ANY_TENURE, **TENURE_BANDS})]
     figures = read_gauges(flows, gauges, PARK, "month_end")
     derived = {
         "new_members_excl_upgrades": genuinely_new(),
@@ -126,17 +146,18 @@ def complete_snapshot(revenue_totals: DataFrame, warehouse: Warehouse, as_of: da
 
 
 def publish_snapshot(
-    spark: SparkSession, data_dir: str, output_dir: str | None, as_of: date | None = None
+    spark: SparkSession, source: str | Warehouse, output_dir: str | None, as_of: date | None = None
 ) -> DataFrame:
     """The monthly run: publish the snapshot as of today, or of ``as_of``, and return it.
 
-    The table ``month_end_snapshot`` under ``output_dir`` is replaced in one step. All twelve inputs
-    are checked against their schemas before anything is written. The newest month comes first.
+    ``source`` is a warehouse or its address. The Parquet folder ``month_end_snapshot`` under
+    ``output_dir`` is replaced once the new result is complete. All twelve inputs are checked
+    against their schemas before anything is written. The newest month comes first.
     """
-    warehouse = Warehouse.from_folder(spark, data_dir).checked()
-    snapshot = build_snapshot(warehouse, as_of or date.today())
-    table = StoredTable(spark, job_folder(spark, output_dir, SNAPSHOT_TABLE))
-    return table.replace(snapshot).orderBy(F.desc("sk_date_record"), "sk_location")
+    warehouse = Warehouse.at(spark, source) if isinstance(source, str) else source
+    snapshot = build_snapshot(warehouse.checked(), as_of or date.today())
+    published = publish(snapshot, job_folder(spark, output_dir, SNAPSHOT_TABLE))
+    return published.orderBy(F.desc("sk_date_record"), "sk_location")
 
 
 def month_end_snapshot(

@@ -1,5 +1,6 @@
 """Publishing, refreshing and archiving the snapshot."""
 
+import re
 from datetime import date
 from itertools import pairwise
 
@@ -12,11 +13,22 @@ from parkpulse.plans.replay import Replay
 from parkpulse.plans.snapshot import MEASURES, SNAPSHOT_KEY, build_snapshot, publish_snapshot
 from parkpulse.quality.identities import broken_identities
 from parkpulse.quality.quarantine import accepted_rows, screen_memberships
-from parkpulse.sources.schemas import SchemaError
+from parkpulse.sources.schemas import SCHEMAS, SchemaError
 from parkpulse.sources.scratch import materialize
 from parkpulse.sources.tables import StoredTable
 from parkpulse.sources.warehouse import Warehouse, table_path
-from tests.support import PARK, Stopped, day, line, member, payment, rows_of, stopping
+from tests.support import (
+    PARK,
+    SOCKS,
+    Stopped,
+    day,
+    line,
+    member,
+    payment,
+    rows_of,
+    settings,
+    stopping,
+)
 
 
 def test_publishing_gives_complete_months_newest_first_and_a_rerun_replaces_them(
@@ -32,7 +44,7 @@ def test_publishing_gives_complete_months_newest_first_and_a_rerun_replaces_them
     assert [row[0] for row in today.collect()] == [last_month, day("2024-03-31"), day("2024-01-31")]
 
     publish_snapshot(spark, folder, str(tmp_path), day("2024-04-01"))
-    stored = StoredTable(spark, f"{tmp_path}/month_end_snapshot").read()
+    stored = spark.read.parquet(f"{tmp_path}/month_end_snapshot")
     figures = ["members_active", "members_net_change", "sock_attach_rate_inpark"]
     cohort = ["retention_cohort_size", "churn_first_month"]
     assert rows_of(stored, "sk_date_record", *figures, *cohort) == [
@@ -148,3 +160,51 @@ def test_a_replayed_run_equals_a_plain_one_without_reading_the_large_facts_again
         assert set(warehouse[table].inputFiles()).isdisjoint(replayed.inputFiles())
     with pytest.raises(ValueError, match="not among the run dates"):
         replay.past_run(day("2025-12-01"))
+
+
+def scans_of(rows):
+    """The fact and the pushed filters of each scan in a plan."""
+    with settings(rows.sparkSession, {"spark.sql.maxMetadataStringLength": "5000"}):
+        plan = rows._jdf.queryExecution().executedPlan().toString()
+    return re.findall(r"FileScan .*/(fact_\w+)\.parquet.*PushedFilters: (.*), ReadSchema", plan)
+
+
+def test_the_last_month_bounds_every_scan_but_those_for_socks(spark, messy_dir):
+    scans = scans_of(build_snapshot(Warehouse.from_folder(spark, messy_dir), day("2024-01-15")))
+    bound = re.compile(r"LessThanOrEqual\(sk_date\w*,2023-12-31\)")
+    unbounded = sorted((fact, pushed) for fact, pushed in scans if not bound.search(pushed))
+    assert [fact for fact, _ in unbounded] == ["fact_membership", "fact_revenue"]
+    assert len(scans) > 8
+    assert re.search(r"(In|EqualTo)\(sk_product", unbounded[1][1])
+    assert re.search(r"(In|EqualTo)\(sk_eventtype", dict(scans)["fact_pass_event"])
+
+
+def test_later_socks_and_joiners_still_count_for_an_earlier_booking(spark, warehouse_of):
+    socks = line("2025-06-01", sk_booking=7, sk_product=SOCKS, ticketquantity=1)
+    folder = warehouse_of(
+        fact_revenue=[line("2024-01-10"), socks],
+        fact_membership=[
+            member(1, "2024-01-10", sk_booking=7, conv_type="Online Sales"),
+            member(2, "2025-06-01", sk_booking=7, conv_type="In Store"),
+            member(3, "2025-06-01", "2024-01-20", "Refund"),
+        ],
+    )
+    snapshot = build_snapshot(Warehouse.from_folder(spark, folder), day("2024-02-01"))
+    assert rows_of(snapshot, "socks_w_mbr_capped_inpark", "churn_total") == [(1, 1)]
+
+
+def test_a_backfill_reads_no_row_loaded_after_its_last_run(spark, messy_dir, monkeypatch):
+    shared = []
+    monkeypatch.setattr("parkpulse.plans.replay.materialize", shared.append)
+    Replay(Warehouse.from_folder(spark, messy_dir), [day("2025-10-31"), day("2025-11-01")])
+    scans = [pushed for rows in shared for _, pushed in scans_of(rows)]
+    assert len(scans) == 5 and all("LessThan(loaded_at,2025-11-01" in pushed for pushed in scans)
+
+
+def test_the_snapshot_is_published_from_catalog_tables(spark, warehouse_of, tmp_path):
+    joiner = member(1, "2024-01-02")
+    folder = warehouse_of(fact_revenue=[line("2024-01-10")], fact_membership=[joiner])
+    for table in SCHEMAS:
+        spark.read.parquet(table_path(folder, table)).createOrReplaceGlobalTempView(table)
+    published = publish_snapshot(spark, "catalog:global_temp", str(tmp_path))
+    assert rows_of(published, "sk_date_record", "members_active") == [("2024-01-31", 1)]
