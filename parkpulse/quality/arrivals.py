@@ -59,4 +59,4 @@ def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per fact table and month: the rows that came after its close, and the median, 99th
     percentile and greatest number of days from a row's date to its load.
     """
-    return profile_arrivals(Warehouse.from_folder(spark, data_dir))
+    return profile_arrivals(Warehouse.at(spark, data_dir))

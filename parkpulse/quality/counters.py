@@ -70,7 +70,7 @@ def event_log_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per ticket and ``counter``. ``stored`` is the greatest value on the ticket's rows, null
     if it has none; ``logged`` counts its events, repeats included.
     """
-    return reconcile_counters(Warehouse.from_folder(spark, data_dir))
+    return reconcile_counters(Warehouse.at(spark, data_dir))
 
 
 def active_flag_audit(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
@@ -78,4 +78,4 @@ def active_flag_audit(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -
 
     One row per park, with both counts of tickets and those that only one of the two takes.
     """
-    return reconcile_status(Warehouse.from_folder(spark, data_dir), as_of)
+    return reconcile_status(Warehouse.at(spark, data_dir), as_of)

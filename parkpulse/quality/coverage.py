@@ -69,7 +69,7 @@ def activity_outside_membership(spark: SparkSession, data_dir: str) -> DataFrame
     ``after_end`` are the days on which it had ended; ``without_join`` those before its first join,
     or of a ticket that has none. A membership at any location covers the day.
     """
-    return count_uncovered_activity(Warehouse.from_folder(spark, data_dir))
+    return count_uncovered_activity(Warehouse.at(spark, data_dir))
 
 
 def revenue_outages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,4 +79,4 @@ def revenue_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     revenue; ``last_revenue_day`` precedes it, and is null if the park had none yet. A quiet park
     has such days by chance, so look at those with many ``check_ins`` first.
     """
-    return find_revenue_outages(Warehouse.from_folder(spark, data_dir))
+    return find_revenue_outages(Warehouse.at(spark, data_dir))

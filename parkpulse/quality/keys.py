@@ -7,9 +7,9 @@ from parkpulse.functions.rules import REPORTED_COUNTRIES
 from parkpulse.functions.values import or_zero, present
 from parkpulse.operators.frames import constant_rows, one_row_each, union_all
 from parkpulse.operators.joins import broadcast_if_small
+from parkpulse.sources.published import publish
 from parkpulse.sources.schemas import DIMENSIONS, FACTS
 from parkpulse.sources.scratch import job_folder
-from parkpulse.sources.tables import StoredTable
 from parkpulse.sources.warehouse import Warehouse
 
 # Fact, its key column, and the dimension that it points to.
@@ -142,9 +142,9 @@ def dimension_key_check(
 
     The offending keys go to the table ``repeated_dimension_keys``.
     """
-    entries = dimension_entries(Warehouse.from_folder(spark, data_dir))
-    report = StoredTable(spark, job_folder(spark, output_dir, "repeated_dimension_keys"))
-    return summarize_keys(entries, report.replace(find_repeated_keys(entries)))
+    entries = dimension_entries(Warehouse.at(spark, data_dir))
+    report = job_folder(spark, output_dir, "repeated_dimension_keys")
+    return summarize_keys(entries, publish(find_repeated_keys(entries), report))
 
 
 def orphan_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -152,7 +152,7 @@ def orphan_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
     One row per entry of ``LINKS``. An orphan has a key that its dimension lacks.
     """
-    return count_orphans(Warehouse.from_folder(spark, data_dir))
+    return count_orphans(Warehouse.at(spark, data_dir))
 
 
 def location_scope_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -160,4 +160,4 @@ def location_scope_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
     One row per fact table and park. ``history_cut`` marks those with both kept and dropped rows.
     """
-    return count_out_of_scope(Warehouse.from_folder(spark, data_dir))
+    return count_out_of_scope(Warehouse.at(spark, data_dir))

@@ -1,16 +1,22 @@
-"""One current row per membership ticket, maintained load by load."""
+"""One current row per membership ticket, maintained load by load.
 
+The tables remember each load by its days, its number of rows and a checksum of them. So a run can
+tell a load that it has merged from one that has gained, lost or changed a row since.
+"""
+
+import json
+from bisect import bisect_right
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, timedelta
 from functools import partial
-from itertools import pairwise
+from itertools import groupby
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parkpulse.defaults import LOAD_BOUNDARIES
-from parkpulse.functions.dates import utc_midnight
+from parkpulse.functions.dates import utc_day, utc_midnight
 from parkpulse.functions.values import present
 from parkpulse.operators.merging import keep_winner
 from parkpulse.sources.scratch import job_folder
@@ -29,37 +35,63 @@ PRECEDENCE = [
 
 
 class Load(NamedTuple):
-    """A stretch of arrival time in microseconds since 1970, from ``first`` to before ``beyond``."""
+    """The rows that arrived from the UTC day ``first`` to before the day ``beyond``."""
+
+    first: date
+    beyond: date
+    rows: int
+    checksum: int
 
-    first: int
-    beyond: int
+    @classmethod
+    def named(cls, name: str) -> "Load":
+        """The load that has this :attr:`name`."""
+        first, beyond, rows, checksum = json.loads(name)
+        return cls(date.fromisoformat(first), date.fromisoformat(beyond), rows, checksum)
+
+    @property
+    def name(self) -> str:
+        """What a table records of the load."""
+        return json.dumps(self, default=str)
 
     def holds_row(self) -> Column:
         """Whether a row arrived with this load."""
-        first, beyond = (F.timestamp_micros(F.lit(end)) for end in self)
-        return (F.col("loaded_at") >= first) & (F.col("loaded_at") < beyond)
+        arrival = F.col("loaded_at")
+        return (arrival >= utc_midnight(self.first)) & (arrival < utc_midnight(self.beyond))
+
 
+def daily_loads(rows: DataFrame) -> list[Load]:
+    """What arrived on each day, in order, from one scan."""
+    # A hash passes over nulls, so it is told where they are.
+    content = F.xxhash64(*rows.columns, *map(F.isnull, rows.columns)).cast("decimal(28,0)")
+    days = rows.groupBy(utc_day("loaded_at")).agg(F.count("*"), F.sum(content)).collect()
+    return sorted(Load(day, day + timedelta(days=1), size, int(total)) for day, size, total in days)
 
-def find_loads(rows: DataFrame, boundaries: Sequence[date]) -> list[Load]:
-    """Loads that cover all of ``rows``. Each boundary day begins a new one, at midnight UTC."""
-    arrival = F.unix_micros("loaded_at")
-    oldest, newest, *midnights = rows.agg(
-        F.min(arrival), F.max(arrival), *(F.unix_micros(utc_midnight(day)) for day in boundaries)
-    ).first()
-    if oldest is None:
-        return [Load(0, 0)]
-    cuts = sorted({midnight for midnight in midnights if oldest < midnight <= newest})
-    return [Load(*ends) for ends in pairwise([oldest, *cuts, newest + 1])]
 
+def join_days(days: Sequence[Load], boundaries: Sequence[date]) -> list[Load]:
+    """One load for the days between each two boundaries. A boundary day begins a load."""
+    cuts = sorted(boundaries)
+    stretches = (zip(*run) for _, run in groupby(days, lambda day: bisect_right(cuts, day.first)))
+    return [
+        Load(firsts[0], beyonds[-1], sum(sizes), sum(checksums))
+        for firsts, beyonds, sizes, checksums in stretches
+    ]
 
-def _take_once(table: UpsertTable, rows: DataFrame, load: Load) -> None:
-    """Upsert the load's rows that no earlier load held. The table keeps each start and length."""
-    taken = [Load(int(first), int(first) + length) for first, length in table.applied().items()]
-    if any(earlier.first <= load.first and load.beyond <= earlier.beyond for earlier in taken):
-        return
-    for earlier in taken:
-        rows = rows.where(~earlier.holds_row())
-    table.upsert(rows.where(load.holds_row()), str(load.first), load.beyond - load.first)
+
+def _catch_up(
+    table: UpsertTable, rows: DataFrame, days: Sequence[Load], boundaries: Sequence[date]
+) -> None:
+    """Upsert the loads that the table lacks.
+
+    A winner can't be taken back. So if a merged load is no longer what it was, the table is
+    restated from all loads instead, in one step.
+    """
+    merged = set(map(Load.named, table.applied()))
+    loads = join_days(days, [*boundaries, *(end for load in merged for end in load[:2])])
+    if loads and merged <= set(loads):
+        for load in sorted(set(loads) - merged):
+            table.upsert(rows.where(load.holds_row()), load.name)
+    else:
+        table.restate(rows, [load.name for load in loads])
 
 
 class CurrentMemberships:
@@ -70,11 +102,12 @@ class CurrentMemberships:
         self.current = UpsertTable(spark, f"{folder}/current", winner)
         self.rejected = UpsertTable(spark, f"{folder}/rejected", keep_all)
 
-    def apply_load(self, rows: DataFrame, load: Load) -> None:
-        """Merge one load of ``rows``. Loads may come in any order, twice, or overlapping."""
-        has_ticket = present("sk_ticket")
-        _take_once(self.rejected, rows.where(~has_ticket), load)
-        _take_once(self.current, rows.where(has_ticket).withColumn("rows_seen", F.lit(1)), load)
+    def catch_up(self, rows: DataFrame, boundaries: Sequence[date]) -> None:
+        """Bring both tables to the state of ``rows``, which are all that has been delivered."""
+        days, has_ticket = daily_loads(rows), present("sk_ticket")
+        counted = rows.where(has_ticket).withColumn("rows_seen", F.lit(1))
+        _catch_up(self.rejected, rows.where(~has_ticket), days, boundaries)
+        _catch_up(self.current, counted, days, boundaries)
 
 
 def membership_latest_upsert(
@@ -87,11 +120,10 @@ def membership_latest_upsert(
 
     The row that is greatest by ``PRECEDENCE`` wins whole, and ``rows_seen`` counts all of them.
 
-    Calling it again goes on with an unfinished load, and with the rows that have arrived since.
+    Calling it again goes on with an unfinished load, and with whatever has been delivered or
+    changed since, in any order and under any ``loaded_at``. The result is that of a fresh run.
     """
-    memberships = Warehouse.from_folder(spark, data_dir)["fact_membership"]
     tables = CurrentMemberships(spark, job_folder(spark, output_dir, "latest_memberships"))
-    for load in find_loads(memberships, boundaries):
-        tables.apply_load(memberships, load)
+    tables.catch_up(Warehouse.at(spark, data_dir)["fact_membership"], boundaries)
     tables.current.compact()
     return tables.current.read().select("sk_ticket", *PRECEDENCE, "rows_seen")

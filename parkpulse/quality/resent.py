@@ -50,4 +50,4 @@ def resent_revenue_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per park and month, comparing the dues of all deliveries with those of each transaction
     line as it was last sent.
     """
-    return measure_overstatement(Warehouse.from_folder(spark, data_dir))
+    return measure_overstatement(Warehouse.at(spark, data_dir))

@@ -1,15 +1,20 @@
 """Hand-worked cases of the quality jobs, and the tables that they write."""
 
-from pathlib import Path
+from itertools import permutations
 
 import pytest
 
 from parkpulse.defaults import LOAD_BOUNDARIES
 from parkpulse.quality.coverage import activity_outside_membership, revenue_outages
 from parkpulse.quality.keys import dimension_key_check
-from parkpulse.quality.latest import CurrentMemberships, find_loads, membership_latest_upsert
+from parkpulse.quality.latest import (
+    CurrentMemberships,
+    daily_loads,
+    join_days,
+    membership_latest_upsert,
+)
 from parkpulse.quality.quarantine import accepted_rows, membership_quarantine, quarantined_rows
-from parkpulse.sources.tables import StoredTable
+from parkpulse.sources.tables import UpsertTable
 from parkpulse.sources.warehouse import Warehouse
 from tests.support import (
     ABROAD,
@@ -30,18 +35,18 @@ from tests.support import (
 def test_accepted_and_quarantined_rows_are_the_input_also_after_a_rerun(spark, messy_dir, tmp_path):
     for _ in range(2):
         membership_quarantine(spark, messy_dir, str(tmp_path))
-    table = StoredTable(spark, f"{tmp_path}/screened_memberships")
-    both = accepted_rows(table.read()).union(quarantined_rows(table.read()).drop("reasons"))
+    screened = spark.read.parquet(f"{tmp_path}/screened_memberships")
+    both = accepted_rows(screened).union(quarantined_rows(screened).drop("reasons"))
     assert rows_of(both) == rows_of(Warehouse.from_folder(spark, messy_dir)["fact_membership"])
-    folders = {path.name for path in Path(*table.data_folders()).iterdir() if path.is_dir()}
+    folders = {path.name for path in (tmp_path / "screened_memberships").iterdir() if path.is_dir()}
     assert folders == {"verdict=accepted", "verdict=quarantined"}
 
 
 def test_loads_may_come_in_any_order_twice_and_after_a_stop(spark, messy_dir, tmp_path):
     memberships = Warehouse.from_folder(spark, messy_dir)["fact_membership"]
     tables = CurrentMemberships(spark, f"{tmp_path}/latest_memberships")
-    _, _, last_load = find_loads(memberships, LOAD_BOUNDARIES)
-    tables.apply_load(memberships, last_load)
+    _, _, last_load = join_days(daily_loads(memberships), LOAD_BOUNDARIES)
+    tables.catch_up(memberships.where(last_load.holds_row()), LOAD_BOUNDARIES)
     with stopping(at="current"), pytest.raises(Stopped):
         membership_latest_upsert(spark, messy_dir, str(tmp_path))
 
@@ -62,6 +67,40 @@ def test_a_later_run_takes_only_new_rows_even_with_other_boundaries(spark, wareh
     assert rows_of(current, "sk_date_termination", "rows_seen") == [("2026-06-30", 3)]
 
 
+@pytest.mark.parametrize("order", list(permutations(range(3))))
+def test_loads_delivered_in_any_order_are_only_merged(
+    spark, warehouse_of, tmp_path, monkeypatch, order
+):
+    monkeypatch.delattr(UpsertTable, "restate")
+    folder, arrivals = warehouse_of(), ["2025-12-31 23:59:59", "2026-01-01", "2026-05-15"]
+    for load in order:
+        about = {"loaded_at": arrivals[load], "cancel_days": load}
+        add_file(folder, "fact_membership", [member(n, None, **about) for n in (load, 9, None)])
+        current = membership_latest_upsert(spark, folder, str(tmp_path))
+    winners = [(0, 0, 1), (1, 1, 1), (2, 2, 1), (9, 2, 3)]
+    assert rows_of(current, "sk_ticket", "cancel_days", "rows_seen") == winners
+    rejected = CurrentMemberships(spark, f"{tmp_path}/latest_memberships").rejected
+    assert rows_of(rejected.read(), "cancel_days") == [(0,), (1,), (2,)]
+
+
+def test_a_load_that_changes_after_it_was_merged_is_restated(spark, warehouse_of, tmp_path):
+    def state():
+        current = membership_latest_upsert(spark, folder, str(tmp_path))
+        rejected = CurrentMemberships(spark, f"{tmp_path}/latest_memberships").rejected
+        return rows_of(current, "sk_ticket", "cancel_reason", "rows_seen"), rejected.read().count()
+
+    folder = warehouse_of(
+        fact_membership=[member(1, None, loaded_at=on) for on in ("2026-02-01", "2026-03-01")]
+    )
+    assert state() == ([(1, None, 2)], 0)
+    late = [member(ticket, None, reason="Lapsed", loaded_at="2026-03-01") for ticket in (1, None)]
+    file = add_file(folder, "fact_membership", [*late, member(2, None, loaded_at="2026-02-10")])
+    assert state() == ([(1, "Lapsed", 3), (2, None, 1)], 1)
+    corrected = [row | {"cancel_reason": "Cancel Assumed"} for row in late]
+    add_file(folder, "fact_membership", corrected).replace(file)
+    assert state() == ([(1, "Cancel Assumed", 3)], 1)
+
+
 def test_repeated_dimension_keys_are_reported(spark, warehouse_of, tmp_path):
     folder = warehouse_of(
         dim_booking=[(1, "In Store"), (1, None), (1, None), (2, None), (None, None), (None, None)],
@@ -69,8 +108,8 @@ def test_repeated_dimension_keys_are_reported(spark, warehouse_of, tmp_path):
     )
     summary = dimension_key_check(spark, folder, str(tmp_path))
     assert rows_of(summary.where("NOT passed")) == [("dim_booking", 6, 2, 2, 1, 1, False)]
-    report = StoredTable(spark, f"{tmp_path}/repeated_dimension_keys")
-    assert rows_of(report.read()) == [("dim_booking", 1, 3, 2)]
+    report = spark.read.parquet(f"{tmp_path}/repeated_dimension_keys")
+    assert rows_of(report) == [("dim_booking", 1, 3, 2)]
 
 
 def test_a_visit_is_covered_from_the_join_day_to_the_day_before_the_end(spark, warehouse_of):
