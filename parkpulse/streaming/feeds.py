@@ -14,10 +14,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parkpulse.functions.values import present
+from parkpulse.operators.frames import union_all
 from parkpulse.operators.merging import add_up, keep_newest
 from parkpulse.sources.files import is_file
 from parkpulse.sources.schemas import conform
-from parkpulse.sources.tables import UpsertTable, keep_all
+from parkpulse.sources.scratch import cached
+from parkpulse.sources.tables import UpsertTable
 from parkpulse.sources.warehouse import Warehouse, table_path
 
 FEED = "feed"
@@ -122,15 +124,11 @@ def _upsert_batches(
 
 
 def maintain_totals(
-    increments: DataFrame,
-    keys: Sequence[str],
-    folder: str,
-    pace: Pace,
-    refine: Callable[[DataFrame], DataFrame] = keep_all,
+    increments: DataFrame, keys: Sequence[str], folder: str, pace: Pace
 ) -> DataFrame:
-    """Add each batch, after ``refine``, to the totals by key at ``folder``; return the table."""
+    """Add each batch to the totals by key at ``folder``; return the table."""
     table = UpsertTable(increments.sparkSession, folder, partial(add_up, keys=keys))
-    return _upsert_batches(increments, table, pace, lambda rows, _: refine(rows))
+    return _upsert_batches(increments, table, pace, lambda rows, _: rows)
 
 
 def maintain_latest(restated: DataFrame, keys: Sequence[str], folder: str, pace: Pace) -> DataFrame:
@@ -143,6 +141,49 @@ def maintain_latest(restated: DataFrame, keys: Sequence[str], folder: str, pace:
     return stored.drop("revision")
 
 
+class RestatedCounts:
+    """Counts under ``folder`` that a later row can undo, and the standing rows that they rest on.
+
+    ``settle`` reduces the rows of each ``entity`` to those that stand. ``count_changes`` gives what
+    standing rows add to the counts by ``keys``, or with the sign -1 what takes that back.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        entity: str,
+        settle: Callable[[DataFrame], DataFrame],
+        keys: Sequence[str],
+        count_changes: Callable[[DataFrame, int], DataFrame],
+    ):
+        self.counts = UpsertTable(spark, f"{folder}/counts", partial(add_up, keys=keys))
+        self.standing = UpsertTable(spark, f"{folder}/standing", settle, range_key=entity)
+        self._entity, self._settle, self._count_changes = entity, settle, count_changes
+
+    def apply_batch(self, rows: DataFrame, batch: int) -> None:
+        """Take back what the batch's entities counted for, and count what stands for them now.
+
+        Both sides are cached: the touched ranges of the table are then scanned once, and the keys
+        of a batch that measures small are broadcast to them, rather than the table being shuffled.
+        """
+        if not self.standing.exists():
+            self._store(self._count_changes(self._settle(rows), 1), rows, batch)
+            return
+        with (
+            cached(rows) as arrived,
+            cached(self.standing.read_keys(arrived.select(self._entity))) as before,
+        ):
+            after = self._settle(union_all([arrived, before]))
+            changes = union_all([self._count_changes(before, -1), self._count_changes(after, 1)])
+            self._store(changes, arrived, batch)
+
+    def _store(self, changes: DataFrame, rows: DataFrame, batch: int) -> None:
+        """The counts go first, so a repeated batch still finds the rows that they came from."""
+        self.counts.upsert(changes, FEED, batch)
+        self.standing.upsert(rows, FEED, batch)
+
+
 def newly_counted(
     stream: DataFrame, keys: Sequence[str], entity: str, conditions: Mapping[str, Column]
 ) -> DataFrame:

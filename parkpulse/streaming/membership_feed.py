@@ -1,7 +1,6 @@
 """Jobs on the membership feed."""
 
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -15,13 +14,12 @@ from parkpulse.operators.frames import union_all
 from parkpulse.operators.intervals import Span, counted_once, level_changes, open_end
 from parkpulse.operators.joins import broadcast_if_small
 from parkpulse.operators.merging import add_up, keep_newest
-from parkpulse.sources.scratch import cached, job_folder
-from parkpulse.sources.tables import UpsertTable
+from parkpulse.sources.scratch import job_folder
 from parkpulse.sources.warehouse import Warehouse
 from parkpulse.streaming.feeds import (
     CATCH_UP,
-    FEED,
     Pace,
+    RestatedCounts,
     maintain_totals,
     newly_counted,
     open_feeds,
@@ -66,44 +64,6 @@ def _count_changes(standing: DataFrame, sign: int) -> DataFrame:
     return level_changes(standing.where(present(*PARK)), PARK, "day", spans)
 
 
-class LiveMembers:
-    """The counts per park under ``folder``, and the standing claims that they rest on.
-
-    Counts are stored as changes by day, so they stay right as days pass without a new row.
-    """
-
-    def __init__(self, spark: SparkSession, folder: str):
-        self.counts = UpsertTable(spark, f"{folder}/counts", partial(add_up, keys=PARK_DAY))
-        self.standing = UpsertTable(spark, f"{folder}/standing", standing_claims)
-
-    def apply_batch(self, claims: DataFrame, batch: int) -> None:
-        """Take back what the batch's tickets counted for, and count what stands for them now.
-
-        Both sides are cached: the table of claims is then scanned once, and the tickets of a batch
-        that measures small are broadcast to it, rather than the table being shuffled.
-        """
-        if not self.standing.exists():
-            self._store(_count_changes(standing_claims(claims), 1), claims, batch)
-            return
-        with (
-            cached(claims) as arrived,
-            cached(self.standing.read_keys(arrived.select("sk_ticket"))) as before,
-        ):
-            after = standing_claims(union_all([arrived, before]))
-            changes = union_all([_count_changes(before, -1), _count_changes(after, 1)])
-            self._store(changes, arrived, batch)
-
-    def _store(self, changes: DataFrame, claims: DataFrame, batch: int) -> None:
-        """The counts go first, so a repeated batch still finds the claims that they came from."""
-        self.counts.upsert(changes, FEED, batch)
-        self.standing.upsert(claims, FEED, batch)
-
-    def counts_on(self, day: date) -> DataFrame:
-        """Each park's ``tickets``, and its ``members_active`` on ``day``."""
-        so_far = self.counts.read().where(F.col("day") <= day).drop("day")
-        return add_up(so_far.fillna(0), PARK).where(F.col("tickets") > 0)
-
-
 def stream_active_members(
     spark: SparkSession,
     data_dir: str,
@@ -114,12 +74,14 @@ def stream_active_members(
     """Keep each park's tickets and members on ``as_of`` current, as newer rows replace older ones.
 
     A ticket goes by its rows with the greatest ``loaded_at``, which can end, move or revive it.
+    Counts are stored as changes by day, so they stay right as days pass without a new row.
     """
     folder = job_folder(spark, output_dir, "live_members")
-    live = LiveMembers(spark, folder)
+    live = RestatedCounts(spark, folder, "sk_ticket", standing_claims, PARK_DAY, _count_changes)
     claims = ticket_claims(open_feeds(spark, data_dir, pace, "fact_membership"))
     run_feed(claims, folder, pace, live.apply_batch)
-    return live.counts_on(as_of)
+    so_far = live.counts.read().where(F.col("day") <= as_of).drop("day")
+    return add_up(so_far.fillna(0), PARK).where(F.col("tickets") > 0)
 
 
 def stream_sock_attach(

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from parkpulse.measures.parks import PARK_MONTH
 from parkpulse.measures.revenue import dues_totals, labelled_lines
 from parkpulse.quality.resent import LINE_PRECEDENCE, is_usable_line, settle_lines
-from parkpulse.sources.scratch import job_folder
+from parkpulse.sources.scratch import cached, job_folder
 from parkpulse.sources.tables import UpsertTable, keep_all
 from parkpulse.streaming.feeds import CATCH_UP, FEED, Pace, maintain_latest, open_feeds, run_feed
 
@@ -15,14 +15,15 @@ class RevenueLanding:
     """The table of transaction lines under ``folder``, and that of the rows refused from it."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.lines = UpsertTable(spark, f"{folder}/lines", settle_lines)
+        self.lines = UpsertTable(spark, f"{folder}/lines", settle_lines, "transactionlineid")
         self.quarantine = UpsertTable(spark, f"{folder}/quarantine", keep_all)
 
     def apply_batch(self, rows: DataFrame, batch: int) -> None:
         """Upsert whole rows by line; those without a day or a location go to the quarantine."""
         usable = is_usable_line()
-        self.quarantine.upsert(rows.where(~usable), FEED, batch)
-        self.lines.upsert(rows.where(usable).withColumn("deliveries", F.lit(1)), FEED, batch)
+        with cached(rows) as arrived:
+            self.quarantine.upsert(arrived.where(~usable), FEED, batch)
+            self.lines.upsert(arrived.where(usable).withColumn("deliveries", F.lit(1)), FEED, batch)
 
 
 def stream_revenue_ingest(

@@ -1,33 +1,55 @@
-"""Jobs on the feed of survey answers."""
+"""Jobs on the feeds of surveys and their answers."""
 
-from functools import partial
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from parkpulse.functions.values import present
 from parkpulse.measures.parks import PARK
-from parkpulse.measures.satisfaction import from_members, overall_answers
-from parkpulse.operators.frames import one_row_each
-from parkpulse.operators.joins import balanced_join
-from parkpulse.sources.scratch import job_folder, materialize
+from parkpulse.measures.satisfaction import is_member_survey, overall_answers
+from parkpulse.operators.frames import one_row_each, union_all
+from parkpulse.sources.scratch import job_folder
 from parkpulse.sources.warehouse import Warehouse
-from parkpulse.streaming.feeds import CATCH_UP, Pace, maintain_totals, newly_counted, open_feeds
+from parkpulse.streaming.feeds import CATCH_UP, Pace, RestatedCounts, open_feeds, run_feed
 
 PERIOD_WEEKS = 4
 PARK_PERIOD = ["period_start", *PARK]
+VERDICTS = ["satisfied", "dissatisfied"]
 
 
-def _members_only(batch: DataFrame, data_dir: str) -> DataFrame:
-    """The batch's counts for member surveys.
+def survey_flags(warehouse: Warehouse) -> DataFrame:
+    """What each row says of its survey: how it was answered in a park and week, or who by."""
+    day, score = F.col("sk_date_survey"), F.col("responsenumeric")
+    answers = overall_answers(warehouse).select(
+        "sk_survey",
+        F.date_sub(day, F.weekday(day)).alias("monday"),
+        *PARK,
+        score.isin("4", "5").alias("satisfied"),
+        score.isin("1", "2").alias("dissatisfied"),
+    )
+    by_members = warehouse["dim_survey"].where(is_member_survey())
+    flags = union_all([answers, by_members.select("sk_survey", F.lit(True).alias("by_member"))])
+    return flags.where(present("sk_survey"))
 
-    The survey dimension grows with the feed, so it is opened anew for each batch, and cut down to
-    the batch's surveys before it is shuffled.
-    """
-    per_survey = materialize(batch)
-    warehouse = Warehouse.from_folder(batch.sparkSession, data_dir)
-    arrived = per_survey.select("sk_survey").distinct()
-    surveys = balanced_join(warehouse["dim_survey"], arrived, ["sk_survey"], "left_semi")
-    return from_members(warehouse.replacing(dim_survey=surveys), per_survey).drop("sk_survey")
+
+def _settle(flags: DataFrame) -> DataFrame:
+    any_row = (F.bool_or(name).alias(name) for name in (*VERDICTS, "by_member"))
+    return flags.groupBy("sk_survey", "monday", *PARK).agg(*any_row)
+
+
+def _count_changes(standing: DataFrame, sign: int) -> DataFrame:
+    """What the members' surveys in ``standing`` add to their periods, or with -1 take back."""
+    periods = [{"period_start": F.date_sub("monday", 7 * weeks)} for weeks in range(PERIOD_WEEKS)]
+    counts = {"surveys": F.count("*")} | {name: F.count_if(name) for name in VERDICTS}
+    by_member = F.bool_or("by_member").over(Window.partitionBy("sk_survey"))
+    return (
+        standing.withColumn("by_member", by_member)
+        .where(F.col("by_member") & present("monday"))
+        .select("*", one_row_each(periods))
+        .groupBy("sk_survey", *PARK_PERIOD)
+        .agg(*(F.bool_or(name).alias(name) for name in VERDICTS))
+        .groupBy(*PARK_PERIOD)
+        .agg(*((count * sign).alias(name) for name, count in counts.items()))
+    )
 
 
 def stream_osat_rolling(
@@ -36,24 +58,11 @@ def stream_osat_rolling(
     """Follow members' overall satisfaction per park, over four weeks from each Monday.
 
     A survey is satisfied with a score of 4 or 5, and dissatisfied with 1 or 2. It counts once in a
-    period, and only if the survey dimension knows it as a member's when its answer arrives.
+    period. The survey dimension is read as a feed too: answers wait until it names their survey as
+    a member's, however late, and then count in their own periods.
     """
-    day, score = F.col("sk_date_survey"), F.col("responsenumeric")
-    mondays = [
-        {"period_start": F.date_sub(day, F.weekday(day) + 7 * weeks)}
-        for weeks in range(PERIOD_WEEKS)
-    ]
-    verdicts = {
-        "surveys": F.lit(True),
-        "satisfied": score.isin("4", "5"),
-        "dissatisfied": score.isin("1", "2"),
-    }
-    feed = overall_answers(open_feeds(spark, data_dir, pace, "fact_survey_response"))
-    answers = feed.select("*", one_row_each(mondays))
-    return maintain_totals(
-        newly_counted(answers, PARK_PERIOD, "sk_survey", verdicts),
-        PARK_PERIOD,
-        job_folder(spark, output_dir, "rolling_satisfaction"),
-        pace,
-        refine=partial(_members_only, data_dir=data_dir),
-    )
+    folder = job_folder(spark, output_dir, "rolling_satisfaction")
+    live = RestatedCounts(spark, folder, "sk_survey", _settle, PARK_PERIOD, _count_changes)
+    feeds = open_feeds(spark, data_dir, pace, "fact_survey_response", "dim_survey")
+    run_feed(survey_flags(feeds), folder, pace, live.apply_batch)
+    return live.counts.read()

@@ -9,7 +9,9 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from parkpulse.jobs import JOBS
+from parkpulse.sources.files import Folder
 from parkpulse.sources.schemas import FACTS, SCHEMAS
+from parkpulse.sources.scratch import shared_folder
 from parkpulse.sources.tables import UpsertTable
 from parkpulse.sources.warehouse import table_path
 from parkpulse.streaming.feeds import AS_STORED, STATE_SETTINGS, Pace
@@ -41,6 +43,7 @@ def test_batches_merges_and_stops_do_not_change_the_result(
     spark, warehouse_of, tmp_path, monkeypatch, name
 ):
     monkeypatch.setattr("parkpulse.sources.tables.PARTS_PER_MERGE", 2)
+    monkeypatch.setattr("parkpulse.sources.tables.KEY_BITS_PER_RANGE", 6)
     tables = messy_tables(seed=11)
     folder = warehouse_of(**tables | {fact: tables[fact][::3] for fact in FACTS})
 
@@ -166,6 +169,19 @@ def test_an_alert_is_raised_by_time_alone_and_withdrawn_by_a_timely_payment(deli
     assert alerts("2025-06-01", event(1, "2025-02-03", "Paid")) == []
 
 
+def test_answers_wait_for_their_survey_and_leave_no_scratch_tables(spark, deliver):
+    def counts(table, *rows):
+        return [row[2:] for row in deliver(stream_osat_rolling, table, *rows)]
+
+    scratch = Folder(spark, shared_folder(spark))
+    before = scratch.names()
+    assert counts("fact_survey_response", answer(1, "5"), answer(2, "4")) == []
+    assert counts("dim_survey", (1, "Yes"), (2, "No")) == [(1, 1, 0)] * 4
+    assert counts("fact_survey_response", answer(1, "1"), answer(1, "5")) == [(1, 1, 1)] * 4
+    assert counts("dim_survey", (1, "Yes"), (2, "Yes")) == [(2, 2, 1)] * 4
+    assert scratch.names() == before
+
+
 def test_a_running_job_learns_of_surveys_that_are_added_later(spark, warehouse_of, tmp_path):
     folder = warehouse_of(fact_survey_response=[answer(1, "1")])
     with ThreadPoolExecutor(1) as pool:
