@@ -89,4 +89,4 @@ def osat_driver_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per aspect and one for the constant, with the number of surveys behind the fit. The
     weights are null if the answers do not determine them.
     """
-    return weigh_aspects(Warehouse.from_folder(spark, data_dir))
+    return weigh_aspects(Warehouse.at(spark, data_dir))

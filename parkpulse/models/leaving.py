@@ -186,7 +186,7 @@ def first_month_churn_model(
     tested on, or is too young for a ``label``. The model and its quality go to
     ``first_month_churn``.
     """
-    cases = first_month_cases(Warehouse.from_folder(spark, data_dir), as_of)
+    cases = first_month_cases(Warehouse.at(spark, data_dir), as_of)
     return _predict(cases, ["sk_ticket"], job_folder(spark, output_dir, "first_month_churn"))
 
 
@@ -198,7 +198,7 @@ def active_churn_risk_model(
     One row per month end and ticket; the newest month is the 'score' split, without a ``label``.
     The model and its quality go to ``active_churn_risk``.
     """
-    cases = monthly_cases(Warehouse.from_folder(spark, data_dir), as_of)
+    cases = monthly_cases(Warehouse.at(spark, data_dir), as_of)
     folder = job_folder(spark, output_dir, "active_churn_risk")
     return _predict(cases, ["month_end", "sk_ticket"], folder)
 
@@ -212,4 +212,4 @@ def member_lifetime_model(
     model and its quality go to ``member_lifetime``.
     """
     folder = job_folder(spark, output_dir, "member_lifetime")
-    return predict_lifetimes(Warehouse.from_folder(spark, data_dir), as_of, folder)
+    return predict_lifetimes(Warehouse.at(spark, data_dir), as_of, folder)

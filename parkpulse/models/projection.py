@@ -14,8 +14,8 @@ from parkpulse.functions.values import money, present, rate
 from parkpulse.measures.parks import PARK, PARK_MONTH, by_park
 from parkpulse.measures.revenue import sum_dues
 from parkpulse.operators.frames import one_row_each
+from parkpulse.sources.published import publish
 from parkpulse.sources.scratch import job_folder, materialize
-from parkpulse.sources.tables import StoredTable
 from parkpulse.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -164,7 +164,7 @@ def member_base_projection(spark: SparkSession, data_dir: str, as_of: date = AS_
 
     Survival is the company's over the last year, and intake the park's own monthly mean.
     """
-    warehouse = Warehouse.from_folder(spark, data_dir)
+    warehouse = Warehouse.at(spark, data_dir)
     memberships = by_park(warehouse, warehouse["fact_membership"])
     profile = materialize(age_profile(memberships, last_complete_month(as_of)))
     return project_members(profile, PROJECTED_MONTHS)
@@ -178,9 +178,10 @@ def recurring_dues_forecast(
     The error of the forecast and of both baselines goes to the table ``dues_forecast_errors``.
     """
     cutoff = end_of_month(last_complete_month(as_of), -CHECKED_MONTHS)
-    forecasts = StoredTable(spark, job_folder(spark, output_dir, "dues_forecast")).replace(
-        forecast_dues(Warehouse.from_folder(spark, data_dir), cutoff)
+    forecasts = publish(
+        forecast_dues(Warehouse.at(spark, data_dir), cutoff),
+        job_folder(spark, output_dir, "dues_forecast"),
     )
-    report = StoredTable(spark, job_folder(spark, output_dir, "dues_forecast_errors"))
-    log.info("%s: %s", report.path, report.replace(forecast_errors(forecasts)).collect())
+    report = job_folder(spark, output_dir, "dues_forecast_errors")
+    log.info("%s: %s", report, publish(forecast_errors(forecasts), report).collect())
     return forecasts.drop("park_mean", "last_month")

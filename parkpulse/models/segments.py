@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from parkpulse.defaults import AS_OF
 from parkpulse.functions.rules import DAYS_PER_MONTH, is_active_on
 from parkpulse.functions.values import or_zero, present
+from parkpulse.sources.published import publish
 from parkpulse.sources.scratch import job_folder, materialize
-from parkpulse.sources.tables import StoredTable
 from parkpulse.sources.warehouse import Warehouse
 
 SEGMENTS = 5
@@ -53,8 +53,8 @@ def _cluster(points: DataFrame) -> KMeansModel:
     for seed, start in enumerate(["k-means||", *["random"] * RANDOM_STARTS]):
         model = k_means.setSeed(seed).setInitMode(start).fit(points)
         if sum(size > 0 for size in model.summary.clusterSizes) == wanted:
-            break
-    return model
+            return model
+    raise RuntimeError(f"each of {RANDOM_STARTS + 1} starts of k-means left a segment empty")
 
 
 def assign_segments(members: DataFrame) -> DataFrame:
@@ -81,9 +81,9 @@ def member_segments(
     One row per ticket, with the three features that it is grouped by. Segments are numbered from
     the shortest mean tenure to the longest.
     """
-    segmented = assign_segments(describe_members(Warehouse.from_folder(spark, data_dir), as_of))
+    segmented = assign_segments(describe_members(Warehouse.at(spark, data_dir), as_of))
     profiles = segmented.groupBy("segment").agg(
         F.count("*").alias("members"), *(F.avg(name).alias(f"mean_{name}") for name in FEATURES)
     )
-    StoredTable(spark, job_folder(spark, output_dir, "segment_profiles")).replace(profiles)
+    publish(profiles, job_folder(spark, output_dir, "segment_profiles"))
     return segmented

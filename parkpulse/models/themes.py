@@ -1,22 +1,12 @@
 """Themes in members' free-text comments, found from the text alone.
 
 Words that keep turning up in the same comments form a theme, whatever their language. They are
-grouped by spectral clustering of the comment-word graph (Dhillon, 2001), which suits comments of a
-few words better than a topic model does. Spark makes the passes over the comments; only the model,
-which ``VOCABULARY_WORDS`` bounds, is handled locally.
+grouped by spectral clustering, which suits comments of a few words better than a topic model does.
+Every word but the stop words takes part, however rare.
 """
 
-from collections.abc import Sequence
-
-import numpy as np
-from pyspark.ml.feature import (
-    PCA,
-    CountVectorizerModel,
-    ElementwiseProduct,
-    Normalizer,
-    StopWordsRemover,
-)
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.ml.feature import StopWordsRemover
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from parkpulse.measures.parks import PARK_MONTH, by_park_month
@@ -26,20 +16,17 @@ from parkpulse.measures.satisfaction import (
     overall_answers,
     score,
 )
+from parkpulse.models.word_clusters import cluster_words
 from parkpulse.operators.joins import balanced_join
 from parkpulse.sources.scratch import materialize
 from parkpulse.sources.warehouse import Warehouse
 
-THEMES = 10
+THEMES = 12
 KEYWORDS = 8
-VOCABULARY_WORDS = 2000
-MIN_COMMENTS_PER_WORD = 3
 STOP_WORD_LANGUAGES = ("english", "french", "spanish")
 # Runs of letters; Chinese has no spaces, and most of its words are two characters long.
 WORD_PATTERN = r"\p{IsHan}{1,2}|[\p{L}\p{M}&&[^\p{IsHan}]]{2,}"
 NO_THEME = "(other)"
-CLUSTER_STARTS = 30
-CLUSTER_ITERATIONS = 20
 
 
 def member_comments(warehouse: Warehouse) -> DataFrame:
@@ -66,68 +53,41 @@ def member_comments(warehouse: Warehouse) -> DataFrame:
     return balanced_join(remover.transform(comments).drop("tokens"), surveys, ["sk_survey"])
 
 
-def _unit_rows(matrix: np.ndarray) -> np.ndarray:
-    return matrix / np.linalg.norm(matrix, axis=1, keepdims=True).clip(min=1e-12)
-
-
-def _cluster_directions(points: np.ndarray, clusters: int) -> np.ndarray:
-    """A label per unit vector: the best of several seeded runs of spherical k-means."""
-    random = np.random.default_rng(0)
-
-    def run() -> np.ndarray:
-        centres = random.choice(points, clusters, replace=False)
-        for _ in range(CLUSTER_ITERATIONS):
-            membership = np.eye(clusters)[(points @ centres.T).argmax(axis=1)]
-            centres = _unit_rows(membership.T @ points)
-        return points @ centres.T
+def name_themes(words: DataFrame) -> DataFrame:
+    """Each cluster's commonest words as ``keywords``, and its number from 1 as ``theme``."""
+    commonest = Window.partitionBy("cluster").orderBy(F.desc("texts"), "word")
+    keywords = F.array_join(F.sort_array(F.collect_list(F.struct("place", "word")))["word"], ", ")
+    return (
+        words.withColumn("place", F.row_number().over(commonest))
+        .where(F.col("place") <= KEYWORDS)
+        .groupBy("cluster")
+        .agg(keywords.alias("keywords"), F.max("texts").alias("texts"))
+        .withColumn("theme", F.row_number().over(Window.orderBy(F.desc("texts"), "keywords")))
+    )
 
-    runs = (run() for _ in range(CLUSTER_STARTS))
-    return max(runs, key=lambda closeness: closeness.max(axis=1).sum()).argmax(axis=1)
 
+def with_main_cluster(comments: DataFrame, words: DataFrame) -> DataFrame:
+    """Each comment with the ``cluster`` of most of its words; null if it has no word.
 
-def discover_themes(comments: DataFrame, themes: int = THEMES) -> list[list[str]]:
-    """The common words in up to ``themes`` groups, with frequent words and their groups first."""
-    vocabulary = (
-        comments.select(F.explode("words").alias("word"), F.size("words").alias("length"))
-        .groupBy("word")
-        .agg(F.count("*").alias("comments"), F.sum(1 / F.col("length")).alias("mass"))
-        .where(F.col("comments") >= MIN_COMMENTS_PER_WORD)
-        .orderBy(F.desc("comments"), "word")
-        .take(VOCABULARY_WORDS)
+    A tie goes to the cluster of its commonest word.
+    """
+    comment = [name for name in comments.columns if name != "words"]
+    used = comments.select(*comment, F.explode_outer("words").alias("word"))
+    votes = F.struct(F.count("*"), F.max("texts"), F.max(F.xxhash64("word"))).alias("votes")
+    return (
+        balanced_join(used, words, ["word"], "left")
+        .groupBy(*comment, "cluster")
+        .agg(votes)
+        .groupBy(*comment)
+        .agg(F.max_by("cluster", "votes").alias("cluster"))
     )
-    words = [entry["word"] for entry in vocabulary]
-    if len(words) <= themes:
-        return [[word] for word in words]
-
-    # Each comment shares one unit of weight among its words, so a long rant cannot dominate.
-    root_mass = np.sqrt([entry["mass"] for entry in vocabulary])
-    vectors = comments
-    for stage in (
-        CountVectorizerModel.from_vocabulary(words, "words", "present"),
-        Normalizer(p=1.0, inputCol="present", outputCol="shares"),
-        ElementwiseProduct(scalingVec=1 / root_mass, inputCol="shares", outputCol="features"),
-    ):
-        vectors = stage.transform(vectors)
-    axes = PCA(k=themes - 1, inputCol="features").fit(vectors).pc.toArray()
-    positions = np.column_stack([root_mass / np.linalg.norm(root_mass), axes])
-    groups: dict[int, list[str]] = {}
-    for word, label in zip(words, _cluster_directions(_unit_rows(positions), themes)):
-        groups.setdefault(label, []).append(word)
-    return list(groups.values())
-
-
-def _main_theme(themes: Sequence[Sequence[str]]) -> Column:
-    """The number of the theme with most of a comment's words, from 1; 0 if it has none of them."""
-    lexicons = (F.split(F.lit(" ".join(words)), " ") for words in themes)
-    hits = F.array(F.lit(0), *(F.size(F.array_intersect(words, "words")) for words in lexicons))
-    return (F.array_position(hits, F.array_max(hits)) - 1).cast("int")
 
 
 def track_themes(warehouse: Warehouse, theme_count: int = THEMES) -> DataFrame:
     """Comments per park-month and main theme, with their authors' and all members' mean score."""
-    comments = materialize(member_comments(warehouse))
-    themes = discover_themes(comments, theme_count)
-    keywords = F.lit([NO_THEME, *(", ".join(words[:KEYWORDS]) for words in themes)])
+    numbered = member_comments(warehouse).withColumn("comment", F.monotonically_increasing_id())
+    comments = materialize(numbered)
+    words = materialize(cluster_words(comments, theme_count))
     per_survey = (
         overall_answers(warehouse)
         .groupBy(*PARK_MONTH, "sk_survey")
@@ -140,13 +100,16 @@ def track_themes(warehouse: Warehouse, theme_count: int = THEMES) -> DataFrame:
     )
     share = F.col("comments") / F.sum("comments").over(Window.partitionBy(*PARK_MONTH))
     return (
-        comments.groupBy(*PARK_MONTH, _main_theme(themes).alias("theme"))
+        with_main_cluster(comments, words)
+        .groupBy(*PARK_MONTH, "cluster")
         .agg(F.count("*").alias("comments"), F.avg("score").alias("theme_satisfaction"))
+        .join(name_themes(words), "cluster", "left")
+        .fillna({"theme": 0, "keywords": NO_THEME})
         .join(everyone, PARK_MONTH, "left")
         .select(
             *PARK_MONTH,
             "theme",
-            F.get(keywords, "theme").alias("keywords"),
+            "keywords",
             "comments",
             share.alias("share_of_comments"),
             "theme_satisfaction",
@@ -161,4 +124,4 @@ def survey_comment_themes(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per park, month and theme, named by its ``keywords``. ``theme_satisfaction`` is the mean
     overall score of those who wrote on it, ``park_satisfaction`` that of all members who answered.
     """
-    return track_themes(Warehouse.from_folder(spark, data_dir))
+    return track_themes(Warehouse.at(spark, data_dir))

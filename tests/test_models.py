@@ -1,6 +1,7 @@
 """Models: their cases against SQL, their accuracy on held-out rows, and freedom from leaks."""
 
 import random
+from itertools import product
 from datetime import date
 
 import numpy as np
@@ -150,7 +151,7 @@ def test_monthly_traits_and_forecasts_ignore_everything_dated_later(spark, messy
 
 def test_the_dues_forecast_beats_both_baselines(spark, sample_dir, tmp_path):
     checked = recurring_dues_forecast(spark, sample_dir, str(tmp_path)).dropna().toPandas()
-    report = StoredTable(spark, f"{tmp_path}/dues_forecast_errors").read()
+    report = spark.read.parquet(f"{tmp_path}/dues_forecast_errors")
     errors = dict(rows_of(report, "method", "absolute_error"))
     missed_by = (checked.forecast - checked.actual.astype(float)).abs().sum()
     assert errors["forecast"] == pytest.approx(missed_by)
@@ -166,7 +167,7 @@ def test_segments_are_compact_and_profiled(spark, sample_dir, tmp_path):
     assert members.groupby("segment").tenure_days.mean().is_monotonic_increasing
     assert (distances.argmin(axis=1) == members.segment).mean() >= 0.95
     assert distances[members.index, members.segment].sum() <= points.size / 2
-    profiles = StoredTable(spark, f"{tmp_path}/segment_profiles").read()
+    profiles = spark.read.parquet(f"{tmp_path}/segment_profiles")
     assert dict(rows_of(profiles, "segment", "members")) == members.segment.value_counts().to_dict()
 
 
@@ -222,6 +223,25 @@ def test_planted_themes_are_found_across_languages_and_to_the_end_of_a_text(spar
     assert {(row["comments"], row["park_satisfaction"]) for row in themes} == {(20, 3)}
 
 
+def test_a_theme_of_rare_words_is_found_among_thousands_of_commoner_ones(spark, warehouse_of):
+    # The comments are made up for the test: 5,200 words are in 12 each, the planted ones in 10.
+    dice = random.Random(6)
+    common = ["zq" + "".join(letters) for letters in product("abcdefghij", repeat=4)][:5200]
+    texts = ["broken trampoline injury"] * 10
+    for topic in (common[:2600], common[2600:]) * 12:
+        shuffled = dice.sample(topic, len(topic))
+        texts += [" ".join(shuffled[start::26]) for start in range(26)]
+    folder = warehouse_of(
+        fact_survey_response=[
+            answer(survey, None, COMMENT, responsetext=text) for survey, text in enumerate(texts)
+        ],
+        dim_survey=[(survey, "Yes") for survey in range(len(texts))],
+    )
+    themes = rows_of(survey_comment_themes(spark, folder), "keywords", "comments")
+    assert ("broken, injury, trampoline", 10) in themes
+    assert sum(comments for keywords, comments in themes if keywords.startswith("zq")) == 624
+
+
 @pytest.mark.parametrize("data", ["sample_dir", "messy_dir", "empty_dir"])
 def test_every_member_comment_is_counted_under_one_theme(spark, request, data):
     folder = request.getfixturevalue(data)
