@@ -9,11 +9,13 @@ from parkpulse.measures.addons import addon_sales
 from parkpulse.measures.parks import PARK, PARK_MONTH
 from parkpulse.measures.socks import booked_goods, booked_joiners
 from parkpulse.operators.counting import count_distinct_where
+from parkpulse.operators.frames import spread, union_all
 from parkpulse.operators.joins import balanced_join
 from parkpulse.sources.scratch import materialize
 from parkpulse.sources.warehouse import Warehouse
 
 MIN_BASKETS = 5
+BLOCK_PRODUCTS = 256
 
 
 def compare_sellers(warehouse: Warehouse) -> DataFrame:
@@ -69,23 +71,39 @@ def basket_items(warehouse: Warehouse) -> DataFrame:
     )
 
 
-def _count_together(items: DataFrame) -> DataFrame:
-    """Baskets per pair of products, counted over distinct basket tails instead of over bookings.
+def block_pairs(items: DataFrame) -> DataFrame:
+    """Two blocks of products, ``near`` and ``far``, with the ``count`` of baskets that hold both.
 
-    A basket is no larger than the product range. Equal baskets are counted once, and so are equal
-    tails, so the pairs made grow with the variety of baskets rather than with their number.
+    A basket is cut by hash into blocks of about ``BLOCK_PRODUCTS``, and each pair of its blocks is
+    one row. So no task holds a large basket, or makes all of its pairs. Equal blocks count once.
     """
-    tail = F.slice("basket", F.col("position") + 2, F.size("basket"))
+    blocks_needed = F.ceil(F.count("*") / BLOCK_PRODUCTS).alias("blocks")
+    sizes = items.groupBy("sk_booking").agg(blocks_needed, F.count("*").alias("size"))
+    block = F.pmod(F.xxhash64("sk_product"), F.col("blocks")).alias("block")
+    blocks = materialize(
+        balanced_join(items, sizes, ["sk_booking"], counted_in="size")
+        .groupBy("sk_booking", "blocks", block)
+        .agg(F.sort_array(F.collect_set("sk_product")).alias("near"))
+    )
+    of_large = blocks.where(F.col("blocks") > 1)
+    offers = of_large.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    lower = offers.where(F.col("block") < F.col("other"))
+    upper = offers.where(F.col("block") > F.col("other")).selectExpr(
+        "sk_booking", "other AS block", "block AS other", "near AS far"
+    )
+    across = lower.join(upper, ["sk_booking", "block", "other"])
+    return union_all([blocks, across]).groupBy("near", "far").count()
+
+
+def _count_together(items: DataFrame) -> DataFrame:
+    """Baskets per pair of products. A block without a ``far`` one is paired within itself."""
+    partners = F.coalesce("far", F.slice("near", F.col("position") + 2, F.size("near")))
+    pair = F.least("one", "other").alias("product_a"), F.greatest("one", "other").alias("product_b")
     return (
-        items.groupBy("sk_booking")
-        .agg(F.sort_array(F.collect_set("sk_product")).alias("basket"))
-        .groupBy("basket")
-        .count()
-        .select("*", F.posexplode("basket").alias("position", "product_a"))
-        .groupBy("product_a", tail.alias("tail"))
-        .agg(F.sum("count").alias("count"))
-        .select("product_a", F.explode("tail").alias("product_b"), "count")
-        .groupBy("product_a", "product_b")
+        spread(block_pairs(items), "near", "far")
+        .select("*", F.posexplode("near").alias("position", "one"))
+        .select("one", F.explode(partners).alias("other"), "count")
+        .groupBy(*pair)
         .agg(F.sum("count").alias("together"))
     )
 
@@ -125,7 +143,7 @@ def seller_addon_abuse(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A share far above the colleagues' suggests that the cheap adult plan is being sold for children.
     """
-    return compare_sellers(Warehouse.from_folder(spark, data_dir))
+    return compare_sellers(Warehouse.at(spark, data_dir))
 
 
 def sock_attach_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,7 +152,7 @@ def sock_attach_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     Per park and join month, ``socks_at_least`` gives each day admission a pair first, while
     ``socks_at_most`` is the snapshot's figure.
     """
-    return bracket_socks(Warehouse.from_folder(spark, data_dir))
+    return bracket_socks(Warehouse.at(spark, data_dir))
 
 
 def signup_product_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -142,4 +160,4 @@ def signup_product_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
 
     One row per pair found on at least five bookings. A ``lift`` of 1 is what chance would give.
     """
-    return measure_affinity(Warehouse.from_folder(spark, data_dir))
+    return measure_affinity(Warehouse.at(spark, data_dir))

@@ -2,6 +2,10 @@
 
 from decimal import Decimal
 
+import random
+from collections import Counter
+from itertools import combinations
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -17,11 +21,10 @@ from parkpulse.analysis.loyalty import (
 from parkpulse.analysis.member_base import paused_members
 from parkpulse.analysis.park_performance import tenure_adjusted_churn
 from parkpulse.analysis.pass_history import dunning_recovery
-from parkpulse.analysis.sales import signup_product_affinity
+from parkpulse.analysis.sales import basket_items, block_pairs, signup_product_affinity
 from parkpulse.analysis.upgrades import upgrade_chains
 from parkpulse.analysis.visits import approx_visiting_members, estimate_visitors, sketch_visitors
 from parkpulse.definitions import definition
-from parkpulse.sources.tables import StoredTable
 from parkpulse.sources.warehouse import Warehouse
 from tests.support import (
     FRONT_DESK,
@@ -107,7 +110,7 @@ def test_a_park_is_not_blamed_for_having_new_members(spark, warehouse_of):
 
 def test_the_follow_up_table_lists_every_unbilled_booking(spark, messy_dir, tmp_path):
     unbilled_memberships(spark, messy_dir, str(tmp_path))
-    follow_up = StoredTable(spark, f"{tmp_path}/unbilled_bookings").read()
+    follow_up = spark.read.parquet(f"{tmp_path}/unbilled_bookings")
     assert assert_matches_definition(follow_up, "unbilled_bookings", messy_dir) > 0
 
 
@@ -198,6 +201,24 @@ def test_a_catch_all_basket_counts_without_yielding_all_its_pairs(spark, warehou
     assert pairs == [(1, 2, 5, 6, 6, pytest.approx(5 * len(baskets) / 36))]
 
 
+def test_large_baskets_are_paired_block_by_block(spark, warehouse_of, monkeypatch):
+    monkeypatch.setattr("parkpulse.analysis.sales.BLOCK_PRODUCTS", 16)
+    baskets = [random.Random(seed).sample(range(300), 200) for seed in range(9)] + [[1, 2], [1, 2]]
+    folder = warehouse_of(
+        fact_membership=[{"sk_booking": booking} for booking in range(len(baskets))],
+        fact_revenue=[
+            line(None, sk_booking=booking, sk_product=product, ticketquantity=1)
+            for booking, basket in enumerate(baskets)
+            for product in basket
+        ],
+    )
+    together = Counter(pair for basket in baskets for pair in combinations(sorted(basket), 2))
+    found = [row[:3] for row in rows_of(signup_product_affinity(spark, folder))]
+    assert found == sorted((*pair, count) for pair, count in together.items() if count >= 5)
+    blocks = block_pairs(basket_items(Warehouse.from_folder(spark, folder)))
+    assert max(rows_of(blocks, F.size("near"))) < (40,)
+
+
 def test_failed_retries_belong_to_one_dunning_case(spark, warehouse_of):
     failures = ["2025-01-01", "2025-01-05", "2025-02-03", "2025-02-04"]
     log = [event(1, "2025-02-03", "Paid"), *(event(1, on, "Payment Failed") for on in failures)]
@@ -218,7 +239,7 @@ def test_visitor_estimates_are_close_and_need_only_the_sketches(spark, request,
     assert [row[:2] for row in estimates] == sorted(exact)
     for area, period, estimate in estimates:
         assert estimate == pytest.approx(exact[area, period], rel=0.05, abs=3)
-    sketches = StoredTable(spark, f"{tmp_path}/visitor_sketches").read()
+    sketches = spark.read.parquet(f"{tmp_path}/visitor_sketches")
     assert rows_of(estimate_visitors(sketches)) == estimates
 
 
