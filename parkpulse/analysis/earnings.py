@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from parkpulse.defaults import AS_OF
 from parkpulse.functions.dates import shifted_month
-from parkpulse.functions.rules import is_upgraded, left_in_first_cycle
+from parkpulse.functions.rules import is_upgraded, left_in_first_cycle, matures_on
 from parkpulse.functions.values import money, present, rate
 from parkpulse.measures.active import dated_memberships
 from parkpulse.measures.parks import PARK, PARK_MONTH
@@ -43,7 +43,7 @@ def defer_dues(warehouse: Warehouse, as_of: date) -> DataFrame:
     return on_spine(ledger, as_of)
 
 
-def compare_offers(warehouse: Warehouse) -> DataFrame:
+def compare_offers(warehouse: Warehouse, as_of: date) -> DataFrame:
     """Members, early leavers and dues per join month and offer.
 
     Tickets are pooled by plan, month and price before they meet their plan's usual dues, so the
@@ -58,14 +58,16 @@ def compare_offers(warehouse: Warehouse) -> DataFrame:
     discounted = F.col("price") * (2 * F.col("plan_rows")) < F.col("plan_dues")
     offer = F.when(discounted, "promotion").when(~discounted, "full_price").otherwise("unknown")
     initial, recurring = money(F.sum("initial")), money(F.sum("recurring"))
+    is_mature = matures_on("cohort_month", 1) <= as_of
     return (
-        memberships.groupBy("sk_ticket")
+        memberships.where(~is_upgraded())
+        .groupBy("sk_ticket")
         .agg(
             F.last_day(F.min("sk_date_join")).alias("cohort_month"),
             F.min("sk_product").alias("sk_product"),
             F.min("pay_initial").alias("price"),
             F.max(F.col("recurr_avg_dues") * F.col("recurr_pay_count")).alias("recurring"),
-            F.bool_or(left_in_first_cycle() & ~is_upgraded()).alias("left_early"),
+            F.bool_or(left_in_first_cycle()).alias("left_early"),
         )
         .groupBy("cohort_month", "sk_product", "price")
         .agg(
@@ -78,7 +80,7 @@ def compare_offers(warehouse: Warehouse) -> DataFrame:
         .groupBy("cohort_month", offer.alias("offer"))
         .agg(
             F.sum("members").alias("members"),
-            F.sum("left_early").alias("churn_first_month"),
+            F.when(is_mature, F.sum("left_early")).alias("churn_first_month"),
             initial.alias("initial_dues"),
             recurring.alias("recurring_dues"),
             rate(initial + recurring, F.sum("members")).alias("dues_per_member"),
@@ -93,14 +95,17 @@ def deferred_dues(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> Da
     to the next. Refunds are spread in the same way. One row per park and complete month that has,
     or follows one with, a line from a named place of payment.
     """
-    return defer_dues(Warehouse.from_folder(spark, data_dir), as_of)
+    return defer_dues(Warehouse.at(spark, data_dir), as_of)
 
 
-def promotion_payback(spark: SparkSession, data_dir: str) -> DataFrame:
+def promotion_payback(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Whether members who joined under a promotion go on to pay as much as those who did not.
 
     One row per join month and ``offer``, so that both groups have had the same time. A sign-up is
     a 'promotion' if it cost less than half its plan's mean recurring dues, else 'full_price', or
     'unknown' if either is missing. Dues are those recorded on the ticket, up to the extract.
+
+    As in the snapshot's cohorts, upgraded tickets are left out, and ``churn_first_month`` is null
+    until the month's last joiner has had a billing cycle.
     """
-    return compare_offers(Warehouse.from_folder(spark, data_dir))
+    return compare_offers(Warehouse.at(spark, data_dir), as_of)

@@ -148,7 +148,7 @@ def survival_curve(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> D
     One row per day of tenure on which someone left, over all locations. Running and upgraded
     memberships count as ``at_risk`` for as long as they were observed.
     """
-    return estimate_survival(Warehouse.from_folder(spark, data_dir), as_of)
+    return estimate_survival(Warehouse.at(spark, data_dir), as_of)
 
 
 def retention_by_plan_and_channel(
@@ -159,7 +159,7 @@ def retention_by_plan_and_channel(
     ``eligible`` are the tickets whose cohort is old enough for the milestone, so that a plan
     launched recently does not look loyal merely for being young.
     """
-    return compare_plan_retention(Warehouse.from_folder(spark, data_dir), as_of)
+    return compare_plan_retention(Warehouse.at(spark, data_dir), as_of)
 
 
 def approx_tenure_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -167,7 +167,7 @@ def approx_tenure_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Quartiles and 90th percentile in days. Each is a real value, within 0.1 percent of its rank.
     """
-    return estimate_tenure_quantiles(Warehouse.from_folder(spark, data_dir))
+    return estimate_tenure_quantiles(Warehouse.at(spark, data_dir))
 
 
 def member_winback(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -176,4 +176,4 @@ def member_winback(spark: SparkSession, data_dir: str) -> DataFrame:
     Customers are counted, not tickets, separately for voluntary and involuntary churn. Recent
     months have not yet had their full time.
     """
-    return count_winbacks(Warehouse.from_folder(spark, data_dir))
+    return count_winbacks(Warehouse.at(spark, data_dir))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from parkpulse.analysis.pass_history import build_status_spells
 from parkpulse.defaults import AS_OF, HISTORY_START
 from parkpulse.functions.dates import last_complete_month, shifted_month
+from parkpulse.functions.rules import NO_END, is_upgraded
 from parkpulse.functions.values import present, rate
 from parkpulse.measures.active import (
     ANY_TENURE,
@@ -103,7 +104,8 @@ def find_spine_gaps(warehouse: Warehouse, since: date, as_of: date) -> DataFrame
 
 def count_under_notice(warehouse: Warehouse, as_of: date) -> DataFrame:
     """Each reported park-month's active tickets, and those among them that had given notice."""
-    cancelled = dated_memberships(warehouse).where(present("sk_ticket", "sk_date_cancel"))
+    stands = present("sk_date_cancel") & (F.col("sk_date_termination") < NO_END) & ~is_upgraded()
+    cancelled = dated_memberships(warehouse).where(present("sk_ticket") & stands)
     notices = merge_intervals(
         cancelled,
         [*PARK, "sk_ticket"],
@@ -138,7 +140,7 @@ def member_roll_forward(spark: SparkSession, data_dir: str, as_of: date = AS_OF)
     ``entered`` and ``exited`` compare the tickets active at two month ends. ``unexplained`` is the
     part of that movement which the snapshot's joins, upgrades and churn do not account for.
     """
-    return roll_members_forward(Warehouse.from_folder(spark, data_dir), as_of)
+    return roll_members_forward(Warehouse.at(spark, data_dir), as_of)
 
 
 def daily_active_members(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -146,7 +148,7 @@ def daily_active_members(spark: SparkSession, data_dir: str) -> DataFrame:
 
     ``change_7d`` compares with the same weekday a week before, whether or not the park traded then.
     """
-    return count_daily_active(Warehouse.from_folder(spark, data_dir))
+    return count_daily_active(Warehouse.at(spark, data_dir))
 
 
 def spine_gaps(
@@ -157,15 +159,16 @@ def spine_gaps(
     Typically a refit or a closure. Each comes with its members and the park's last month with
     revenue.
     """
-    return find_spine_gaps(Warehouse.from_folder(spark, data_dir), since, as_of)
+    return find_spine_gaps(Warehouse.at(spark, data_dir), since, as_of)
 
 
 def members_under_notice(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """How many active members have already cancelled: churn that is certain but not yet shown.
 
-    One row per park and complete month, with their number and share at the month's end.
+    One row per park and complete month, with their number and share at the month's end. A notice
+    counts only if the ticket has an end date, and not for an upgrade; without one it was withdrawn.
     """
-    return count_under_notice(Warehouse.from_folder(spark, data_dir), as_of)
+    return count_under_notice(Warehouse.at(spark, data_dir), as_of)
 
 
 def paused_members(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
@@ -174,4 +177,4 @@ def paused_members(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> D
     One row per park and complete month. A ticket is paused if that is its status at the month's
     end by the pass log, wherever the pause was recorded.
     """
-    return count_paused(Warehouse.from_folder(spark, data_dir), as_of)
+    return count_paused(Warehouse.at(spark, data_dir), as_of)

@@ -185,7 +185,7 @@ def conversion_rates(spark: SparkSession, data_dir: str, as_of: date = AS_OF) ->
     One row per park, complete month and channel. A rate is null without potentials, and can exceed
     1.
     """
-    return rate_conversion(Warehouse.from_folder(spark, data_dir), as_of)
+    return rate_conversion(Warehouse.at(spark, data_dir), as_of)
 
 
 def churn_rate_rankings(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
@@ -194,7 +194,7 @@ def churn_rate_rankings(spark: SparkSession, data_dir: str, as_of: date = AS_OF)
     The rate is leavers over ``member_months``, the sum of the months' opening members. Rank 1 is
     the lowest rate, and ties share a rank.
     """
-    return rank_churn(Warehouse.from_folder(spark, data_dir), as_of)
+    return rank_churn(Warehouse.at(spark, data_dir), as_of)
 
 
 def tenure_adjusted_churn(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
@@ -204,7 +204,7 @@ def tenure_adjusted_churn(spark: SparkSession, data_dir: str, as_of: date = AS_O
     over the last twelve complete months; a ticket runs from its first join to its last end there.
     A ``churn_ratio`` of 1 is the company's norm, and a ``z_score`` within 2 may well be chance.
     """
-    return standardize_churn(Warehouse.from_folder(spark, data_dir), as_of)
+    return standardize_churn(Warehouse.at(spark, data_dir), as_of)
 
 
 def comparable_park_growth(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
@@ -212,7 +212,7 @@ def comparable_park_growth(spark: SparkSession, data_dir: str, as_of: date = AS_
 
     One row per complete month, for recurring and for new dues, over the same parks in both years.
     """
-    return compare_with_last_year(Warehouse.from_folder(spark, data_dir), as_of)
+    return compare_with_last_year(Warehouse.at(spark, data_dir), as_of)
 
 
 def osat_churn_correlation(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
@@ -221,4 +221,4 @@ def osat_churn_correlation(spark: SparkSession, data_dir: str, as_of: date = AS_
     One row per lag. Satisfaction is the share of scores 4 and 5; the correlation is null if either
     side never varies.
     """
-    return correlate_satisfaction(Warehouse.from_folder(spark, data_dir), as_of)
+    return correlate_satisfaction(Warehouse.at(spark, data_dir), as_of)

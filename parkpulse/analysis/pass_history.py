@@ -97,7 +97,7 @@ def pass_status_spells(spark: SparkSession, data_dir: str) -> DataFrame:
 
     One row per spell, from ``valid_from`` until ``valid_to``, which is null for the current one.
     """
-    return build_status_spells(Warehouse.from_folder(spark, data_dir))
+    return build_status_spells(Warehouse.at(spark, data_dir))
 
 
 def reactivation_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,7 +105,7 @@ def reactivation_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The stop is a cancellation, a lapse or a pause; its columns are null if the log holds none.
     """
-    return trace_reactivations(Warehouse.from_folder(spark, data_dir))
+    return trace_reactivations(Warehouse.at(spark, data_dir))
 
 
 def dunning_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,4 +114,4 @@ def dunning_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     A case runs from a first failure to the next payment. Per month, the cases opened are recovered
     in time, recovered late or still unpaid.
     """
-    return measure_dunning(Warehouse.from_folder(spark, data_dir))
+    return measure_dunning(Warehouse.at(spark, data_dir))

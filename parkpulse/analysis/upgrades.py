@@ -94,7 +94,7 @@ def upgrade_paths(spark: SparkSession, data_dir: str) -> DataFrame:
 
     One row per pair of plans, over all locations. Upgrades without a successor are left out.
     """
-    return count_upgrade_paths(Warehouse.from_folder(spark, data_dir))
+    return count_upgrade_paths(Warehouse.at(spark, data_dir))
 
 
 def upgrade_chains(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,4 +103,4 @@ def upgrade_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per ticket: the ``final_ticket`` it leads to, in how many upgrades, and the earliest
     join of all tickets that lead there.
     """
-    return follow_upgrades(Warehouse.from_folder(spark, data_dir))
+    return follow_upgrades(Warehouse.at(spark, data_dir))

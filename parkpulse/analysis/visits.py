@@ -7,15 +7,28 @@ from pyspark.sql import functions as F
 
 from parkpulse.defaults import AS_OF, HISTORY_START
 from parkpulse.functions.dates import end_of_month, shifted_month
-from parkpulse.functions.rules import BILLING_CYCLE_DAYS, PassEvent, is_active_on, is_churned
-from parkpulse.functions.values import or_zero, present, rate
+from parkpulse.functions.rules import (
+    BILLING_CYCLE_DAYS,
+    PassEvent,
+    is_active_on,
+    is_churned,
+    matures_on,
+)
+from parkpulse.functions.values import present, rate
 from parkpulse.measures.events import ticket_events
 from parkpulse.measures.intake import joiners
 from parkpulse.measures.parks import PARK, PARK_MONTH, by_park, by_park_month
-from parkpulse.operators.frames import one_row_each, union_all
-from parkpulse.operators.intervals import each_month
-from parkpulse.sources.scratch import job_folder
-from parkpulse.sources.tables import StoredTable
+from parkpulse.operators.frames import constant_rows, one_row_each, union_all
+from parkpulse.operators.intervals import (
+    Span,
+    each_month,
+    level_changes,
+    levels_at,
+    merge_intervals,
+)
+from parkpulse.operators.merging import add_up
+from parkpulse.sources.published import publish
+from parkpulse.sources.scratch import job_folder, materialize
 from parkpulse.sources.warehouse import Warehouse
 
 DORMANT_DAYS = 60
@@ -69,29 +82,65 @@ def member_months(memberships: DataFrame, first: date, last: date) -> DataFrame:
     return active.withColumn("leaves", leaves.eqNullSafe(True))
 
 
+def _ticket_histories(warehouse: Warehouse) -> DataFrame:
+    """Per ticket, its ``spells`` of month ends, and the month ends after which it ``leaves``."""
+    joined, ended = F.last_day("sk_date_join"), F.last_day("sk_date_termination")
+    rows = _tickets(warehouse).where(present("sk_date_join"))
+    spells = merge_intervals(rows, ["sk_ticket"], joined, ended)
+    exits = (
+        rows.where(is_churned() & (joined < ended))
+        .groupBy("sk_ticket")
+        .agg(F.collect_set(shifted_month(ended, -1)).alias("leaves"))
+    )
+    return (
+        spells.groupBy("sk_ticket")
+        .agg(F.collect_list(F.struct("start", "stop")).alias("spells"))
+        .join(exits, "sk_ticket", "left")
+    )
+
+
 def relate_visits_to_churn(warehouse: Warehouse, since: date, as_of: date) -> DataFrame:
     """Next month's churn by days visited, for the months whose next one is complete.
 
-    A month's visit days are the bits of one integer, so a single aggregation both counts distinct
-    days and matches them with the membership.
+    All members start in the group without a visit, as running totals, and visitors are moved out of
+    it. So no membership is repeated for its months. A month's visit days are bits of an integer.
     """
-    last = end_of_month(as_of, -2)
-    ticket_month = ["sk_ticket", "month_end"]
-    members = member_months(warehouse["fact_membership"], since, last)
-    visits = (
+    last, month = end_of_month(as_of, -2), F.col("month_end")
+    histories = materialize(_ticket_histories(warehouse))
+    unvisited = histories.withColumn("visit_days", F.lit(0))
+    spells = unvisited.select("visit_days", F.inline("spells"))
+    exits = unvisited.select("visit_days", F.explode("leaves").alias("exit"))
+    spans = {
+        "members": Span(F.col("start"), F.col("stop"), F.lit(1)),
+        "left_next_month": Span(F.col("exit"), shifted_month("exit", 1), F.lit(1)),
+    }
+    changes = level_changes(union_all([spells, exits]), ["visit_days"], "month_end", spans)
+    one_group = constant_rows(warehouse.spark, [{"visit_days": 0}])
+    calendar = each_month(one_group, F.lit(since), F.lit(last), "month_end")
+
+    day_bits = F.bit_or(F.expr("shiftleft(1, day(sk_date) - 1)"))
+    moves = [
+        {"visit_days": group} | {name: F.col(name) * sign for name in spans}
+        for group, sign in ((F.col("visit_days"), 1), (0, -1))
+    ]
+    visitors = (
         check_ins(warehouse)
         .where(F.col("sk_date").between(since.replace(day=1), last))
-        .withColumn("month_end", F.last_day("sk_date"))
-        .select(*ticket_month, F.expr("shiftleft(1, day(sk_date) - 1)").alias("day_bit"))
+        .groupBy("sk_ticket", F.last_day("sk_date").alias("month_end"))
+        .agg(F.least(F.bit_count(day_bits), F.lit(FREQUENT_VISIT_DAYS)).alias("visit_days"))
+        .join(histories, "sk_ticket")
+        .where(F.exists("spells", lambda spell: (spell.start <= month) & (month < spell.stop)))
+        .groupBy("month_end", "visit_days")
+        .agg(
+            F.count("*").alias("members"),
+            F.count_if(F.array_contains("leaves", month)).alias("left_next_month"),
+        )
+        .select("month_end", one_row_each(moves))
     )
-    days = F.least(F.bit_count(or_zero(F.bit_or("day_bit"))), F.lit(FREQUENT_VISIT_DAYS))
+    everyone = levels_at(calendar, changes, ["visit_days"], "month_end")
     return (
-        union_all([members.select(*ticket_month, "leaves"), visits])
-        .groupBy(*ticket_month)
-        .agg(F.bool_or("leaves").alias("leaves"), days.alias("visit_days"))
-        .where(present("leaves"))
-        .groupBy("month_end", "visit_days")
-        .agg(F.count("*").alias("members"), F.count_if("leaves").alias("left_next_month"))
+        add_up(union_all([everyone, visitors]), ["month_end", "visit_days"])
+        .where(F.col("members") > 0)
         .withColumn("churn_rate", rate(F.col("left_next_month"), F.col("members")))
     )
 
@@ -116,26 +165,38 @@ def map_visits(warehouse: Warehouse) -> DataFrame:
     )
 
 
-def measure_activation(warehouse: Warehouse, since: date) -> DataFrame:
-    """Per park and join month, the joiners who checked in within a week and a billing cycle.
+def measure_activation(warehouse: Warehouse, since: date, as_of: date) -> DataFrame:
+    """Per park and complete join month, the joiners who checked in within a week and a cycle.
 
     ``since`` should not precede the pass log, which knows nothing of earlier first visits.
     """
-    first_visits = check_ins(warehouse).groupBy("sk_ticket").agg(F.min("sk_date").alias("visited"))
-    waited = F.datediff("visited", "joined")
+    first_day, month = since.replace(day=1), F.col("month_end")
+    visits = (
+        check_ins(warehouse)
+        .where(F.col("sk_date").between(first_day, as_of))
+        .groupBy("sk_ticket")
+        .agg(F.collect_set("sk_date").alias("days"))
+    )
+    first_visit = F.array_min(F.filter("days", lambda day: day >= F.col("joined")))
+    waited = F.col("waited")
+    had_a_week = F.date_add(month, FIRST_WEEK_DAYS) <= as_of
+    had_a_cycle = matures_on(month, 1) <= as_of
+    figures = {
+        "joiners": F.count("*"),
+        "visited_in_first_week": F.when(had_a_week, F.count_if(waited <= FIRST_WEEK_DAYS)),
+        "visited_in_first_cycle": F.when(had_a_cycle, F.count_if(waited <= BILLING_CYCLE_DAYS)),
+        "never_visited": F.when(had_a_cycle, F.count_if(waited.isNull())),
+    }
     return (
         joiners(warehouse)
-        .where(present("sk_ticket") & (F.col("month_end") >= since))
+        .where(present("sk_ticket"))
+        .where(F.col("sk_date_join").between(first_day, end_of_month(as_of, -1)))
         .groupBy(*PARK_MONTH, "sk_ticket")
         .agg(F.min("sk_date_join").alias("joined"))
-        .join(first_visits, "sk_ticket", "left")
+        .join(visits, "sk_ticket", "left")
+        .withColumn("waited", F.datediff(first_visit, "joined"))
         .groupBy(*PARK_MONTH)
-        .agg(
-            F.count("*").alias("joiners"),
-            F.count_if(waited <= FIRST_WEEK_DAYS).alias("visited_in_first_week"),
-            F.count_if(waited <= BILLING_CYCLE_DAYS).alias("visited_in_first_cycle"),
-            F.count_if(waited.isNull()).alias("never_visited"),
-        )
+        .agg(*(figure.alias(name) for name, figure in figures.items()))
     )
 
 
@@ -168,7 +229,7 @@ def dormant_members(spark: SparkSession, data_dir: str, as_of: date = AS_OF) ->
 
     One row per park and ticket that has not checked in anywhere for sixty days or more.
     """
-    return find_dormant(Warehouse.from_folder(spark, data_dir), as_of)
+    return find_dormant(Warehouse.at(spark, data_dir), as_of)
 
 
 def churn_by_visit_frequency(
@@ -178,7 +239,7 @@ def churn_by_visit_frequency(
 
     One row per month and number of days with a check-in, where 4 stands for four or more.
     """
-    return relate_visits_to_churn(Warehouse.from_folder(spark, data_dir), since, as_of)
+    return relate_visits_to_churn(Warehouse.at(spark, data_dir), since, as_of)
 
 
 def cross_park_visits(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -186,17 +247,19 @@ def cross_park_visits(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A ticket's home is the park on its newest row, and a visit is a day with a check-in at a park.
     """
-    return map_visits(Warehouse.from_folder(spark, data_dir))
+    return map_visits(Warehouse.at(spark, data_dir))
 
 
 def new_member_activation(
-    spark: SparkSession, data_dir: str, since: date = HISTORY_START
+    spark: SparkSession, data_dir: str, as_of: date = AS_OF, since: date = HISTORY_START
 ) -> DataFrame:
     """How soon each park gets its new members through the door for a first visit.
 
-    One row per park and join month. A check-in at any park counts.
+    One row per park and complete join month. A check-in at any park counts, from the day of the
+    join to ``as_of``. A figure is null until the month's last joiner has had its week or billing
+    cycle, and ``never_visited`` until they have had the cycle.
     """
-    return measure_activation(Warehouse.from_folder(spark, data_dir), since)
+    return measure_activation(Warehouse.at(spark, data_dir), since, as_of)
 
 
 def approx_visiting_members(
@@ -207,5 +270,5 @@ def approx_visiting_members(
     ``area`` is a park's key or 'all', and ``period`` a month, a year or 'all'. Counts of visitors
     cannot be added up, but their sketches can.
     """
-    table = StoredTable(spark, job_folder(spark, output_dir, "visitor_sketches"))
-    return estimate_visitors(table.replace(sketch_visitors(Warehouse.from_folder(spark, data_dir))))
+    sketches = sketch_visitors(Warehouse.at(spark, data_dir))
+    return estimate_visitors(publish(sketches, job_folder(spark, output_dir, "visitor_sketches")))
