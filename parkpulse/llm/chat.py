@@ -79,7 +79,7 @@ def format_conversations(
     turns before that, ``n_tokens``, ``text``, ``loss_spans`` in code points with the end excluded,
     and ``over_budget``. That marks a turn too long for any window: it gets its own, and is not cut.
 
-    Turns go by ``turn``, ties by role and text, nulls last; repeated rows are repeated turns. A null
+    Turns go by ``turn``, ties by role and text, nulls last; a repeated row is a turn too. A null
     text is empty, a null role is written without one, and rows without a ``conv_id`` are one
     conversation. No rows give no rows.
     """

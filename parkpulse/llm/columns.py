@@ -36,6 +36,7 @@ def whole_row() -> Column:
 
 def row_with(packed: DataFrame, results: Mapping[str, Column]) -> DataFrame:
     """The columns inside :func:`whole_row`, plus ``results``, which replace their namesakes."""
-    cells = {name.lower(): F.col("row")[name].alias(name) for name in packed.select("row.*").columns}
+    names = packed.schema["row"].dataType.names
+    cells = {name.lower(): F.col("row")[name].alias(name) for name in names}
     cells |= {name.lower(): value.alias(name) for name, value in results.items()}
     return packed.select(*cells.values())

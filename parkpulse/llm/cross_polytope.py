@@ -31,7 +31,7 @@ class CrossPolytopeHash:
     def calibrated(
         cls, dimensions: int, buckets: float, probes: int, cosine: float, recall: float
     ) -> "CrossPolytopeHash":
-        """With as few tables as find ``recall`` of random pairs that are exactly ``cosine`` apart."""
+        """With as few tables as find ``recall`` of random pairs with exactly this ``cosine``."""
         bits = ceil(log2(max(buckets, probes, 2)))
         family = cls(max(dimensions, 2), bits, probes)
         left, aside = np.random.default_rng(0).normal(size=(2, TRIAL_PAIRS, family.dimensions))
@@ -40,7 +40,8 @@ class CrossPolytopeHash:
         right = cosine * left + np.sqrt(1 - cosine**2) * aside
         found = np.zeros(TRIAL_PAIRS, bool)
         for table in count():
-            found |= (family.buckets(left, table) == family.buckets(right, table)[:, :1]).any(axis=1)
+            homes = family.buckets(right, table)[:, :1]
+            found |= (family.buckets(left, table) == homes).any(axis=1)
             if found.mean() >= recall:
                 return replace(family, tables=table + 1)
 

@@ -56,7 +56,7 @@ def embedding_duplicates(
             dimensions or 0, size / NODES_PER_BUCKET, probes, threshold, recall
         )
         found = _search(nodes, family, threshold, tile_side, store)
-        labels = connected_components(found.select(F.col("node").alias("a"), F.col("root").alias("b")))
+        labels = connected_components(found.selectExpr("node AS a", "root AS b"))
         linked = store(
             nodes.join(store(labels), "node", "left")
             .join(found.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
@@ -87,7 +87,7 @@ def _has_direction(vector: Column) -> Column:
 def _search(
     nodes: DataFrame, family: CrossPolytopeHash, threshold: float, tile_side: int, store: Store
 ) -> DataFrame:
-    """Rows of ``node``, ``root`` and ``links``. Tables run in turn, to hold one shuffle at a time."""
+    """Rows of ``node``, ``root`` and ``links``. Tables run in turn, with one shuffle at a time."""
 
     @F.arrow_udf("array<long>")
     def all_buckets(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

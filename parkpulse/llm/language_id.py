@@ -58,7 +58,7 @@ class LanguageCodes:
 
 
 def train_language_codes(labelled: DataFrame, rows_per_language: int = 2000) -> LanguageCodes:
-    """Learn from ``labelled`` rows (``text, lang``), at most ``rows_per_language`` of each language.
+    """Learn from ``labelled`` rows (``text, lang``), at most ``rows_per_language`` of a language.
 
     Whole texts are sampled by their hash, so reruns agree and copies count once. Rows without a
     language or without a letter are passed over; if none is left, the model knows no language. The
@@ -153,7 +153,7 @@ def _summed_weights(examples: DataFrame, code: np.ndarray) -> np.ndarray:
 
 
 def _reliability(examples: DataFrame, code: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """How often each bit is right for each language, smoothed and scaled to sum to 1 by language."""
+    """How often each bit is right for each language, smoothed, and summing to 1 by language."""
 
     def count_hits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hits = np.zeros(code.shape, np.int64)
@@ -175,7 +175,8 @@ def _predictions(texts: pa.Array, model: LanguageCodes) -> pa.Array:
         nearest, leads = model.decode(_features(texts) @ model.weights)
         names = np.where(has_letter, np.array(model.languages, object)[nearest], names)
         scores = np.where(has_letter, leads.round(4), scores)
-    return pa.StructArray.from_arrays([pa.array(names, pa.string()), scores], ["lang_pred", "score"])
+    cells = [pa.array(names, pa.string()), scores]
+    return pa.StructArray.from_arrays(cells, ["lang_pred", "score"])
 
 
 def _few_at_a_time(texts: pa.Array) -> Iterator[pa.Array]:

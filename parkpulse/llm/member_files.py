@@ -24,7 +24,7 @@ OPEN_FILES = 16
 def write_members(
     folder: str, suffix: str, members: Iterable[tuple[Label, bytes]], max_bytes: float
 ) -> Iterator[tuple[Label, str, int, int]]:
-    """Write members to files of about ``max_bytes``, and give each one's file, offset and length."""
+    """Write members to files of about ``max_bytes``; give each one's file, offset and length."""
     files, root = _locate(folder)
     members = iter(members)
     for first in members:

@@ -22,7 +22,8 @@ STEPS_PER_LOG_UNIT = 512
 
 def named_weights(weights: Mapping[str, float], others: float = 0.0) -> Column:
     """Source weights by name; ``others`` is for every source not named, the null one included."""
-    known = F.create_map(*(F.lit(cell) for name in weights for cell in (name, float(weights[name]))))
+    cells = (cell for name, weight in weights.items() for cell in (name, float(weight)))
+    known = F.create_map(*map(F.lit, cells))
     return F.coalesce(known.cast("map<string, double>")[F.col("source")], F.lit(others))
 
 

@@ -102,7 +102,7 @@ def _is_kept() -> Column:
 
 
 def _classes(docs: DataFrame, rule: Resemblance) -> DataFrame:
-    """For the ``digest`` of each text with words: ``class_id``, ``class_size``, ``is_first_text``."""
+    """By ``digest`` of each text with words: ``class_id``, ``class_size``, ``is_first_text``."""
 
     @F.arrow_udf("array<long>")
     def bands(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -193,7 +193,7 @@ def _blocks(candidates: DataFrame, rule: Resemblance, store: Store) -> DataFrame
 
 
 def _tiles(members: DataFrame, blocks: DataFrame, store: Store) -> DataFrame:
-    """Each node with the tiles in which it has a candidate, and its ``side``: -1, 1 or 0 for both."""
+    """Each node with the tiles in which it has a candidate, and its ``side``; 0 is both."""
     placed = store(members.join(blocks, "node").select("node", "band", "block"))
     block, other = F.col("block"), F.col("other")
     reach = store(placed.groupBy("band").agg(F.collect_set(block).alias("others")))

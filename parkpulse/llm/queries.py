@@ -44,7 +44,8 @@ def standard_mix(docs: DataFrame) -> DataFrame:
 
 def repeated_span_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document lie in passages that repeat, and a digest of the others."""
-    cleaned = remove_repeated_spans(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    docs = read_table(spark, data_dir, "documents")
+    cleaned = remove_repeated_spans(docs.select("doc_id", "text"))
     kept = F.sha2(F.array_join(words_of("text"), " "), 256)
     return cleaned.select("doc_id", "n_words", "n_removed", kept.alias("kept_sha256"))
 

@@ -203,7 +203,8 @@ def _read_records(
         if kind == REVISIT:
             refers_to, *_, payload = response(fields["WARC-Refers-To-Target-URI"], digest)
         else:
-            refers_to, payload = None, rest[: int(fields["Content-Length"])].partition(BLANK_LINE)[2]
+            http_response = rest[: int(fields["Content-Length"])]
+            refers_to, payload = None, http_response.partition(BLANK_LINE)[2]
             if _digest(payload) != digest:
                 raise ValueError(f"the record at {offset} of {name} doesn't match its digest")
         page_id = int(fields["Page-ID"]) if "Page-ID" in fields else None

@@ -79,8 +79,8 @@ def matched_positions(left: Column, right: Column) -> Column:
     """The token positions in the left text at which a gram begins that the right one has too."""
     return bind(
         F.array_intersect(left["hash"], right["hash"]),
-        lambda shared: F.filter(left, lambda one: F.array_contains(shared, one["hash"]))["position"],
-    )
+        lambda shared: F.filter(left, lambda one: F.array_contains(shared, one["hash"])),
+    )["position"]
 
 
 def as_text(fingerprints: Column) -> Column:

@@ -51,4 +51,5 @@ def duck(data_dir, table):
 
 
 def runs_python(rows):
-    return bool(re.search("Python|Pandas|Arrow", rows._jdf.queryExecution().executedPlan().toString()))
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    return bool(re.search("Python|Pandas|Arrow", plan))

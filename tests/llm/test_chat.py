@@ -15,7 +15,8 @@ TURNS = "conv_id long, turn long, role string, text string"
 
 def formatted(spark, rows, budget):
     """Each conversation's windows in order, with a token for every word."""
-    windows = format_conversations(frame(spark, rows, TURNS), lambda text: len(text.split()), budget)
+    turns = frame(spark, rows, TURNS)
+    windows = format_conversations(turns, lambda text: len(text.split()), budget)
     by_conversation = defaultdict(list)
     for window in sorted(windows.collect(), key=lambda window: window.first_turn):
         by_conversation[window.conv_id].append(window)

@@ -51,7 +51,8 @@ def test_recall_at_the_threshold_holds_at_any_size(buckets):
 def test_recall_against_brute_force_and_no_link_below_the_threshold(spark):
     generator = np.random.default_rng(1)
     seeds = unit_rows(generator.normal(size=(2000, 64)))
-    vectors = np.vstack([seeds, at_cosine(seeds, generator.uniform(0.87, 0.93, (2000, 1)), generator)])
+    partners = at_cosine(seeds, generator.uniform(0.87, 0.93, (2000, 1)), generator)
+    vectors = np.vstack([seeds, partners])
     links, _ = by_brute_force(vectors)
     found = np.array([row.n_links for row in found_for(spark, vectors)])
     assert (found <= links).all()

@@ -33,7 +33,8 @@ def test_gibbs_sweeps_reach_the_posterior_of_enumerated_seatings():
             sizes = first + second
             opened = prod(level.strength + level.discount * table for table in range(len(sizes)))
             joined = prod(seat - level.discount for size in sizes for seat in range(1, size))
-            exact[len(first), len(second)] += opened * joined * 0.2 ** len(first) * 0.5 ** len(second)
+            served = 0.2 ** len(first) * 0.5 ** len(second)
+            exact[len(first), len(second)] += opened * joined * served
 
     chains, generator = 40_000, np.random.default_rng(0)
     tables = np.ones((chains, 2), np.int64)

@@ -71,7 +71,8 @@ def test_documents_are_drawn_by_their_quality(spark):
 def test_whole_epochs_come_first_and_unweighted_sources_get_nothing(spark):
     rows = [(number, "web" if number < 10 else "spam", "one two") for number in range(20)]
     no_quality = F.when(F.col("doc_id") > 4, float("nan"))
-    mixed = mix_sources(frame(spark, rows, SOURCED), named_weights({"web": 1}), 1.2, 3, None, no_quality)
+    docs, weights = frame(spark, rows, SOURCED), named_weights({"web": 1})
+    mixed = mix_sources(docs, weights, budget_share=1.2, max_epochs=3, quality=no_quality)
     assert in_order(repeat_copies(mixed).groupBy("source", "epoch").count().collect()) == [
         ("web", 0, 10),
         ("web", 1, 10),

@@ -46,7 +46,11 @@ def test_the_automaton_finds_the_runs_that_it_holds_twice(passages, text, size):
 
 @pytest.mark.parametrize(
     "division",
-    [{}, {"broadcast_passages": 0, "shard_words": 50}, {"broadcast_passages": 9, "crowded_anchor": 2}],
+    [
+        {},
+        {"broadcast_passages": 0, "shard_words": 50},
+        {"broadcast_passages": 9, "crowded_anchor": 2},
+    ],
 )
 def test_the_result_is_that_of_brute_force_however_the_work_is_divided(spark, division):
     chooser = random.Random(1)

@@ -24,7 +24,8 @@ def archive(spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("archive")
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     try:
-        write_archive(frame(spark, rows, PAGES), str(folder), NOON, file_bytes=50_000, block_lines=8)
+        pages = frame(spark, rows, PAGES)
+        write_archive(pages, str(folder), NOON, file_bytes=50_000, block_lines=8)
     finally:
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     return folder, rows
@@ -101,7 +102,8 @@ def test_urls_and_sites_find_exactly_their_captures(spark, archive):
     found = read_urls(spark.createDataFrame(asked, "url string"), str(folder)).collect()
     assert sorted(row.page_id for row in found) == list(range(0, 2000, 3))
     site = read_site(spark, str(folder), "example.org").collect()
-    assert sorted(row.page_id for row in site) == [row[0] for row in rows if "example.org/" in row[1]]
+    expected = [page_id for page_id, url, _ in rows if "example.org/" in url]
+    assert sorted(row.page_id for row in site) == expected
 
 
 def test_a_payload_that_was_changed_is_refused(spark, tmp_path):
@@ -115,7 +117,8 @@ def test_a_payload_that_was_changed_is_refused(spark, tmp_path):
 
 
 def test_a_task_that_runs_twice_leaves_one_file(tmp_path):
-    attempts = [list(write_members(str(tmp_path), ".gz", [(1, b"a"), (2, b"b")], 999)) for _ in "12"]
+    members = [(1, b"a"), (2, b"b")]
+    attempts = [list(write_members(str(tmp_path), ".gz", members, 999)) for _ in range(2)]
     assert attempts[0] == attempts[1] and len(list(tmp_path.iterdir())) == 1
 
 
