@@ -27,6 +27,9 @@ RETENTION_MILESTONES = (1, 2, 3, 4, 5, 6, 9, 12)
 # Length of the average month, for stating tenure in months.
 DAYS_PER_MONTH = Decimal("30.44")
 
+# The termination date that some systems write for a membership without an end.
+NO_END = date(2099, 12, 31)
+
 
 class PassEvent:
     """Names of the events in the pass log."""
