@@ -21,7 +21,7 @@ from parkpulse.operators.joins import balanced_join
 from parkpulse.sources.scratch import materialize
 from parkpulse.sources.warehouse import Warehouse
 
-THEMES = 12
+THEMES = 10
 KEYWORDS = 8
 STOP_WORD_LANGUAGES = ("english", "french", "spanish")
 # Runs of letters; Chinese has no spaces, and most of its words are two characters long.

@@ -7,19 +7,22 @@ the vectors so that each axis is a cluster (Damle, Minden and Ying, 2019). Whate
 only matrices of about clusters by clusters leave the executors.
 """
 
-from itertools import combinations_with_replacement
+import json
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parkpulse.operators.joins import balanced_join
 from parkpulse.sources.scratch import materialize
 
 ITERATIONS = 8
-SPARE_VECTORS = 6
+VECTORS_PER_CLUSTER = 3
 NEGLIGIBLE = 1e-10
 
+# Without this addition to every word's mass, any isolated text would be a cluster of its own.
+EXTRA_MASS = 1.0
+
 
 def cluster_words(texts: DataFrame, clusters: int) -> DataFrame:
     """Every ``word`` in the column of distinct ``words``, with its ``texts`` and its ``cluster``.
@@ -34,71 +37,74 @@ def cluster_words(texts: DataFrame, clusters: int) -> DataFrame:
         .select("text", "texts", F.size("words").alias("length"), F.explode("words").alias("word"))
         .withColumn("weight", F.col("texts") / F.col("length"))
     )
-    words = materialize(
-        links.groupBy("word").agg(F.sum("texts").alias("texts"), F.sum("weight").alias("mass"))
-    )
-    mean_mass = words.agg(F.avg("mass")).first()[0]
-    if mean_mass is None:
+    words = links.groupBy("word").agg(F.sum("texts").alias("texts"))
+    if links.isEmpty():
         return words.withColumn("cluster", F.lit(0))
-    # Without this addition to every word's mass, any isolated text would be a cluster of its own.
-    damping = max(mean_mass, 1.0)
-    count = clusters + SPARE_VECTORS
-    noise = ((F.xxhash64("word", F.lit(axis)) / 2.0**63).alias(f"v{axis}") for axis in range(count))
-    vectors = words.select("word", *noise)
+
+    axes = clusters * VECTORS_PER_CLUSTER
+    each_axis = F.sequence(F.lit(1), F.lit(axes))
+    noise = F.transform(each_axis, lambda axis: F.xxhash64("word", axis) / 2.0**63)
+    vectors = words.select("word", noise.alias("vector"))
     for _ in range(ITERATIONS):
-        vectors = _orthonormal(materialize(_smoothed(vectors, links, damping)))
-    leading = vectors.drop(*_axes(vectors)[clusters:])
-    loadings = F.array(*_axes(leading))
-    cluster = F.array_position(loadings, F.array_max(loadings)).alias("cluster")
-    return _times(leading, _towards_pivots(leading)).select("word", cluster).join(words, "word")
+        smoothed = materialize(_smoothed(vectors, axes, links))
+        basis = _orthonormal_basis(smoothed, axes)
+        vectors, axes = smoothed.withColumn("vector", _times(basis)), basis.shape[1]
+    leading = materialize(smoothed.withColumn("vector", _times(basis[:, :clusters])))
+    return (
+        leading.withColumn("vector", _times(_towards_pivots(leading, min(axes, clusters))))
+        .select("word", F.array_position("vector", F.array_max("vector")).alias("cluster"))
+        .join(words, "word")
+    )
 
 
-def _axes(vectors: DataFrame) -> list[str]:
-    return [name for name in vectors.columns if name not in ("word", "mass")]
+def _sum_of_vectors(axes: int, weight: str) -> Column:
+    return F.expr(f"array({', '.join(f'sum(vector[{axis}] * {weight})' for axis in range(axes))})")
 
 
-def _smoothed(vectors: DataFrame, links: DataFrame, damping: float) -> DataFrame:
-    axes = _axes(vectors)
+def _smoothed(vectors: DataFrame, axes: int, links: DataFrame) -> DataFrame:
     of_texts = (
-        balanced_join(links, vectors.drop("mass"), ["word"])
+        balanced_join(links, vectors.select("word", "vector"), ["word"])
         .groupBy("text")
-        .agg(*(F.avg(axis).alias(axis) for axis in axes))
+        .agg(_sum_of_vectors(axes, "(1 / length)").alias("vector"))
+    )
+    mass = (F.sum("weight") + EXTRA_MASS).alias("mass")
+    return (
+        links.join(of_texts, "text")
+        .groupBy("word")
+        .agg(mass, _sum_of_vectors(axes, "weight").alias("vector"))
+        .withColumn("vector", F.transform("vector", lambda total: total / F.col("mass")))
+    )
+
+
+def _orthonormal_basis(vectors: DataFrame, axes: int) -> np.ndarray:
+    """What makes the vectors orthonormal by mass, with the least shrunken directions first."""
+    gram = (
+        vectors.select("*", F.posexplode("vector").alias("axis", "value"))
+        .groupBy("axis")
+        .agg(_sum_of_vectors(axes, "value * mass"))
     )
-    mass = f"(sum(weight) + {damping!r}D)"
-    means = (F.expr(f"sum(weight * {axis}) / {mass} AS {axis}") for axis in axes)
-    return links.join(of_texts, "text").groupBy("word").agg(F.expr(f"{mass} AS mass"), *means)
-
-
-def _orthonormal(vectors: DataFrame) -> DataFrame:
-    """A basis of the same space, orthonormal by mass, with the least shrunken directions first."""
-    axes = _axes(vectors)
-    products = (f"sum(mass * {a} * {b})" for a, b in combinations_with_replacement(axes, 2))
-    gram = np.zeros((len(axes), len(axes)))
-    gram[np.triu_indices(len(axes))] = vectors.selectExpr(*products).first()
-    values, directions = np.linalg.eigh(gram, "U")
+    values, directions = np.linalg.eigh([row for _, row in sorted(gram.collect())])
     kept = np.flatnonzero(values > NEGLIGIBLE * values.max())[::-1]
-    return _times(vectors, directions[:, kept] / np.sqrt(values[kept]))
+    return directions[:, kept] / np.sqrt(values[kept])
 
 
-def _towards_pivots(vectors: DataFrame) -> np.ndarray:
+def _towards_pivots(vectors: DataFrame, axes: int) -> np.ndarray:
     """The rotation that best lines the axes up with weighty words that differ the most."""
-    axes = _axes(vectors)
-    pivots, basis = np.zeros((2, len(axes), 0))
-    for _ in axes:
-        length = " + ".join(f"{axis} * {axis}" for axis in axes)
-        explained = "".join(f" - pow({_dot(axes, column)}, 2)" for column in basis.T)
-        most_apart = vectors.orderBy(F.expr(f"mass * ({length}{explained})").desc(), "word")
-        pivots = np.column_stack([pivots, most_apart.select(*axes).first()])
-        basis = np.linalg.qr(pivots)[0]
+    pivots, unexplained = np.zeros((axes, 0)), np.eye(axes)
+    for found in range(1, axes + 1):
+        distance = _total(F.transform(_times(unexplained), lambda value: value * value))
+        weighted = vectors.withColumn("distance", F.col("mass") * distance)
+        farthest = weighted.orderBy(F.desc("distance"), "word").first()
+        pivots = np.column_stack([pivots, farthest["vector"]])
+        unexplained = np.linalg.qr(pivots, "complete")[0][:, found:]
     left, _, right = np.linalg.svd(pivots / np.linalg.norm(pivots, axis=0))
     return left @ right
 
 
-def _times(vectors: DataFrame, matrix: np.ndarray) -> DataFrame:
-    axes = _axes(vectors)
-    products = (f"{_dot(axes, column)} AS v{axis}" for axis, column in enumerate(matrix.T))
-    return vectors.selectExpr("word", "mass", *products)
+def _times(matrix: np.ndarray) -> Column:
+    columns = F.from_json(F.lit(json.dumps(matrix.T.tolist())), "array<array<double>>")
+    return F.transform(columns, lambda one: _total(F.zip_with("vector", one, lambda a, b: a * b)))
 
 
-def _dot(axes: list[str], factors: np.ndarray) -> str:
-    return " + ".join(f"{axis} * {factor!r}D" for axis, factor in zip(axes, factors.tolist()))
+def _total(values: Column) -> Column:
+    return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
