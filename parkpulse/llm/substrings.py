@@ -32,8 +32,14 @@ from parkpulse.llm.batches import (
     text_slices,
     values_of,
 )
-from parkpulse.llm.columns import WORD, bind, row_with, whole_row, words_of
-from parkpulse.llm.suffix_automaton import Automaton, Span, build_automaton, repeated_spans
+from parkpulse.llm.columns import bind, row_with, whole_row, words_of
+from parkpulse.llm.suffix_automaton import (
+    Automaton,
+    Span,
+    build_automaton,
+    may_match,
+    repeated_spans,
+)
 from parkpulse.llm.workspace import Store, stored, workspace
 
 ANCHOR_WORDS = 10
@@ -48,8 +54,7 @@ EDITS = pa.schema(
     [("text", pa.string()), ("n_words", pa.int64()), ("n_removed", pa.int64()), ("removed", SPANS)]
 )
 DOCUMENT = ["id", "text_hash"]
-FIND_WORDS = re.compile(WORD)
-FIND_WORDS_AND_GAPS = re.compile(WORD + r"[\x20\x09-\x0D]*")
+FIND_WORDS_AND_GAPS = re.compile(rb"\S+\s*")
 
 
 def remove_repeated_spans(
@@ -200,7 +205,7 @@ def _shards(reference: Iterable[tuple], shard_words: int) -> Iterator[tuple[Auto
     passages, size = {}, 0
     for _, rows in groupby(reference, itemgetter(0)):
         for _, passage, text, copies in rows:
-            words = text.split(" ")
+            words = text.encode().split()
             passages[bytes(passage)] = (words, copies)
             size += len(words)
         if size >= shard_words:
@@ -247,10 +252,12 @@ def _edited(
     text: str | None, found: list[dict] | None, automata: list[Automaton], min_words: int
 ) -> tuple[str | None, int, int, list[Span]]:
     """Stream a text through the broadcast automata, and cut what they and the others found."""
-    words = FIND_WORDS.findall(text or "")
+    content = (text or "").encode()
+    words = content.split()
     spans = [(span["start"], span["end"]) for span in found or ()]
     for automaton in automata:
-        spans += repeated_spans(automaton, words, min_words)
+        if may_match(automaton, words, min_words):
+            spans += repeated_spans(automaton, words, min_words)
     if not spans:
         return text, len(words), 0, []
 
@@ -260,8 +267,8 @@ def _edited(
             removed[-1] = (removed[-1][0], max(removed[-1][1], end))
         else:
             removed.append((start, end))
-    kept = FIND_WORDS_AND_GAPS.findall(text)
+    kept = FIND_WORDS_AND_GAPS.findall(content)
     for start, end in reversed(removed):
         del kept[start:end]
-    indent = text[: text.index(words[0])] if kept else ""
-    return indent + "".join(kept), len(words), len(words) - len(kept), removed
+    indent = content[: content.index(words[0])] if kept else b""
+    return b"".join([indent, *kept]).decode(), len(words), len(words) - len(kept), removed

@@ -9,7 +9,7 @@ Span = tuple[int, int]
 Automaton = tuple[list[dict], list[int], list[int], list[int]]
 
 
-def build_automaton(passages: Iterable[tuple[Sequence[str], int]]) -> Automaton:
+def build_automaton(passages: Iterable[tuple[Sequence[bytes], int]]) -> Automaton:
     """The automaton of ``(words, copies)`` passages, in which no match runs across two of them."""
     moves, links, lengths, copied = [{}], [-1], [0], []
     last = 0
@@ -45,7 +45,23 @@ def build_automaton(passages: Iterable[tuple[Sequence[str], int]]) -> Automaton:
     return moves, links, lengths, repeats
 
 
-def repeated_spans(automaton: Automaton, words: Iterable[str], min_words: int) -> list[Span]:
+def may_match(automaton: Automaton, words: Sequence[bytes], min_words: int) -> bool:
+    """False only if the automaton has no run of ``min_words`` of the words; most go unread.
+
+    Short probes are spaced so that every such run holds a whole one.
+    """
+    moves, probe = automaton[0], (min_words + 1) // 2
+    for start in range(0, len(words) - probe + 1, min_words - probe + 1):
+        state = 0
+        for word in words[start : start + probe]:
+            if not (state := moves[state].get(word)):
+                break
+        else:
+            return True
+    return False
+
+
+def repeated_spans(automaton: Automaton, words: Sequence[bytes], min_words: int) -> list[Span]:
     """The maximal spans of ``words`` covered by runs of ``min_words`` that the automaton has twice.
 
     This follows the matching statistics: after each word, the longest run that ends there and
