@@ -65,7 +65,8 @@ def balanced_join(
 
     key = F.xxhash64(*keys).alias("_hot_key")
     if counted_in:
-        lookup = materialize(lookup)
+        is_stored = lookup._jdf.queryExecution().analyzed().children().isEmpty()
+        lookup = lookup if is_stored else materialize(lookup)
         sizes = lookup.select(key, F.col(counted_in).alias("count"))
     else:
         sizes = rows.groupBy(key).count()
@@ -73,7 +74,9 @@ def balanced_join(
     is_hot = F.xxhash64(*keys) == F.col("_hot_key")
     slices = F.coalesce("_slices", F.lit(1))
     # The input partition separates exact copies and, unlike a random salt, survives a task retry.
-    own_slice = F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), slices).alias("_slice")
+    hashable = (F.col(f"`{name}`") for name, kind in rows.dtypes if "map<" not in kind)
+    salt = F.when(slices > 1, F.xxhash64(F.spark_partition_id(), *hashable)).otherwise(0)
+    own_slice = F.pmod(salt, slices).alias("_slice")
     every_slice = F.explode(F.sequence(F.lit(0), slices - 1)).alias("_slice")
     sliced = rows.join(hot_keys, is_hot, "left").select(*rows.columns, own_slice)
     copied = lookup.join(hot_keys, is_hot, "left").select(*lookup.columns, every_slice)
