@@ -20,6 +20,20 @@ def text_slices(
     return (slice(start, stop) for start, stop in pairwise([*starts, len(texts)]))
 
 
+def blocks_of(batches: Iterable[pa.RecordBatch], block_bytes: int) -> Iterator[pa.RecordBatch]:
+    """Rows with a ``text`` in blocks of about ``block_bytes``, whatever the size of the batches."""
+    waiting, size = [], 0
+    for batch in batches:
+        for rows in text_slices(batch["text"], max(block_bytes // 8, 1)):
+            waiting.append(batch[rows])
+            size += waiting[-1].nbytes
+            if size >= block_bytes:
+                yield pa.concat_batches(waiting)
+                waiting, size = [], 0
+    if waiting:
+        yield pa.concat_batches(waiting)
+
+
 def values_of(column: pa.Array | pa.ChunkedArray) -> list:
     """A column as Python values. Texts go by way of numpy, which is several times faster."""
     if column.type in (pa.string(), pa.large_string(), pa.binary(), pa.large_binary()):

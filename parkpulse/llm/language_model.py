@@ -22,19 +22,20 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from parkpulse.llm.batches import hashed_words, run_starts, scrambled, text_slices
+from parkpulse.llm.batches import blocks_of, hashed_words, run_starts, scrambled
 from parkpulse.llm.packed import by_bucket, flat_map, look_up, pack, records, reduce_buckets, unpack
 from parkpulse.llm.seating import PitmanYor
 from parkpulse.llm.workspace import Store, stored, workspace
 from parkpulse.operators.frames import union_all
 
 BLOCK_BYTES = 8 << 20
+LOOKUP_WAVES = 2
 
 # The token that ends a text, and is the context of its first word.
 END = 0
 
 KEY = ("key", np.uint64)
-PAIR = np.dtype([("context", np.uint64), ("word", np.uint64), ("count", np.uint32)])
+PAIR = np.dtype([("context", np.uint64), ("word", np.uint64), ("count", np.uint64)])
 # A pair seen more than once, with its words as places in its bucket's list of words.
 REPEATED_PAIR = np.dtype([("context", np.int32), ("word", np.int32), ("count", np.int64)])
 PAIR_COUNT = np.dtype([KEY, ("count", np.int64)])
@@ -147,22 +148,16 @@ def score_texts(
             )
             .withColumn("block", F.monotonically_increasing_id())
         )
-        ask_words, ask_pairs = (partial(ask, model.buckets) for ask in (_ask_words, _ask_pairs))
+        pairs = _pairs_by_block(blocks, model, store)
         words = look_up(
-            flat_map(blocks.select("block", "keys"), ask_words, REQUESTS),
+            flat_map(blocks.select("block", "keys"), partial(_ask_words, model.buckets), REQUESTS),
             model.words,
             np.dtype([KEY, *word_seating.descr]),
             word_seating,
         )
-        pairs = look_up(
-            flat_map(blocks.select("block", "keys", "tokens"), ask_pairs, REQUESTS),
-            model.pairs,
-            KEYED_PAIR_SEATING,
-            PAIR_SEATING,
-        )
         answered = (
             blocks.join(store(words).toDF("block", "words"), "block")
-            .join(store(pairs).toDF("block", "pairs"), "block")
+            .join(pairs, "block")
             .select("ids", "keys", "tokens", "words", "pairs")
         )
         scores = stored(
@@ -175,6 +170,22 @@ def score_texts(
     return scores.withColumn("perplexity", F.pow(10.0, -F.col("score") / F.col("n_tokens")))
 
 
+def _pairs_by_block(blocks: DataFrame, model: LanguageModel, store: Store) -> DataFrame:
+    """The seatings of each block's ``pairs``. This is the largest shuffle, so it goes in waves."""
+    size, waves = ceil(model.buckets / LOOKUP_WAVES), []
+    for first in range(0, model.buckets, size):
+        ask = partial(_ask_pairs, model.buckets, range(first, first + size))
+        found = look_up(
+            flat_map(blocks.select("block", "keys", "tokens"), ask, REQUESTS),
+            model.pairs.where(F.col("bucket").between(first, first + size - 1)),
+            KEYED_PAIR_SEATING,
+            PAIR_SEATING,
+        )
+        waves.append(store(found).withColumn("wave", F.lit(first)))
+    in_order = F.sort_array(F.collect_list(F.struct("wave", "found")))["found"]
+    return union_all(waves).groupBy("block").agg(F.flatten(in_order).alias("pairs"))
+
+
 def _sweeps(
     pairs: DataFrame, buckets: int, sampler: Sampler, store: Store
 ) -> Iterator[tuple[DataFrame, DataFrame, Totals]]:
@@ -189,12 +200,14 @@ def _sweeps(
 
     def reseat_parent(sweep: int, tallies: DataFrame, rate: float) -> tuple[DataFrame, Totals]:
         schema = f"{BUCKETS}, sweep long, tokens long, words long, customers long, tables long"
-        state = store(reduce_buckets(tallies, partial(_reseat_parent, sampler, sweep, rate), schema))
+        reseat = partial(_reseat_parent, sampler, sweep, rate)
+        state = store(reduce_buckets(tallies, reseat, schema))
         sums = state.groupBy().sum("tokens", "words", "customers", "tables").first()
         return state, Totals(*(value or 0 for value in sums))
 
     first_tables = store(reduce_buckets(tallies_of(pairs), _merge_tallies, BUCKETS))
-    requests = store(flat_map(pairs.select("block", "keys"), partial(_ask_words, buckets), REQUESTS))
+    ask = partial(_ask_words, buckets)
+    requests = store(flat_map(pairs.select("block", "keys"), ask, REQUESTS))
     state, totals = reseat_parent(0, first_tables, 0.0)
     for sweep in range(1, sampler.burn_in + sampler.samples + 1):
         draws = look_up(requests, state, WORD_STATE, DRAWS)
@@ -223,13 +236,13 @@ def _pair_keys(contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
 def _count_pairs(
     buckets: int, block_bytes: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for rows in text_slices(batch["text"], block_bytes):
-            words = _tokens(batch["text"][rows])
-            keys, firsts, counts = _distinct(_pair_keys(np.roll(words, 1), words))
-            pairs = records(PAIR, context=words[firsts - 1], word=words[firsts], count=counts)
-            homes, blobs = zip(*by_bucket(keys, pairs, buckets))
-            yield pa.record_batch({"bucket": homes, "records": blobs})
+    for block in blocks_of(batches, block_bytes):
+        words = _tokens(block["text"])
+        keys, firsts, counts = _distinct(_pair_keys(np.roll(words, 1), words))
+        pairs = records(PAIR, context=words[firsts - 1], word=words[firsts], count=counts)
+        homes, parts = zip(*by_bucket(keys, pairs, buckets))
+        blobs = [pack(part.take(np.argsort(part["context"])), np.uint64) for part in parts]
+        yield pa.record_batch({"bucket": homes, "records": blobs})
 
 
 def _distinct(keys: np.ndarray, counts: np.ndarray | None = None) -> tuple[np.ndarray, ...]:
@@ -241,7 +254,7 @@ def _distinct(keys: np.ndarray, counts: np.ndarray | None = None) -> tuple[np.nd
 
 
 def _merge_pairs(bucket: int, parts: list[bytes]) -> tuple:
-    seen = unpack(PAIR, *parts)
+    seen = unpack(PAIR, *parts, unit=np.uint64)
     keys, firsts, counts = _distinct(_pair_keys(seen["context"], seen["word"]), seen["count"])
     ends = np.stack([seen["context"][firsts], seen["word"][firsts]])
     all_words, (context, word) = np.unique(ends, return_inverse=True)
@@ -256,14 +269,14 @@ def _merge_pairs(bucket: int, parts: list[bytes]) -> tuple:
 def _tallies(
     keys: np.ndarray, contexts: np.ndarray, words: np.ndarray, tables: np.ndarray
 ) -> np.ndarray:
-    """Each table counts in its context's restaurant, and as a customer of its word in the parent."""
+    """A table counts in its context's restaurant, and as a customer of its word in the parent."""
     in_context, in_parent = (np.bincount(end, tables, len(keys)) for end in (contexts, words))
     return records(TALLY, key=keys, tables=in_context, customers=in_parent)
 
 
 def _deal_tallies(buckets: int, blob: bytes) -> Iterator[tuple]:
     tallies = unpack(TALLY, blob)
-    return by_bucket(tallies["key"], tallies, buckets)
+    return ((home, pack(part)) for home, part in by_bucket(tallies["key"], tallies, buckets))
 
 
 def _summed_tallies(parts: list[bytes], dtype: np.dtype) -> np.ndarray:
@@ -288,7 +301,8 @@ def _reseat_parent(
     words["parent_tables"] = tables
     words["parent_weight"] = random.gamma(customers - sampler.parent.discount * tables)
     words["opening_rate"] = sampler.contexts.opening_rates(words["tables"], random)
-    return bucket, pack(words), sweep, words["count"].sum(), len(words), customers.sum(), tables.sum()
+    totals = words["count"].sum(), len(words), customers.sum(), tables.sum()
+    return bucket, pack(words), sweep, *totals
 
 
 def _reseat_contexts(
@@ -330,29 +344,27 @@ def _word_seatings(sampler: Sampler, bucket: int, sweeps: list[bytes]) -> Iterat
 
 def _token_blocks(block_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Blocks of documents: their ids, their distinct words, and their tokens as places in those."""
-    for batch in batches:
-        for rows in text_slices(batch["text"], block_bytes):
-            ids = batch["doc_id"][rows]
-            keys, tokens = np.unique(_tokens(batch["text"][rows]), return_inverse=True)
-            yield pa.record_batch(
-                {
-                    "ids": pa.ListArray.from_arrays([0, len(ids)], ids),
-                    "keys": [pack(keys)],
-                    "tokens": [pack(tokens.astype(np.int32))],
-                }
-            )
+    for block in blocks_of(batches, block_bytes):
+        ids = pa.ListArray.from_arrays([0, len(block)], block["doc_id"])
+        keys, tokens = np.unique(_tokens(block["text"]), return_inverse=True)
+        yield pa.record_batch(
+            {"ids": ids, "keys": [pack(keys)], "tokens": [pack(tokens.astype(np.int32))]}
+        )
 
 
 def _ask_words(buckets: int, block: int, keys: bytes) -> Iterator[tuple]:
     words = unpack(np.uint64, keys)
-    return ((block, *request) for request in by_bucket(words, words, buckets))
+    return ((block, home, pack(part)) for home, part in by_bucket(words, words, buckets))
 
 
-def _ask_pairs(buckets: int, block: int, keys: bytes, tokens: bytes) -> Iterator[tuple]:
+def _ask_pairs(
+    buckets: int, wanted: range, block: int, keys: bytes, tokens: bytes
+) -> Iterator[tuple]:
     words = unpack(np.uint64, keys)[unpack(np.int32, tokens)]
     pairs = np.sort(_pair_keys(np.roll(words, 1), words))
     pairs = pairs[run_starts(pairs)]
-    return ((block, *request) for request in by_bucket(pairs, pairs, buckets))
+    parts = by_bucket(pairs, pairs, buckets)
+    return ((block, home, pack(part)) for home, part in parts if home in wanted)
 
 
 def _score_block(

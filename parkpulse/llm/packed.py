@@ -26,25 +26,29 @@ def records(dtype: np.dtype, **fields: np.ndarray) -> np.ndarray:
     return result
 
 
-def pack(values: np.ndarray) -> bytes:
-    """An array as bytes. First bytes come first, and so on, since most high bytes are alike."""
-    planes = np.ascontiguousarray(values).view(np.uint8).reshape(-1, values.itemsize).T
-    return zstandard.compress(np.ascontiguousarray(planes).data, 1)
+def pack(values: np.ndarray, unit: type = np.uint8) -> bytes:
+    """An array as bytes, with the first ``unit`` of every record first, then the second and so on.
+
+    Single bytes suit small numbers and sorted keys. Whole words suit hashes that repeat.
+    """
+    width = values.itemsize // np.dtype(unit).itemsize
+    planes = np.ascontiguousarray(values).view(unit).reshape(-1, width).T
+    return zstandard.compress(np.ascontiguousarray(planes).data, 1 if unit is np.uint8 else 3)
 
 
-def unpack(dtype: np.dtype, *blobs: bytes) -> np.ndarray:
+def unpack(dtype: np.dtype, *blobs: bytes, unit: type = np.uint8) -> np.ndarray:
     """The arrays that :func:`pack` made these of, one after the other."""
-    size = np.dtype(dtype).itemsize
-    parts = [np.frombuffer(zstandard.decompress(blob), np.uint8) for blob in blobs]
-    rows = [np.ascontiguousarray(part.reshape(size, len(part) // size).T) for part in parts]
+    width = np.dtype(dtype).itemsize // np.dtype(unit).itemsize
+    parts = (np.frombuffer(zstandard.decompress(blob), unit) for blob in blobs)
+    rows = [np.ascontiguousarray(part.reshape(width, len(part) // width).T) for part in parts]
     return np.concatenate(rows).reshape(-1).view(dtype)
 
 
-def by_bucket(keys: np.ndarray, values: np.ndarray, buckets: int) -> Iterator[tuple[int, bytes]]:
-    """The packed ``values`` of each bucket that has some of these ascending ``keys``."""
+def by_bucket(keys: np.ndarray, values: np.ndarray, buckets: int) -> Iterator[tuple]:
+    """Each bucket that has some of these ascending ``keys``, with their ``values``."""
     homes = (keys >> 32) * np.uint64(buckets) >> 32
     starts = run_starts(homes)
-    return zip(homes[starts].tolist(), map(pack, np.split(values, starts)[1:]))
+    return zip(homes[starts].tolist(), np.split(values, starts)[1:])
 
 
 def flat_map(rows: DataFrame, work: Callable[..., Iterable[tuple]], schema: str) -> DataFrame:

@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from parkpulse.sources.scratch import job_folder, temporary_folder
 
 FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# Small Arrow batches also keep the buffers outside of the heap small.
+WHILE_WRITING = {FREE_SHUFFLES: "true", "spark.sql.execution.arrow.maxBytesPerBatch": "8m"}
 
 # Rows may be megabytes long, so the writer must look at the size of a row group from the start.
 PARQUET_OPTIONS = {
@@ -38,10 +40,15 @@ def workspace(spark: SparkSession) -> Iterator[Store]:
 
 def _written(rows: DataFrame, path: str) -> DataFrame:
     spark = rows.sparkSession
-    before = spark.conf.get(FREE_SHUFFLES)
-    spark.conf.set(FREE_SHUFFLES, "true")
+    before = {key: spark.conf.get(key) for key in WHILE_WRITING}
+    _apply(spark, WHILE_WRITING)
     try:
         rows.write.options(**PARQUET_OPTIONS).parquet(path)
     finally:
-        spark.conf.set(FREE_SHUFFLES, before)
+        _apply(spark, before)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def _apply(spark: SparkSession, settings: dict[str, str]) -> None:
+    for key, value in settings.items():
+        spark.conf.set(key, value)
