@@ -1,8 +1,9 @@
 """Byte-level BPE encoding and decoding with Spark's higher-order functions.
 
-Texts are taken in blocks of some megabytes. Each block is split into words and lists its distinct
-ones; Spark folds the ranked merges over the bytes of each, and reads the documents' ids off that
-list. A word is thus merged once per block, and nothing is shuffled or joined.
+All merging is a fold in Spark over the bytes of distinct words, against a literal rank map. Around
+it, Arrow code finds what is distinct. The corpus's commonest stretches of text, a bounded number,
+are encoded first and broadcast. Texts are then taken in blocks of some megabytes, and each block
+has its remaining distinct words folded. Neither texts nor ids are shuffled.
 """
 
 import json
@@ -15,27 +16,43 @@ from dataclasses import dataclass
 from heapq import heappop, heappush
 from itertools import count
 from pathlib import Path
-from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 import tiktoken
-from pyspark.sql import Column, DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from parkpulse.llm.batches import text_slices
+from parkpulse.llm.batches import blocks_of, places_within, values_of
 from parkpulse.llm.columns import bind
+from parkpulse.llm.workspace import Store, workspace
 
 # How texts are split into words for the GPT-2 family of vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-BLOCK_BYTES = 32 << 20
+BLOCK_BYTES = 3 << 20
+BLOCKS_COUNTED_TOGETHER = 4
+COMMON_STRETCHES = 1_000_000
+LONGEST_COMMON_STRETCH = 32
 COUNTED_AT_ONCE = 20_000
 
 # The fold takes time as the square of a word's length, so longer words are merged from a heap.
 LONGEST_FOLDED_WORD = 256
 
+ID_BITS = 21
+NO_ID = (1 << ID_BITS) - 1
+PLACE = NO_ID << ID_BITS
+RANK_SHIFT = 2 * ID_BITS
+SHELF_SHIFT = 7
+
+# By byte, whether no white space character begins with it in UTF-8.
+BEGINS_NO_SPACE = ~np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
+
+ENCODED = pa.schema([("doc_id", pa.string()), ("ids", pa.list_(pa.int32()))])
+
 
 @dataclass(frozen=True)
 class Vocabulary:
@@ -47,6 +64,8 @@ class Vocabulary:
     def __post_init__(self) -> None:
         if any(bytes([byte]) not in self.ranks for byte in range(256)):
             raise ValueError("a byte-level vocabulary must rank every single byte")
+        if max(self.ranks.values()) >= NO_ID:
+            raise ValueError(f"ranks must lie below {NO_ID}")
 
     @classmethod
     def from_file(cls, name: str, folder: str | None = None) -> "Vocabulary":
@@ -74,35 +93,25 @@ class Vocabulary:
         )
 
 
-def encode(docs: DataFrame, vocabulary: Vocabulary, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+def encode(
+    docs: DataFrame,
+    vocabulary: Vocabulary,
+    block_bytes: int = BLOCK_BYTES,
+    common_stretches: int = COMMON_STRETCHES,
+) -> DataFrame:
     """The ``doc_id`` and token ``ids`` of each of ``docs`` (``doc_id, text``).
 
     There are no special tokens. Of pairs that tie in rank, the leftmost merges first. A null or
     empty text has no ids, and a text of any length is encoded whole. Each row gives one row, also
-    if it is repeated or has no id, and no rows give no rows.
+    if it is repeated or has no id, and no rows give no rows. The two sizes only divide the work.
     """
-    id_type = docs.schema["doc_id"].dataType.simpleString()
-    blocks = docs.select("doc_id", "text").mapInArrow(
-        lambda batches: (
-            _split_block(batch[rows], vocabulary)
-            for batch in batches
-            for rows in text_slices(batch["text"], block_bytes)
-        ),
-        f"words array<binary>, docs array<struct<doc_id: {id_type}, places: array<int>>>",
-    )
-
-    def merged_words(rank_map: Column) -> Column:
-        return F.transform("words", lambda word: _word_ids(word, rank_map))
-
-    def documents(word_ids: Column) -> Column:
-        def document(doc: Column) -> Column:
-            ids = F.flatten(F.transform(doc["places"], lambda place: word_ids[place]))
-            return F.struct(doc["doc_id"].alias("doc_id"), ids.alias("ids"))
-
-        return F.transform("docs", document)
-
-    word_ids = bind(_rank_map(vocabulary.ranks), merged_words)
-    return blocks.select(F.inline_outer(bind(word_ids, documents)))
+    spark, texts = docs.sparkSession, docs.select("doc_id", "text")
+    with workspace(spark) as store:
+        common = _common_stretches(texts, vocabulary.pattern, block_bytes, common_stretches, store)
+        as_texts = common.select(F.col("text").alias("doc_id"), "text")
+        nothing = spark.sparkContext.broadcast(ENCODED.empty_table())
+        known = _encode_blocks(as_texts, vocabulary, nothing, block_bytes).toArrow().cast(ENCODED)
+    return _encode_blocks(texts, vocabulary, spark.sparkContext.broadcast(known), block_bytes)
 
 
 def decode(ids: Column | str, vocabulary: Vocabulary) -> Column:
@@ -121,87 +130,201 @@ def concatenated(ids: Column | str, pieces: Sequence[bytes | None]) -> Column:
     return F.array_join(chosen, "", "\N{REPLACEMENT CHARACTER}").cast("binary")
 
 
+def _common_stretches(
+    texts: DataFrame, pattern: str, block_bytes: int, at_most: int, store: Store
+) -> DataFrame:
+    """The ``text`` of the short stretches that the most groups of blocks share."""
+
+    def distinct_by_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in blocks_of(batches, block_bytes * BLOCKS_COUNTED_TOGETHER):
+            yield pa.record_batch({"text": _stretches(block["text"], pattern)[0].unique()})
+
+    shared = store(
+        texts.select("text")
+        .mapInArrow(distinct_by_block, "text string")
+        .where(F.octet_length("text") <= LONGEST_COMMON_STRETCH)
+        .groupBy("text")
+        .agg(F.count("*").alias("blocks"))
+        .where(F.col("blocks") > 1)
+    )
+    as_common = F.sum("count").over(Window.orderBy(F.desc("blocks")))
+    ranked = shared.groupBy("blocks").count().withColumn("as_common", as_common)
+    least = ranked.where(F.col("as_common") <= at_most).agg(F.min("blocks")).first()[0]
+    return shared.where(F.col("blocks") >= F.lit(least)).sortWithinPartitions("text")
+
+
+def _encode_blocks(
+    texts: DataFrame, vocabulary: Vocabulary, known: Broadcast, block_bytes: int
+) -> DataFrame:
+    id_type = texts.schema["doc_id"].dataType.simpleString()
+    blocks = texts.mapInArrow(
+        lambda batches: (
+            _split_block(block, vocabulary, known.value)
+            for block in blocks_of(batches, block_bytes)
+        ),
+        f"words array<array<long>>, docs array<struct<doc_id: {id_type}, runs: array<array<int>>>>",
+    )
+    shelves = 1 << max(vocabulary.ranks.values()).bit_length()
+
+    def merged_words(rank_map: Column) -> Column:
+        return F.transform("words", lambda word: _word_ids(word, rank_map, shelves))
+
+    def documents(word_ids: Column) -> Column:
+        def filled_in(run: Column) -> Column:
+            return F.when(run[0] < 0, word_ids[F.bitwise_not(run[0])]).otherwise(run)
+
+        def document(doc: Column) -> Column:
+            ids = F.flatten(F.transform(doc["runs"], filled_in))
+            return F.struct(doc["doc_id"].alias("doc_id"), ids.alias("ids"))
+
+        return F.transform("docs", document)
+
+    word_ids = bind(_rank_map(vocabulary.ranks, shelves), merged_words)
+    return blocks.select(F.inline_outer(bind(word_ids, documents)))
+
+
 def _literal(value: object, kind: str) -> Column:
     """A large constant, sent as one string that the optimizer parses once."""
     return F.from_json(F.lit(json.dumps(value, separators=(",", ":"))), kind)
 
 
-def _rank_map(ranks: Mapping[bytes, int]) -> Column:
-    """Ranks by the hex of their piece. Spark searches a map from its start, so these are small."""
-    shelves = [{} for _ in range(len(ranks) // 2)]
+def _rank_map(ranks: Mapping[bytes, int], size: int) -> Column:
+    """The rank of each two pieces that make a third, as an array of ``size`` small maps.
+
+    Spark searches a map from its start. A pair's place in the array and its left id identify it.
+    """
+    shelves = [{} for _ in range(size)]
     for piece, rank in ranks.items():
-        spelled = piece.hex().upper()
-        shelves[crc32(spelled.encode()) % len(shelves)][spelled] = rank
-    return _literal(shelves, "array<map<string, int>>")
+        for cut in range(1, len(piece)):
+            left, right = ranks.get(piece[:cut]), ranks.get(piece[cut:])
+            if left is not None and right is not None:
+                shelves[(left << SHELF_SHIFT ^ left ^ right) & (size - 1)][left] = rank
+    return _literal(shelves, "array<map<string, long>>").cast("array<map<long, long>>")
+
+
+def _word_ids(word: Column, rank_map: Column, shelves: int) -> Column:
+    """Fold merges over the :func:`_unmerged` pieces of a word, each step taking the least one."""
+
+    def masked(value: Column, mask: int) -> Column:
+        return value.bitwiseAND(F.lit(mask).cast("long"))
+
+    def rank(left: Column, right: Column) -> Column:
+        shelf = F.shiftleft(left, SHELF_SHIFT).bitwiseXOR(left).bitwiseXOR(right)
+        found = F.get(rank_map, masked(shelf, shelves - 1))[left]
+        return F.shiftleft(F.coalesce(found, F.lit(NO_ID)), RANK_SHIFT)
+
+    def merged(pieces: Column, best: Column, later: Column) -> Column:
+        made = F.shiftright(best, RANK_SHIFT)
+        before, after = F.element_at(pieces, -2 - later), F.element_at(pieces, 1 - later)
+        changed = F.array(
+            masked(before, PLACE | NO_ID).bitwiseOR(rank(masked(before, NO_ID), made)),
+            masked(best, PLACE).bitwiseOR(made).bitwiseOR(rank(made, masked(after, NO_ID))),
+        )
+        head = F.slice(pieces, 1, F.size(pieces) - later - 2)
+        return F.flatten(F.array(head, changed, F.slice(pieces, 1 - later, NO_ID)))
 
+    def step(pieces: Column, _: Column) -> Column:
+        def take(best: Column) -> Column:
+            following = F.filter(pieces, lambda piece: masked(piece, PLACE) > masked(best, PLACE))
+            result = bind(F.size(following), lambda later: merged(pieces, best, later))
+            return F.when(best < NO_ID << RANK_SHIFT, result).otherwise(pieces)
 
-def _word_ids(word: Column, rank_map: Column) -> Column:
-    """Fold merges over a word's ``parts``, beside the ``ranks`` of the gaps around and between."""
+        return bind(F.array_min(pieces), take)
 
-    def rank(piece: Column) -> Column:
-        return bind(piece, lambda key: rank_map[(F.crc32(key) % F.size(rank_map)).cast("int")][key])
+    def ids(pieces: Column) -> Column:
+        inner = F.slice(pieces, 2, F.size(pieces) - 2)
+        return F.transform(inner, lambda piece: masked(piece, NO_ID).cast("int"))
 
-    def unmerged(parts: Column) -> Column:
-        ranks = F.transform(
-            F.sequence(F.lit(0), F.size(parts)),
-            lambda gap: rank(F.concat(F.get(parts, gap - 1), F.get(parts, gap))),
-        )
-        return F.struct(parts.alias("parts"), ranks.alias("ranks"))
-
-    def merge_best(state: Column, _: Column) -> Column:
-        parts, ranks = state["parts"], state["ranks"]
-
-        def close(gap: Column) -> Column:
-            joined = F.concat(parts[gap - 1], parts[gap])
-            beside = F.array(
-                rank(F.concat(F.get(parts, gap - 2), joined)),
-                rank(F.concat(joined, F.get(parts, gap + 1))),
-            )
-            return F.struct(
-                _spliced(parts, gap - 1, 2, F.array(joined)).alias("parts"),
-                _spliced(ranks, gap - 1, 3, beside).alias("ranks"),
-            )
-
-        best_gap = (F.array_position(ranks, F.array_min(ranks)) - 1).cast("int")
-        return bind(best_gap, lambda gap: F.when(gap.isNull(), state).otherwise(close(gap)))
-
-    places = F.sequence(F.lit(1), F.length(word))
-    single_bytes = F.transform(places, lambda place: F.hex(F.substring(word, place, 1)))
-    folded = F.aggregate(
-        places,
-        bind(single_bytes, unmerged),
-        merge_best,
-        lambda state: F.transform(state["parts"], rank),
-    )
-    return bind(
-        rank(F.hex(word)), lambda whole: F.when(whole.isNull(), folded).otherwise(F.array(whole))
-    )
+    return F.aggregate(F.slice(word, 4, NO_ID), word, step, ids)
 
 
-def _spliced(values: Column, start: Column, removed: int, inserted: Column) -> Column:
-    after = F.slice(values, start + removed + 1, F.size(values))
-    return F.concat(F.slice(values, 1, start), inserted, after)
+def _split_block(block: pa.RecordBatch, vocabulary: Vocabulary, known: pa.Table) -> pa.RecordBatch:
+    """One row: the distinct words outside of ``known`` stretches, and each document's ``runs``.
+
+    A run is either known ids, or the complement of a place in the list of words.
+    """
+    stretches, text_starts = _stretches(block["text"], vocabulary.pattern)
+    stretches = stretches.dictionary_encode()
+    found = pc.index_in(known["doc_id"], stretches.dictionary)
+    entries = np.full(len(stretches.dictionary), -1, np.int32)
+    entries[found.drop_null().to_numpy()] = np.flatnonzero(found.is_valid())
+    words, places = _distinct_words(stretches.dictionary.filter(entries < 0), vocabulary)
+    entries[entries < 0] = len(known) + np.arange(len(places))
+
+    in_order = pa.concat_arrays([*known["ids"].chunks, places]).take(entries[stretches.indices])
+    is_place = np.append(in_order.values.to_numpy() < 0, False)
+    cuts, text_starts = _cuts(is_place | np.roll(is_place, 1), in_order.offsets.take(text_starts))
+    runs = pa.ListArray.from_arrays(text_starts, pa.ListArray.from_arrays(cuts, in_order.values))
+    cells = [
+        _unmerged(words, vocabulary.ranks),
+        pa.StructArray.from_arrays([block["doc_id"], runs], ["doc_id", "runs"]),
+    ]
+    return pa.record_batch(
+        [pa.ListArray.from_arrays([0, len(cell)], cell) for cell in cells], ["words", "docs"]
+    )
 
 
-def _split_block(block: pa.RecordBatch, vocabulary: Vocabulary) -> pa.RecordBatch:
-    """One row: the block's distinct words, and for each document their places in that list."""
+def _stretches(texts: pa.Array, pattern: str) -> tuple[pa.Array, np.ndarray]:
+    """The texts cut where a word is sure to begin, and how many stretches lie before each text.
+
+    For the standard pattern, a word begins at any space or line feed that no white space follows.
+    """
+    data, starts = _bytes_and_offsets(texts.fill_null(""))
+    is_cut = np.zeros(len(data) + 1, bool)
+    if pattern == SPLIT_PATTERN:
+        is_gap = (data == ord(" ")) | (data == ord("\n"))
+        is_cut[:-2] = is_gap[:-1] & BEGINS_NO_SPACE[data[1:]]
+        # What follows a text's last character belongs to the next text.
+        is_cut[starts - 1] = False
+    cuts, starts = _cuts(is_cut, starts)
+    return pa.StringArray.from_buffers(len(cuts) - 1, *map(pa.py_buffer, (cuts, data))), starts
+
+
+def _cuts(is_cut: np.ndarray, text_starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The marked places and the starts of texts together, and where in that list each start is."""
+    is_cut[text_starts] = True
+    cuts = np.flatnonzero(is_cut).astype(np.int32)
+    return cuts, np.searchsorted(cuts, text_starts)
+
+
+def _distinct_words(stretches: pa.Array, vocabulary: Vocabulary) -> tuple[pa.Array, pa.Array]:
+    """The distinct words, and for each stretch the complements of its words' places among them."""
     find_words = regex.compile(vocabulary.pattern).findall
     place_of = defaultdict(count().__next__)
-    places, ends = array("i"), [0]
-    for text in block["text"]:
-        words = find_words(text.as_py() or "", concurrent=False)
-        if max(map(len, words), default=0) > LONGEST_FOLDED_WORD:
+    places, ends = array("i"), array("i", [0])
+    for stretch in values_of(stretches):
+        words = find_words(stretch, concurrent=False)
+        if len(stretch) > LONGEST_FOLDED_WORD:
             words = _long_words_as_pieces(words, vocabulary.ranks)
         places.extend(map(place_of.__getitem__, words))
         ends.append(len(places))
-    docs = pa.StructArray.from_arrays(
-        [block["doc_id"], pa.ListArray.from_arrays(ends, np.asarray(places, np.int32))],
-        ["doc_id", "places"],
-    )
-    cells = [pa.array(list(place_of), pa.binary()), docs]
-    return pa.record_batch(
-        [pa.ListArray.from_arrays([0, len(cell)], cell) for cell in cells], ["words", "docs"]
-    )
+    by_stretch = pa.ListArray.from_arrays(np.asarray(ends), ~np.asarray(places))
+    return pa.array(list(place_of), pa.binary()), by_stretch
+
+
+def _unmerged(words: pa.Array, ranks: Mapping[bytes, int]) -> pa.Array:
+    """Each word as its bytes, or as one piece if it is one, between two edges that never merge.
+
+    A piece is one number: from the high bits down, the rank of its merge with the next piece, its
+    place in the word, and its id. So the least number is the leftmost of the best merges.
+    """
+    byte_ids = np.array([ranks[bytes([byte])] for byte in range(256)])
+    pair_ranks = np.array([ranks.get(pair.to_bytes(2), NO_ID) for pair in range(1 << 16)])
+    whole = pa.array(ranks.values()).take(pc.index_in(words, pa.array(ranks)))
+    data, offsets = _bytes_and_offsets(pc.if_else(whole.is_null(), words, b"."))
+    ids, with_next = byte_ids[data], pair_ranks.reshape(256, 256)[data, np.roll(data, -1)]
+    ids[offsets[:-1][np.asarray(whole.is_valid())]] = whole.drop_null()
+    with_next[offsets[1:] - 1] = NO_ID
+    pieces = with_next << RANK_SHIFT | (places_within(np.diff(offsets)) + 1) << ID_BITS | ids
+    edges = np.tile([0, PLACE], len(words)) | NO_ID << RANK_SHIFT | NO_ID
+    edged = np.insert(pieces, offsets.repeat(2)[1:-1], edges)
+    return pa.ListArray.from_arrays(offsets + 2 * np.arange(len(offsets)), edged)
+
+
+def _bytes_and_offsets(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    _, offsets, data = pa.concat_arrays([values]).cast(pa.large_binary()).buffers()
+    offsets = np.frombuffer(offsets, np.int64, len(values) + 1)
+    return np.frombuffer(data, np.uint8, offsets[-1]), offsets
 
 
 def _long_words_as_pieces(words: list[str], ranks: Mapping[bytes, int]) -> Iterator[str | bytes]:

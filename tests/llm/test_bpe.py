@@ -16,15 +16,20 @@ def library_encoder(vocabulary):
     ).encode_ordinary
 
 
-@pytest.mark.parametrize("name", ["byte_bpe_50k.tiktoken", "byte_bpe_multi_50k.tiktoken"])
-def test_odd_rows_get_the_ids_of_tiktoken_and_decode_to_themselves(spark, name):
+@pytest.mark.parametrize(
+    "name, common", [("byte_bpe_50k.tiktoken", 10**6), ("byte_bpe_multi_50k.tiktoken", 1000)]
+)
+def test_odd_rows_get_the_ids_of_tiktoken_and_decode_to_themselves(spark, name, common):
     chooser, vocabulary = random.Random(8), Vocabulary.from_file(name)
-    signs = [*"aaeeht  \n\t'.=0é語🙂\x00\x1c\x85  ́", "'ll", "\r\n"]
+    signs = [*"aaeeht  \n\t'.=0é語🙂\x00\x1c\x85\xa0\N{EM SPACE}\N{COMBINING TILDE}"]
+    signs += ["'ll", "\r\n"]
     texts = ["".join(chooser.choices(signs, k=length)) for length in range(300)]
     texts += [sign * length for sign in "a =\n0" for length in (2, 3, 7, 255, 257, 5000)]
-    texts += [None, "<|endoftext|>", prose(1, 100_000), "".join(chooser.choices("etaoin", k=30_000))]
+    texts += ["ends in a blank line\n\n", "then a letter"] * 3
+    one_long_word = "".join(chooser.choices("etaoin", k=30_000))
+    texts += [None, "<|endoftext|>", prose(1, 100_000), one_long_word]
     rows = [*enumerate(texts), (None, "no id"), (1, "twice"), (1, "twice")]
-    found = encode(texts_frame(spark, rows), vocabulary, block_bytes=20_000)
+    found = encode(texts_frame(spark, rows), vocabulary, 20_000, common)
     found = found.withColumn("bytes", decode("ids", vocabulary)).collect()
     expected = library_encoder(vocabulary)
     assert in_order((row.doc_id, row.ids, bytes(row.bytes)) for row in found) == in_order(
@@ -34,7 +39,8 @@ def test_odd_rows_get_the_ids_of_tiktoken_and_decode_to_themselves(spark, name):
 
 def test_decoding_keeps_partial_characters_and_marks_unknown_ids(spark, vocabulary):
     rows = [([vocabulary.ranks[b"\xf0"]],), ([-1, 10**6, None],), (None,)]
-    found = spark.createDataFrame(rows, "ids array<int>").select(decode("ids", vocabulary)).collect()
+    encoded = spark.createDataFrame(rows, "ids array<int>")
+    found = encoded.select(decode("ids", vocabulary)).collect()
     assert [row[0] for row in found] == [b"\xf0", "�".encode() * 3, None]
 
 
