@@ -11,6 +11,7 @@ from hashlib import sha256
 from itertools import chain
 from os.path import abspath
 from typing import TypeVar
+from urllib.parse import quote
 from uuid import uuid4
 
 from pyarrow.fs import FileSystem, LocalFileSystem
@@ -67,4 +68,7 @@ class MemberReader:
 
 
 def _locate(folder: str) -> tuple[FileSystem, str]:
-    return FileSystem.from_uri(folder) if ":/" in folder else (LocalFileSystem(), abspath(folder))
+    """Hadoop's addresses are not escaped, and it has its own name for S3."""
+    if folder.startswith("file:") or "://" not in folder:
+        return LocalFileSystem(), abspath(folder.removeprefix("file:"))
+    return FileSystem.from_uri(quote(folder.replace("s3a://", "s3://", 1), safe=":/@"))

@@ -21,7 +21,7 @@ def archive(spark, tmp_path_factory):
     hosts = ["example.org", "blog.example.org", "example.organic", "www.example.com"]
     urls = [f"http://{hosts[n % 4]}/{n}" if n % 3 else "http://hot.example/" for n in range(2000)]
     rows = [(number, url, f"<p>{number}</p>") for number, url in enumerate(urls)]
-    folder = tmp_path_factory.mktemp("archive")
+    folder = tmp_path_factory.mktemp("archive") / "first crawl"
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     try:
         pages = frame(spark, rows, PAGES)
