@@ -3,9 +3,13 @@
 Each stage takes all the documents that the one before it kept, and its result is written as
 Parquet before the next one reads it. All stages but the last return ``DOCUMENT_COLUMNS``, and
 ignore any others. Every column may be null, texts of any length are taken whole, and no documents
-give no documents.
+give no documents. To run it::
+
+    spark-submit corpus_pipeline.py DATA_DIR OUTPUT_DIR
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +20,8 @@ from parkpulse.llm.near_dedup import drop_near_duplicates
 from parkpulse.llm.queries import RANKS_FILE, read_table, standard_mix
 from parkpulse.llm.substrings import remove_repeated_spans
 from parkpulse.llm.workspace import stored, workspace
+from parkpulse.session import build_session
+from parkpulse.sources.published import publish
 
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
@@ -85,3 +91,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, stage in preparing:
             docs = store(stage(spark, docs, sf_dir))
         return stored(last_stage(spark, docs, sf_dir))
+
+
+def main() -> None:
+    """Run the pipeline, and publish its result as ``tokens`` in the output folder."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="folder that holds documents.parquet")
+    parser.add_argument("output_dir", help="folder for the table of token ids")
+    arguments = parser.parse_args()
+    publish(run(build_session(), arguments.data_dir), f"{arguments.output_dir}/tokens")
+
+
+if __name__ == "__main__":
+    main()
