@@ -25,6 +25,7 @@ OPTIONS = {
     "run_dates": ("--run-dates", _DATE | {"nargs": "+", "help": "past runs to archive"}),
     "boundaries": ("--boundaries", _DATE | {"nargs": "+", "help": "days on which a load begins"}),
     "countries": ("--countries", {"nargs": "+", "help": "countries to report on"}),
+    "database": ("--database", {"help": "catalog database in which to name the tables"}),
     "pace": ("--every", _INTERVAL | {"help": "keep running, with a batch every '5 minutes', say"}),
 }
 

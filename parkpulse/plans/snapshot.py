@@ -85,14 +85,16 @@ def net_change() -> Column:
     return genuinely_new() - or_zero("churn_total")
 
 
-def complete_months(warehouse: Warehouse, as_of: date) -> Warehouse:
+def complete_months(
+    warehouse: Warehouse, as_of: date, membership_date: str = "sk_date_join"
+) -> Warehouse:
     """The facts without the rows whose own date lies after the last month that a run reports.
 
-    The bound is on the stored dates, so it reaches the scans. Memberships go by their join.
+    The bound is on the stored dates, so it reaches the scans.
     """
     return warehouse.through(
         last_complete_month(as_of),
-        fact_membership="sk_date_join",
+        fact_membership=membership_date,
         fact_revenue="sk_date_record",
         fact_pass_event="sk_date",
         fact_survey_response="sk_date_survey",
@@ -114,8 +116,7 @@ def complete_snapshot(revenue_totals: DataFrame, warehouse: Warehouse, as_of: da
     """
     past = complete_months(warehouse, as_of)
     upgraded, ended = (
-        warehouse.through(last_complete_month(as_of), fact_membership=day)
-        for day in ("sk_date_upgrade", "sk_date_termination")
+        complete_months(warehouse, as_of, day) for day in ("sk_date_upgrade", "sk_date_termination")
     )
     flows = on_spine(
         revenue_totals,

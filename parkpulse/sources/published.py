@@ -11,7 +11,8 @@ The address is empty for the moment between two renames. A store that renames by
 moment longer, so there, tell readers when a run has ended.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,16 +20,27 @@ from pyspark.sql import DataFrame, SparkSession
 from parkpulse.sources.files import Folder
 
 
-def publish(rows: DataFrame, address: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Make ``rows`` all that lies at ``address``, and return them as read back from there."""
-    spark = rows.sparkSession
-    parent, _, name = address.rpartition("/")
+@contextmanager
+def replacing(spark: SparkSession, address: str) -> Iterator[str]:
+    """Gives a folder to write to, which takes the place of ``address`` if the block ends well."""
+    parent, _, name = Folder(spark, address).uri().rpartition("/")
     folder, run = Folder(spark, parent), f"{name}-{uuid4().hex}"
-    rows.write.parquet(f"{parent}/_drafts/{run}", partitionBy=list(partition_by) or None)
+    yield f"{parent}/_drafts/{run}"
     if folder.has(name):
         folder.rename(name, f"_replaced/{run}")
     folder.rename(f"_drafts/{run}", name)
-    return spark.read.schema(rows.schema).parquet(address)
+
+
+def publish(rows: DataFrame, address: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Make ``rows`` all that lies at ``address``, and return them as read back from there."""
+    with replacing(rows.sparkSession, address) as draft:
+        rows.write.parquet(draft, partitionBy=list(partition_by) or None)
+    return rows.sparkSession.read.schema(rows.schema).parquet(address)
+
+
+def create_database(spark: SparkSession, database: str) -> None:
+    """Make a catalog database for views, unless it exists."""
+    spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(?)", [database])
 
 
 def expose_as_view(spark: SparkSession, address: str, view: str) -> None:
