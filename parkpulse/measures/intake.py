@@ -15,6 +15,12 @@ def joiners(warehouse: Warehouse) -> DataFrame:
     return by_park_month(warehouse, warehouse["fact_membership"], "sk_date_join")
 
 
+def upgraders(warehouse: Warehouse) -> DataFrame:
+    """Upgraded membership rows by park and month of the upgrade."""
+    upgraded = warehouse["fact_membership"].where(is_upgraded())
+    return by_park_month(warehouse, upgraded, "sk_date_upgrade")
+
+
 def reactivations(warehouse: Warehouse) -> DataFrame:
     """Reactivation events by park and month."""
     return by_park_month(warehouse, pass_events(warehouse, PassEvent.REACTIVATED), "sk_date")
@@ -37,12 +43,8 @@ def count_new_members(warehouse: Warehouse) -> DataFrame:
 
 def count_upgrades(warehouse: Warehouse) -> DataFrame:
     """Tickets given up for another plan, by the month of the upgrade."""
-    upgraded = warehouse["fact_membership"].where(is_upgraded())
-    return (
-        by_park_month(warehouse, upgraded, "sk_date_upgrade")
-        .groupBy(*PARK_MONTH)
-        .agg(F.count_distinct("sk_ticket").alias("upgrades_total"))
-    )
+    tickets = F.count_distinct("sk_ticket").alias("upgrades_total")
+    return upgraders(warehouse).groupBy(*PARK_MONTH).agg(tickets)
 
 
 def count_reactivated(warehouse: Warehouse) -> DataFrame:
