@@ -4,11 +4,13 @@ from parkpulse.analysis import (
     dues,
     earnings,
     families,
+    ledger,
     loyalty,
     member_base,
     park_performance,
     pass_history,
     sales,
+    seasons,
     upgrades,
     visits,
 )
@@ -24,7 +26,7 @@ from parkpulse.measures import (
     socks,
 )
 from parkpulse.models import aspects, leaving, projection, segments, themes
-from parkpulse.plans import history, rollups, snapshot
+from parkpulse.plans import detail, history, report, rollups, snapshot
 from parkpulse.quality import (
     arrivals,
     counters,
@@ -42,6 +44,9 @@ TABLE_JOBS = (
     snapshot.month_end_snapshot,
     history.snapshot_refresh_merge,
     history.snapshot_history_backfill,
+    report.catalog_report_publish,
+    detail.snapshot_member_detail,
+    ledger.ticket_dues_ledger,
     quarantine.membership_quarantine,
     latest.membership_latest_upsert,
     revenue_feed.stream_revenue_ingest,
@@ -97,6 +102,7 @@ REPORT_JOBS = (
     park_performance.tenure_adjusted_churn,
     park_performance.comparable_park_growth,
     park_performance.osat_churn_correlation,
+    seasons.join_churn_seasonality,
     dues.daily_dues_anomalies,
     dues.refunds_by_sale_month,
     dues.unbilled_memberships,
@@ -140,4 +146,5 @@ JOBS = {job.__name__: job for job in (*TABLE_JOBS, *REPORT_JOBS)}
 RESULT_TABLES = {job: job.__name__ for job in REPORT_JOBS} | {
     snapshot.month_end_snapshot: snapshot.SNAPSHOT_TABLE,
     history.snapshot_refresh_merge: history.PUBLISHED_TABLE,
+    detail.snapshot_member_detail: detail.DETAIL_TABLE,
 }
