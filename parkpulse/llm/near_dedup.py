@@ -3,7 +3,7 @@
 Distinct texts get a BagMinHash signature, cut into bands. Texts that agree in a band are
 candidates, and are linked if their exact multiset overlap is high enough.
 
-Candidate pairs are never listed. Each text follows a leader, the first of its candidates, and a
+Candidate pairs are never listed. Each text follows a leader, its most central candidate, and a
 leader's texts are cut into blocks. Two blocks that share a band form a tile, which one task
 verifies, returning only as many links as connect its texts. In a large group, the texts that are
 like their leader are linked to it first and are not compared among themselves, so a flood of close
@@ -15,7 +15,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -33,6 +33,7 @@ from parkpulse.llm.columns import WORD, row_with, whole_row
 from parkpulse.llm.workspace import Store, stored, workspace
 from parkpulse.operators.frames import spread
 from parkpulse.operators.graphs import connected_components
+from parkpulse.operators.joins import balanced_join
 
 BLOCK_BYTES = 2 << 20
 LINKS = pa.schema([("a", pa.int64()), ("b", pa.int64())])
@@ -62,8 +63,8 @@ def near_duplicate_classes(docs: DataFrame, rule: Resemblance = Resemblance()) -
     or blank text is like nothing, and is a kept class of its own. Repeated rows each count in the
     size, and get equal results. No rows give no rows.
     """
-    rows = docs.select("doc_id", _digest("text")).join(_classes(docs, rule), "digest", "left")
-    return rows.select(
+    rows, classes = docs.select("doc_id", _digest("text")), _classes(docs, rule)
+    return balanced_join(rows, classes, ["digest"], "left", counted_in="copies").select(
         "doc_id",
         F.coalesce("class_id", "doc_id").alias("class_id"),
         F.coalesce("class_size", F.lit(1)).alias("class_size"),
@@ -102,7 +103,7 @@ def _is_kept() -> Column:
 
 
 def _classes(docs: DataFrame, rule: Resemblance) -> DataFrame:
-    """By ``digest`` of each text with words: ``class_id``, ``class_size``, ``is_first_text``."""
+    """By ``digest`` of each text with words: its class, and whether it ``is_first_text``."""
 
     @F.arrow_udf("array<long>")
     def bands(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -126,8 +127,9 @@ def _classes(docs: DataFrame, rule: Resemblance) -> DataFrame:
         first = F.min(F.struct(F.isnull("doc_id").alias("last"), "doc_id", "digest")).alias("first")
         classes = store(labelled.groupBy("label").agg(first, F.sum("copies").alias("class_size")))
         return stored(
-            labelled.join(classes, "label").select(
+            balanced_join(labelled, classes, ["label"], counted_in="class_size").select(
                 "digest",
+                "copies",
                 F.col("first.doc_id").alias("class_id"),
                 "class_size",
                 (F.col("first.digest") == F.col("digest")).alias("is_first_text"),
@@ -138,13 +140,10 @@ def _classes(docs: DataFrame, rule: Resemblance) -> DataFrame:
 def _links(texts: DataFrame, worded: DataFrame, rule: Resemblance, store: Store) -> DataFrame:
     """Verified links between nodes, enough to connect every pair of candidates that is alike."""
     banded = texts.select("node", F.explode("bands").alias("band"))
-    shared = banded.groupBy("band").agg(F.min("node").alias("first"), F.count("*").alias("size"))
-    members = store(banded.join(store(shared.where(F.col("size") > 1)), "band"))
-    leaders = store(
-        members.groupBy("node")
-        .agg(F.min("first").alias("leader"))
-        .join(texts.select("node", "digest", "bands", F.xxhash64("doc_id").alias("id")), "node")
-    )
+    shared = store(banded.groupBy("band").count().where(F.col("count") > 1))
+    members = store(balanced_join(banded, shared, ["band"], counted_in="count"))
+    about = texts.select("node", "digest", "bands", F.xxhash64("doc_id").alias("id"))
+    leaders = store(_leaders(members, store).join(about, "node"))
     candidates = store(
         worded.select("digest", F.xxhash64("doc_id").alias("id"), "text")
         .join(leaders, ["digest", "id"])
@@ -161,6 +160,21 @@ def _links(texts: DataFrame, worded: DataFrame, rule: Resemblance, store: Store)
     return links.union(blocks.where("block.settled").select("node", "block.leader"))
 
 
+def _leaders(members: DataFrame, store: Store) -> DataFrame:
+    """For each node, the candidate whose bands are the fullest. That tends to be the original."""
+    standing = F.struct(F.sum("count").over(Window.partitionBy("node")).alias("reach"), "node")
+    best_in_band = store(
+        members.withColumn("standing", standing)
+        .groupBy("band", "count")
+        .agg(F.max("standing").alias("best"))
+    )
+    return (
+        balanced_join(members.drop("count"), best_in_band, ["band"], counted_in="count")
+        .groupBy("node")
+        .agg(F.max("best")["node"].alias("leader"))
+    )
+
+
 def _blocks(candidates: DataFrame, rule: Resemblance, store: Store) -> DataFrame:
     """The ``block`` of each node: its leader, whether it is ``settled`` with it, and a number."""
 
@@ -175,35 +189,42 @@ def _blocks(candidates: DataFrame, rule: Resemblance, store: Store) -> DataFrame
         return pa.array([_is_alike(*counts, rule) for counts in shared_and_sizes], pa.bool_())
 
     needed = F.ceil(F.greatest(F.count("*") / rule.block_texts, F.sum("bytes") / BLOCK_BYTES))
-    large = candidates.groupBy("leader").agg(needed.alias("blocks")).where(F.col("blocks") > 1)
-    leader_texts = candidates.select(F.col("node").alias("leader"), F.col("text").alias("other"))
-    compared = store(
-        candidates.join(store(leader_texts.join(store(large), "leader")), "leader").select(
-            "node", are_alike("text", "other").alias("settled")
-        )
+    sizing = needed.alias("blocks"), F.count("*").alias("texts")
+    large = store(candidates.groupBy("leader").agg(*sizing).where(F.col("blocks") > 1))
+    as_leaders = candidates.selectExpr("node AS leader", "text AS other")
+    leader_texts = store(as_leaders.join(large, "leader"))
+    compared = balanced_join(candidates, leader_texts, ["leader"], counted_in="texts").select(
+        "node", are_alike("text", "other").alias("settled")
     )
     nodes = store(
         candidates.select("node", "leader", "bytes").join(compared, "node", "left").fillna(False)
     )
-    sizes = store(nodes.groupBy("leader", "settled").agg(needed.alias("blocks")))
+    sizes = store(nodes.groupBy("leader", "settled").agg(*sizing))
     number = F.pmod(F.xxhash64("node"), F.col("blocks")).alias("number")
-    return nodes.join(sizes, ["leader", "settled"]).select(
+    return balanced_join(nodes, sizes, ["leader", "settled"], counted_in="texts").select(
         "node", F.struct("leader", "settled", number).alias("block")
     )
 
 
 def _tiles(members: DataFrame, blocks: DataFrame, store: Store) -> DataFrame:
     """Each node with the tiles in which it has a candidate, and its ``side``; 0 is both."""
-    placed = store(members.join(blocks, "node").select("node", "band", "block"))
+    placed = store(members.join(blocks, "node").select("node", "band", "block", "block.*"))
     block, other = F.col("block"), F.col("other")
-    reach = store(placed.groupBy("band").agg(F.collect_set(block).alias("others")))
-    unsettled = F.filter(
-        "others", lambda far: ~(block.settled & far.settled & (block.leader == far.leader))
+    # Worked out per band and group, so that a settled text never sees its group's many blocks.
+    group = ["band", "leader", "settled"]
+    in_band = F.flatten(F.collect_list("blocks").over(Window.partitionBy("band")))
+    settled, leader = F.col("settled"), F.col("leader")
+    still_open = F.filter("blocks", lambda far: ~(settled & far.settled & (leader == far.leader)))
+    reach = store(
+        placed.groupBy(*group)
+        .agg(F.collect_set(block).alias("blocks"), F.count("*").alias("texts"))
+        .withColumn("blocks", in_band)
+        .select(*group, "texts", still_open.alias("others"))
     )
     return (
-        placed.join(reach, "band")
+        balanced_join(placed, reach, group, counted_in="texts")
         .groupBy("node", "block")
-        .agg(F.array_distinct(F.flatten(F.collect_set(unsettled))).alias("others"))
+        .agg(F.array_distinct(F.flatten(F.collect_set("others"))).alias("others"))
         .select("node", "block", F.explode("others").alias("other"))
         .select(
             "node",

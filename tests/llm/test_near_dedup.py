@@ -77,6 +77,13 @@ def test_classes_are_those_of_brute_force_however_the_work_is_divided(spark, blo
     assert labels[-4:] == [len(texts) - 4, len(texts) - 3, len(texts) - 2, len(texts) - 2]
 
 
+def test_a_flood_of_close_copies_needs_no_tiles(spark, large_data_plans, monkeypatch):
+    monkeypatch.setattr("parkpulse.llm.near_dedup._verify_tile", None)
+    texts = [prose(1, 300), *(edited(prose(1, 300), 2, seed) for seed in range(1500))]
+    found = near_duplicate_classes(texts_frame(spark, enumerate(texts))).collect()
+    assert Counter(row[1:] for row in found) == {(0, 1501, True): 1, (0, 1501, False): 1500}
+
+
 def test_odd_rows(spark):
     long_text, exact = prose(1, 120_000), prose(2, 49)
     rows = [(1, None), (2, None), (3, ""), (4, " \n"), (5, "a b"), (6, "a\tb "), (7, "b a")]
