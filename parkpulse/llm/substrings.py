@@ -41,15 +41,18 @@ from parkpulse.llm.suffix_automaton import (
     repeated_spans,
 )
 from parkpulse.llm.workspace import Store, stored, workspace
+from parkpulse.operators.joins import balanced_join
 
 ANCHOR_WORDS = 10
-SHARD_WORDS = 100_000
+# A shard that is matched where it is built does best if its automaton fits a CPU cache.
+SHARD_WORDS = 2000
+BROADCAST_SHARD_WORDS = 100_000
 BROADCAST_PASSAGES = 3000
 LONGEST_BROADCAST_PASSAGE_BYTES = 4096
 CROWDED_ANCHOR = 500
 
 SPANS = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
-MATCHES = pa.schema([("passage", pa.binary()), ("spans", SPANS)])
+MATCHES = pa.schema([("passage", pa.binary()), ("copies", pa.int64()), ("spans", SPANS)])
 EDITS = pa.schema(
     [("text", pa.string()), ("n_words", pa.int64()), ("n_removed", pa.int64()), ("removed", SPANS)]
 )
@@ -89,10 +92,11 @@ def remove_repeated_spans(
             .orderBy(F.desc("count"), "passage")
             .limit(broadcast_passages)
         )
-        shards = _shards(sorted(most_copied.collect()), shard_words)
+        shards = _shards(sorted(most_copied.collect()), BROADCAST_SHARD_WORDS)
         automata = spark.sparkContext.broadcast([automaton for automaton, _ in shards])
         others = reference.join(F.broadcast(most_copied.select("passage")), "passage", "left_anti")
-        spans = stored(_spans_by_document(passages, others, min_words, shard_words))
+        matches = store(_matches(others, min_words, shard_words))
+        spans = stored(_spans_by_document(passages, matches))
 
     @F.arrow_udf(from_arrow_schema(EDITS))
     def edit(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
@@ -123,14 +127,14 @@ def _passages(texts: DataFrame, min_words: int, crowded_anchor: int, store: Stor
                 for batch in batches
                 for rows in text_slices(batch["text"])
             ),
-            "id long, text_hash long, anchor long, variant int, start int, windows int",
+            "id long, text_hash long, anchor long, variant int, start int, windows int, seen int",
         )
     )
     shared = (
         anchors.groupBy("anchor", "variant")
-        .count()
+        .agg(F.sum("seen").alias("seen"))
         .groupBy("anchor")
-        .agg(F.sum("count").alias("seen"), (F.count("*") > crowded_anchor).alias("crowded"))
+        .agg(F.sum("seen").alias("seen"), (F.count("*") > crowded_anchor).alias("crowded"))
         .where(F.col("seen") > 1)
     )
     crowded, start, windows = F.col("crowded"), F.col("start"), F.col("windows")
@@ -141,7 +145,7 @@ def _passages(texts: DataFrame, min_words: int, crowded_anchor: int, store: Stor
     )
     last_start = F.when(crowded, start + windows - 1).otherwise(start)
     wanted = store(
-        store(anchors.drop("variant").join(store(shared), "anchor"))
+        balanced_join(anchors.drop("variant", "seen"), store(shared), ["anchor"], counted_in="seen")
         .withColumn("start", F.explode(F.sequence(start, last_start)))
         .groupBy(*DOCUMENT)
         .agg(F.collect_set(place).alias("places"))
@@ -169,7 +173,7 @@ def _passages(texts: DataFrame, min_words: int, crowded_anchor: int, store: Stor
 
 
 def _anchors(batch: pa.RecordBatch, min_words: int) -> pa.RecordBatch:
-    """One row per passage: its anchor, a rough hash of its content, its start and its windows."""
+    """Per passage: its anchor and how often it has it, a rough hash of it, and where it lies."""
     gram_words = min(ANCHOR_WORDS, (min_words + 1) // 2)
     grams_per_window = min_words - gram_words + 1
     hashes, lengths = hashed_words(batch["text"])
@@ -183,9 +187,13 @@ def _anchors(batch: pa.RecordBatch, min_words: int) -> pa.RecordBatch:
     owners, starts = np.repeat(np.arange(len(batch)), window_counts), places_within(window_counts)
     places = (np.cumsum(lengths) - lengths)[owners] + starts
     anchors = least[places]
-    # Each occurrence of an anchor begins a passage, so two equal windows never lie in the same one.
-    occurs_again = grams[places + grams_per_window - 1] == anchors
-    firsts = np.flatnonzero((starts == 0) | (anchors != np.roll(anchors, 1)) | occurs_again)
+    changes = np.flatnonzero((starts == 0) | (anchors != np.roll(anchors, 1)))
+    # Text with a short period keeps one anchor for ever, so runs are cut to length. The anchor
+    # then recurs within a passage, which may hold equal windows although no other passage has it.
+    run_lengths = np.diff(changes, append=len(anchors))
+    firsts = np.flatnonzero(places_within(run_lengths) % grams_per_window == 0)
+    occurs = grams[places + grams_per_window - 1] == anchors
+    occurs[firsts] = True
     windows = np.diff(firsts, append=len(anchors))
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(grams)])
     variants = sums[places[firsts] + windows + grams_per_window - 1] - sums[places[firsts]]
@@ -196,6 +204,7 @@ def _anchors(batch: pa.RecordBatch, min_words: int) -> pa.RecordBatch:
             "variant": variants.astype(np.int32),
             "start": starts[firsts].astype(np.int32),
             "windows": windows.astype(np.int32),
+            "seen": np.add.reduceat(occurs, firsts, dtype=np.int32),
         }
     )
 
@@ -219,18 +228,16 @@ def _match_in_shards(
     batches: Iterator[pa.RecordBatch], min_words: int, shard_words: int
 ) -> Iterator[pa.RecordBatch]:
     matches = (
-        (passage, spans)
+        (passage, copies, spans)
         for automaton, passages in _shards(rows_of(batches), shard_words)
-        for passage, (words, _) in passages.items()
+        for passage, (words, copies) in passages.items()
         if (spans := repeated_spans(automaton, words, min_words))
     )
     return batches_of(matches, MATCHES)
 
 
-def _spans_by_document(
-    passages: DataFrame, reference: DataFrame, min_words: int, shard_words: int
-) -> DataFrame:
-    matches = (
+def _matches(reference: DataFrame, min_words: int, shard_words: int) -> DataFrame:
+    return (
         reference.select("route", "passage", "words", "count")
         .repartition("route")
         .sortWithinPartitions("route")
@@ -239,9 +246,12 @@ def _spans_by_document(
             from_arrow_schema(MATCHES),
         )
     )
+
+
+def _spans_by_document(passages: DataFrame, matches: DataFrame) -> DataFrame:
     span = F.struct(*((F.col("offset") + F.col(end)).alias(end) for end in ("start", "end")))
     return (
-        passages.join(matches, "passage")
+        balanced_join(passages.drop("words"), matches, ["passage"], counted_in="copies")
         .select(*DOCUMENT, F.col("start").alias("offset"), F.inline("spans"))
         .groupBy(*DOCUMENT)
         .agg(F.collect_set(span).alias("spans"))

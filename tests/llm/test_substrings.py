@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 from parkpulse.definitions import definition
 from parkpulse.llm.queries import repeated_span_report
 from parkpulse.llm.substrings import remove_repeated_spans
-from parkpulse.llm.suffix_automaton import build_automaton, repeated_spans
+from parkpulse.llm.suffix_automaton import build_automaton, may_match, repeated_spans
 from tests.llm.corpus import CLASHING, duck, in_order, prose, texts_frame, words
 
 
@@ -40,7 +40,9 @@ letters = st.lists(st.sampled_from("abc"), max_size=30)
 @given(st.lists(st.tuples(letters, st.integers(1, 2)), max_size=5), letters, st.integers(1, 6))
 def test_the_automaton_finds_the_runs_that_it_holds_twice(passages, text, size):
     seen = Counter(window for cells, copies in passages for window in windows(cells, size) * copies)
-    spans = repeated_spans(build_automaton(passages), text, size)
+    automaton = build_automaton(passages)
+    spans = repeated_spans(automaton, text, size)
+    assert may_match(automaton, text, size) or not spans
     assert {place for span in spans for place in range(*span)} == covered(text, seen, size)
 
 
@@ -52,7 +54,10 @@ def test_the_automaton_finds_the_runs_that_it_holds_twice(passages, text, size):
         {"broadcast_passages": 9, "crowded_anchor": 2},
     ],
 )
-def test_the_result_is_that_of_brute_force_however_the_work_is_divided(spark, division):
+def test_the_result_is_that_of_brute_force_however_the_work_is_divided(
+    spark, division, large_data_plans, monkeypatch
+):
+    monkeypatch.setattr("parkpulse.llm.substrings.BROADCAST_SHARD_WORDS", 500)
     chooser = random.Random(1)
     rows = [(number, prose(number, chooser.randrange(90), vocabulary=3)) for number in range(120)]
     assert by_operator(spark, rows, 9, **division) == in_order(by_brute_force(rows, 9))
