@@ -18,11 +18,12 @@ def is_small(lookup: DataFrame) -> bool:
     """Whether all the files behind ``lookup`` together stay within ``BROADCAST_BYTES``.
 
     This takes no credit for filters or grouping, so it bounds any frame that only reduces its
-    input. A source of unknown size counts as large.
+    input. A source of unknown size counts as large, and a session may set a lower threshold.
     """
+    threshold = lookup.sparkSession._jconf.autoBroadcastJoinThreshold()
     sources = lookup._jdf.queryExecution().analyzed().collectLeaves()
     sizes = (sources.apply(index).computeStats().sizeInBytes() for index in range(sources.size()))
-    return sum(int(str(size)) for size in sizes) <= BROADCAST_BYTES
+    return sum(int(str(size)) for size in sizes) <= min(BROADCAST_BYTES, threshold)
 
 
 def broadcast_if_small(lookup: DataFrame) -> DataFrame:
