@@ -3,6 +3,9 @@
 Equal vectors are one node. In each hash table, the nodes that probe a bucket are multiplied with
 those that live in it; a crowded bucket is cut into tiles for that. A pair counts only in the first
 table that brings it together, so a tile can return a count and a root per node, never its pairs.
+
+Nodes within half the threshold's angle of one pivot are all linked, by the triangle inequality.
+Such a core is counted as a whole, so a flood of close copies costs no more than other vectors.
 """
 
 from collections.abc import Iterator
@@ -21,6 +24,7 @@ from parkpulse.operators.joins import balanced_join
 
 NODES_PER_BUCKET = 128
 TILE_SIDE = 1024
+NO_CORE = -1
 
 
 def embedding_duplicates(
@@ -43,11 +47,14 @@ def embedding_duplicates(
     """
     if not (0 < threshold < 1 and 0 < recall < 1):
         raise ValueError("threshold and recall must lie between 0 and 1")
-    rows = vectors.select("vec_id", "embedding")
+    # Two 64-bit hashes name a vector. They pass over nulls, so they are told if it is usable.
+    usable = _has_direction(F.col("embedding"))
+    digest = F.array(*(F.xxhash64(F.lit(half), usable, "embedding") for half in range(2)))
+    rows = vectors.select("vec_id", "embedding", digest.cast("string").alias("digest"))
     with workspace(vectors.sparkSession) as store:
         nodes = store(
-            rows.where(_has_direction(F.col("embedding")))
-            .groupBy("embedding")
+            rows.where(usable)
+            .groupBy("digest", "embedding")
             .agg(F.count("*").alias("copies"), F.min("vec_id").alias("least_id"))
             .withColumn("node", F.monotonically_increasing_id())
         )
@@ -58,20 +65,22 @@ def embedding_duplicates(
         found = _search(nodes, family, threshold, tile_side, store)
         labels = connected_components(found.selectExpr("node AS a", "root AS b"))
         linked = store(
-            nodes.join(store(labels), "node", "left")
+            nodes.drop("embedding")
+            .join(store(labels), "node", "left")
             .join(found.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
-            .select(
-                "embedding",
-                "least_id",
-                F.coalesce("label", "node").alias("label"),
-                (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"),
+            .withColumn("label", F.coalesce("label", "node"))
+            .withColumn("n_links", F.col("copies") - 1 + F.coalesce("links", F.lit(0)))
+        )
+        components = store(
+            linked.groupBy("label").agg(
+                F.min("least_id").alias("component_id"), F.count("*").alias("nodes")
             )
         )
-        components = store(linked.groupBy("label").agg(F.min("least_id").alias("component_id")))
-        results = stored(linked.join(components, "label").drop("label", "least_id"))
+        results = stored(balanced_join(linked, components, ["label"], counted_in="nodes"))
 
     component = F.coalesce("component_id", "vec_id")
-    return rows.join(results, "embedding", "left").select(
+    keyed = rows.drop("embedding")
+    return balanced_join(keyed, results, ["digest"], "left", counted_in="copies").select(
         "vec_id",
         F.coalesce("n_links", F.lit(0)).alias("n_links"),
         component.alias("component_id"),
@@ -95,23 +104,86 @@ def _search(
             for start in range(0, len(vectors), TILE_SIDE):
                 yield _all_buckets(vectors.slice(start, TILE_SIDE), family)
 
-    hashed = store(nodes.drop("least_id").withColumn("buckets", all_buckets("embedding")))
-    crowded = store(
-        hashed.select(F.explode("buckets").alias("bucket"))
-        .groupBy("bucket")
-        .agg(F.ceil(F.count("*") / tile_side).alias("slices"))
-        .where(F.col("slices") > 1)
-    )
+    codes = {"rank": F.xxhash64("embedding"), "buckets": all_buckets("embedding")}
+    hashed = store(nodes.select("node", "copies", "embedding").withColumns(codes))
+    in_cores = store(_cores(hashed, threshold, tile_side, store))
+    if in_cores.isEmpty():
+        hashed = hashed.withColumn("core", F.lit(NO_CORE))
+    else:
+        cores = in_cores.select("node", F.col("root").alias("core"))
+        hashed = store(hashed.join(cores, "node", "left").fillna(NO_CORE, ["core"]))
+    slices = store(_slices(hashed, tile_side))
     verify = partial(_verify_tile, probes=family.probes, threshold=threshold)
     tile = ["bucket", "probing_slice", "home_slice"]
-    return union_all(
-        store(
-            spread(_tiles(hashed, crowded, table, family.probes), *tile)
-            .groupBy(*tile)
-            .applyInArrow(lambda rows: verify(rows), "node long, root long, links long")
-        )
+    by_table = (
+        spread(_tiles(hashed, slices, table, family.probes), *tile)
+        .groupBy(*tile)
+        .applyInArrow(lambda rows: verify(rows), "node long, root long, links long")
         for table in range(family.tables)
     )
+    return union_all([in_cores, *map(store, by_table)])
+
+
+def _cores(hashed: DataFrame, threshold: float, tile_side: int, store: Store) -> DataFrame:
+    """The nodes close to a pivot, their ``root``, with their ``links`` to the others that are.
+
+    A node's pivot is the node of least rank in the crowded buckets that it probes.
+    """
+
+    @F.arrow_udf("boolean")
+    def are_close(vectors: pa.Array, pivots: pa.Array) -> pa.Array:
+        lengths, cosines = vectors.value_lengths().to_numpy(), np.empty(len(vectors))
+        for rows in (lengths == length for length in np.unique(lengths)):
+            units, centres = (_unit_vectors(side.filter(rows)) for side in (vectors, pivots))
+            cosines[rows] = (units * centres).sum(axis=1)
+        return pa.array(cosines > np.sqrt((1 + threshold) / 2) + 1e-9)
+
+    visits = hashed.select("node", "rank", F.explode("buckets").alias("bucket"))
+    crowded = store(
+        visits.groupBy("bucket")
+        .agg(F.count("*").alias("visitors"), F.min("rank").alias("pivot"))
+        .where(F.col("visitors") > tile_side)
+    )
+    followers = store(
+        balanced_join(visits, crowded, ["bucket"], counted_in="visitors")
+        .groupBy("node")
+        .agg(F.min("pivot").alias("pivot"))
+    )
+    if followers.isEmpty():
+        return followers.selectExpr("node", "node AS root", "0L AS links")
+    pivots = store(
+        hashed.selectExpr("rank AS pivot", "node AS root", "embedding AS centre")
+        .join(followers.groupBy("pivot").count(), "pivot")
+        .dropDuplicates(["pivot"])
+    )
+    close = store(
+        balanced_join(hashed.join(followers, "node"), pivots, ["pivot"], counted_in="count")
+        .where(are_close("embedding", "centre"))
+        .select("node", "root", "copies")
+    )
+    sizes = store(close.groupBy("root").agg(F.sum("copies").alias("rows")))
+    return balanced_join(close, sizes, ["root"], counted_in="rows").select(
+        "node", "root", (F.col("rows") - F.col("copies")).alias("links")
+    )
+
+
+def _slices(hashed: DataFrame, tile_side: int) -> DataFrame:
+    """For each crowded bucket its ``main_core``, and how many slices it and the others need."""
+    in_core = F.when(F.col("core") != NO_CORE, F.col("count"))
+    main = F.coalesce(F.max(in_core), F.lit(0))
+    return (
+        hashed.select("core", F.explode("buckets").alias("bucket"))
+        .groupBy("bucket", "core")
+        .count()
+        .groupBy("bucket")
+        .agg(
+            F.sum("count").alias("visitors"),
+            F.max_by("core", in_core).alias("main_core"),
+            F.ceil(main / tile_side).alias("main_slices"),
+            F.ceil((F.sum("count") - main) / tile_side).alias("other_slices"),
+        )
+        .where(F.col("visitors") > tile_side)
+    )
 
 
 def _all_buckets(vectors: pa.Array, family: CrossPolytopeHash) -> pa.Array:
@@ -125,35 +197,35 @@ def _all_buckets(vectors: pa.Array, family: CrossPolytopeHash) -> pa.Array:
     return pa.ListArray.from_arrays(offsets, buckets.ravel())
 
 
-def _tiles(hashed: DataFrame, crowded: DataFrame, table: int, probes: int) -> DataFrame:
-    """Each node in the tiles of one table in which it ``probes`` or ``lives``."""
+def _tiles(hashed: DataFrame, slices: DataFrame, table: int, probes: int) -> DataFrame:
+    """Each node in the tiles of one table in which it ``probes`` or ``lives``.
+
+    The main core's slices come last, and meet only the others.
+    """
     visits = hashed.select(
-        "node",
-        "copies",
-        "embedding",
-        F.xxhash64("embedding").alias("rank"),
+        *hashed.drop("buckets").columns,
         F.slice("buckets", 1, table * probes).alias("earlier"),
         F.posexplode(F.slice("buckets", table * probes + 1, probes)).alias("choice", "bucket"),
     )
-    slices = F.coalesce("slices", F.lit(1))
-    own, is_home = F.pmod("rank", slices), F.col("choice") == 0
-    every = F.sequence(F.lit(0), slices - 1)
-    as_prober = F.transform(every, lambda other: F.array(own, other))
-    as_resident = F.transform(every, lambda other: F.array(other, own))
-    tiles = F.when(is_home, F.array_union(as_prober, as_resident)).otherwise(as_prober)
+    others, main = F.coalesce("other_slices", F.lit(1)), F.coalesce("main_slices", F.lit(0))
+    is_main, is_home = F.col("core").eqNullSafe(F.col("main_core")), F.col("choice") == 0
+    own = F.when(is_main, others + F.pmod("rank", main)).otherwise(F.pmod("rank", others))
+    met = F.sequence(F.lit(0), F.when(is_main, others).otherwise(others + main) - 1)
+    as_prober = F.transform(met, lambda other: F.array(own, other))
+    as_resident = F.transform(F.array_remove(met, own), lambda other: F.array(other, own))
+    tiles = F.when(is_home, F.concat(as_prober, as_resident)).otherwise(as_prober)
     probing_slice, home_slice = F.col("tile")[0], F.col("tile")[1]
     return (
-        balanced_join(visits, crowded, ["bucket"], "left")
+        balanced_join(visits, slices, ["bucket"], "left", counted_in="visitors")
+        .where(others > 0)
         .withColumn("tile", F.explode(tiles))
-        .withColumns(
-            {
-                "probing_slice": probing_slice,
-                "home_slice": home_slice,
-                "probes": probing_slice == own,
-                "lives": is_home & (home_slice == own),
-            }
+        .select(
+            *visits.drop("choice").columns,
+            probing_slice.alias("probing_slice"),
+            home_slice.alias("home_slice"),
+            (probing_slice == own).alias("probes"),
+            (is_home & (home_slice == own)).alias("lives"),
         )
-        .drop("tile", "choice", "slices")
     )
 
 
@@ -163,11 +235,13 @@ def _verify_tile(tile: pa.Table, probes: int, threshold: float) -> pa.Table:
     Of a pair, the node of lower ``rank`` is the one that probes, so a table finds it at most once.
     """
     nodes, copies, ranks = (tile[name].to_numpy() for name in ("node", "copies", "rank"))
+    cores = tile["core"].to_numpy()
     probers, residents = (np.flatnonzero(tile[role].to_numpy()) for role in ("probes", "lives"))
     units = _unit_vectors(tile["embedding"].combine_chunks())
     order = np.lexsort((nodes, ranks)).argsort()
     linked = units[probers] @ units[residents].T >= threshold
     linked &= order[probers, None] < order[residents]
+    linked &= (cores[probers, None] != cores[residents]) | (cores[residents] == NO_CORE)
     links, roots = np.zeros(len(tile), np.int64), nodes.copy()
     if linked.any():
         earlier = tile["earlier"].combine_chunks().flatten().to_numpy().reshape(len(tile), -1)

@@ -71,14 +71,33 @@ def test_a_crowded_bucket_is_counted_exactly_in_tiles(spark):
     ]
 
 
+def test_cores_and_the_rim_around_them_count_each_link_once(spark, large_data_plans):
+    generator = np.random.default_rng(3)
+    middle = unit_rows(generator.normal(size=(1, 32))).repeat(400, axis=0)
+    cosines = np.where(np.arange(400) < 300, 0.997, generator.uniform(0.9, 0.98, 400))
+    vectors = at_cosine(middle, cosines[:, None], generator)
+    links, _ = by_brute_force(vectors)
+    found = np.array([row.n_links for row in found_for(spark, vectors, tile_side=30)])
+    assert (found <= links).all()
+    assert found.sum() / links.sum() > 0.99
+
+
+def test_a_flood_of_close_copies_needs_no_tiles(spark, monkeypatch):
+    monkeypatch.setattr("parkpulse.llm.embedding_dedup._verify_tile", lambda *_, **__: 1 / 0)
+    generator = np.random.default_rng(4)
+    flood = generator.normal(size=32) + 0.05 * generator.normal(size=(5000, 32))
+    assert {row[1:3] for row in found_for(spark, flood, tile_side=1)} == {(4999, 0)}
+
+
 def test_odd_rows(spark):
     nan, infinity = float("nan"), float("inf")
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, nan], [1.0, -infinity]] * 2
-    rows = [(100 + at, vector) for at, vector in enumerate(unusable)]
+    rows = [(100 + at, vector) for at, vector in enumerate(unusable)] + [(6, [1.0])]
     rows += [(1, [3e300, 4e300]), (2, [3e-300, 4e-300]), (None, [3.0, 4.0]), (3, [3.0, 4.0, 0.0])]
     rows += [(4, [-1.0, 0.0]), (4, [-1.0, 0.0]), (None, [0.0, -1.0]), (5, [1.0] * 5000)]
     assert in_order(embedding_duplicates(frame(spark, rows, VECTORS)).collect()) == in_order(
         [(100 + at, 0, 100 + at, True) for at in range(len(unusable))]
+        + [(6, 0, 6, True)]
         + [(1, 2, 1, True), (2, 2, 1, False), (None, 2, 1, False), (3, 0, 3, True)]
         + [(4, 1, 4, True), (4, 1, 4, True), (None, 0, None, True), (5, 0, 5, True)]
     )
