@@ -7,92 +7,29 @@ has its remaining distinct words folded. Neither texts nor ids are shuffled.
 """
 
 import json
-import os
-from array import array
-from base64 import b64decode, b64encode
-from collections import defaultdict
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from dataclasses import dataclass
-from heapq import heappop, heappush
-from itertools import count
-from pathlib import Path
-
-import numpy as np
+from base64 import b64encode
+from collections.abc import Iterator, Mapping, Sequence
+
 import pyarrow as pa
-import pyarrow.compute as pc
-import regex
-import tiktoken
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from parkpulse.llm.batches import blocks_of, places_within, values_of
+from parkpulse.llm.batches import blocks_of
 from parkpulse.llm.columns import bind
+from parkpulse.llm.vocabulary import NO_ID, Vocabulary
+from parkpulse.llm.word_blocks import PLACE, RANK_SHIFT, cut_stretches, split_block
 from parkpulse.llm.workspace import Store, workspace
 
-# How texts are split into words for the GPT-2 family of vocabularies.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
-BLOCK_BYTES = 3 << 20
+BLOCK_BYTES = 2 << 20
 BLOCKS_COUNTED_TOGETHER = 4
-COMMON_STRETCHES = 1_000_000
+COMMON_STRETCHES = 600_000
 LONGEST_COMMON_STRETCH = 32
-COUNTED_AT_ONCE = 20_000
-
-# The fold takes time as the square of a word's length, so longer words are merged from a heap.
-LONGEST_FOLDED_WORD = 256
-
-ID_BITS = 21
-NO_ID = (1 << ID_BITS) - 1
-PLACE = NO_ID << ID_BITS
-RANK_SHIFT = 2 * ID_BITS
 SHELF_SHIFT = 7
 
-# By byte, whether no white space character begins with it in UTF-8.
-BEGINS_NO_SPACE = ~np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
-
 ENCODED = pa.schema([("doc_id", pa.string()), ("ids", pa.list_(pa.int32()))])
 
 
-@dataclass(frozen=True)
-class Vocabulary:
-    """The rank of each piece of bytes, which is also its id, and the pattern that finds words."""
-
-    ranks: Mapping[bytes, int]
-    pattern: str = SPLIT_PATTERN
-
-    def __post_init__(self) -> None:
-        if any(bytes([byte]) not in self.ranks for byte in range(256)):
-            raise ValueError("a byte-level vocabulary must rank every single byte")
-        if max(self.ranks.values()) >= NO_ID:
-            raise ValueError(f"ranks must lie below {NO_ID}")
-
-    @classmethod
-    def from_file(cls, name: str, folder: str | None = None) -> "Vocabulary":
-        """Read a ``.tiktoken`` rank file from ``folder``, by default from ``$TOKENIZER_DIR``."""
-        lines = Path(folder or os.environ["TOKENIZER_DIR"], name).read_bytes().splitlines()
-        entries = (line.split() for line in lines if line)
-        return cls({b64decode(piece): int(rank) for piece, rank in entries})
-
-    def pieces(self) -> list[bytes | None]:
-        """The piece of each id from 0 on, or ``None`` where an id is free."""
-        by_id = {rank: piece for piece, rank in self.ranks.items()}
-        return [by_id.get(token) for token in range(max(by_id) + 1)]
-
-    def token_counter(self) -> Callable[[str], int]:
-        """A function that counts the tokens of one text, for budgets that are kept within a task.
-
-        A very long text is counted in stretches, which can differ by a token at each cut.
-        """
-        encoding = tiktoken.Encoding(
-            "counter", pat_str=self.pattern, mergeable_ranks=dict(self.ranks), special_tokens={}
-        )
-        return lambda text: sum(
-            len(encoding.encode_ordinary(text[start : start + COUNTED_AT_ONCE]))
-            for start in range(0, len(text), COUNTED_AT_ONCE)
-        )
-
-
 def encode(
     docs: DataFrame,
     vocabulary: Vocabulary,
@@ -137,7 +74,7 @@ def _common_stretches(
 
     def distinct_by_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks_of(batches, block_bytes * BLOCKS_COUNTED_TOGETHER):
-            yield pa.record_batch({"text": _stretches(block["text"], pattern)[0].unique()})
+            yield pa.record_batch({"text": cut_stretches(block["text"], pattern)[0].unique()})
 
     shared = store(
         texts.select("text")
@@ -159,12 +96,12 @@ def _encode_blocks(
     id_type = texts.schema["doc_id"].dataType.simpleString()
     blocks = texts.mapInArrow(
         lambda batches: (
-            _split_block(block, vocabulary, known.value)
+            split_block(block, vocabulary, known.value)
             for block in blocks_of(batches, block_bytes)
         ),
         f"words array<array<long>>, docs array<struct<doc_id: {id_type}, runs: array<array<int>>>>",
     )
-    shelves = 1 << max(vocabulary.ranks.values()).bit_length()
+    shelves = 1 << len(vocabulary.pieces()).bit_length()
 
     def merged_words(rank_map: Column) -> Column:
         return F.transform("words", lambda word: _word_ids(word, rank_map, shelves))
@@ -203,7 +140,7 @@ def _rank_map(ranks: Mapping[bytes, int], size: int) -> Column:
 
 
 def _word_ids(word: Column, rank_map: Column, shelves: int) -> Column:
-    """Fold merges over the :func:`_unmerged` pieces of a word, each step taking the least one."""
+    """Fold merges over the numbers that stand for a word's pieces, always taking the least."""
 
     def masked(value: Column, mask: int) -> Column:
         return value.bitwiseAND(F.lit(mask).cast("long"))
@@ -236,123 +173,3 @@ def _word_ids(word: Column, rank_map: Column, shelves: int) -> Column:
         return F.transform(inner, lambda piece: masked(piece, NO_ID).cast("int"))
 
     return F.aggregate(F.slice(word, 4, NO_ID), word, step, ids)
-
-
-def _split_block(block: pa.RecordBatch, vocabulary: Vocabulary, known: pa.Table) -> pa.RecordBatch:
-    """One row: the distinct words outside of ``known`` stretches, and each document's ``runs``.
-
-    A run is either known ids, or the complement of a place in the list of words.
-    """
-    stretches, text_starts = _stretches(block["text"], vocabulary.pattern)
-    stretches = stretches.dictionary_encode()
-    found = pc.index_in(known["doc_id"], stretches.dictionary)
-    entries = np.full(len(stretches.dictionary), -1, np.int32)
-    entries[found.drop_null().to_numpy()] = np.flatnonzero(found.is_valid())
-    words, places = _distinct_words(stretches.dictionary.filter(entries < 0), vocabulary)
-    entries[entries < 0] = len(known) + np.arange(len(places))
-
-    in_order = pa.concat_arrays([*known["ids"].chunks, places]).take(entries[stretches.indices])
-    is_place = np.append(in_order.values.to_numpy() < 0, False)
-    cuts, text_starts = _cuts(is_place | np.roll(is_place, 1), in_order.offsets.take(text_starts))
-    runs = pa.ListArray.from_arrays(text_starts, pa.ListArray.from_arrays(cuts, in_order.values))
-    cells = [
-        _unmerged(words, vocabulary.ranks),
-        pa.StructArray.from_arrays([block["doc_id"], runs], ["doc_id", "runs"]),
-    ]
-    return pa.record_batch(
-        [pa.ListArray.from_arrays([0, len(cell)], cell) for cell in cells], ["words", "docs"]
-    )
-
-
-def _stretches(texts: pa.Array, pattern: str) -> tuple[pa.Array, np.ndarray]:
-    """The texts cut where a word is sure to begin, and how many stretches lie before each text.
-
-    For the standard pattern, a word begins at any space or line feed that no white space follows.
-    """
-    data, starts = _bytes_and_offsets(texts.fill_null(""))
-    is_cut = np.zeros(len(data) + 1, bool)
-    if pattern == SPLIT_PATTERN:
-        is_gap = (data == ord(" ")) | (data == ord("\n"))
-        is_cut[:-2] = is_gap[:-1] & BEGINS_NO_SPACE[data[1:]]
-        # What follows a text's last character belongs to the next text.
-        is_cut[starts - 1] = False
-    cuts, starts = _cuts(is_cut, starts)
-    return pa.StringArray.from_buffers(len(cuts) - 1, *map(pa.py_buffer, (cuts, data))), starts
-
-
-def _cuts(is_cut: np.ndarray, text_starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The marked places and the starts of texts together, and where in that list each start is."""
-    is_cut[text_starts] = True
-    cuts = np.flatnonzero(is_cut).astype(np.int32)
-    return cuts, np.searchsorted(cuts, text_starts)
-
-
-def _distinct_words(stretches: pa.Array, vocabulary: Vocabulary) -> tuple[pa.Array, pa.Array]:
-    """The distinct words, and for each stretch the complements of its words' places among them."""
-    find_words = regex.compile(vocabulary.pattern).findall
-    place_of = defaultdict(count().__next__)
-    places, ends = array("i"), array("i", [0])
-    for stretch in values_of(stretches):
-        words = find_words(stretch, concurrent=False)
-        if len(stretch) > LONGEST_FOLDED_WORD:
-            words = _long_words_as_pieces(words, vocabulary.ranks)
-        places.extend(map(place_of.__getitem__, words))
-        ends.append(len(places))
-    by_stretch = pa.ListArray.from_arrays(np.asarray(ends), ~np.asarray(places))
-    return pa.array(list(place_of), pa.binary()), by_stretch
-
-
-def _unmerged(words: pa.Array, ranks: Mapping[bytes, int]) -> pa.Array:
-    """Each word as its bytes, or as one piece if it is one, between two edges that never merge.
-
-    A piece is one number: from the high bits down, the rank of its merge with the next piece, its
-    place in the word, and its id. So the least number is the leftmost of the best merges.
-    """
-    byte_ids = np.array([ranks[bytes([byte])] for byte in range(256)])
-    pair_ranks = np.array([ranks.get(pair.to_bytes(2), NO_ID) for pair in range(1 << 16)])
-    whole = pa.array(ranks.values()).take(pc.index_in(words, pa.array(ranks)))
-    data, offsets = _bytes_and_offsets(pc.if_else(whole.is_null(), words, b"."))
-    ids, with_next = byte_ids[data], pair_ranks.reshape(256, 256)[data, np.roll(data, -1)]
-    ids[offsets[:-1][np.asarray(whole.is_valid())]] = whole.drop_null()
-    with_next[offsets[1:] - 1] = NO_ID
-    pieces = with_next << RANK_SHIFT | (places_within(np.diff(offsets)) + 1) << ID_BITS | ids
-    edges = np.tile([0, PLACE], len(words)) | NO_ID << RANK_SHIFT | NO_ID
-    edged = np.insert(pieces, offsets.repeat(2)[1:-1], edges)
-    return pa.ListArray.from_arrays(offsets + 2 * np.arange(len(offsets)), edged)
-
-
-def _bytes_and_offsets(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    _, offsets, data = pa.concat_arrays([values]).cast(pa.large_binary()).buffers()
-    offsets = np.frombuffer(offsets, np.int64, len(values) + 1)
-    return np.frombuffer(data, np.uint8, offsets[-1]), offsets
-
-
-def _long_words_as_pieces(words: list[str], ranks: Mapping[bytes, int]) -> Iterator[str | bytes]:
-    for word in words:
-        if len(word) <= LONGEST_FOLDED_WORD or word.encode() in ranks:
-            yield word
-        else:
-            yield from _merged_by_heap(word.encode(), ranks)
-
-
-def _merged_by_heap(word: bytes, ranks: Mapping[bytes, int]) -> list[bytes]:
-    end_of = {start: start + 1 for start in range(len(word))}
-    start_of = {end: start for start, end in end_of.items()}
-    offers = []
-
-    def offer(gap: int) -> None:
-        if gap in start_of and gap in end_of:
-            start, end = start_of[gap], end_of[gap]
-            if word[start:end] in ranks:
-                heappush(offers, (ranks[word[start:end]], start, gap, end))
-
-    for gap in range(1, len(word)):
-        offer(gap)
-    while offers:
-        _, start, gap, end = heappop(offers)
-        if end_of.get(start) == gap and end_of.get(gap) == end:
-            del end_of[gap], start_of[gap]
-            end_of[start], start_of[end] = end, start
-            offer(start)
-            offer(end)
-    return [word[start:end] for start, end in end_of.items()]

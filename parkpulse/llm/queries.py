@@ -9,7 +9,7 @@ from datetime import UTC, datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parkpulse.llm.bpe import Vocabulary, concatenated, decode, encode
+from parkpulse.llm.bpe import concatenated, decode, encode
 from parkpulse.llm.columns import words_of
 from parkpulse.llm.embedding_dedup import embedding_duplicates
 from parkpulse.llm.language_id import identify_languages, train_language_codes
@@ -17,6 +17,7 @@ from parkpulse.llm.language_model import score_texts, train_language_model
 from parkpulse.llm.mixing import cycled_weights, mix_sources
 from parkpulse.llm.near_dedup import near_duplicate_classes
 from parkpulse.llm.substrings import remove_repeated_spans
+from parkpulse.llm.vocabulary import Vocabulary
 from parkpulse.llm.warc import read_urls, write_archive
 from parkpulse.sources.scratch import job_folder
 from parkpulse.sources.warehouse import table_path

@@ -2,8 +2,8 @@ from pathlib import Path
 
 import pytest
 
-from parkpulse.llm.bpe import Vocabulary
 from parkpulse.llm.queries import RANKS_FILE
+from parkpulse.llm.vocabulary import Vocabulary
 
 
 @pytest.fixture(scope="session")

@@ -1,12 +1,19 @@
 import random
 import struct
 from hashlib import sha256
+from itertools import pairwise
 
+import pyarrow as pa
 import pytest
+import regex
 import tiktoken
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
-from parkpulse.llm.bpe import Vocabulary, decode, encode
+from parkpulse.llm.bpe import decode, encode
 from parkpulse.llm.queries import read_table, token_report
+from parkpulse.llm.vocabulary import SPLIT_PATTERN, Vocabulary
+from parkpulse.llm.word_blocks import cut_stretches
 from tests.llm.corpus import in_order, prose, texts_frame
 
 
@@ -37,6 +44,16 @@ def test_odd_rows_get_the_ids_of_tiktoken_and_decode_to_themselves(spark, name,
     )
 
 
+@given(st.lists(st.none() | st.text(" \n\t'slé.1\x85\N{EM SPACE}\N{EM DASH}語"), min_size=1))
+@settings(max_examples=1000, deadline=None)
+def test_cutting_into_stretches_changes_no_word(texts):
+    stretches, starts = cut_stretches(pa.array(texts, pa.string()), SPLIT_PATTERN)
+    for text, (start, stop) in zip(texts, pairwise(starts), strict=True):
+        parts = stretches[start:stop].to_pylist()
+        found = [word for part in parts for word in regex.findall(SPLIT_PATTERN, part)]
+        assert found == regex.findall(SPLIT_PATTERN, text or "")
+
+
 def test_decoding_keeps_partial_characters_and_marks_unknown_ids(spark, vocabulary):
     rows = [([vocabulary.ranks[b"\xf0"]],), ([-1, 10**6, None],), (None,)]
     encoded = spark.createDataFrame(rows, "ids array<int>")
