@@ -13,12 +13,13 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parkpulse.llm.bpe import Vocabulary, encode
+from parkpulse.llm.bpe import encode
 from parkpulse.llm.language_id import identify_languages, train_language_codes
 from parkpulse.llm.mixing import repeat_copies
 from parkpulse.llm.near_dedup import drop_near_duplicates
 from parkpulse.llm.queries import RANKS_FILE, read_table, standard_mix
 from parkpulse.llm.substrings import remove_repeated_spans
+from parkpulse.llm.vocabulary import Vocabulary
 from parkpulse.llm.workspace import stored, workspace
 from parkpulse.session import build_session
 from parkpulse.sources.published import publish
