@@ -29,6 +29,11 @@ def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.aggregate(F.array(), value, lambda held, _: held, body)
 
 
+def called_once(udf: Callable[..., Column], *arguments: Column | str) -> Column:
+    """A call of ``udf`` that the optimizer won't copy into a later filter on its result."""
+    return udf.asNondeterministic()(*arguments)
+
+
 def whole_row() -> Column:
     """All columns as one named ``row``, where their names can't meet those of working columns."""
     return F.struct("*").alias("row")

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from parkpulse.llm.batches import text_slices
-from parkpulse.llm.columns import row_with, whole_row
+from parkpulse.llm.columns import called_once, row_with, whole_row
 from parkpulse.llm.workspace import Store, workspace
 from parkpulse.operators.frames import spread
 from parkpulse.operators.joins import balanced_join
@@ -98,7 +98,7 @@ def identify_languages(docs: DataFrame, model: LanguageCodes, min_lead: float =
         for texts in batches:
             yield from (_predictions(some, model) for some in _few_at_a_time(texts))
 
-    predicted = docs.select(whole_row(), predict("text").alias("found"))
+    predicted = docs.select(whole_row(), called_once(predict, "text").alias("found"))
     language, score = F.col("found.lang_pred"), F.col("found.score")
     ambiguous = (score < min_lead) | (score == 0)
     return row_with(predicted, {"lang_pred": language, "score": score, "ambiguous": ambiguous})

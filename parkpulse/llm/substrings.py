@@ -32,7 +32,7 @@ from parkpulse.llm.batches import (
     text_slices,
     values_of,
 )
-from parkpulse.llm.columns import bind, row_with, whole_row, words_of
+from parkpulse.llm.columns import bind, called_once, row_with, whole_row, words_of
 from parkpulse.llm.suffix_automaton import (
     Automaton,
     Span,
@@ -109,7 +109,7 @@ def remove_repeated_spans(
     edited = (
         docs.select(whole_row(), *key)
         .join(spans, DOCUMENT, "left")
-        .select("row", edit("row.text", "spans").alias("edit"))
+        .select("row", called_once(edit, "row.text", "spans").alias("edit"))
     )
     return row_with(edited, {name: F.col("edit")[name] for name in EDITS.names})
 

@@ -32,7 +32,9 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, vocabulary):
 
     results, docs = [], frame(spark, rows, DOCUMENTS)
     for _, stage in corpus_pipeline.STAGES:
-        docs = stored(stage(spark, docs.withColumn("score", F.lit("extra")), "unused"))
+        docs = stage(spark, docs.withColumn("score", F.lit("extra")), "unused")
+        assert docs._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") <= 1
+        docs = stored(docs)
         results.append(docs)
     assert all(result.dtypes == results[0].dtypes for result in results[:-1])
     assert results[0].columns == corpus_pipeline.DOCUMENT_COLUMNS
