@@ -8,7 +8,7 @@ has its remaining distinct words folded. Neither texts nor ids are shuffled.
 
 import json
 from base64 import b64encode
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
 from pyspark import Broadcast
@@ -43,12 +43,17 @@ def encode(
     if it is repeated or has no id, and no rows give no rows. The two sizes only divide the work.
     """
     spark, texts = docs.sparkSession, docs.select("doc_id", "text")
+    documents = F.inline_outer(_encoded_documents(vocabulary))
+
+    def encoded(rows: DataFrame, known: pa.Table) -> DataFrame:
+        shared = spark.sparkContext.broadcast(known)
+        return _split_blocks(rows, vocabulary, shared, block_bytes).select(documents)
+
     with workspace(spark) as store:
         common = _common_stretches(texts, vocabulary.pattern, block_bytes, common_stretches, store)
         as_texts = common.select(F.col("text").alias("doc_id"), "text")
-        nothing = spark.sparkContext.broadcast(ENCODED.empty_table())
-        known = _encode_blocks(as_texts, vocabulary, nothing, block_bytes).toArrow().cast(ENCODED)
-    return _encode_blocks(texts, vocabulary, spark.sparkContext.broadcast(known), block_bytes)
+        known = encoded(as_texts, ENCODED.empty_table()).toArrow().cast(ENCODED)
+    return encoded(texts, known)
 
 
 def decode(ids: Column | str, vocabulary: Vocabulary) -> Column:
@@ -62,7 +67,7 @@ def concatenated(ids: Column | str, pieces: Sequence[bytes | None]) -> Column:
     Spark can only join strings in linear time. Its casts to and from them leave bytes as they are.
     """
     spelled = [None if piece is None else b64encode(piece).decode() for piece in pieces]
-    table = _literal(spelled, "array<binary>").cast("array<string>")
+    table = F.from_json(_json(spelled), "array<binary>").cast("array<string>")
     chosen = F.transform(ids, lambda token: F.get(table, token))
     return F.array_join(chosen, "", "\N{REPLACEMENT CHARACTER}").cast("binary")
 
@@ -90,17 +95,21 @@ def _common_stretches(
     return shared.where(F.col("blocks") >= F.lit(least)).sortWithinPartitions("text")
 
 
-def _encode_blocks(
+def _split_blocks(
     texts: DataFrame, vocabulary: Vocabulary, known: Broadcast, block_bytes: int
 ) -> DataFrame:
     id_type = texts.schema["doc_id"].dataType.simpleString()
-    blocks = texts.mapInArrow(
+    return texts.mapInArrow(
         lambda batches: (
             split_block(block, vocabulary, known.value)
             for block in blocks_of(batches, block_bytes)
         ),
         f"words array<array<long>>, docs array<struct<doc_id: {id_type}, runs: array<array<int>>>>",
     )
+
+
+def _encoded_documents(vocabulary: Vocabulary) -> Column:
+    """A block's documents with their ids: its words are folded, and filled into their runs."""
     shelves = 1 << len(vocabulary.pieces()).bit_length()
 
     def merged_words(rank_map: Column) -> Column:
@@ -116,27 +125,25 @@ def _encode_blocks(
 
         return F.transform("docs", document)
 
-    word_ids = bind(_rank_map(vocabulary.ranks, shelves), merged_words)
-    return blocks.select(F.inline_outer(bind(word_ids, documents)))
+    return bind(bind(_rank_map(vocabulary, shelves), merged_words), documents)
 
 
-def _literal(value: object, kind: str) -> Column:
-    """A large constant, sent as one string that the optimizer parses once."""
-    return F.from_json(F.lit(json.dumps(value, separators=(",", ":"))), kind)
+def _json(value: object) -> Column:
+    return F.lit(json.dumps(value, separators=(",", ":")))
 
 
-def _rank_map(ranks: Mapping[bytes, int], size: int) -> Column:
-    """The rank of each two pieces that make a third, as an array of ``size`` small maps.
+def _rank_map(vocabulary: Vocabulary, size: int) -> Column:
+    """The rank of each merge, as an array of ``size`` small maps.
 
     Spark searches a map from its start. A pair's place in the array and its left id identify it.
+    The literal is text that each block parses, since as objects it would swell every plan and task.
     """
-    shelves = [{} for _ in range(size)]
-    for piece, rank in ranks.items():
-        for cut in range(1, len(piece)):
-            left, right = ranks.get(piece[:cut]), ranks.get(piece[cut:])
-            if left is not None and right is not None:
-                shelves[(left << SHELF_SHIFT ^ left ^ right) & (size - 1)][left] = rank
-    return _literal(shelves, "array<map<string, long>>").cast("array<map<long, long>>")
+    shelves = [None] * size
+    for (left, right), rank in vocabulary.merges().items():
+        shelf = (left << SHELF_SHIFT ^ left ^ right) & (size - 1)
+        shelves[shelf] = (shelves[shelf] or {}) | {left: rank}
+    parsed = bind(_json(shelves), lambda text: F.from_json(text, "array<map<string, long>>"))
+    return parsed.cast("array<map<long, long>>")
 
 
 def _word_ids(word: Column, rank_map: Column, shelves: int) -> Column:

@@ -4,6 +4,7 @@ import os
 from base64 import b64decode
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from heapq import heappop, heappush
 from pathlib import Path
 
 import tiktoken
@@ -41,6 +42,16 @@ class Vocabulary:
         by_id = {rank: piece for piece, rank in self.ranks.items()}
         return [by_id.get(token) for token in range(max(by_id) + 1)]
 
+    def merges(self) -> dict[tuple[int, int], int]:
+        """The rank of each pair of ids that can merge.
+
+        Wherever a piece is made, its bytes have merged just as they do alone. So of all the ways
+        to spell it with two pieces, only one ever occurs.
+        """
+        ranks = self.ranks
+        halves = ((merged_by_heap(piece, ranks, down_to=2), ranks[piece]) for piece in ranks)
+        return {tuple(map(ranks.get, pair)): rank for pair, rank in halves if len(pair) == 2}
+
     def token_counter(self) -> Callable[[str], int]:
         """A function that counts the tokens of one text, for budgets that are kept within a task.
 
@@ -53,3 +64,27 @@ class Vocabulary:
             len(encoding.encode_ordinary(text[start : start + COUNTED_AT_ONCE]))
             for start in range(0, len(text), COUNTED_AT_ONCE)
         )
+
+
+def merged_by_heap(word: bytes, ranks: Mapping[bytes, int], down_to: int = 1) -> list[bytes]:
+    """The pieces of one word, merged until no pair has a rank or ``down_to`` are left."""
+    end_of = {start: start + 1 for start in range(len(word))}
+    start_of = {end: start for start, end in end_of.items()}
+    offers = []
+
+    def offer(gap: int) -> None:
+        if gap in start_of and gap in end_of:
+            start, end = start_of[gap], end_of[gap]
+            if word[start:end] in ranks:
+                heappush(offers, (ranks[word[start:end]], start, gap, end))
+
+    for gap in range(1, len(word)):
+        offer(gap)
+    while offers and len(end_of) > down_to:
+        _, start, gap, end = heappop(offers)
+        if end_of.get(start) == gap and end_of.get(gap) == end:
+            del end_of[gap], start_of[gap]
+            end_of[start], start_of[end] = end, start
+            offer(start)
+            offer(end)
+    return [word[start:end] for start, end in end_of.items()]

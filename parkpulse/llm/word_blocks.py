@@ -3,7 +3,6 @@
 from array import array
 from collections import defaultdict
 from collections.abc import Iterator, Mapping
-from heapq import heappop, heappush
 from itertools import count
 from string import ascii_letters, punctuation
 
@@ -13,7 +12,7 @@ import pyarrow.compute as pc
 import regex
 
 from parkpulse.llm.batches import places_within, values_of
-from parkpulse.llm.vocabulary import ID_BITS, NO_ID, SPLIT_PATTERN, Vocabulary
+from parkpulse.llm.vocabulary import ID_BITS, NO_ID, SPLIT_PATTERN, Vocabulary, merged_by_heap
 
 # The fold takes time as the square of a word's length, so longer words are merged from a heap.
 LONGEST_FOLDED_WORD = 256
@@ -121,27 +120,4 @@ def _long_words_as_pieces(words: list[str], ranks: Mapping[bytes, int]) -> Itera
         if len(word) <= LONGEST_FOLDED_WORD or word.encode() in ranks:
             yield word
         else:
-            yield from _merged_by_heap(word.encode(), ranks)
-
-
-def _merged_by_heap(word: bytes, ranks: Mapping[bytes, int]) -> list[bytes]:
-    end_of = {start: start + 1 for start in range(len(word))}
-    start_of = {end: start for start, end in end_of.items()}
-    offers = []
-
-    def offer(gap: int) -> None:
-        if gap in start_of and gap in end_of:
-            start, end = start_of[gap], end_of[gap]
-            if word[start:end] in ranks:
-                heappush(offers, (ranks[word[start:end]], start, gap, end))
-
-    for gap in range(1, len(word)):
-        offer(gap)
-    while offers:
-        _, start, gap, end = heappop(offers)
-        if end_of.get(start) == gap and end_of.get(gap) == end:
-            del end_of[gap], start_of[gap]
-            end_of[start], start_of[end] = end, start
-            offer(start)
-            offer(end)
-    return [word[start:end] for start, end in end_of.items()]
+            yield from merged_by_heap(word.encode(), ranks)

@@ -13,8 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from parkpulse.sources.scratch import job_folder, temporary_folder
 
 FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-# Small Arrow batches also keep the buffers outside of the heap small.
-WHILE_WRITING = {FREE_SHUFFLES: "true", "spark.sql.execution.arrow.maxBytesPerBatch": "8m"}
+ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 # Rows may be megabytes long, so the writer must look at the size of a row group from the start.
 PARQUET_OPTIONS = {
@@ -40,15 +39,14 @@ def workspace(spark: SparkSession) -> Iterator[Store]:
 
 def _written(rows: DataFrame, path: str) -> DataFrame:
     spark = rows.sparkSession
-    before = {key: spark.conf.get(key) for key in WHILE_WRITING}
-    _apply(spark, WHILE_WRITING)
+    # Batches of texts are buffered outside of the heap, and again in Python. Results are often read
+    # later, so this stays in force, unless the session has made its own choice.
+    if spark.conf.get(ARROW_BATCH_BYTES, None) is None:
+        spark.conf.set(ARROW_BATCH_BYTES, "8m")
+    before = spark.conf.get(FREE_SHUFFLES)
+    spark.conf.set(FREE_SHUFFLES, "true")
     try:
         rows.write.options(**PARQUET_OPTIONS).parquet(path)
     finally:
-        _apply(spark, before)
+        spark.conf.set(FREE_SHUFFLES, before)
     return spark.read.schema(rows.schema).parquet(path)
-
-
-def _apply(spark: SparkSession, settings: dict[str, str]) -> None:
-    for key, value in settings.items():
-        spark.conf.set(key, value)
