@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parkpulse.llm.cross_polytope import CrossPolytopeHash, unit_rows
+from parkpulse.llm.leaders import central_leaders
 from parkpulse.llm.workspace import Store, stored, workspace
 from parkpulse.operators.frames import spread, union_all
 from parkpulse.operators.graphs import connected_components
@@ -127,7 +128,7 @@ def _search(
 def _cores(hashed: DataFrame, threshold: float, tile_side: int, store: Store) -> DataFrame:
     """The nodes close to a pivot, their ``root``, with their ``links`` to the others that are.
 
-    A node's pivot is the node of least rank in the crowded buckets that it probes.
+    A node's pivot is the most central node of the crowded buckets that it probes.
     """
 
     @F.arrow_udf("boolean")
@@ -138,26 +139,20 @@ def _cores(hashed: DataFrame, threshold: float, tile_side: int, store: Store) ->
             cosines[rows] = (units * centres).sum(axis=1)
         return pa.array(cosines > np.sqrt((1 + threshold) / 2) + 1e-9)
 
-    visits = hashed.select("node", "rank", F.explode("buckets").alias("bucket"))
-    crowded = store(
-        visits.groupBy("bucket")
-        .agg(F.count("*").alias("visitors"), F.min("rank").alias("pivot"))
-        .where(F.col("visitors") > tile_side)
-    )
-    followers = store(
-        balanced_join(visits, crowded, ["bucket"], counted_in="visitors")
-        .groupBy("node")
-        .agg(F.min("pivot").alias("pivot"))
-    )
-    if followers.isEmpty():
-        return followers.selectExpr("node", "node AS root", "0L AS links")
+    # Nodes go by their rank here, which unlike their number is the same in every run.
+    visits = hashed.select(F.col("rank").alias("node"), F.explode("buckets").alias("bucket"))
+    crowded = store(visits.groupBy("bucket").count().where(F.col("count") > tile_side))
+    if crowded.isEmpty():
+        return hashed.selectExpr("node", "node AS root", "copies AS links").limit(0)
+    members = store(balanced_join(visits, crowded, ["bucket"], counted_in="count"))
+    followers = store(central_leaders(members, "bucket", store).toDF("rank", "pivot"))
     pivots = store(
         hashed.selectExpr("rank AS pivot", "node AS root", "embedding AS centre")
         .join(followers.groupBy("pivot").count(), "pivot")
         .dropDuplicates(["pivot"])
     )
     close = store(
-        balanced_join(hashed.join(followers, "node"), pivots, ["pivot"], counted_in="count")
+        balanced_join(hashed.join(followers, "rank"), pivots, ["pivot"], counted_in="count")
         .where(are_close("embedding", "centre"))
         .select("node", "root", "copies")
     )

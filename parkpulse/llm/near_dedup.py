@@ -30,6 +30,7 @@ from parkpulse.llm.batches import (
     text_slices,
 )
 from parkpulse.llm.columns import WORD, row_with, whole_row
+from parkpulse.llm.leaders import central_leaders
 from parkpulse.llm.workspace import Store, stored, workspace
 from parkpulse.operators.frames import spread
 from parkpulse.operators.graphs import connected_components
@@ -143,7 +144,7 @@ def _links(texts: DataFrame, worded: DataFrame, rule: Resemblance, store: Store)
     shared = store(banded.groupBy("band").count().where(F.col("count") > 1))
     members = store(balanced_join(banded, shared, ["band"], counted_in="count"))
     about = texts.select("node", "digest", "bands", F.xxhash64("doc_id").alias("id"))
-    leaders = store(_leaders(members, store).join(about, "node"))
+    leaders = store(central_leaders(members, "band", store).join(about, "node"))
     candidates = store(
         worded.select("digest", F.xxhash64("doc_id").alias("id"), "text")
         .join(leaders, ["digest", "id"])
@@ -160,21 +161,6 @@ def _links(texts: DataFrame, worded: DataFrame, rule: Resemblance, store: Store)
     return links.union(blocks.where("block.settled").select("node", "block.leader"))
 
 
-def _leaders(members: DataFrame, store: Store) -> DataFrame:
-    """For each node, the candidate whose bands are the fullest. That tends to be the original."""
-    standing = F.struct(F.sum("count").over(Window.partitionBy("node")).alias("reach"), "node")
-    best_in_band = store(
-        members.withColumn("standing", standing)
-        .groupBy("band", "count")
-        .agg(F.max("standing").alias("best"))
-    )
-    return (
-        balanced_join(members.drop("count"), best_in_band, ["band"], counted_in="count")
-        .groupBy("node")
-        .agg(F.max("best")["node"].alias("leader"))
-    )
-
-
 def _blocks(candidates: DataFrame, rule: Resemblance, store: Store) -> DataFrame:
     """The ``block`` of each node: its leader, whether it is ``settled`` with it, and a number."""
 
