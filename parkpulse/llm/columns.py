@@ -29,6 +29,15 @@ def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.aggregate(F.array(), value, lambda held, _: held, body)
 
 
+def last_at_most(values: Column, value: Column) -> Column:
+    """Binary search: the last place in sorted ``values`` with no more than ``value``, or else 0."""
+
+    def advance(place: Column, stride: Column) -> Column:
+        return F.when(F.get(values, place + stride) <= value, place + stride).otherwise(place)
+
+    return F.aggregate(F.lit([1 << power for power in range(30, -1, -1)]), F.lit(0), advance)
+
+
 def called_once(udf: Callable[..., Column], *arguments: Column | str) -> Column:
     """A call of ``udf`` that the optimizer won't copy into a later filter on its result."""
     return udf.asNondeterministic()(*arguments)

@@ -25,6 +25,7 @@ UNDETERMINED = "und"
 LETTER = r"\p{L}"
 LONGEST_GRAM = 4
 FEATURE_BITS = 14
+BYTES_AT_ONCE = 1 << 19
 ROWS_PER_FIT = 512
 RIDGE_PENALTY = 0.1
 
@@ -180,7 +181,8 @@ def _predictions(texts: pa.Array, model: LanguageCodes) -> pa.Array:
 
 
 def _few_at_a_time(texts: pa.Array) -> Iterator[pa.Array]:
-    return (texts[rows].fill_null("") for rows in text_slices(texts, 1 << 18, 1 << 12))
+    slices = text_slices(texts, BYTES_AT_ONCE // 2, bytes_per_row=1 << 12)
+    return (texts[rows].fill_null("") for rows in slices)
 
 
 def _features(texts: pa.Array) -> np.ndarray:
@@ -188,13 +190,18 @@ def _features(texts: pa.Array) -> np.ndarray:
     nothing, gap = (pa.scalar(" " * width, texts.type) for width in (0, LONGEST_GRAM - 1))
     padded = pc.binary_join_element_wise(gap, pc.utf8_lower(texts), gap, nothing)
     sizes = pc.binary_length(padded).to_numpy()
-    letters = BYTE_CLASSES[np.frombuffer(padded.buffers()[2], np.uint8, sizes.sum())]
-    row_starts = np.repeat(np.arange(len(texts)) << FEATURE_BITS, sizes)
-    cells, grams, blank = [], np.zeros_like(letters), 0
-    for behind in range(LONGEST_GRAM):
-        grams, blank = grams << 8 | np.roll(letters, behind), blank << 8 | 32
-        slots = (grams * np.uint32(0x9E3779B1)) >> (32 - FEATURE_BITS)
-        cells.append((row_starts + slots)[grams != blank])
-    counts = np.bincount(np.concatenate(cells), minlength=len(texts) << FEATURE_BITS)
-    counts = counts.astype(np.float32).reshape(len(texts), -1)
+    data, ends = np.frombuffer(padded.buffers()[2], np.uint8, sizes.sum()), np.cumsum(sizes)
+    counts = np.zeros(len(texts) << FEATURE_BITS, np.float32)
+    for start in range(LONGEST_GRAM - 1, len(data), BYTES_AT_ONCE):
+        stop = min(start + BYTES_AT_ONCE, len(data))
+        shares = np.diff(ends.clip(start, stop), prepend=start)
+        row_starts = np.repeat(np.arange(len(texts)) << FEATURE_BITS, shares)
+        letters = BYTE_CLASSES[data[start - LONGEST_GRAM + 1 : stop]]
+        cells, grams, blank = [], np.uint32(0), 0
+        for first in reversed(range(LONGEST_GRAM)):
+            grams, blank = grams << 8 | letters[first : first + stop - start], blank << 8 | 32
+            slots = (grams * np.uint32(0x9E3779B1)) >> (32 - FEATURE_BITS)
+            cells.append((row_starts + slots)[grams != blank])
+        counts += np.bincount(np.concatenate(cells), minlength=len(counts)).astype(np.float32)
+    counts = counts.reshape(len(texts), -1)
     return np.sqrt(counts / np.maximum(counts.sum(axis=1, keepdims=True), 1))

@@ -8,7 +8,7 @@ fingerprint. All of it is built-in array functions on one row, without a shuffle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from parkpulse.llm.columns import bind, or_empty
+from parkpulse.llm.columns import bind, last_at_most, or_empty
 
 GRAM = 5
 WINDOW = 8
@@ -77,10 +77,11 @@ def likeness(left: Column, right: Column) -> Column:
 
 def matched_positions(left: Column, right: Column) -> Column:
     """The token positions in the left text at which a gram begins that the right one has too."""
-    return bind(
-        F.array_intersect(left["hash"], right["hash"]),
-        lambda shared: F.filter(left, lambda one: F.array_contains(shared, one["hash"])),
-    )["position"]
+
+    def among(hashes: Column) -> Column:
+        return F.filter(left, lambda one: F.get(hashes, last_at_most(hashes, one.hash)) == one.hash)
+
+    return bind(F.sort_array(right["hash"]), among)["position"]
 
 
 def as_text(fingerprints: Column) -> Column:
