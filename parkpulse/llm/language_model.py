@@ -7,7 +7,7 @@ the parent, and then the parent given their tables; see :mod:`parkpulse.llm.seat
 probability is its average over the last sweeps.
 
 Nothing is pruned, sampled or broadcast. Word pairs are bucketed by their own hash, so even the
-restaurant of the commonest word is spread over all tasks, and the driver sees only totals. Words
+restaurant of the commonest word is spread over all tasks, and only totals are collected. Words
 and pairs are told apart by 64-bit hashes.
 """
 

@@ -1,3 +1,4 @@
+-- The words of each document that no repeated window of 35 words covers.
 WITH docs AS MATERIALIZED (SELECT row_number() OVER () AS doc, * FROM $document_words),
 placed AS (SELECT doc, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM docs),
 windows AS (

@@ -1,3 +1,4 @@
+-- Each document's tokens and their smoothed log10 frequency among the doc_id listed in training.
 WITH docs AS MATERIALIZED (
   SELECT row_number() OVER () AS doc, doc_id, doc_id IN (SELECT doc_id FROM training) AS learned, words
   FROM $document_words),

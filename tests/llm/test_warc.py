@@ -1,3 +1,5 @@
+"""All pages and addresses here are made up for the tests."""
+
 import gzip
 from datetime import UTC, datetime
 from hashlib import sha1
