@@ -1,12 +1,15 @@
 """A byte-level BPE vocabulary, read from a rank file."""
 
 import os
+import sys
 from base64 import b64decode
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from heapq import heappop, heappush
 from pathlib import Path
 
+import numpy as np
+import regex
 import tiktoken
 
 # How texts are split into words for the GPT-2 family of vocabularies.
@@ -15,14 +18,36 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 ID_BITS = 21
 NO_ID = (1 << ID_BITS) - 1
 COUNTED_AT_ONCE = 20_000
+SYMBOL = "\N{REPLACEMENT CHARACTER}"
+
+
+def newest_letters() -> str:
+    """A character class of ``SYMBOL`` and the letters and digits that tiktoken takes for symbols.
+
+    Its Unicode tables can be older than those of ``regex``. It encodes only what its pattern
+    matches, so a pattern for symbols picks out these characters.
+    """
+    everything = np.arange(sys.maxunicode + 1, dtype="<u4").tobytes().decode("utf-32-le", "ignore")
+    letters = "".join(regex.findall(r"[\p{L}\p{N}]+", everything))
+    single_bytes = {bytes([byte]): byte for byte in range(256)}
+    symbols = tiktoken.Encoding(
+        "symbols", pat_str=r"[^\p{L}\p{N}]", mergeable_ranks=single_bytes, special_tokens={}
+    )
+    points = np.array([*map(ord, bytes(symbols.encode_ordinary(SYMBOL + letters)).decode())])
+    runs = np.split(points, np.flatnonzero(np.diff(points) != 1) + 1)
+    return "[{}]".format("".join(f"{chr(run[0])}-{chr(run[-1])}" for run in runs))
 
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The rank of each piece of bytes, which is also its id, and the pattern that finds words."""
+    """The rank of each piece of bytes, which is also its id, and the pattern that finds words.
+
+    The pattern sees the characters of the class ``read_as_symbols`` as neither letters nor digits.
+    """
 
     ranks: Mapping[bytes, int]
     pattern: str = SPLIT_PATTERN
+    read_as_symbols: str = field(default_factory=newest_letters)
 
     def __post_init__(self) -> None:
         if any(bytes([byte]) not in self.ranks for byte in range(256)):
@@ -52,6 +77,11 @@ class Vocabulary:
         halves = ((merged_by_heap(piece, ranks, down_to=2), ranks[piece]) for piece in ranks)
         return {tuple(map(ranks.get, pair)): rank for pair, rank in halves if len(pair) == 2}
 
+    def words(self, text: str) -> list[str]:
+        """The matches of the pattern in a text, each of which is encoded on its own."""
+        as_seen = regex.sub(self.read_as_symbols, SYMBOL, text)
+        return [text[word.start() : word.end()] for word in regex.finditer(self.pattern, as_seen)]
+
     def token_counter(self) -> Callable[[str], int]:
         """A function that counts the tokens of one text, for budgets that are kept within a task.
 

@@ -84,8 +84,9 @@ def _distinct_words(stretches: pa.Array, vocabulary: Vocabulary) -> tuple[pa.Arr
     find_words = regex.compile(vocabulary.pattern).findall
     place_of = defaultdict(count().__next__)
     places, ends = array("i"), array("i", [0])
-    for stretch in values_of(stretches):
-        words = find_words(stretch, concurrent=False)
+    have_new_letters = np.asarray(pc.match_substring_regex(stretches, vocabulary.read_as_symbols))
+    for stretch, is_new in zip(values_of(stretches), have_new_letters.tolist()):
+        words = vocabulary.words(stretch) if is_new else find_words(stretch, concurrent=False)
         if len(stretch) > LONGEST_FOLDED_WORD:
             words = _long_words_as_pieces(words, vocabulary.ranks)
         places.extend(map(place_of.__getitem__, words))

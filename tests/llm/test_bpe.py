@@ -44,6 +44,17 @@ def test_odd_rows_get_the_ids_of_tiktoken_and_decode_to_themselves(spark, name,
     )
 
 
+def test_letters_newer_than_the_tables_of_tiktoken_are_split_as_it_splits_them(spark, vocabulary):
+    """Only after a letter or a digit is the apostrophe part of a contraction."""
+    assigned = (chr(point) for point in range(0x40000) if not 0xD800 <= point < 0xE000)
+    newest = regex.findall(vocabulary.read_as_symbols, "".join(assigned))
+    signs = [*newest[:300], *newest[300::50], *map(chr, range(0x500, 0x900))]
+    rows = [(number, f"a{sign}'s 1{sign}'ll {sign}.") for number, sign in enumerate(signs)]
+    expected = library_encoder(vocabulary)
+    found = encode(texts_frame(spark, rows), vocabulary).collect()
+    assert dict(found) == {number: expected(text) for number, text in rows}
+
+
 @given(st.lists(st.none() | st.text(" \n\t'slé.1\x85\N{EM SPACE}\N{EM DASH}語"), min_size=1))
 @settings(max_examples=1000, deadline=None)
 def test_cutting_into_stretches_changes_no_word(texts):
