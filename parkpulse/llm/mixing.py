@@ -59,7 +59,8 @@ def mix_sources(
     depends on the rows and the ``seed`` alone. Null is a source of its own. A null or empty text
     has size 0; a long one is taken whole or not at all. A quality that is null, not a number or
     below ``LEAST_QUALITY`` counts as that. A source without a positive weight gets no copies.
-    Repeated rows count each, tie in their keys, and are taken together. No rows give no rows.
+    Different texts are drawn independently, also if their ids are null or equal. Repeated rows
+    count each, tie in their keys, and are taken together like one document. No rows give no rows.
     """
     if budget_share < 0 or max_epochs < 1:
         raise ValueError("budget_share must not be negative, and max_epochs must be 1 or more")
@@ -73,7 +74,7 @@ def mix_sources(
         size.alias("size"),
         F.greatest(F.nanvl(quality, F.lit(0.0)), F.lit(LEAST_QUALITY)).alias("quality"),
     )
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "group", "size"), 12)
+    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "group", "row.text"), 12)
     keyed = measured.withColumn("key", -F.log((draw + 0.5) / 2.0**52) / F.col("quality"))
     step = F.floor(F.log(F.greatest("key", F.lit(1e-300))) * STEPS_PER_LOG_UNIT)
     keyed = keyed.withColumn("step", step)

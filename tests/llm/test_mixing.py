@@ -68,6 +68,13 @@ def test_documents_are_drawn_by_their_quality(spark):
     assert 1 - good == pytest.approx((1 - poor) ** 3, abs=0.02)
 
 
+@pytest.mark.parametrize("doc_id", [None, 7])
+def test_texts_of_one_size_are_drawn_apart_even_without_ids_of_their_own(spark, doc_id):
+    docs = frame(spark, [(doc_id, "web", f"text {number:04}") for number in range(1000)], SOURCED)
+    mixed = mix_sources(docs, cycled_weights([1]), budget_share=0.3)
+    assert Counter(row.copies for row in mixed.collect()) == {1: 300, 0: 700}
+
+
 def test_whole_epochs_come_first_and_unweighted_sources_get_nothing(spark):
     rows = [(number, "web" if number < 10 else "spam", "one two") for number in range(20)]
     no_quality = F.when(F.col("doc_id") > 4, float("nan"))
