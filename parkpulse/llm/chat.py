@@ -78,6 +78,8 @@ def format_conversations(
     Returns per window ``conv_id``, the place of its ``first_turn`` that is new, ``n_repeated``
     turns before that, ``n_tokens``, ``text``, ``loss_spans`` in code points with the end excluded,
     and ``over_budget``. That marks a turn too long for any window: it gets its own, and is not cut.
+    Unless a conversation is so long that it is ``sectioned``, its windows follow each other in one
+    partition, in order, so a reader needs no second shuffle to have them together.
 
     Turns go by ``turn``, ties by role and text, nulls last; a repeated row is a turn too. A null
     text is empty, a null role is written without one, and rows without a ``conv_id`` are one
@@ -96,16 +98,18 @@ def format_conversations(
         {"place": F.row_number().over(in_order) - 1, "section": F.lit(0)}
     )
 
-    def packed(sections: DataFrame) -> DataFrame:
+    def packed(sections: DataFrame, sectioned: bool) -> DataFrame:
         return (
             sections.sortWithinPartitions("key", "section", "place")
             .select("conv_id", "section", "place", "role", "text")
             .mapInArrow(partial(_pack_sections, count_tokens, budget), from_arrow_schema(WINDOWS))
+            .withColumn("sectioned", F.lit(sectioned))
         )
 
-    windows = packed(whole)
+    windows = packed(whole, sectioned=False)
     if not long.isEmpty():
-        windows = windows.union(packed(_sections(balanced_join(rows, long, ["key"]), budget)))
+        sections = _sections(balanced_join(rows, long, ["key"]), budget)
+        windows = windows.union(packed(sections, sectioned=True))
     return windows.withColumn("over_budget", F.col("n_tokens") > budget.max_tokens)
 
 

@@ -2,10 +2,12 @@
 
 import random
 from collections import defaultdict
+from itertools import groupby
 
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from parkpulse.llm.chat import Budget, format_conversations, read_targets, read_turns, write_turn
 from tests.llm.corpus import frame, prose
@@ -78,6 +80,15 @@ def test_every_turn_is_new_once_and_every_window_fits(spark, section_turns):
             assert read_turns(window.text)[: window.n_repeated] == before
 
 
+def test_the_windows_of_a_conversation_without_sections_come_together(spark, large_data_plans):
+    rows = [(length, turn, "user", "a b c") for turn in range(20) for length in range(turn + 1, 21)]
+    windows = format_conversations(frame(spark, rows, TURNS), len, Budget(80, section_turns=16))
+    assert {row.conv_id for row in windows.where("sectioned").collect()} == {17, 18, 19, 20}
+    placed = windows.where("NOT sectioned").select(F.spark_partition_id(), "conv_id", "first_turn")
+    runs = [list(run) for _, run in groupby(placed.collect(), lambda row: row[:2])]
+    assert len(runs) == 16 and all(run == sorted(run) for run in runs)
+
+
 def test_odd_rows(spark):
     long_text = prose(1, 100_000)
     rows = [
