@@ -23,7 +23,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parkpulse.llm.batches import blocks_of, hashed_words, run_starts, scrambled
-from parkpulse.llm.packed import by_bucket, flat_map, look_up, pack, records, reduce_buckets, unpack
+from parkpulse.llm.packed import (
+    BUCKETS,
+    FAN_OUT,
+    REQUESTS,
+    Buckets,
+    by_bucket,
+    flat_map,
+    look_up,
+    pack,
+    records,
+    reduce_buckets,
+    relayed,
+    unpack,
+)
 from parkpulse.llm.seating import PitmanYor
 from parkpulse.llm.workspace import Store, stored, workspace
 from parkpulse.operators.frames import union_all
@@ -48,9 +61,6 @@ DRAWS = np.dtype([("opening_rate", np.float32), ("parent_weight", np.float32)])
 WORD_STATE = np.dtype([*TALLY.descr, ("parent_tables", np.int64), *DRAWS.descr])
 BY_SWEEP = ("tables", "customers", "parent_tables")
 
-BUCKETS = "bucket long, records binary"
-REQUESTS = "block long, bucket long, keys binary"
-
 
 @dataclass(frozen=True)
 class Sampler:
@@ -88,29 +98,35 @@ class LanguageModel:
 
     pairs: DataFrame
     words: DataFrame
-    buckets: int
+    buckets: Buckets
     totals: list[Totals]
     sampler: Sampler
 
 
 def train_language_model(
-    docs: DataFrame, sampler: Sampler = Sampler(), block_bytes: int = BLOCK_BYTES
+    docs: DataFrame,
+    sampler: Sampler = Sampler(),
+    block_bytes: int = BLOCK_BYTES,
+    fan_out: int = FAN_OUT,
 ) -> LanguageModel:
     """Learn from every ``text`` of ``docs``: its words with A-Z in lower case, then an end token.
 
     A null or empty text is the end token alone, long texts count whole, and repeated rows count
     each. The same rows give the same model, however they are partitioned. No rows give a model in
     which every token is the unknown word, with probability 1.
+
+    There is a bucket for every ``block_bytes`` of text. More than ``fan_out`` buckets are reached
+    through relays, which changes no result.
     """
     if sampler.samples < 1 or sampler.burn_in < 0:
         raise ValueError("at least one sweep must be kept, and burn_in must not be negative")
     texts = docs.select("text")
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0]
-    buckets = max(1, ceil((size or 0) / block_bytes))
+    buckets = Buckets.at_least(ceil((size or 1) / block_bytes), fan_out)
     with workspace(docs.sparkSession) as store:
-        counted = texts.mapInArrow(partial(_count_pairs, buckets, block_bytes), BUCKETS)
+        counted = texts.mapInArrow(partial(_count_pairs, buckets.districts, block_bytes), BUCKETS)
         schema = "block long, counts binary, repeated binary, keys binary, tallies binary"
-        pairs = store(reduce_buckets(counted, _merge_pairs, schema))
+        pairs = store(reduce_buckets(relayed(counted, buckets, _relay_pairs), _merge_pairs, schema))
         sweeps = list(_sweeps(pairs, buckets, sampler, store))[-sampler.samples :]
         seatings, states, totals = zip(*sweeps)
         tables = union_all(seatings).groupBy("block").agg(F.collect_list("tables").alias("tables"))
@@ -149,9 +165,11 @@ def score_texts(
             .withColumn("block", F.monotonically_increasing_id())
         )
         pairs = _pairs_by_block(blocks, model, store)
+        ask = partial(_ask_words, model.buckets.districts)
         words = look_up(
-            flat_map(blocks.select("block", "keys"), partial(_ask_words, model.buckets), REQUESTS),
+            flat_map(blocks.select("block", "keys"), ask, REQUESTS),
             model.words,
+            model.buckets,
             np.dtype([KEY, *word_seating.descr]),
             word_seating,
         )
@@ -172,12 +190,14 @@ def score_texts(
 
 def _pairs_by_block(blocks: DataFrame, model: LanguageModel, store: Store) -> DataFrame:
     """The seatings of each block's ``pairs``. This is the largest shuffle, so it goes in waves."""
-    size, waves = ceil(model.buckets / LOOKUP_WAVES), []
-    for first in range(0, model.buckets, size):
-        ask = partial(_ask_pairs, model.buckets, range(first, first + size))
+    districts, width = model.buckets.districts, model.buckets.per_district
+    size, waves = ceil(districts / LOOKUP_WAVES), []
+    for first in range(0, districts, size):
+        ask = partial(_ask_pairs, districts, range(first, first + size))
         found = look_up(
             flat_map(blocks.select("block", "keys", "tokens"), ask, REQUESTS),
-            model.pairs.where(F.col("bucket").between(first, first + size - 1)),
+            model.pairs.where(F.col("bucket").between(first * width, (first + size) * width - 1)),
+            model.buckets,
             KEYED_PAIR_SEATING,
             PAIR_SEATING,
         )
@@ -187,7 +207,7 @@ def _pairs_by_block(blocks: DataFrame, model: LanguageModel, store: Store) -> Da
 
 
 def _sweeps(
-    pairs: DataFrame, buckets: int, sampler: Sampler, store: Store
+    pairs: DataFrame, buckets: Buckets, sampler: Sampler, store: Store
 ) -> Iterator[tuple[DataFrame, DataFrame, Totals]]:
     """After each sweep: the tables of the repeated pairs, the words' states, and their totals.
 
@@ -196,7 +216,8 @@ def _sweeps(
     """
 
     def tallies_of(rows: DataFrame) -> DataFrame:
-        return flat_map(rows.select("tallies"), partial(_deal_tallies, buckets), BUCKETS)
+        dealt = flat_map(rows.select("tallies"), partial(_deal_tallies, buckets.districts), BUCKETS)
+        return relayed(dealt, buckets, _relay_tallies)
 
     def reseat_parent(sweep: int, tallies: DataFrame, rate: float) -> tuple[DataFrame, Totals]:
         schema = f"{BUCKETS}, sweep long, tokens long, words long, customers long, tables long"
@@ -206,11 +227,11 @@ def _sweeps(
         return state, Totals(*(value or 0 for value in sums))
 
     first_tables = store(reduce_buckets(tallies_of(pairs), _merge_tallies, BUCKETS))
-    ask = partial(_ask_words, buckets)
+    ask = partial(_ask_words, buckets.districts)
     requests = store(flat_map(pairs.select("block", "keys"), ask, REQUESTS))
     state, totals = reseat_parent(0, first_tables, 0.0)
     for sweep in range(1, sampler.burn_in + sampler.samples + 1):
-        draws = look_up(requests, state, WORD_STATE, DRAWS)
+        draws = look_up(requests, state, buckets, WORD_STATE, DRAWS)
         seating = store(
             flat_map(
                 pairs.select("block", "repeated", "keys").join(draws, "block"),
@@ -240,11 +261,22 @@ def _count_pairs(
         words = _tokens(block["text"])
         keys, firsts, counts = _distinct(_pair_keys(np.roll(words, 1), words))
         pairs = records(PAIR, context=words[firsts - 1], word=words[firsts], count=counts)
-        homes, parts = zip(*by_bucket(keys, pairs, buckets))
-        blobs = [pack(part.take(np.argsort(part["context"])), np.uint64) for part in parts]
+        homes, blobs = zip(*_deal_pairs(buckets, keys, pairs))
         yield pa.record_batch({"bucket": homes, "records": blobs})
 
 
+def _deal_pairs(buckets: int, keys: np.ndarray, pairs: np.ndarray) -> Iterator[tuple]:
+    for home, part in by_bucket(keys, pairs, buckets):
+        yield home, pack(part.take(np.argsort(part["context"])), np.uint64)
+
+
+def _relay_pairs(buckets: int, parts: list[bytes]) -> Iterator[tuple]:
+    seen = unpack(PAIR, *parts, unit=np.uint64)
+    keys, firsts, counts = _distinct(_pair_keys(seen["context"], seen["word"]), seen["count"])
+    pairs = records(PAIR, context=seen["context"][firsts], word=seen["word"][firsts], count=counts)
+    return _deal_pairs(buckets, keys, pairs)
+
+
 def _distinct(keys: np.ndarray, counts: np.ndarray | None = None) -> tuple[np.ndarray, ...]:
     """The distinct keys in order, one place of each, and how often each occurs in all."""
     order = np.argsort(keys)
@@ -286,6 +318,10 @@ def _summed_tallies(parts: list[bytes], dtype: np.dtype) -> np.ndarray:
     return records(dtype, key=keys, **sums)
 
 
+def _relay_tallies(buckets: int, parts: list[bytes]) -> Iterator[tuple]:
+    return _deal_tallies(buckets, pack(_summed_tallies(parts, TALLY)))
+
+
 def _merge_tallies(bucket: int, parts: list[bytes]) -> tuple:
     return bucket, pack(_summed_tallies(parts, TALLY))
 

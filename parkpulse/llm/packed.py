@@ -3,20 +3,53 @@
 A corpus has about as many word pairs as words. As rows of their own they would take several times
 the disk and time of the text, so they are shuffled as compressed numpy arrays. The key space is
 cut into equal ranges, the buckets, and Spark groups and joins the rows by bucket.
+
+Senders and buckets both grow in number with the corpus. If each sender had a row for each bucket,
+rows would grow as its square and shrink to single records. So a sender cuts its records only by
+district, a run of buckets, and relays merge what many senders have for a district and pass it on.
 """
 
 from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from parkpulse.llm.batches import batches_of, rows_of, run_starts, table_of, values_of
 
+FAN_OUT = 4096
+BUCKETS = "bucket long, records binary"
+REQUESTS = "block long, bucket long, keys binary"
+
+
+@dataclass(frozen=True)
+class Buckets:
+    """How the key space is cut. A district has a relay per bucket, or none if it is one bucket."""
+
+    districts: int
+    per_district: int
+
+    @classmethod
+    def at_least(cls, count: int, fan_out: int = FAN_OUT) -> "Buckets":
+        """So many buckets or a few more, in at most ``fan_out`` districts."""
+        per_district = ceil(count / fan_out)
+        return cls(ceil(count / per_district), per_district)
+
+    @property
+    def count(self) -> int:
+        """The number of buckets in all."""
+        return self.districts * self.per_district
+
+    def relay(self, sender: Column) -> Column:
+        """The relay that serves a sender for the district in ``bucket``, in order of district."""
+        return F.col("bucket") * self.per_district + F.pmod(sender, F.lit(self.per_district))
+
 
 def records(dtype: np.dtype, **fields: np.ndarray) -> np.ndarray:
     """Records with the given fields, and zero in the others."""
@@ -66,33 +99,78 @@ def reduce_buckets(
     parts: DataFrame, work: Callable[[int, list[bytes]], tuple], schema: str
 ) -> DataFrame:
     """The row that ``work`` makes of each ``bucket`` and all its ``records``."""
-    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
-    return parts.groupBy("bucket").applyInArrow(
-        lambda key, group: table_of(
-            [work(key[0].as_py(), values_of(group["records"]))], arrow_schema
-        ),
-        schema,
-    )
+    return _regrouped(parts, lambda bucket, blobs: [work(bucket, blobs)], schema)
+
 
+def relayed(
+    parts: DataFrame, buckets: Buckets, deal: Callable[[int, list[bytes]], Iterable[tuple]]
+) -> DataFrame:
+    """``parts`` (``bucket, records``) that were cut by district, cut by bucket instead.
 
-def look_up(requests: DataFrame, table: DataFrame, stored: np.dtype, wanted: np.dtype) -> DataFrame:
-    """For each ``block`` that sent ``requests`` (``block, bucket, keys``), what was ``found``.
+    ``deal`` merges the records that reach one relay, and cuts them for a number of buckets.
+    """
+    if buckets.per_district == 1:
+        return parts
+    # A retried task may form other blocks, but it has the same partition and so the same relays.
+    at_relays = parts.withColumn("bucket", buckets.relay(F.spark_partition_id()))
+    return _regrouped(at_relays, lambda _, blobs: deal(buckets.count, blobs), BUCKETS)
+
+
+def look_up(
+    requests: DataFrame, table: DataFrame, buckets: Buckets, stored: np.dtype, wanted: np.dtype
+) -> DataFrame:
+    """For each ``block`` that sent ``requests`` for its keys, by district, what was ``found``.
 
     That is a list of packed arrays with the ``wanted`` fields of each key, in the order of the
     keys, and zeros for an unknown key. ``table`` has one row of sorted ``records`` per ``bucket``.
-    A block asks for a key once, however often it occurs, so frequent keys make no bucket large.
+    A block or a relay asks for a key once, so frequent keys make no bucket large.
     """
+
+    def ask_on(relay: int, blobs: list[bytes]) -> Iterator[tuple]:
+        keys = np.unique(unpack(np.uint64, *blobs))
+        return ((relay, home, pack(part)) for home, part in by_bucket(keys, keys, buckets.count))
+
+    if buckets.per_district > 1:
+        requests = requests.withColumn("bucket", buckets.relay(F.xxhash64("block")))
+        passed_on = _regrouped(requests.selectExpr("bucket", "keys AS records"), ask_on, REQUESTS)
+        fetched = _replies(passed_on, table, stored, stored, only_known=True)
+        table = fetched.selectExpr("block AS bucket", "found AS records")
+    in_order = F.sort_array(F.collect_list(F.struct("bucket", "found")))["found"]
+    return _replies(requests, table, stored, wanted).groupBy("block").agg(in_order.alias("found"))
+
+
+def _regrouped(
+    parts: DataFrame, work: Callable[[int, list[bytes]], Iterable[tuple]], schema: str
+) -> DataFrame:
+    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
+    return parts.groupBy("bucket").applyInArrow(
+        lambda key, rows: table_of(work(key[0].as_py(), values_of(rows["records"])), arrow_schema),
+        schema,
+    )
+
+
+def _replies(
+    requests: DataFrame,
+    table: DataFrame,
+    stored: np.dtype,
+    wanted: np.dtype,
+    only_known: bool = False,
+) -> DataFrame:
     schema = "block long, bucket long, found binary"
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def answer(asked: pa.Table, held: pa.Table) -> pa.Table:
         known = unpack(stored, *values_of(held["records"]), pack(np.zeros(1, stored)))
+        if len(held) > 1:
+            known[:-1] = known[np.argsort(known["key"][:-1])]
         known_keys = np.ascontiguousarray(known["key"])
         values = records(wanted, **{name: known[name] for name in wanted.names})
 
         def found(keys: np.ndarray) -> bytes:
             places = np.searchsorted(known_keys[:-1], keys)
-            return pack(values.take(np.where(known_keys[places] == keys, places, -1)))
+            is_known = (known_keys[places] == keys) & (places < len(known) - 1)
+            chosen = places[is_known] if only_known else np.where(is_known, places, -1)
+            return pack(values.take(chosen))
 
         replies = (
             (block, bucket, found(unpack(np.uint64, keys)))
@@ -105,6 +183,4 @@ def look_up(requests: DataFrame, table: DataFrame, stored: np.dtype, wanted: np.
         .groupBy("bucket")
         .cogroup(table.select("bucket", "records").groupBy("bucket"))
         .applyInArrow(answer, schema)
-        .groupBy("block")
-        .agg(F.sort_array(F.collect_list(F.struct("bucket", "found")))["found"].alias("found"))
     )

@@ -8,6 +8,7 @@ import pytest
 
 from parkpulse.definitions import definition
 from parkpulse.llm.language_model import Sampler, score_texts, train_language_model
+from parkpulse.llm.packed import FAN_OUT, Buckets
 from parkpulse.llm.queries import document_perplexity
 from parkpulse.llm.seating import PitmanYor
 from tests.llm.corpus import duck, in_order, prose, texts_frame, words
@@ -70,7 +71,7 @@ def test_the_probabilities_of_all_texts_add_up_to_one(spark, two_word_model):
         longest = [f"{text} {word}" for text in longest for word in ("a", "b", "unknown")]
         texts = texts + longest
     scored = score_texts(texts_frame(spark, enumerate(texts)), two_word_model).collect()
-    assert two_word_model.buckets > 1
+    assert two_word_model.buckets.count > 1
     assert 0.9995 < sum(10**row.score for row in scored) <= 1
 
 
@@ -97,6 +98,25 @@ def test_the_model_does_not_depend_on_the_partitioning(spark):
     assert results[0] == results[1]
 
 
+def test_relays_change_no_score(spark):
+    learned = [(number, prose(number, 80, vocabulary=40)) for number in range(60)]
+    unseen = [(number, prose(number, 80, vocabulary=90)) for number in range(60, 80)]
+    block_bytes = sum(len(text) for _, text in learned) // 9 + 1
+    docs, results = texts_frame(spark, [*learned, *unseen, (None, None)]), {}
+    for fan_out in (3, 9):
+        model = train_language_model(texts_frame(spark, learned), SHORT_RUN, block_bytes, fan_out)
+        results[model.buckets] = in_order(score_texts(docs, model, block_bytes=3000).collect())
+    assert len(results[Buckets(3, 3)]) == 81
+    assert results[Buckets(3, 3)] == results[Buckets(9, 1)]
+
+
+@pytest.mark.parametrize("needed", [1, FAN_OUT, FAN_OUT + 1, 12_500_000])
+def test_no_sender_or_relay_cuts_its_records_into_more_parts_than_the_fan_out(needed):
+    buckets = Buckets.at_least(needed)
+    assert needed <= buckets.count <= needed * 1.001
+    assert max(buckets.districts, buckets.per_district) <= FAN_OUT
+
+
 def test_odd_rows(spark, two_word_model):
     rows = [(1, None), (2, ""), (None, "a É"), (3, "b"), (3, "b"), (4, "a b " * 100_000)]
     found = score_texts(texts_frame(spark, rows), two_word_model).collect()
