@@ -4,14 +4,16 @@ import gzip
 from datetime import UTC, datetime
 from hashlib import sha1
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PythonException
 
+from parkpulse.definitions import definition
 from parkpulse.llm.capture_index import IndexReader, read_shards, url_key
 from parkpulse.llm.member_files import MemberReader, write_members
 from parkpulse.llm.queries import archived_pages, read_table
 from parkpulse.llm.warc import read_site, read_urls, write_archive
-from tests.llm.corpus import frame, in_order, prose
+from tests.llm.corpus import duck, frame, in_order, prose
 
 PAGES = "page_id long, url string, html string"
 NOON = datetime(2024, 5, 1, 12, tzinfo=UTC)
@@ -138,3 +140,13 @@ def test_the_report_has_the_digest_of_every_page(spark, sample_dir):
         (page.page_id, len(page.html.encode()), sha1(page.html.encode()).hexdigest())
         for page in pages
     )
+
+
+def test_the_report_equals_its_sql_when_most_pages_are_revisits(spark, tmp_path, large_data_plans):
+    payloads = [None, "", "x" * 999, "é" * 500, prose(1, 300), *[prose(2, 300)] * 3]
+    rows = [(n, f"http://site{n % 5}.example/{n % 70}", payloads[n % 8]) for n in range(400)]
+    rows += [rows[-1], rows[3], (None, None, payloads[3]), (None, None, prose(3, 300))]
+    pq.write_table(frame(spark, rows, PAGES).toArrow(), tmp_path / "pages.parquet")
+    expected = duck(tmp_path, "pages").execute(definition("archived_pages")).fetchall()
+    assert sum(row[3] == "revisit" for row in expected) == 249
+    assert in_order(archived_pages(spark, str(tmp_path)).collect()) == in_order(expected)
