@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from parkpulse.functions.values import money, present
-from parkpulse.operators.frames import one_row_each, union_all
+from parkpulse.operators.frames import one_row_each, tasks_for, union_all
 from parkpulse.operators.intervals import longest_per_start
 from parkpulse.operators.joins import balanced_join
 from parkpulse.operators.merging import add_up
@@ -30,9 +30,9 @@ def _sold_tickets(warehouse: Warehouse) -> DataFrame:
 
 def unmatched_lines(warehouse: Warehouse) -> DataFrame:
     """The lines, whole, whose booking and product belong to no ticket."""
-    sales = _sold_tickets(warehouse).select(*SALE).distinct()
-    lines = dues_lines(warehouse)
-    return balanced_join(lines, sales, SALE, "left_anti").select(*lines.columns)
+    lines, tickets = dues_lines(warehouse), _sold_tickets(warehouse)
+    sales, tasks = tickets.select(*SALE).distinct(), tasks_for(lines, tickets)
+    return balanced_join(lines, sales, SALE, "left_anti", tasks=tasks).select(*lines.columns)
 
 
 def _recipients(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
@@ -85,7 +85,8 @@ def _postings(lines: DataFrame, recipients: DataFrame) -> DataFrame:
         posting(sharers - F.abs("cents") % sharers, F.lit(0), F.lit(1)),
     ]
     sizes = recipients.where(F.col("place") == 0).select(*SALE_DAY, "sharers")
-    split = balanced_join(lines, sizes, SALE_DAY).select(*SALE_DAY, "sharers", one_row_each(both))
+    shared = balanced_join(lines, sizes, SALE_DAY, tasks=tasks_for(lines, sizes))
+    split = shared.select(*SALE_DAY, "sharers", one_row_each(both))
     return add_up(split.where(F.col("place") < sharers).drop("sharers"), [*SALE_DAY, "place"])
 
 

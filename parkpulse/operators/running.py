@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from parkpulse.functions.values import or_zero
+from parkpulse.operators.frames import tasks_for
 from parkpulse.sources.scratch import materialize
 
 BLOCK_BITS = 16
@@ -17,19 +18,23 @@ def with_running_totals(
     """Add each value's sum in its group ``_so_far``, ties in ``order`` included, and ``_in_all``.
 
     ``order`` is an integer, and ``keys`` are not null. Windows run within blocks of consecutive
-    orders and then over the blocks' sums, so no task sorts a large group of dense orders.
+    orders and then over the blocks' sums, so no task sorts a large group of dense orders. More rows
+    make more tasks, not larger ones.
     """
 
     def summed(name: str, window: WindowSpec) -> Column:
         return or_zero(F.sum(name).over(window))
 
     block = [*keys, "_block"]
-    blocked = materialize(rows.withColumn("_block", F.shiftright(order, BLOCK_BITS)))
+    stored = materialize(rows.withColumn("_block", F.shiftright(order, BLOCK_BITS)))
+    tasks = tasks_for(stored)
+    blocked = stored.repartition(tasks, *block)
     in_group, in_block = Window.partitionBy(*keys), Window.partitionBy(*block)
     earlier = in_group.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     other_blocks = (
         blocked.groupBy(*block)
         .agg(*(or_zero(F.sum(name)).alias(name) for name in values))
+        .repartition(tasks, *keys)
         .select(
             *block,
             F.count("*").over(in_group).alias("_blocks"),
@@ -38,9 +43,12 @@ def with_running_totals(
         )
         .where(F.col("_blocks") > 1)
     )
-    totals = (
-        (or_zero(name + suffix) + summed(name, window)).alias(name + suffix)
+    own_sums = {
+        name + suffix: summed(name, window)
         for suffix, window in (("_so_far", in_block.orderBy(order)), ("_in_all", in_block))
         for name in values
-    )
-    return blocked.join(other_blocks, block, "left").select(*rows.columns, *totals)
+    }
+    # The windows come before the join, which can then merge on their sort.
+    own_block = blocked.withColumns({f"_own_{name}": total for name, total in own_sums.items()})
+    totals = ((or_zero(name) + F.col(f"_own_{name}")).alias(name) for name in own_sums)
+    return own_block.join(other_blocks.hint("merge"), block, "left").select(*rows.columns, *totals)

@@ -12,6 +12,7 @@ from parkpulse.operators.counting import count_distinct_where
 from parkpulse.operators.graphs import chain_ends, connected_components
 from parkpulse.operators.intervals import Span, level_changes, levels_at, merge_intervals
 from parkpulse.operators.joins import balanced_join, is_small
+from parkpulse.operators.running import with_running_totals
 from parkpulse.sources.warehouse import Warehouse
 from tests.support import rows_of, settings
 
@@ -69,6 +70,35 @@ def test_a_salted_join_spreads_copies_and_nulls_over_tasks(spark, skewed, hot):
         assert len(set(rows_of(joined.where(hot), "task"))) > 3
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_salted_join_keeps_the_tasks_that_it_is_given(skewed, how, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(joins, "ROWS_PER_SLICE", 5)
+    rows, lookup = skewed
+    joined = balanced_join(rows, lookup, ["key"], how, tasks=20)
+    assert rows_of(joined) == rows_of(rows.join(lookup, "key", how))
+    assert joined.rdd.getNumPartitions() == 20
+
+
+@pytest.mark.parametrize("count, groups", [(1000, 500), (4000, 2000), (4000, 1)])
+def test_running_totals_of_more_rows_take_more_tasks_not_larger_ones(
+    spark, count, groups, monkeypatch
+):
+    monkeypatch.setattr("parkpulse.operators.frames.ROWS_PER_TASK", 200)
+    monkeypatch.setattr("parkpulse.operators.running.BLOCK_BITS", 1)
+    rows = spark.range(count).selectExpr(
+        f"id % {groups} AS k", "id DIV 2 - 99 AS place", "nullif(id % 7, 3) AS v"
+    )
+    plain = rows.selectExpr(
+        "*",
+        "coalesce(sum(v) OVER (PARTITION BY k ORDER BY place), 0) AS v_so_far",
+        "coalesce(sum(v) OVER (PARTITION BY k), 0) AS v_in_all",
+    )
+    totals = with_running_totals(rows, ["k"], "place", ["v"])
+    assert rows_of(totals) == rows_of(plain)
+    assert max(totals.rdd.glom().map(len).collect()) <= 400
+
+
 def test_a_join_that_salting_would_get_wrong_is_refused(skewed):
     rows, lookup = skewed
     with pytest.raises(ValueError, match="full join"):

@@ -7,7 +7,7 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from parkpulse.analysis.ledger import dues_lines, ticket_dues_ledger
+from parkpulse.analysis.ledger import dues_lines, ticket_dues_ledger, unmatched_lines
 from parkpulse.analysis.seasons import join_churn_seasonality
 from parkpulse.functions.dates import add_months
 from parkpulse.plans.detail import snapshot_member_detail
@@ -116,6 +116,21 @@ def test_ledger_and_suspense_hold_every_cent_also_when_bookings_span_blocks(
     assert {total for _, total in postings.groupBy("month_end").sum().collect()} == {Decimal(0)}
 
 
+@pytest.mark.usefixtures("large_data_plans")
+def test_the_ledger_is_the_same_in_many_small_tasks(spark, messy_dir, monkeypatch):
+    monkeypatch.setattr("parkpulse.operators.frames.ROWS_PER_TASK", 100)
+    assert_matches_definition(ticket_dues_ledger(spark, messy_dir), "ticket_dues_ledger", messy_dir)
+
+
+@pytest.mark.usefixtures("large_data_plans")
+def test_unmatched_lines_are_found_in_tasks_of_bounded_size(spark, warehouse_of, monkeypatch):
+    monkeypatch.setattr("parkpulse.operators.frames.ROWS_PER_TASK", 100)
+    paid = [payment("2025-01-10", "1.00", sk_booking=n, sk_product=PLAN) for n in range(2000)]
+    folder = warehouse_of(fact_membership=[member(1, None, sk_booking=7)], fact_revenue=paid)
+    per_task = unmatched_lines(Warehouse.from_folder(spark, folder)).rdd.glom().map(len).collect()
+    assert sum(per_task) == 1999 and max(per_task) <= 200
+
+
 @pytest.mark.parametrize("months, july_index", [(24, 6.5), (23, None)])
 def test_a_july_spike_is_season_once_every_month_has_a_trend(
     spark, warehouse_of, months, july_index
