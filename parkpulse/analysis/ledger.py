ticket_dues_ledger: plan every step from one summary per sale

Symptom: The ledger read eleven times as many rows as its two facts hold.
Evidence: Revenue was scanned four times and memberships three times, mostly to count rows and find hot keys, and every sale, even one with a single ticket, went through two running totals that each read their input three times.
Fix: Store each sale's days, lines and tickets once for the ledger and the suspense table; task counts and hot sales come from there, a sale's only ticket takes its lines directly, and running totals reread only groups too large for one block.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1782 -> 1350 s, shuffle 8.79 -> 5.18 GB, spill 0.00 -> 0.00 GB, read 3.68 -> 2.34 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 436 -> 403 MB; at 6 GB of input CPU 8497 -> 5822 s, shuffle 54.77 -> 31.31 GB, spill 21.21 -> 11.07 GB, read 22.38 -> 14.06 GB, longest task 24 -> 35 s, peak JVM execution memory of a task 1040 -> 1074 MB; with hot keys, at 1 GB of input CPU 1645 -> 1072 s, shuffle 7.84 -> 4.71 GB, spill 0.00 -> 0.00 GB, read 3.36 -> 2.19 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 336 -> 302 MB.

@@ -1,9 +1,11 @@
 """Dues per membership. Revenue names a booking and a product, which several tickets can share."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from parkpulse.functions.values import money, present
+from parkpulse.functions.values import money, or_zero, present
 from parkpulse.operators.frames import one_row_each, tasks_for, union_all
 from parkpulse.operators.intervals import longest_per_start
 from parkpulse.operators.joins import balanced_join
@@ -28,88 +30,163 @@ def _sold_tickets(warehouse: Warehouse) -> DataFrame:
     return warehouse["fact_membership"].where(present(*SALE, "sk_ticket"))
 
 
-def unmatched_lines(warehouse: Warehouse) -> DataFrame:
-    """The lines, whole, whose booking and product belong to no ticket."""
-    lines, tickets = dues_lines(warehouse), _sold_tickets(warehouse)
-    sales, tasks = tickets.select(*SALE).distinct(), tasks_for(lines, tickets)
-    return balanced_join(lines, sales, SALE, "left_anti", tasks=tasks).select(*lines.columns)
+@dataclass(frozen=True)
+class Sales:
+    """Both facts, reduced and stored once for the ledger and for the suspense table."""
 
+    lines: DataFrame
+    """The ``count`` of lines by sale, day and amount in ``cents``."""
+    terms: DataFrame
+    """The ``terms`` of each ticket of a sale."""
+    summary: DataFrame
+    """Each sale with dues, null keys included: its ``days``, ``lines`` and ``tickets``."""
+    line_tasks: int
+    """The tasks that a join of the lines needs."""
+    offers: int
+    """Tickets times days, over the sales with several tickets."""
 
-def _recipients(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
-    """For each sale and day with lines, its ``sharers``, each at a ``place`` from the last."""
-    days = lines.groupBy(*SALE).agg(F.collect_set("sk_date_record").alias("days"))
-    ticket, day = [*SALE, "sk_ticket"], F.col("sk_date_record")
+
+def reduce_sales(warehouse: Warehouse) -> Sales:
+    """Read each fact once, for its rows by sale and for the sizes that later steps plan by."""
+    cents = (F.col("membership_revenue") * 100).cast("long").alias("cents")
+    lines = materialize(dues_lines(warehouse).groupBy(*SALE_DAY, cents).count())
+    ticket = [*SALE, "sk_ticket"]
     joined, ended = F.col("sk_date_join"), F.col("sk_date_termination")
-    terms = (
+    terms = materialize(
         longest_per_start(_sold_tickets(warehouse), ticket, joined, ended)
         .groupBy(*ticket)
         .agg(F.collect_list(F.struct("start", "stop")).alias("terms"))
     )
+    summary = materialize(
+        union_all([lines, terms.drop("terms")])
+        .groupBy(*SALE)
+        .agg(
+            F.collect_set("sk_date_record").alias("days"),
+            F.sum("count").alias("lines"),
+            F.count("sk_ticket").alias("tickets"),
+            F.min("sk_ticket").alias("first_ticket"),
+        )
+        .where(present("lines"))
+    )
+    days, tickets = F.size("days"), F.col("tickets")
+    lines_and_days, offers = summary.agg(
+        or_zero(F.sum(F.col("lines") + days)), or_zero(F.sum(F.when(tickets > 1, tickets * days)))
+    ).first()
+    line_tasks = tasks_for(lines, rows=lines_and_days)
+    return Sales(lines.where(present(*SALE)), terms, summary, line_tasks, offers)
+
+
+def _with_summary(lines: DataFrame, sales: Sales, how: str) -> DataFrame:
+    return balanced_join(
+        lines, sales.summary, SALE, how, counted_in="lines", tasks=sales.line_tasks
+    )
+
+
+def unmatched_lines(warehouse: Warehouse, sales: Sales | None = None) -> DataFrame:
+    """The lines, whole, whose booking and product belong to no ticket."""
+    lines, sales = dues_lines(warehouse), sales or reduce_sales(warehouse)
+    has_no_ticket = or_zero("tickets") == 0
+    return _with_summary(lines, sales, "left").where(has_no_ticket).select(*lines.columns)
+
+
+def _entries(line_count: Column, cents: Column) -> dict[str, Column]:
+    """The ``ENTRIES`` for so many ``cents`` of each of a row's lines, under the lines' sign."""
+    amount = cents.cast("decimal(18,0)") * F.col("count").cast("decimal(12,0)")
+    return {
+        "line_count": line_count.cast("long"),
+        "charged": F.when(F.col("cents") > 0, amount),
+        "refunded": F.when(F.col("cents") < 0, -amount),
+    }
+
+
+def _undivided_entries(sales: Sales) -> DataFrame:
+    """The only ticket of a sale gets all its lines whole, whether it is active or not."""
+    entries = _entries(F.col("count"), F.abs("cents"))
+    return (
+        _with_summary(sales.lines, sales, "inner")
+        .where(F.col("tickets") == 1)
+        .withColumns({"sk_ticket": F.col("first_ticket"), **entries})
+        .select("sk_ticket", "sk_date_record", *ENTRIES)
+    )
+
+
+def _recipients(sales: Sales) -> DataFrame:
+    """For each shared sale and day with lines, its ``sharers``, at a ``place`` from the last."""
+    day = F.col("sk_date_record")
     is_active = F.exists("terms", lambda term: (term.start <= day) & (day < term.stop))
     offers = (
-        balanced_join(materialize(terms), days, SALE)
+        balanced_join(sales.terms, sales.summary, SALE, counted_in="tickets")
+        .where(F.col("tickets") > 1)
         .withColumn("sk_date_record", F.explode("days"))
-        .select(*ticket, day, is_active.cast("int").alias("active"), F.lit(1).alias("sold"))
+        .withColumns({"active": is_active.cast("int"), "sold": F.lit(1)})
+        .select(*SALE_DAY, "sk_ticket", "tickets", "active", "sold")
     )
 
     def of_sharers(total: str) -> Column:
         return F.expr(f"if(active = 1, active_{total}, sold_{total})")
 
-    return (
-        with_running_totals(offers, SALE_DAY, "sk_ticket", ["active", "sold"])
-        .where((F.col("active") == 1) | (F.col("active_in_all") == 0))
-        .select(
-            *SALE_DAY,
-            "sk_ticket",
-            of_sharers("in_all").alias("sharers"),
-            (of_sharers("in_all") - of_sharers("so_far")).alias("place"),
-        )
+    counted = with_running_totals(
+        offers,
+        SALE_DAY,
+        "sk_ticket",
+        ["active", "sold"],
+        counted_in="tickets",
+        expected_rows=sales.offers,
+    )
+    return counted.where((F.col("active") == 1) | (F.col("active_in_all") == 0)).select(
+        *SALE_DAY,
+        "sk_ticket",
+        of_sharers("in_all").alias("sharers"),
+        (of_sharers("in_all") - of_sharers("so_far")).alias("place"),
     )
 
 
-def _postings(lines: DataFrame, recipients: DataFrame) -> DataFrame:
+def _postings(sales: Sales, recipients: DataFrame) -> DataFrame:
     """What every recipient from a ``place`` on gets: the even share from 0, a cent from further."""
     sharers, count = F.col("sharers"), F.col("count")
 
     def posting(place: Column, line_count: Column, cents: Column) -> dict[str, Column]:
-        amount = cents.cast("decimal(18,0)") * count.cast("decimal(12,0)")
-        return {
-            "place": place.cast("long"),
-            "line_count": line_count.cast("long"),
-            "charged": F.when(F.col("cents") > 0, amount),
-            "refunded": F.when(F.col("cents") < 0, -amount),
-        }
+        return {"place": place.cast("long"), **_entries(line_count, cents)}
 
     both = [
         posting(F.lit(0), count, F.expr("abs(cents) div sharers")),
         posting(sharers - F.abs("cents") % sharers, F.lit(0), F.lit(1)),
     ]
-    sizes = recipients.where(F.col("place") == 0).select(*SALE_DAY, "sharers")
-    shared = balanced_join(lines, sizes, SALE_DAY, tasks=tasks_for(lines, sizes))
-    split = shared.select(*SALE_DAY, "sharers", one_row_each(both))
-    return add_up(split.where(F.col("place") < sharers).drop("sharers"), [*SALE_DAY, "place"])
+    sized_day = [*SALE_DAY, "sharers"]
+    sizes = recipients.where(F.col("place") == 0).select(*sized_day)
+    shared = balanced_join(sales.lines, sizes, SALE_DAY, tasks=sales.line_tasks)
+    split = shared.select(*sized_day, one_row_each(both))
+    return add_up(split.where(F.col("place") < sharers), [*sized_day, "place"])
 
 
-def allocate_dues(warehouse: Warehouse) -> DataFrame:
-    """Each ticket's shares by month.
+def _shared_entries(sales: Sales) -> DataFrame:
+    """Each recipient's shares by day, in the sales with several tickets.
 
-    Lines never meet tickets in a join. They are posted at places in the order of the day's
+    Their lines never meet tickets in a join. They are posted at places in the order of the day's
     recipients, and a recipient's share is the running total at its place. So a catch-all booking
     costs its lines plus its tickets times the days, not its lines times its tickets.
     """
-    cents = (F.col("membership_revenue") * 100).cast("long").alias("cents")
-    on_sales = dues_lines(warehouse).where(present(*SALE))
-    lines = materialize(on_sales.groupBy(*SALE_DAY, cents).count())
-    recipients = materialize(_recipients(warehouse, lines))
-    in_order = union_all([recipients.drop("sharers"), _postings(lines, recipients)])
+    recipients = materialize(_recipients(sales))
+    in_order = union_all([recipients, _postings(sales, recipients)])
+    # An offer makes at most one recipient, and each recipient's place at most one posting.
+    shares = with_running_totals(
+        in_order, SALE_DAY, "place", ENTRIES, counted_in="sharers", expected_rows=2 * sales.offers
+    )
+    return shares.where(present("sk_ticket")).select(
+        "sk_ticket", "sk_date_record", *(F.col(f"{name}_so_far").alias(name) for name in ENTRIES)
+    )
+
+
+def allocate_dues(warehouse: Warehouse, sales: Sales | None = None) -> DataFrame:
+    """Each ticket's shares by month."""
+    sales = sales or reduce_sales(warehouse)
     to_date = Window.partitionBy("sk_ticket").orderBy("month_end")
     return (
-        with_running_totals(in_order, SALE_DAY, "place", ENTRIES)
-        .where(present("sk_ticket"))
+        union_all([_undivided_entries(sales), _shared_entries(sales)])
         .groupBy("sk_ticket", F.last_day("sk_date_record").alias("month_end"))
         .agg(
-            F.sum("line_count_so_far").alias("line_count"),
-            *(money(F.sum(f"{name}_so_far") / 100).alias(name) for name in ("charged", "refunded")),
+            F.sum("line_count").alias("line_count"),
+            *(money(F.sum(name) / 100).alias(name) for name in ("charged", "refunded")),
         )
         .withColumn("net_to_date", money(F.sum(F.col("charged") + F.col("refunded")).over(to_date)))
     )
@@ -128,8 +205,9 @@ def ticket_dues_ledger(
     ``suspense``. Together they hold each month's dues exactly, and a rerun replaces both at once.
     """
     warehouse = Warehouse.at(spark, data_dir)
-    ledger, folder = allocate_dues(warehouse), job_folder(spark, output_dir, "dues_ledger")
+    sales = reduce_sales(warehouse)
+    ledger, folder = allocate_dues(warehouse, sales), job_folder(spark, output_dir, "dues_ledger")
     with replacing(spark, folder) as draft:
         ledger.write.parquet(f"{draft}/ledger")
-        unmatched_lines(warehouse).write.parquet(f"{draft}/suspense")
+        unmatched_lines(warehouse, sales).write.parquet(f"{draft}/suspense")
     return spark.read.schema(ledger.schema).parquet(f"{folder}/ledger")

@@ -36,11 +36,13 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
 
 
-def tasks_for(*frames: DataFrame) -> int:
+def tasks_for(*frames: DataFrame, rows: int | None = None) -> int:
     """Enough tasks to give each at most ``ROWS_PER_TASK`` rows on average, and no fewer than cores.
 
     Spark sizes tasks by compressed bytes, which for narrow rows are a small part of what a sort or
-    an aggregation holds in memory. This counts ``frames``, so they should be plain scans.
+    an aggregation holds in memory. Unless the number of their ``rows`` is given, this counts
+    ``frames``, so they should be plain scans.
     """
-    rows = sum(frame.count() for frame in frames)
+    if rows is None:
+        rows = sum(frame.count() for frame in frames)
     return max(ceil(rows / ROWS_PER_TASK), frames[0].sparkSession.sparkContext.defaultParallelism)

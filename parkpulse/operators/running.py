@@ -13,26 +13,39 @@ BLOCK_BITS = 16
 
 
 def with_running_totals(
-    rows: DataFrame, keys: Sequence[str], order: str, values: Sequence[str]
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: str,
+    values: Sequence[str],
+    counted_in: str | None = None,
+    expected_rows: int | None = None,
 ) -> DataFrame:
     """Add each value's sum in its group ``_so_far``, ties in ``order`` included, and ``_in_all``.
 
     ``order`` is an integer, and ``keys`` are not null. Windows run within blocks of consecutive
     orders and then over the blocks' sums, so no task sorts a large group of dense orders. More rows
     make more tasks, not larger ones.
+
+    If every row has its group's distinct orders ``counted_in`` a column, a group that fits into one
+    block is left whole, and only the others are read again for their blocks' sums. Given
+    ``expected_rows``, tasks are sized by that, and ``rows`` are not counted.
     """
 
     def summed(name: str, window: WindowSpec) -> Column:
         return or_zero(F.sum(name).over(window))
 
     block = [*keys, "_block"]
-    stored = materialize(rows.withColumn("_block", F.shiftright(order, BLOCK_BITS)))
-    tasks = tasks_for(stored)
+    is_large = F.col(counted_in) > 2**BLOCK_BITS if counted_in else F.lit(True)
+    block_number = F.when(is_large, F.shiftright(order, BLOCK_BITS)).otherwise(0)
+    stored = materialize(rows.withColumn("_block", block_number))
+    tasks = tasks_for(stored, rows=expected_rows)
     blocked = stored.repartition(tasks, *block)
     in_group, in_block = Window.partitionBy(*keys), Window.partitionBy(*block)
     earlier = in_group.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     other_blocks = (
-        blocked.groupBy(*block)
+        stored.where(is_large)
+        .repartition(tasks, *block)
+        .groupBy(*block)
         .agg(*(or_zero(F.sum(name)).alias(name) for name in values))
         .repartition(tasks, *keys)
         .select(

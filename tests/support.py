@@ -195,6 +195,21 @@ def planning_for_large_data(spark):
         yield
 
 
+@contextmanager
+def recording_plans(spark):
+    """Gives a list that ends up with the physical plan of each statement that the block ran."""
+
+    def executed():
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        runs = spark._jsparkSession.sharedState().statusStore().executionsList()
+        return {run.executionId(): run for run in map(runs.apply, range(runs.size()))}
+
+    plans, earlier = [], executed()
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        yield plans
+    plans += [run.physicalPlanDescription() for n, run in executed().items() if n not in earlier]
+
+
 class Stopped(Exception):
     """Stands in for a job being killed."""
 

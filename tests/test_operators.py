@@ -14,7 +14,7 @@ from parkpulse.operators.intervals import Span, level_changes, levels_at, merge_
 from parkpulse.operators.joins import balanced_join, is_small
 from parkpulse.operators.running import with_running_totals
 from parkpulse.sources.warehouse import Warehouse
-from tests.support import rows_of, settings
+from tests.support import recording_plans, rows_of, settings
 
 
 def test_conditional_distinct_counts_equal_sparks_own(spark):
@@ -99,6 +99,24 @@ def test_running_totals_of_more_rows_take_more_tasks_not_larger_ones(
     assert max(totals.rdd.glom().map(len).collect()) <= 400
 
 
+def test_running_totals_cut_only_the_groups_that_are_counted_as_large(spark, monkeypatch):
+    monkeypatch.setattr("parkpulse.operators.running.BLOCK_BITS", 2)
+    rows = spark.range(300).selectExpr(
+        "if(id < 100, -1, id % 45) AS k", "id - 99 AS place", "nullif(id % 7, 3) AS v"
+    )
+    rows = rows.selectExpr("*", "count(*) OVER (PARTITION BY k) AS size")
+    plain = rows.selectExpr(
+        "*",
+        "coalesce(sum(v) OVER (PARTITION BY k ORDER BY place), 0) AS v_so_far",
+        "coalesce(sum(v) OVER (PARTITION BY k), 0) AS v_in_all",
+    )
+    with recording_plans(spark) as plans:
+        totals = with_running_totals(rows, ["k"], "place", ["v"], "size", expected_rows=300)
+        found = rows_of(totals)
+    assert found == rows_of(plain)
+    assert len(plans) == 2 and "GreaterThan(size,4)" in plans[-1]
+
+
 def test_a_join_that_salting_would_get_wrong_is_refused(skewed):
     rows, lookup = skewed
     with pytest.raises(ValueError, match="full join"):

@@ -25,6 +25,7 @@ from tests.support import (
     line,
     member,
     payment,
+    recording_plans,
     rows_of,
 )
 
@@ -131,6 +132,39 @@ def test_unmatched_lines_are_found_in_tasks_of_bounded_size(spark, warehouse_of,
     assert sum(per_task) == 1999 and max(per_task) <= 200
 
 
+@pytest.mark.usefixtures("large_data_plans")
+def test_the_ledger_reads_tickets_once_and_revenue_once_per_table(spark, messy_dir):
+    with recording_plans(spark) as plans:
+        ticket_dues_ledger(spark, messy_dir)
+    assert sum("fact_membership.parquet" in plan for plan in plans) == 1
+    assert sum("fact_revenue.parquet" in plan for plan in plans) == 2
+
+
+@pytest.mark.usefixtures("large_data_plans")
+def test_an_only_ticket_gets_every_line_and_null_keys_match_nothing(spark, warehouse_of, tmp_path):
+    ended = member(1, "2024-01-01", "2024-02-01", sk_booking=7)
+    keyless = [member(key, None, sk_booking=n) for key, n in [(None, 7), (None, 8), (2, None)]]
+    paid = [("10.01", 7), ("10.01", 7), ("-0.03", 7), ("0.00", 7), ("4.00", 8), ("5.00", None)]
+    lines = [payment("2025-01-10", dues, sk_booking=n, sk_product=PLAN) for dues, n in paid]
+    folder = warehouse_of(fact_membership=[ended, ended, *keyless], fact_revenue=lines * 2)
+    ledger = ticket_dues_ledger(spark, folder, str(tmp_path))
+    assert [tuple(map(str, row)) for row in rows_of(ledger)] == [
+        ("1", "2025-01-31", "6", "40.04", "-0.06", "39.98")
+    ]
+    suspense = spark.read.parquet(f"{tmp_path}/dues_ledger/suspense")
+    assert rows_of(suspense, "sk_booking", "membership_revenue") == [(None, 5)] * 2 + [(8, 4)] * 2
+
+
+@pytest.mark.usefixtures("large_data_plans")
+@pytest.mark.parametrize("booking", [None, 8])
+def test_unmatched_lines_of_one_booking_take_many_tasks(spark, warehouse_of, monkeypatch, booking):
+    monkeypatch.setattr("parkpulse.operators.frames.ROWS_PER_TASK", 50)
+    paid = [payment("2025-01-10", f"{n}.50", sk_booking=booking) for n in range(600)]
+    folder = warehouse_of(fact_membership=[member(1, None, sk_booking=7)], fact_revenue=paid)
+    per_task = unmatched_lines(Warehouse.from_folder(spark, folder)).rdd.glom().map(len).collect()
+    assert sum(per_task) == 600 and max(per_task) <= 200
+
+
 @pytest.mark.parametrize("months, july_index", [(24, 6.5), (23, None)])
 def test_a_july_spike_is_season_once_every_month_has_a_trend(
     spark, warehouse_of, months, july_index
