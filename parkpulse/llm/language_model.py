@@ -8,12 +8,13 @@ probability is its average over the last sweeps.
 
 Nothing is pruned, sampled or broadcast. Word pairs are bucketed by their own hash, so even the
 restaurant of the commonest word is spread over all tasks, and only totals are collected. Words
-and pairs are told apart by 64-bit hashes.
+and pairs are told apart by 64-bit hashes. Tables that are joined or asked by bucket are stored
+partitioned by it, so a sweep shuffles draws and tallies, but not the tables that it reads.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 from math import ceil
 
 import numpy as np
@@ -31,6 +32,7 @@ from parkpulse.llm.packed import (
     by_bucket,
     flat_map,
     look_up,
+    one_task_each,
     pack,
     records,
     reduce_buckets,
@@ -126,16 +128,23 @@ def train_language_model(
     with workspace(docs.sparkSession) as store:
         counted = texts.mapInArrow(partial(_count_pairs, buckets.districts, block_bytes), BUCKETS)
         schema = "block long, counts binary, repeated binary, keys binary, tallies binary"
-        pairs = store(reduce_buckets(relayed(counted, buckets, _relay_pairs), _merge_pairs, schema))
+        arrived = one_task_each(relayed(counted, buckets, _relay_pairs), buckets)
+        in_blocks, in_buckets = (buckets.partitions, "block"), (buckets.partitions, "bucket")
+        pairs = store(reduce_buckets(arrived, _merge_pairs, schema), in_blocks)
         sweeps = list(_sweeps(pairs, buckets, sampler, store))[-sampler.samples :]
         seatings, states, totals = zip(*sweeps)
-        tables = union_all(seatings).groupBy("block").agg(F.collect_list("tables").alias("tables"))
-        in_order = F.sort_array(F.collect_list(F.struct("sweep", "records")))["records"]
-        words = union_all(states).groupBy("bucket").agg(in_order.alias("states"))
-        seated = pairs.select("block", "counts").join(tables, "block", "left")
+        tables = (
+            union_all(seatings)
+            .repartition(*in_blocks)
+            .groupBy("block")
+            .agg(F.collect_list("tables").alias("tables"))
+        )
+        # A task holds the tables of its few buckets, and their far larger counts need no sort.
+        seated = pairs.select("block", "counts").join(tables.hint("shuffle_hash"), "block", "left")
+        words = _states_side_by_side(states)
         return LanguageModel(
-            stored(flat_map(seated, _pair_seatings, BUCKETS)),
-            stored(flat_map(words, partial(_word_seatings, sampler), BUCKETS)),
+            stored(flat_map(seated, _pair_seatings, BUCKETS), in_buckets),
+            stored(flat_map(words, partial(_word_seatings, sampler), BUCKETS), in_buckets),
             buckets,
             list(totals),
             sampler,
@@ -174,7 +183,7 @@ def score_texts(
             word_seating,
         )
         answered = (
-            blocks.join(store(words).toDF("block", "words"), "block")
+            blocks.join(words.toDF("block", "words"), "block")
             .join(pairs, "block")
             .select("ids", "keys", "tokens", "words", "pairs")
         )
@@ -214,24 +223,30 @@ def _sweeps(
     The chain starts with one table per pair. A pair seen once never has another, so sweeps read
     only the repeated pairs, and tally only their further tables.
     """
+    in_buckets = (buckets.partitions, "bucket")
 
     def tallies_of(rows: DataFrame) -> DataFrame:
         dealt = flat_map(rows.select("tallies"), partial(_deal_tallies, buckets.districts), BUCKETS)
         return relayed(dealt, buckets, _relay_tallies)
 
     def reseat_parent(sweep: int, tallies: DataFrame, rate: float) -> tuple[DataFrame, Totals]:
-        schema = f"{BUCKETS}, sweep long, tokens long, words long, customers long, tables long"
+        schema = f"{BUCKETS}, tokens long, words long, customers long, tables long"
         reseat = partial(_reseat_parent, sampler, sweep, rate)
-        state = store(reduce_buckets(tallies, reseat, schema))
+        state = store(reduce_buckets(tallies, reseat, schema), in_buckets)
         sums = state.groupBy().sum("tokens", "words", "customers", "tables").first()
         return state, Totals(*(value or 0 for value in sums))
 
     first_tables = store(reduce_buckets(tallies_of(pairs), _merge_tallies, BUCKETS))
     ask = partial(_ask_words, buckets.districts)
-    requests = store(flat_map(pairs.select("block", "keys"), ask, REQUESTS))
+    requests = flat_map(pairs.select("block", "keys"), ask, REQUESTS)
+    if buckets.per_district == 1:
+        requests = store(requests.repartition(*in_buckets), in_buckets)
+    else:
+        # Relays regroup the requests by sender, whatever their partitions.
+        requests = store(requests)
     state, totals = reseat_parent(0, first_tables, 0.0)
     for sweep in range(1, sampler.burn_in + sampler.samples + 1):
-        draws = look_up(requests, state, buckets, WORD_STATE, DRAWS)
+        draws = look_up(requests, state, buckets, WORD_STATE, DRAWS, buckets.partitions)
         seating = store(
             flat_map(
                 pairs.select("block", "repeated", "keys").join(draws, "block"),
@@ -245,6 +260,14 @@ def _sweeps(
         yield seating, state, totals
 
 
+def _states_side_by_side(states: Sequence[DataFrame]) -> DataFrame:
+    """Each ``bucket`` with its ``states`` in the order of the sweeps, which all have its words."""
+    names = [f"sweep_{number}" for number in range(len(states))]
+    named = (rows.select("bucket", rows.records.alias(name)) for rows, name in zip(states, names))
+    joined = reduce(lambda left, right: left.join(right.hint("shuffle_hash"), "bucket"), named)
+    return joined.select("bucket", F.array(*names).alias("states"))
+
+
 def _tokens(texts: pa.Array) -> np.ndarray:
     hashes, lengths = hashed_words(pc.ascii_lower(texts))
     return np.insert(hashes, np.cumsum(lengths), END)
@@ -338,7 +361,7 @@ def _reseat_parent(
     words["parent_weight"] = random.gamma(customers - sampler.parent.discount * tables)
     words["opening_rate"] = sampler.contexts.opening_rates(words["tables"], random)
     totals = words["count"].sum(), len(words), customers.sum(), tables.sum()
-    return bucket, pack(words), sweep, *totals
+    return bucket, pack(words), *totals
 
 
 def _reseat_contexts(

@@ -24,6 +24,10 @@ from pyspark.sql.types import StructType
 from parkpulse.llm.batches import batches_of, rows_of, run_starts, table_of, values_of
 
 FAN_OUT = 4096
+# Buckets are placed by their hash, so a partition for each would leave a third of them empty.
+BUCKETS_PER_PARTITION = 2
+# What Spark allows a bucketed table by default.
+MAX_PARTITIONS = 100_000
 BUCKETS = "bucket long, records binary"
 REQUESTS = "block long, bucket long, keys binary"
 
@@ -46,6 +50,11 @@ class Buckets:
         """The number of buckets in all."""
         return self.districts * self.per_district
 
+    @property
+    def partitions(self) -> int:
+        """The number of partitions for a stored table of these buckets."""
+        return min(ceil(self.count / BUCKETS_PER_PARTITION), MAX_PARTITIONS)
+
     def relay(self, sender: Column) -> Column:
         """The relay that serves a sender for the district in ``bucket``, in order of district."""
         return F.col("bucket") * self.per_district + F.pmod(sender, F.lit(self.per_district))
@@ -95,6 +104,12 @@ def flat_map(rows: DataFrame, work: Callable[..., Iterable[tuple]], schema: str)
     )
 
 
+def one_task_each(parts: DataFrame, buckets: Buckets) -> DataFrame:
+    """``parts`` with a partition for each ``bucket``. By hash, some would get several buckets."""
+    numbered = parts.withColumn("bucket", F.col("bucket").cast("int"))
+    return numbered.repartitionById(buckets.count, "bucket")
+
+
 def reduce_buckets(
     parts: DataFrame, work: Callable[[int, list[bytes]], tuple], schema: str
 ) -> DataFrame:
@@ -117,13 +132,20 @@ def relayed(
 
 
 def look_up(
-    requests: DataFrame, table: DataFrame, buckets: Buckets, stored: np.dtype, wanted: np.dtype
+    requests: DataFrame,
+    table: DataFrame,
+    buckets: Buckets,
+    stored: np.dtype,
+    wanted: np.dtype,
+    partitions: int | None = None,
 ) -> DataFrame:
     """For each ``block`` that sent ``requests`` for its keys, by district, what was ``found``.
 
     That is a list of packed arrays with the ``wanted`` fields of each key, in the order of the
     keys, and zeros for an unknown key. ``table`` has one row of sorted ``records`` per ``bucket``.
     A block or a relay asks for a key once, so frequent keys make no bucket large.
+
+    Replies that go to a table stored by block are gathered in that table's ``partitions``.
     """
 
     def ask_on(relay: int, blobs: list[bytes]) -> Iterator[tuple]:
@@ -136,7 +158,10 @@ def look_up(
         fetched = _replies(passed_on, table, stored, stored, only_known=True)
         table = fetched.selectExpr("block AS bucket", "found AS records")
     in_order = F.sort_array(F.collect_list(F.struct("bucket", "found")))["found"]
-    return _replies(requests, table, stored, wanted).groupBy("block").agg(in_order.alias("found"))
+    replies = _replies(requests, table, stored, wanted)
+    if partitions:
+        replies = replies.repartition(partitions, "block")
+    return replies.groupBy("block").agg(in_order.alias("found"))
 
 
 def _regrouped(

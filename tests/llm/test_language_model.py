@@ -5,13 +5,15 @@ from math import log10, prod
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from parkpulse.definitions import definition
 from parkpulse.llm.language_model import Sampler, score_texts, train_language_model
-from parkpulse.llm.packed import FAN_OUT, Buckets
+from parkpulse.llm.packed import FAN_OUT, Buckets, one_task_each
 from parkpulse.llm.queries import document_perplexity
 from parkpulse.llm.seating import PitmanYor
 from tests.llm.corpus import duck, in_order, prose, texts_frame, words
+from tests.support import recording_plans, settings
 
 SHORT_RUN = Sampler(burn_in=0, samples=2)
 
@@ -98,6 +100,35 @@ def test_the_model_does_not_depend_on_the_partitioning(spark):
     assert results[0] == results[1]
 
 
+@pytest.mark.usefixtures("large_data_plans")
+def test_reseating_the_contexts_shuffles_only_the_draws(spark):
+    docs = texts_frame(spark, [(number, prose(number, 80, vocabulary=12)) for number in range(30)])
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}), recording_plans(spark) as plans:
+        train_language_model(docs, SHORT_RUN, block_bytes=4000)
+    sweeps = [plan for plan in plans if "FlatMapCoGroupsInArrow" in plan]
+    assert [plan.count(") Exchange") for plan in sweeps] == [1, 1]
+    assert not spark.catalog.listTables(pattern="parkpulse_*")
+
+
+@pytest.mark.usefixtures("large_data_plans")
+def test_stored_partitions_give_the_scores_of_shuffled_ones_also_for_odd_rows(spark):
+    odd = [(None, None), (None, "a b"), (1, ""), (2, " \t"), (3, "b É"), (3, "b É")]
+    docs = texts_frame(spark, [*odd, *((n, prose(n, 80, vocabulary=12)) for n in range(30))])
+    results = []
+    for as_stored in ("true", "false"):
+        with settings(spark, {"spark.sql.sources.bucketing.enabled": as_stored}):
+            model = train_language_model(docs, SHORT_RUN, block_bytes=4000)
+            results.append(in_order(score_texts(docs, model, block_bytes=3000).collect()))
+        assert 1 < model.words.count() <= model.buckets.count
+    assert len(results[0]) == 36 and results[0] == results[1]
+
+
+def test_no_task_merges_two_buckets(spark):
+    parts = spark.range(200).selectExpr("id % 20 AS bucket")
+    sizes = one_task_each(parts, Buckets.at_least(20)).groupBy("bucket").count()
+    assert sorted(sizes.select(F.spark_partition_id()).collect()) == [(n,) for n in range(20)]
+
+
 def test_relays_change_no_score(spark):
     learned = [(number, prose(number, 80, vocabulary=40)) for number in range(60)]
     unseen = [(number, prose(number, 80, vocabulary=90)) for number in range(60, 80)]
