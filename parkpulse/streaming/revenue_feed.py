@@ -21,7 +21,7 @@ class RevenueLanding:
     def apply_batch(self, rows: DataFrame, batch: int) -> None:
         """Upsert whole rows by line; those without a day or a location go to the quarantine."""
         usable = is_usable_line()
-        with cached(rows) as arrived:
+        with cached(rows, eager=False) as arrived:
             self.quarantine.upsert(arrived.where(~usable), FEED, batch)
             self.lines.upsert(arrived.where(usable).withColumn("deliveries", F.lit(1)), FEED, batch)
 

@@ -13,7 +13,7 @@ from parkpulse.sources.files import Folder
 from parkpulse.sources.schemas import FACTS, SCHEMAS
 from parkpulse.sources.scratch import shared_folder
 from parkpulse.sources.tables import UpsertTable
-from parkpulse.sources.warehouse import table_path
+from parkpulse.sources.warehouse import Warehouse, table_path
 from parkpulse.streaming.feeds import AS_STORED, STATE_SETTINGS, Pace
 from parkpulse.streaming.membership_feed import stream_active_members, stream_sock_attach
 from parkpulse.streaming.pass_feed import stream_dunning_alerts, stream_visit_streaks
@@ -33,6 +33,7 @@ from tests.support import (
     line,
     member,
     payment,
+    recording_plans,
     rows_of,
     stopping,
 )
@@ -90,6 +91,19 @@ def test_a_correction_replaces_the_whole_line_and_unusable_rows_are_kept(spark,
     assert refused.count() == 2 and refused.columns == SCHEMAS["fact_revenue"].names
 
 
+def test_a_batch_with_repeats_and_nulls_is_read_only_to_be_written(spark, warehouse_of, tmp_path):
+    arrived = [line("2025-03-10"), line("2025-03-10", sk_location=None), line(None)] * 2
+    rows = Warehouse.from_folder(spark, warehouse_of(fact_revenue=arrived))["fact_revenue"]
+    landing = RevenueLanding(spark, str(tmp_path))
+    with recording_plans(spark) as plans:
+        landing.apply_batch(rows, 0)
+    assert len(plans) == 2
+    assert all("WriteFiles" in plan and "InMemoryTableScan" in plan for plan in plans)
+    landing.apply_batch(rows.limit(0), 1)
+    assert rows_of(landing.lines.read(), "deliveries") == [(2,)]
+    assert landing.quarantine.read().count() == 4
+
+
 def test_a_newer_row_moves_ends_or_removes_a_ticket_and_an_older_one_does_nothing(deliver):
     def arrives(loaded_at, location, ended=None):
         row = member(1, "2025-01-01", ended, sk_location=location, loaded_at=loaded_at)
